@@ -1,0 +1,193 @@
+"""The array arithmetic with which one task grows and applies its share of the regression trees.
+
+All trees of a task grow together, level by level, and every distinct value of a feature is a candidate split
+point. Sums are taken in fixed point and random draws follow from each node's own seed, so a tree comes out
+the same whichever other trees share its task.
+"""
+
+from dataclasses import dataclass
+from itertools import count
+
+import numpy as np
+
+LEAF = -1
+
+# A sample packs its weighted label above its weight in one integer, so a single running sum yields both.
+_WEIGHT_BITS = 21
+_LABEL_RANGE = 2.0**40
+_FEATURE_ORDERS = 4096
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Several trees as flat node arrays; tree ``t`` starts with its root at ``offsets[t]``.
+
+    A row goes to node ``left``, counted from the root, unless its ``feature`` exceeds ``threshold``; then it
+    goes to the node after that. Growing also yields each node's row count and each tree's gain per feature.
+    """
+
+    offsets: np.ndarray
+    feature: np.ndarray
+    left: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    size: np.ndarray | None = None
+    gains: np.ndarray | None = None
+
+    def outputs(self, matrix: np.ndarray, trees: np.ndarray, rows: np.ndarray, min_splits=(0,)) -> list[np.ndarray]:
+        """What tree ``trees[i]`` predicts for row ``rows[i]``, once for each of the descending ``min_splits``.
+
+        A node with fewer training rows than ``min_split`` is taken for a leaf.
+        """
+        own = np.arange(len(self.feature))
+        left = self.left + np.repeat(self.offsets[:-1], np.diff(self.offsets))
+        feature, cells = self.feature.clip(0).astype(np.intp), matrix.ravel()
+        reached, results = self.offsets[trees].astype(np.intp), []
+        for min_split in min_splits:
+            inner = (self.feature != LEAF) & (self.size >= min_split if min_split else True)
+            # Leaves lead back to themselves, so finished rows need only be set aside every few steps.
+            step, threshold = np.where(inner, left, own), np.where(inner, self.threshold, np.inf)
+            moving = np.flatnonzero(inner[reached])
+            while len(moving):
+                node, start = reached[moving], rows[moving] * matrix.shape[1]
+                for _ in range(4):
+                    node = step[node] + (cells[start + feature[node]] > threshold[node])
+                reached[moving] = node
+                moving = moving[np.flatnonzero(inner[node])]
+            results.append(self.value[reached])
+        return results
+
+
+def mix(seeds: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit seeds (the SplitMix64 generator of Steele, Lea and Flood)."""
+    seeds = seeds + np.uint64(0x9E3779B97F4A7C15)
+    seeds = (seeds ^ seeds >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    seeds = (seeds ^ seeds >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return seeds ^ seeds >> np.uint64(31)
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
+
+
+def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (packed >> _WEIGHT_BITS).astype(float), (packed & (1 << _WEIGHT_BITS) - 1).astype(float)
+
+
+def _gain(packed_left: np.ndarray, mean: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The drop in squared error from a split, over the weight of the node."""
+    total, left = _unpack(packed_left)
+    total -= left * mean
+    return total * total / (left * (weight - left))
+
+
+class Grower:
+    """Grows squared-error trees on rows of one feature matrix."""
+
+    def __init__(self, matrix: np.ndarray, n_numeric: int, active_indicators: np.ndarray):
+        self.matrix, self.active = matrix, active_indicators
+        self.n_rows, self.n_features = matrix.shape
+        ranks = [np.unique(column, return_inverse=True)[1] for column in matrix.T[:n_numeric]]
+        self.ranks = np.array(ranks, np.int64).reshape(n_numeric, self.n_rows)
+        orders = np.tile(np.arange(self.n_features, dtype=np.int16), (_FEATURE_ORDERS, 1))
+        self.orders = np.random.default_rng(0).permuted(orders, axis=1)
+
+    def _numeric_splits(self, rows, packed, sizes, mean, weight, drawn, min_leaf):
+        """Node, feature, gain and threshold of the best split of each drawn pair of node and numeric feature."""
+        node, feature = np.nonzero(drawn)
+        lengths = sizes[node]
+        first = _starts(lengths)
+        sample = np.arange(lengths.sum()) + np.repeat(_starts(sizes)[node] - first, lengths)
+        # One sort orders the samples of every pair: the key holds the pair, the value's rank and the sample.
+        sample_bits, rank_bits = len(rows).bit_length(), self.n_rows.bit_length()
+        keys = self.ranks.ravel()[rows[sample] + np.repeat(feature * self.n_rows, lengths)]
+        keys = (keys | np.repeat(np.arange(len(node)) << rank_bits, lengths)) << sample_bits | sample
+        keys.sort()
+        sample, cell = keys & (1 << sample_bits) - 1, keys >> sample_bits
+        allowed = np.append(cell[1:] != cell[:-1], False)
+        allowed[first[:, None] + np.arange(-min_leaf, min_leaf - 1)] = False
+        cuts = np.flatnonzero(allowed)
+        pair = cell[cuts] >> rank_bits
+        running = np.append(0, packed[sample]).cumsum()
+        gain = _gain(running[1:][cuts] - running[first][pair], mean[node][pair], weight[node][pair])
+        top = np.zeros(len(node))
+        np.maximum.at(top, pair, gain)
+        best = np.flatnonzero(gain == top[pair])
+        best = best[np.diff(pair[best], prepend=-1) > 0]
+        node, feature, cuts = node[pair[best]], feature[pair[best]], cuts[best]
+        below, above = (self.matrix[rows[sample[side]], feature].astype(float) for side in (cuts, cuts + 1))
+        return node, feature, gain[best], np.where(np.isfinite(above), (below + above) / 2, below)
+
+    def _best_splits(self, rows, packed, sizes, seeds, min_leaf, max_features):
+        """Feature, threshold and gain of the best split of each node; the gain is 0 where none helps."""
+        shape, n_numeric = (len(sizes), self.n_features), len(self.ranks)
+        total, weight = _unpack(np.add.reduceat(packed, _starts(sizes)))
+        mean = total / weight
+        cells = self.active[:, rows] + np.repeat(np.arange(len(sizes)) * self.n_features, sizes)
+        ones = np.bincount(cells.ravel(), minlength=shape[0] * shape[1]).reshape(shape)
+        sums = np.zeros(ones.size, np.int64)
+        for part in cells:
+            np.add.at(sums, part, packed)
+
+        # Each node draws features in its own random order, going on while all that it has drawn are constant.
+        order = self.orders[seeds % np.uint64(_FEATURE_ORDERS)]
+        smaller_side = np.minimum(ones, sizes[:, None] - ones)
+        varies = (smaller_side > 0) | (np.arange(self.n_features) < n_numeric)
+        drawn = order <= np.where(varies, order, self.n_features).min(axis=1, keepdims=True).clip(max_features - 1)
+
+        gains, thresholds = np.zeros(shape), np.full(shape, 0.5)
+        tried = np.flatnonzero(drawn & (smaller_side >= min_leaf))
+        node = tried // self.n_features
+        gains.ravel()[tried] = _gain(sums[tried], mean[node], weight[node])
+        node, feature, gain, threshold = self._numeric_splits(
+            rows, packed, sizes, mean, weight, drawn[:, :n_numeric], min_leaf
+        )
+        gains[node, feature], thresholds[node, feature] = gain, threshold
+        # Of equally good features the one drawn first wins.
+        best = np.arange(len(sizes)), (gains * (1 - 1e-12 * order)).argmax(axis=1)
+        return best[1], thresholds[best], gains[best] * weight
+
+    def grow(self, rows, weights, labels, sizes, seeds, max_depth, min_leaf, min_split, max_features):
+        """Grow a tree on each run of ``sizes`` samples; return the :class:`Trees` and each sample's prediction."""
+        n_trees, starts, weighted = len(sizes), _starts(sizes), weights * labels
+        centred = labels - np.repeat(np.add.reduceat(weighted, starts) / np.add.reduceat(weights, starts), sizes)
+        quantum = np.maximum(np.add.reduceat(weights * np.abs(centred), starts) / _LABEL_RANGE, np.finfo(float).tiny)
+        packed = np.rint(centred / np.repeat(quantum, sizes)).astype(np.int64) * weights << _WEIGHT_BITS | weights
+
+        samples, tree, number = np.arange(len(rows)), np.arange(n_trees), np.arange(n_trees)
+        fitted, gains, levels, n_nodes = np.empty(len(rows)), np.zeros((n_trees, self.n_features)), [], 0
+        for depth in count():
+            # Samples are kept grouped by node, with all left children of a level before the right ones.
+            starts = _starts(sizes)
+            value = np.add.reduceat(weighted[samples], starts) / np.add.reduceat(weights[samples], starts)
+            fitted[samples] = np.repeat(value, sizes)
+            feature, left, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes), np.intp), np.zeros(len(sizes))
+            levels.append((number, tree, feature, left, threshold, value, sizes))
+            n_nodes += len(sizes)
+
+            large = sizes >= max(min_split, 2 * min_leaf)
+            if depth == max_depth or not large.any():
+                break
+            samples, nodes = samples[np.repeat(large, sizes)], np.flatnonzero(large)
+            own_rows, sizes = rows[samples], sizes[nodes]
+            by, at, gain = self._best_splits(own_rows, packed[samples], sizes, seeds[nodes], min_leaf, max_features)
+            helps = gain > 0
+            if not helps.any():
+                break
+            goes_right = self.matrix.ravel()[own_rows * self.n_features + np.repeat(by, sizes)] > np.repeat(at, sizes)
+            moves = np.repeat(helps, sizes)
+            samples = samples[np.concatenate([np.flatnonzero(moves & ~goes_right), np.flatnonzero(moves & goes_right)])]
+            n_right = np.add.reduceat(goes_right, _starts(sizes), dtype=np.intp)[helps]
+
+            nodes = nodes[helps]
+            feature[nodes], threshold[nodes], left[nodes] = by[helps], at[helps], n_nodes + 2 * np.arange(len(nodes))
+            np.add.at(gains, (tree[nodes], by[helps]), gain[helps] * quantum[tree[nodes]] ** 2)
+            sizes, tree = np.concatenate([sizes[helps] - n_right, n_right]), np.tile(tree[nodes], 2)
+            number = np.concatenate([left[nodes], left[nodes] + 1])
+            seeds = mix(np.concatenate([seeds[nodes], ~seeds[nodes]]))
+
+        number, tree, feature, left, *rest = map(np.concatenate, zip(*levels))
+        order, place = np.argsort(tree * n_nodes + number), np.empty(n_nodes, np.intp)
+        offsets = np.append(0, np.bincount(tree).cumsum())
+        place[number[order]] = np.arange(n_nodes) - offsets[tree[order]]
+        return Trees(offsets, feature[order], place[left[order]], *(column[order] for column in rest), gains), fitted

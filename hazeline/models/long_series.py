@@ -1,0 +1,112 @@
+"""Trees for a series that is too long for one task, grown across the cluster by MLlib.
+
+MLlib bins each feature and stops at depth 30. It fits one tree at a time here, because its own boosting neither
+starts from the mean nor shrinks the first tree, and so that only one tree is ever held in memory. The trees
+end up in the same table as all others.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from hazeline.functions.arrow import map_groups
+from hazeline.functions.sql import exprs, literal
+from hazeline.models.cart import LEAF
+from hazeline.models.design import FeatureSet
+from hazeline.models.ensembles import TREE_COLUMNS, TreeSettings
+from hazeline.models.tree_scoring import predict_trees
+from hazeline.operators.features import calendar_dummies
+from hazeline.session import wide_partitions
+from hazeline.sources.workspace import materialize, scratch_path
+
+_MAX_DEPTH = 30
+_BINS = 256
+
+# A long series is bootstrapped by giving each row a Poisson(1) weight; this is that distribution's CDF.
+_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
+
+def _nodes(rows: DataFrame, features: FeatureSet, settings: TreeSettings, tree_no: int) -> DataFrame:
+    """Fit one tree to ``_residual`` and return its nodes."""
+    uniform = f"(xxhash64({settings.seed}, {tree_no}, local_ts) / pow(2, 64) + 0.5D)"
+    draws = " + ".join(f"int({uniform} > {literal(bound)})" for bound in _POISSON_CDF) if settings.bootstrap else "1"
+    values = ", ".join(f"double(float({name}))" for name in features.names)
+    samples = (
+        calendar_dummies(rows, features.calendar)
+        # MLlib samples rows by position when it picks bins, so reruns need the same order.
+        .repartition(wide_partitions(rows.sparkSession), "local_ts")
+        .sortWithinPartitions("local_ts")
+        .selectExpr("_residual AS label", f"{draws} AS draws", f"array({values}) AS features")
+        .where("draws > 0")
+        .withColumn("features", array_to_vector("features"))
+    )
+    depth = _MAX_DEPTH if settings.max_depth is None else min(settings.max_depth, _MAX_DEPTH)
+    learner = RandomForestRegressor(
+        numTrees=1,
+        bootstrap=False,
+        weightCol="draws",
+        maxBins=_BINS,
+        maxDepth=depth if tree_no else 0,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy=str(settings.max_features or "all"),
+        seed=settings.seed + tree_no,
+    )
+    path = scratch_path(rows.sparkSession)
+    learner.fit(samples).save(path)
+    return rows.sparkSession.read.parquet(f"{path}/data").selectExpr(
+        "nodeData.id",
+        f"nodeData.leftChild >= 0 AND nodeData.rawCount >= {settings.min_split} AS splits",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.split.featureIndex AS feature",
+        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "nodeData.prediction",
+        "nodeData.gain * nodeData.impurityStats[0] AS gain",
+    )
+
+
+def _as_tree_row(nodes: DataFrame, by: Sequence[str], header: dict) -> DataFrame:
+    def convert(table: pa.Table) -> Iterator[dict]:
+        ordered = table.sort_by("id")
+        node = {name: ordered[name].to_numpy() for name in ordered.column_names}
+        splits = node["splits"]
+        # The children of the k-th split become nodes 2k + 1 and 2k + 2.
+        order = np.append(0, np.column_stack([node["left"][splits], node["right"][splits]]))
+        yield header | {
+            "gains": np.bincount(node["feature"][splits], node["gain"][splits], len(header["features"])).astype(float),
+            "node_feature": np.where(splits, node["feature"], LEAF)[order].astype(np.int16),
+            "node_left": np.where(splits, 2 * splits.cumsum() - 1, 0)[order].astype(np.int32),
+            "node_value": np.where(splits, node["threshold"], node["prediction"])[order],
+        }
+
+    return map_groups(nodes, by, convert, TREE_COLUMNS)
+
+
+def fit_long_series(
+    series: DataFrame, features: FeatureSet, settings: TreeSettings, label: str, by: Sequence[str]
+) -> DataFrame:
+    """The trees of the one series whose rows are given."""
+    columns = [*by, "local_ts", *features.numeric]
+    rows = materialize(series.selectExpr(*columns, f"{label} AS _residual"))
+    summary = rows.groupBy(*by).agg(*exprs("count(*) AS n_train")).first()
+    key = [f"CAST({literal(summary[name])} AS {dict(rows.dtypes)[name]}) AS {name}" for name in by]
+    path = scratch_path(series.sparkSession)
+    for tree_no in range(0 if settings.boosted else 1, settings.n_trees + 1):
+        header = {
+            "tree_no": tree_no,
+            "weight": settings.weight(tree_no),
+            "n_train": summary.n_train,
+            "features": features.names,
+        }
+        nodes = _nodes(rows, features, settings, tree_no).selectExpr("*", *key)
+        tree = _as_tree_row(nodes, by, header)
+        tree.write.parquet(path, mode="append")
+        if settings.boosted:
+            rows = materialize(predict_trees(tree, rows, by).selectExpr(*columns, "_residual - y_pred AS _residual"))
+    return series.sparkSession.read.parquet(path)
