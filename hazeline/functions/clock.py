@@ -5,6 +5,7 @@ from hazeline.functions.sql import literal, matches, stack
 YEAR = "year(local_ts)"
 MONTH = "month(local_ts)"
 DATE = "CAST(local_ts AS DATE)"
+WEEK = f"unix_date({DATE}) DIV 7"
 SECONDS = "CAST(local_ts - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT)"
 SECONDS_PER_DAY = 86_400
 

@@ -6,7 +6,7 @@ the same whichever other trees share its task.
 """
 
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 
@@ -14,8 +14,11 @@ LEAF = -1
 
 # A sample packs its weighted label above its weight in one integer, so a single running sum yields both.
 _WEIGHT_BITS = 21
+_WEIGHT_MASK = (1 << _WEIGHT_BITS) - 1
 _LABEL_RANGE = 2.0**40
 _FEATURE_ORDERS = 4096
+# Feature values that are searched at once: few enough to stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -67,18 +70,26 @@ def mix(seeds: np.ndarray) -> np.ndarray:
 
 
 def _starts(sizes: np.ndarray) -> np.ndarray:
-    return np.cumsum(sizes) - sizes
+    return sizes.cumsum() - sizes
 
 
-def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (packed >> _WEIGHT_BITS).astype(float), (packed & (1 << _WEIGHT_BITS) - 1).astype(float)
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.arange(sizes.sum()) + (starts - _starts(sizes)).repeat(sizes)
 
 
-def _gain(packed_left: np.ndarray, mean: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The drop in squared error from a split, over the weight of the node."""
-    total, left = _unpack(packed_left)
-    total -= left * mean
-    return total * total / (left * (weight - left))
+def bootstrap_counts(sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """How often each row is drawn when every run of ``sizes`` rows is resampled with replacement."""
+    draws = mix(seeds.repeat(sizes) + _ranges(0, sizes).view(np.uint64)) >> np.uint64(32)
+    return np.bincount((draws.view(np.int64) * sizes.repeat(sizes) >> 32) + _starts(sizes).repeat(sizes), None, len(draws))
+
+
+def _gain(left_sums: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
+    """The drop in squared error per unit of node weight, from the packed sums of a split's left side."""
+    gain, weight = (left_sums >> _WEIGHT_BITS).astype(np.float32), (left_sums & _WEIGHT_MASK).astype(np.float32)
+    gain *= gain
+    weight *= node_weight - weight
+    gain /= weight
+    return gain
 
 
 class Grower:
@@ -89,63 +100,85 @@ class Grower:
         self.n_rows, self.n_features = matrix.shape
         ranks = [np.unique(column, return_inverse=True)[1] for column in matrix.T[:n_numeric]]
         self.ranks = np.array(ranks, np.int64).reshape(n_numeric, self.n_rows)
+        self.columns = matrix.T.ravel()
         orders = np.tile(np.arange(self.n_features, dtype=np.int16), (_FEATURE_ORDERS, 1))
         self.orders = np.random.default_rng(0).permuted(orders, axis=1)
 
-    def _numeric_splits(self, rows, packed, sizes, mean, weight, drawn, min_leaf):
-        """Node, feature, gain and threshold of the best split of each drawn pair of node and numeric feature."""
-        node, feature = np.nonzero(drawn)
-        lengths = sizes[node]
-        first = _starts(lengths)
-        sample = np.arange(lengths.sum()) + np.repeat(_starts(sizes)[node] - first, lengths)
-        # One sort orders the samples of every pair: the key holds the pair, the value's rank and the sample.
-        sample_bits, rank_bits = len(rows).bit_length(), self.n_rows.bit_length()
-        keys = self.ranks.ravel()[rows[sample] + np.repeat(feature * self.n_rows, lengths)]
-        keys = (keys | np.repeat(np.arange(len(node)) << rank_bits, lengths)) << sample_bits | sample
+    def _scan(self, ranks, packed, sizes, weight, min_leaf):
+        """Sort each run of ``sizes`` samples by each row of ``ranks``; return the order and the gain of each cut."""
+        first, sample_bits = _starts(sizes), int(sizes.max(initial=0)).bit_length()
+        run_start = first.repeat(sizes)
+        place = np.arange(len(packed)) - run_start
+        # One sort serves all runs: the key holds the run, the rank of the value and the place within the run.
+        keys = ranks << sample_bits
+        keys |= (np.arange(len(sizes)) << self.n_rows.bit_length() + sample_bits).repeat(sizes) | place
         keys.sort()
-        sample, cell = keys & (1 << sample_bits) - 1, keys >> sample_bits
-        allowed = np.append(cell[1:] != cell[:-1], False)
-        allowed[first[:, None] + np.arange(-min_leaf, min_leaf - 1)] = False
-        cuts = np.flatnonzero(allowed)
-        pair = cell[cuts] >> rank_bits
-        running = np.append(0, packed[sample]).cumsum()
-        gain = _gain(running[1:][cuts] - running[first][pair], mean[node][pair], weight[node][pair])
-        top = np.zeros(len(node))
-        np.maximum.at(top, pair, gain)
-        best = np.flatnonzero(gain == top[pair])
-        best = best[np.diff(pair[best], prepend=-1) > 0]
-        node, feature, cuts = node[pair[best]], feature[pair[best]], cuts[best]
-        below, above = (self.matrix[rows[sample[side]], feature].astype(float) for side in (cuts, cuts + 1))
-        return node, feature, gain[best], np.where(np.isfinite(above), (below + above) / 2, below)
+        order = (keys & (1 << sample_bits) - 1) + run_start
+        sums = packed.take(order).cumsum(axis=1)
+        sums -= _starts(np.add.reduceat(packed, first)).repeat(sizes)
+        # An infinite weight zeroes the gain of the cuts that leave too few rows on one side.
+        node_weight = weight.repeat(sizes)
+        node_weight[first[:, None] + np.arange(-min_leaf, min_leaf - 1)] = np.inf
+        gain = _gain(sums, node_weight)
+        keys >>= sample_bits
+        gain[:, :-1] *= keys[:, 1:] != keys[:, :-1]
+        return order, gain
 
     def _best_splits(self, rows, packed, sizes, seeds, min_leaf, max_features):
         """Feature, threshold and gain of the best split of each node; the gain is 0 where none helps."""
-        shape, n_numeric = (len(sizes), self.n_features), len(self.ranks)
-        total, weight = _unpack(np.add.reduceat(packed, _starts(sizes)))
-        mean = total / weight
-        cells = self.active[:, rows] + np.repeat(np.arange(len(sizes)) * self.n_features, sizes)
-        ones = np.bincount(cells.ravel(), minlength=shape[0] * shape[1]).reshape(shape)
-        sums = np.zeros(ones.size, np.int64)
+        nodes, starts, n_numeric = np.arange(len(sizes)), _starts(sizes), len(self.ranks)
+        totals = np.add.reduceat(packed, starts)
+        mean = np.rint((totals >> _WEIGHT_BITS) / (totals & _WEIGHT_MASK)).astype(np.int64)
+        packed = packed - (packed & _WEIGHT_MASK) * (mean << _WEIGHT_BITS).repeat(sizes)
+        weight, gains = (totals & _WEIGHT_MASK).astype(np.float32), np.zeros((len(sizes), self.n_features), np.float32)
+
+        cells = self.active.take(rows, axis=1) + (nodes * self.n_features).repeat(sizes)
+        ones, sums = np.bincount(cells.ravel(), None, gains.size).reshape(gains.shape), np.zeros(gains.size, np.int64)
         for part in cells:
             np.add.at(sums, part, packed)
-
-        # Each node draws features in its own random order, going on while all that it has drawn are constant.
-        order = self.orders[seeds % np.uint64(_FEATURE_ORDERS)]
         smaller_side = np.minimum(ones, sizes[:, None] - ones)
-        varies = (smaller_side > 0) | (np.arange(self.n_features) < n_numeric)
-        drawn = order <= np.where(varies, order, self.n_features).min(axis=1, keepdims=True).clip(max_features - 1)
 
-        gains, thresholds = np.zeros(shape), np.full(shape, 0.5)
+        # Each node draws features in its own random order, going on while all that it has drawn are constant.
+        turn = self.orders[seeds % np.uint64(_FEATURE_ORDERS)]
+        constant = (smaller_side == 0) & (np.arange(self.n_features) >= n_numeric)
+        drawn = turn <= np.maximum((turn + constant * np.int16(self.n_features)).min(axis=1), max_features - 1)[:, None]
         tried = np.flatnonzero(drawn & (smaller_side >= min_leaf))
-        node = tried // self.n_features
-        gains.ravel()[tried] = _gain(sums[tried], mean[node], weight[node])
-        node, feature, gain, threshold = self._numeric_splits(
-            rows, packed, sizes, mean, weight, drawn[:, :n_numeric], min_leaf
-        )
-        gains[node, feature], thresholds[node, feature] = gain, threshold
-        # Of equally good features the one drawn first wins.
-        best = np.arange(len(sizes)), (gains * (1 - 1e-12 * order)).argmax(axis=1)
-        return best[1], thresholds[best], gains[best] * weight
+        gains.ravel()[tried] = _gain(sums[tried], weight[tried // self.n_features])
+
+        if max_features >= self.n_features:
+            node, feature, samples = nodes, np.arange(n_numeric)[:, None], np.arange(len(rows))
+            ranks = self.ranks.take(rows, axis=1)
+        else:
+            feature, node = np.nonzero(drawn.T[:n_numeric])
+            samples = _ranges(starts[node], sizes[node])
+            ranks = self.ranks.take(rows[samples] + (feature * self.n_rows).repeat(sizes[node]))[None]
+        order, cut_gains = self._scan(ranks, packed[samples], sizes[node], weight[node], min_leaf)
+        first_cut = np.empty((len(sizes), n_numeric), np.intp)
+        first_cut[node, feature] = _starts(sizes[node]) + np.arange(len(ranks))[:, None] * len(samples)
+        gains[node, feature] = np.maximum.reduceat(cut_gains, _starts(sizes[node]), axis=1)
+
+        # Of equally good features the one drawn first wins, and of equally good cuts the lowest.
+        top = gains.max(axis=1)
+        best, threshold = ((gains == top[:, None]) * (self.n_features - turn)).argmax(axis=1), np.full(len(sizes), 0.5)
+        node = np.flatnonzero((best < n_numeric) & (top > 0))
+        cuts = _ranges(first_cut[node, best[node]], sizes[node])
+        hits = np.flatnonzero(cut_gains.take(cuts) == top[node].repeat(sizes[node]))
+        cuts = cuts[hits[hits.searchsorted(_starts(sizes[node]))]]
+        below, above = self.columns[best[node] * self.n_rows + rows[samples[order.take([cuts, cuts + 1])]]].astype(float)
+        threshold[node] = np.where(np.isfinite(above), (below + above) / 2, below)
+        return best, threshold, top.astype(float) * weight
+
+    def _split_level(self, rows, packed, sizes, seeds, min_leaf, max_features):
+        """:meth:`_best_splits` for all nodes of a level, a cache-sized share at a time."""
+        edges = np.append(0, sizes.cumsum())
+        values_per_row = 1 + len(self.active) + max_features * len(self.ranks) / self.n_features
+        firsts = np.unique(edges[:-1] * values_per_row // _VALUES_AT_ONCE, return_index=True)[1]
+        shares = ((slice(a, b), slice(edges[a], edges[b])) for a, b in pairwise([*firsts, len(sizes)]))
+        found = [
+            self._best_splits(rows[samples], packed[samples], sizes[nodes], seeds[nodes], min_leaf, max_features)
+            for nodes, samples in shares
+        ]
+        return map(np.concatenate, zip(*found))
 
     def grow(self, rows, weights, labels, sizes, seeds, max_depth, min_leaf, min_split, max_features):
         """Grow a tree on each run of ``sizes`` samples; return the :class:`Trees` and each sample's prediction."""
@@ -160,7 +193,7 @@ class Grower:
             # Samples are kept grouped by node, with all left children of a level before the right ones.
             starts = _starts(sizes)
             value = np.add.reduceat(weighted[samples], starts) / np.add.reduceat(weights[samples], starts)
-            fitted[samples] = np.repeat(value, sizes)
+            fitted[samples] = value.repeat(sizes)
             feature, left, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes), np.intp), np.zeros(len(sizes))
             levels.append((number, tree, feature, left, threshold, value, sizes))
             n_nodes += len(sizes)
@@ -168,14 +201,14 @@ class Grower:
             large = sizes >= max(min_split, 2 * min_leaf)
             if depth == max_depth or not large.any():
                 break
-            samples, nodes = samples[np.repeat(large, sizes)], np.flatnonzero(large)
+            samples, nodes = samples[large.repeat(sizes)], np.flatnonzero(large)
             own_rows, sizes = rows[samples], sizes[nodes]
-            by, at, gain = self._best_splits(own_rows, packed[samples], sizes, seeds[nodes], min_leaf, max_features)
+            by, at, gain = self._split_level(own_rows, packed[samples], sizes, seeds[nodes], min_leaf, max_features)
             helps = gain > 0
             if not helps.any():
                 break
-            goes_right = self.matrix.ravel()[own_rows * self.n_features + np.repeat(by, sizes)] > np.repeat(at, sizes)
-            moves = np.repeat(helps, sizes)
+            goes_right = self.columns[own_rows + (by * self.n_rows).repeat(sizes)] > at.repeat(sizes)
+            moves = helps.repeat(sizes)
             samples = samples[np.concatenate([np.flatnonzero(moves & ~goes_right), np.flatnonzero(moves & goes_right)])]
             n_right = np.add.reduceat(goes_right, _starts(sizes), dtype=np.intp)[helps]
 

@@ -5,7 +5,7 @@ Here the work is a table of *units*: a series, a share of the trees of a long se
 one fold and one family of candidates. A running total of their cost packs the units into even *bundles*, one
 shuffle brings every bundle its rows, and each task grows the trees of one bundle.
 
-No series is gathered unchecked. One that is longer than :func:`task_row_limit`, over a century of hours, goes
+No series is gathered unchecked. One that is longer than :data:`MAX_SERIES_ROWS`, over a century of hours, goes
 to :mod:`hazeline.models.long_series` instead, with all of its rows.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 
 from hazeline.functions.arrow import output_schemas
 from hazeline.functions.sql import all_present, exprs, literal, over
-from hazeline.models.cart import Grower, Trees, mix
+from hazeline.models.cart import Grower, Trees, bootstrap_counts, mix
 from hazeline.models.design import FeatureSet
 from hazeline.models.ensembles import TREE_COLUMNS, TreeSettings
 from hazeline.models.long_series import fit_long_series
@@ -35,13 +35,8 @@ MAX_SERIES_ROWS = 1_000_000
 _BUNDLE_ROWS = 50_000
 # Units are packed in lanes of about this many series, so that no window spans all of them.
 _LANE_SERIES = 100_000
-# Feature values that a forest sorts at once: few enough to stay in the processor's cache.
-_VALUES_AT_ONCE = 1 << 17
-
-
-def task_row_limit(features: FeatureSet) -> int:
-    """The longest series that one task fits: it must fit in memory, and its sort keys in 63 bits."""
-    return min(MAX_SERIES_ROWS, 2 ** ((64 - len(features.numeric).bit_length()) // 3) - 1)
+# Rows, over all trees, that a forest grows on at once.
+_SAMPLES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -59,36 +54,34 @@ def _grow_ensembles(
     """Grow the trees of some units, in batches of unit positions, tree numbers and trees."""
     max_features = min(settings.max_features or grower.n_features, grower.n_features)
     unit_seeds = mix(np.array([unit.seed ^ settings.seed for unit in units]).astype(np.uint64))
+    unit_sizes = np.array([len(unit.rows) for unit in units])
 
     def grow(rows, weights, targets, sizes, seeds, max_depth=settings.max_depth):
         limits = (max_depth, settings.min_leaf, settings.min_split, max_features)
-        return grower.grow(rows, weights, targets, np.array(sizes), seeds, *limits)
+        return grower.grow(rows, weights, targets, sizes, seeds, *limits)
 
     if settings.boosted:
-        rows, sizes = np.concatenate([unit.rows for unit in units]), [len(unit.rows) for unit in units]
+        rows = np.concatenate([unit.rows for unit in units])
         residuals = labels[rows]
         for tree_no in range(settings.n_trees + 1):
             seeds, depth = mix(unit_seeds + np.uint64(tree_no)), settings.max_depth if tree_no else 0
-            trees, fitted = grow(rows, np.ones_like(rows), residuals, sizes, seeds, depth)
+            trees, fitted = grow(rows, np.ones_like(rows), residuals, unit_sizes, seeds, depth)
             residuals = residuals - settings.weight(tree_no) * fitted
             yield np.arange(len(units)), np.full(len(units), tree_no), trees
         return
 
     owners = np.repeat(np.arange(len(units)), [len(unit.tree_numbers) for unit in units])
     numbers = np.array([tree_no for unit in units for tree_no in unit.tree_numbers], np.intp)
-    sorted_per_row = max(1, max_features * len(grower.ranks) / grower.n_features)
-    batch_of = np.cumsum([len(units[owner].rows) for owner in owners]) * sorted_per_row // _VALUES_AT_ONCE
+    batch_of = unit_sizes[owners].cumsum() // _SAMPLES_AT_ONCE
     for batch in filter(len, np.split(np.arange(len(owners)), np.flatnonzero(np.diff(batch_of)) + 1)):
-        seeds, rows, weights = mix(unit_seeds[owners[batch]] + numbers[batch].astype(np.uint64)), [], []
-        for own, seed in zip((units[owner].rows for owner in owners[batch]), seeds):
-            draws = np.ones_like(own)
-            if settings.bootstrap:
-                draws = np.bincount(np.random.default_rng(seed).integers(len(own), size=len(own)))
-            drawn = np.flatnonzero(draws)
-            rows.append(own[drawn])
-            weights.append(draws[drawn])
-        sizes, rows = list(map(len, rows)), np.concatenate(rows)
-        yield owners[batch], numbers[batch], grow(rows, np.concatenate(weights), labels[rows], sizes, seeds)[0]
+        seeds = mix(unit_seeds[owners[batch]] + numbers[batch].astype(np.uint64))
+        rows, sizes = np.concatenate([units[owner].rows for owner in owners[batch]]), unit_sizes[owners[batch]]
+        weights = np.ones_like(rows)
+        if settings.bootstrap:
+            counts = bootstrap_counts(sizes, seeds)
+            drawn = np.flatnonzero(counts > 0)
+            rows, weights, sizes = rows[drawn], counts[drawn], np.diff(drawn.searchsorted(sizes.cumsum()), prepend=0)
+        yield owners[batch], numbers[batch], grow(rows, weights, labels[rows], sizes, seeds)[0]
 
 
 def _open_bundle(bundle: pa.Table, features: FeatureSet) -> tuple[pa.Table, Grower, list[np.ndarray]]:
@@ -120,6 +113,8 @@ def _run_bundles(
     A series makes ``copies`` units of its full cost, or up to ``max_shares`` that divide its cost. A unit sees
     its number in ``_part`` and their count in ``_parts``.
     """
+    if row_limit > MAX_SERIES_ROWS:
+        raise ValueError(f"one task fits at most {MAX_SERIES_ROWS} rows of a series")
     sizes = rows.groupBy(*by).agg(*exprs("count(*) AS _rows"))
     fits = f"_rows <= {row_limit}"
     load = sizes.selectExpr(f"sum(IF({fits}, _rows, 0)) AS rows", "count(*) AS series", "max(_rows) AS longest").first()
@@ -179,7 +174,7 @@ def fit_trees(
     settings: TreeSettings | Sequence[TreeSettings],
     label: str = "y_true",
     by: Sequence[str] = SERIES,
-    row_limit: int | None = None,
+    row_limit: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
     """Fit a tree, forest or boosted model on the complete rows of each series; the result has a row per tree.
 
@@ -204,8 +199,7 @@ def fit_trees(
         return pa.concat_tables(fitted)
 
     max_shares = min(1 if candidate.boosted else candidate.n_trees for candidate in candidates)
-    limit = row_limit or task_row_limit(features)
-    models, too_long = _run_bundles(rows, by, limit, 1, max_shares, fit, TREE_COLUMNS)
+    models, too_long = _run_bundles(rows, by, row_limit, 1, max_shares, fit, TREE_COLUMNS)
     for series in (_only(rows, key) for key in too_long):
         models = models.union(fit_long_series(series, features, candidates[series.first().candidate], "_label", by))
     return models
@@ -250,7 +244,7 @@ def cross_validate_trees(
     folds: int,
     label: str = "y_true",
     by: Sequence[str] = SERIES,
-    row_limit: int | None = None,
+    row_limit: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
     """``cv_r2`` per series and ``candidate``, the position in ``candidates``, over the rows with a ``fold``.
 
@@ -281,8 +275,8 @@ def cross_validate_trees(
                 ]
         return pa.Table.from_pylist(results, schema)
 
-    limit, columns = row_limit or task_row_limit(features), "candidate int, fold int, n bigint, r2 double"
-    scores, too_long = _run_bundles(rows, by, limit, folds * len(families), 1, validate, columns)
+    columns = "candidate int, fold int, n bigint, r2 double"
+    scores, too_long = _run_bundles(rows, by, row_limit, folds * len(families), 1, validate, columns)
     for key in too_long:
         scores = reduce(DataFrame.union, _long_series_scores(_only(rows, key), features, candidates, folds, by), scores)
     # Adding the folds in a fixed order keeps ties between candidates exact.

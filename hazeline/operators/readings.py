@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from hazeline.functions.clock import parse_local_ts
 from hazeline.functions.sql import all_present, exprs, literal, stack
 from hazeline.functions.text import site_code
+from hazeline.vocabulary import SITE_HOUR
 
 OK = "ok"
 IS_OK = f"outcome = {literal(OK)}"
 
-_HAS_SITE = f"{all_present(['state_name', 'county_name', 'site_num'])} AND NOT isnan(site_num)"
 _HAS_VALUE = "sample_measurement IS NOT NULL AND NOT isnan(sample_measurement)"
 
 
@@ -47,10 +47,40 @@ def classify_readings(raw: DataFrame) -> DataFrame:
     return add_site_hour(raw).selectExpr("*", f"{outcome} AS outcome")
 
 
+def measured(raw: DataFrame) -> DataFrame:
+    """The readings that have a parameter and a value."""
+    return raw.where(f"parameter_name IS NOT NULL AND {_HAS_VALUE}")
+
+
+def located(raw: DataFrame) -> DataFrame:
+    """The rows that have a site and a valid time, with their site-hour key."""
+    return add_site_hour(raw).where(all_present(SITE_HOUR))
+
+
 def usable_readings(raw: DataFrame) -> DataFrame:
-    """The readings whose outcome is ``ok``, with their site-hour key; the null tests reach the scan."""
-    candidates = raw.where(f"{_HAS_SITE} AND parameter_name IS NOT NULL AND {_HAS_VALUE}")
-    return add_site_hour(candidates).where("site_code IS NOT NULL AND local_ts IS NOT NULL")
+    """The readings whose outcome is ``ok``, with their site-hour key."""
+    return located(measured(raw))
+
+
+def fold_days(raw: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fold the whole hours of each site and day into one row at ``00:00``, with their ``n_readings``.
+
+    Bit ``h`` of ``mask`` stands for ``h`` hours after the row's ``time_local``; other times keep rows of their own.
+    This works on the raw fields, so sites and dates are then parsed once per day instead of once per reading.
+    """
+    whole_hours = ", ".join(f"'{hour:02}:00'" for hour in range(24))
+    day = ("state_name", "county_name", "site_num", "date_local", "IF(_hour >= 0, '00:00', time_local) AS time_local")
+    return (
+        raw.selectExpr("*", f"int(array_position(array({whole_hours}), time_local)) - 1 AS _hour")
+        .groupBy(*exprs(*by, *day))
+        .agg(*exprs("bit_or(shiftleft(1, greatest(_hour, 0))) AS mask", "count(*) AS n_readings"))
+    )
+
+
+def count_outcomes(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_readings`` per group and outcome of :func:`classify_readings`."""
+    days = fold_days(raw, [*by, "parameter_name", f"IF({_HAS_VALUE}, 0D, NULL) AS sample_measurement"])
+    return classify_readings(days).groupBy(*by, "outcome").agg(*exprs("sum(n_readings) AS n_readings"))
 
 
 def keep_sites(df: DataFrame, sites: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that fit linear and Bayesian models per pollutant and site."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from hazeline.models import design, linear
 from hazeline.models.bayes import bayesian_regression
 from hazeline.models.hierarchical import hierarchical_regression
 from hazeline.models.search import mark_best
-from hazeline.operators.ranking import largest_sites
+from hazeline.operators.ranking import largest_sites, top_sites_by_rows
 from hazeline.operators.splits import IS_TRAIN, assign_folds, chronological_split
 from hazeline.sources.experiments import ExperimentStore, ModelStore
 from hazeline.sources.inputs import load
@@ -19,8 +21,8 @@ from hazeline.workflows import experiments
 _PREDICTION = (*SERIES_HOUR, "y_true", "split", "y_pred")
 _WINNER_PREDICTION = (*SERIES_HOUR, "y_true", "split", "scaler", "regressor", "y_pred")
 
-# Smaller coefficients are rounding noise and are listed as 0.
-_NEGLIGIBLE_COEFFICIENT = 1e-9
+# Smaller coefficients are listed as 0, and scores that differ by less are a tie.
+_ROUNDING_NOISE = 1e-9
 
 
 def run_recipe(spark: SparkSession, data_dir: str, out_dir: str | None, recipe: experiments.Recipe) -> DataFrame:
@@ -66,7 +68,7 @@ def weather_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_coefficients(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """List each series' ridge coefficients of standardised weather and calendar features, comparable in size."""
     models = linear.fit_ridge(load(spark, data_dir, "model_hours"), design.WEATHER_AND_CALENDAR, alpha=alpha)
-    tidied = f"IF(abs(coefficient) < {_NEGLIGIBLE_COEFFICIENT}, 0, coefficient)"
+    tidied = f"IF(abs(coefficient) < {_ROUNDING_NOISE}, 0, coefficient)"
     return with_columns(linear.coefficient_table(models), coefficient=tidied)
 
 
@@ -75,7 +77,7 @@ def ridge_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, a
     rows = chronological_split(load(spark, data_dir, "model_hours"), train=1).where(f"n >= {2 * folds}")
     scores = linear.cross_validate_ridge(assign_folds(rows, folds), design.WEATHER_AND_WEEK, alpha=alpha)
     scaler = lookup("candidate", dict(enumerate(linear.SCALERS)))
-    return mark_best(scores).selectExpr(*SERIES, f"{scaler} AS scaler", "n", "cv_r2", "best")
+    return mark_best(scores, _ROUNDING_NOISE).selectExpr(*SERIES, f"{scaler} AS scaler", "n", "cv_r2", "best")
 
 
 def score_stored_linear_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,6 +89,16 @@ def score_stored_linear_models(spark: SparkSession, data_dir: str, out_dir: str
     return scored.selectExpr(*SERIES_HOUR, "target AS y_true", "y_pred")
 
 
+def largest_sites_linear_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_sites: int = 4
+) -> DataFrame:
+    """Score least squares on the weather at each pollutant's largest sites, as a yardstick for their pooled model."""
+    store = ExperimentStore(spark, output_folder(spark, out_dir))
+    recipe = replace(experiments.LINEAR_WEATHER, name="linear_largest_sites")
+    experiments.run_experiment(top_sites_by_rows(load(spark, data_dir, "model_hours"), n_sites), recipe, store)
+    return store.load("results", recipe.name).drop("model", "n_holdout")
+
+
 def bayesian_wind_regression(spark: SparkSession, data_dir: str, n_sites: int = 4) -> DataFrame:
     """Give the posterior of one regression on wind per pollutant, pooled over its largest sites."""
     hours = load(spark, data_dir, "model_hours")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import YEAR
-from hazeline.functions.sql import and_pooled, exprs, literal, over
+from hazeline.functions.sql import and_pooled, exprs, literal
 from hazeline.functions.text import site_code
 from hazeline.operators import coverage, profiling, readings
 from hazeline.operators.readings import IS_OK, classify_readings, usable_readings
@@ -70,7 +70,7 @@ def average_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_year_coverage(spark: SparkSession, data_dir: str, more_than: int = COVERAGE_HOURS) -> DataFrame:
     """Show which site-years pass the coverage rule, their longest outage, and whether the site is allowed."""
-    site_years = coverage.site_year_coverage(usable_readings(load(spark, data_dir, "readings")), more_than)
+    site_years = coverage.site_year_coverage(load(spark, data_dir, "readings"), more_than)
     allowed = load(spark, data_dir, "allowed_sites").selectExpr("site_code", "true AS _listed")
     return site_years.join(allowed, "site_code", "left").selectExpr(*site_years.columns, "_listed IS NOT NULL AS allowed")
 
@@ -88,7 +88,7 @@ def select_eligible_sites(
     ``reports/site_code_check``.
     """
     out_dir = output_folder(spark, out_dir)
-    site_years = coverage.site_year_coverage(usable_readings(load(spark, data_dir, "readings")), more_than)
+    site_years = coverage.covered_site_years(load(spark, data_dir, "readings"), more_than)
     sites = write_table(coverage.eligible_sites(site_years, min_years=min_years), f"{out_dir}/reports/site_eligibility")
     run_concurrently(
         spark,
@@ -125,12 +125,19 @@ def pollutant_site_overlap(spark: SparkSession, data_dir: str, min_years: int =
     )
 
 
+def long_running_sites(spark: SparkSession, data_dir: str, min_years: int = MIN_YEARS) -> DataFrame:
+    """Name the sites with at least four years of weather and of some pollutant, and list those pollutants."""
+    series = coverage.sites_with_min_years(load(spark, data_dir, "pollutant_hours"), min_years, SERIES)
+    with_weather = coverage.sites_with_min_years(load(spark, data_dir, "weather_hours"), min_years)
+    usable = series.join(coverage.common_sites(series, with_weather), "site_code", "left_semi")
+    return usable.groupBy("site_code").agg(F.expr("sort_array(collect_list(pollutant)) AS pollutants"))
+
+
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all raw values in one pass: approximate quartiles and tails per yearly file and parameter."""
     probabilities = ", ".join(map(literal, _PERCENTILES.values()))
     return (
-        load(spark, data_dir, "readings")
-        .where("parameter_name IS NOT NULL AND sample_measurement IS NOT NULL AND NOT isnan(sample_measurement)")
+        readings.measured(load(spark, data_dir, "readings"))
         .groupBy(*_YEARLY_FILE, "parameter_name")
         .agg(
             *exprs(

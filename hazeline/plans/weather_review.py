@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.functions.clock import DATE
 from hazeline.functions.sql import and_pooled, literal
 from hazeline.functions.units import celsius
 from hazeline.operators import jumps, profiling
 from hazeline.operators.cleaning import merge_exclusions, weather_retention
 from hazeline.operators.correlation import approximate_correlations
+from hazeline.operators.ranking import distinct_rows
 from hazeline.sources.inputs import load
 from hazeline.sources.tables import write_table
 from hazeline.sources.workspace import output_folder
@@ -76,6 +78,13 @@ def jump_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return jumps.jump_summary(by_hour, ["site_code", "hour"])
 
 
+def severe_jump_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each site's dates with a severe temperature jump and the largest of them, to check against records."""
+    severe = temperature_jumps(spark, data_dir).where("severe").selectExpr("*", f"{DATE} AS local_date")
+    largest = distinct_rows(severe, ["site_code", "local_date"], "jump_c DESC, local_ts")
+    return largest.select("site_code", "local_date", "local_ts", "previous_c", "temperature_c", "jump_c")
+
+
 def faulty_month_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the site-months with temperature jumps above 20 degrees Celsius, and whether they are excluded already.
 

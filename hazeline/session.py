@@ -13,8 +13,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per dataset, year and parameter: a few hundred groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
-    # Let adaptive execution size the partitions of cached micro-batches too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -1,0 +1,53 @@
+"""Fetching the archives of a download list."""
+
+from collections.abc import Iterator
+from http.client import HTTPException
+from urllib.request import urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from hazeline.functions.arrow import output_schemas
+from hazeline.sources.archives import store_file
+from hazeline.sources.filesystem import Folder
+from hazeline.sources.incremental import BatchTable
+
+# Requests that the whole cluster keeps open against the server at once.
+CONNECTIONS = 25
+
+_TIMEOUT_SECONDS = 120
+_LEDGER = "status string, n_bytes bigint, sha256 string, file_path string, error string"
+
+
+def _fetch_one(stem: str, url: str, folder: str) -> dict:
+    if "/" in stem:
+        return {"status": "failed", "error": "a stem must not name a folder"}
+    path = f"{folder}/{stem}.zip"
+    try:
+        with urlopen(url, timeout=_TIMEOUT_SECONDS) as response:
+            announced = response.headers.get("Content-Length")
+            size, digest = store_file(response, path, int(announced) if announced else None)
+    except (OSError, HTTPException, ValueError) as error:
+        return {"status": "failed", "error": str(error)}
+    return {"status": "fetched", "n_bytes": size, "sha256": digest, "file_path": path}
+
+
+def fetch(downloads: DataFrame, compressed_dir: str, connections: int = CONNECTIONS) -> DataFrame:
+    """Stream each ``url`` that has not been fetched yet to ``files/<stem>.zip``, from the executors.
+
+    Returns the folder's ledger: every ``fetched`` archive, and those that ``failed`` in this call, which the
+    next call tries again.
+    """
+    spark = downloads.sparkSession
+    ledger, folder = BatchTable(spark, f"{compressed_dir}/ledger"), Folder(spark, f"{compressed_dir}/files").qualified()
+    pending = downloads.select("stem", "url")
+    if batch := ledger.next_batch():
+        pending = pending.join(ledger.read().where("status = 'fetched'"), "stem", "left_anti")
+    schema, arrow_schema = output_schemas(pending, pending.columns, _LEDGER)
+
+    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.RecordBatch.to_pylist, batches):
+            yield pa.RecordBatch.from_pylist([row | _fetch_one(**row, folder=folder) for row in rows], arrow_schema)
+
+    ledger.write(pending.repartition(connections, "stem").mapInArrow(fetch_partition, schema), batch)
+    return ledger.read_with_batch().where(f"status = 'fetched' OR batch = {batch}").drop("batch")

@@ -54,6 +54,10 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._fs.exists(self._child(name))
 
+    def is_occupied(self, name: str = ".") -> bool:
+        """Whether a name is taken by a file or by a folder with anything in it."""
+        return self.has(name) and len(self._fs.listStatus(self._child(name))) > 0
+
     def glob(self, pattern: str) -> list[str]:
         """Full paths of the entries that match a pattern."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or ()]

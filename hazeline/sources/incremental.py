@@ -15,14 +15,29 @@ from hazeline.sources.filesystem import Folder
 from hazeline.sources.tables import declare_table, parquet_writer, table_schema
 from hazeline.sources.workspace import cached, collect_metadata
 
+# Up to this many wanted keys are sent to the scan of a lookup; more are only matched after a shuffle.
+_MAX_BROADCAST_KEYS = 100_000
+
 
 class BatchTable:
-    """An append-only table."""
+    """An append-only table.
+
+    ``partition_by`` columns make folders, and ``cluster_by`` columns order the rows within each file. A lookup
+    skips the folders and the Parquet row groups that hold none of the wanted values of these columns.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), rebalance: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.path = str(path)
         self.partition_by = tuple(partition_by)
+        self.cluster_by = tuple(cluster_by)
         self._rebalance = rebalance
         self._folder = Folder(spark, self.path)
 
@@ -39,6 +54,8 @@ class BatchTable:
     def write(self, df: DataFrame, batch: int) -> None:
         """Store ``df`` as the given batch."""
         declare_table(self.spark, self.path, df.schema)
+        if self.cluster_by:
+            df = df.sortWithinPartitions(*self.cluster_by)
         writer = parquet_writer(df, self.partition_by, rebalance=self._rebalance)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/batch={batch}")
 
@@ -52,10 +69,16 @@ class BatchTable:
         """The table, optionally as it was before some batch."""
         return self.read_with_batch(self.batches(before)).drop("batch")
 
-    def partitions_of(self, df: DataFrame) -> str:
-        """A condition that prunes a scan of this table to the partition values occurring in ``df``."""
-        touched = collect_metadata(df.select(*self.partition_by).distinct()) if self.partition_by else []
-        return " AND ".join(is_in(name, {row[name] for row in touched}) for name in self.partition_by) or "true"
+    def candidates(self, wanted: DataFrame, keys: Sequence[str], batches: Sequence[int]) -> DataFrame:
+        """Rows of some batches that include all whose ``keys`` occur in ``wanted``, found without a shuffle."""
+        layout = (*self.partition_by, *self.cluster_by)
+        touched = collect_metadata(wanted.groupBy(*layout).count())
+        rows = self.read_with_batch(batches)
+        for name in layout:
+            rows = rows.where(is_in(name, sorted({row[name] for row in touched})))
+        if sum(row["count"] for row in touched) <= _MAX_BROADCAST_KEYS:
+            rows = rows.join(wanted.select(*keys).hint("broadcast"), list(keys), "left_semi")
+        return rows
 
 
 class KeyedTable(BatchTable):
@@ -63,13 +86,13 @@ class KeyedTable(BatchTable):
 
     A batch stores only the keys that it changes, so writing costs no more as the table grows. Every
     :attr:`SNAPSHOT_EVERY`-th batch also carries the unchanged keys, which bounds what a reader has to merge.
-    Key columns must not be null, and they must determine the partition columns.
+    Key columns must not be null, and they must determine the partition and cluster columns.
     """
 
     SNAPSHOT_EVERY = 32
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, partition_by)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, **layout)
         self.keys = list(keys)
 
     def _live_batches(self, before: int | None) -> list[int]:
@@ -92,12 +115,6 @@ class KeyedTable(BatchTable):
         batches = self._live_batches(before)
         return self._latest(self.read_with_batch(batches), len(batches))
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that the keys of ``wanted`` had before a batch, read from their partitions only."""
-        batches = self._live_batches(before)
-        versions = self.read_with_batch(batches).where(self.partitions_of(wanted))
-        return self._latest(versions.join(wanted, self.keys, "left_semi"), len(batches))
-
     def write(self, df: DataFrame, batch: int) -> None:
         """Insert or replace the keys that ``df`` has rows for."""
         if batch % self.SNAPSHOT_EVERY == 0 and self.batches(before=batch):
@@ -120,12 +137,14 @@ class KeyedTable(BatchTable):
         columns in ``update``. Both see the incoming row's columns and the present row as the struct ``stored``.
         The columns in ``derive`` are then computed from each merged row.
         """
-        if not self.batches(before=batch):
+        batches = self._live_batches(before=batch)
+        if not batches:
             self.write(with_columns(df, **derive or {}), batch)
             return
         updated = {name: f"IF(stored IS NULL, {name}, {value})" for name, value in (update or {}).items()}
         with cached(df) as changes:
-            stored = self.lookup(changes, batch).selectExpr(*self.keys, "struct(*) AS stored")
+            present = self._latest(self.candidates(changes, self.keys, batches), len(batches))
+            stored = present.selectExpr(*self.keys, "struct(*) AS stored").hint("merge")
             matched = changes.join(stored, self.keys, "left").where(f"stored IS NULL OR ({when})")
             merged = with_columns(matched, **updated).selectExpr(*df.columns)
             self.write(with_columns(merged, **derive or {}), batch)

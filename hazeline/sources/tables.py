@@ -31,7 +31,7 @@ class _SchemaHistory:
 
     def declare(self, schema: StructType) -> None:
         if not self._count:
-            if self._parent.glob(f"{self._table}/*"):
+            if self._parent.is_occupied(self._table):
                 raise FileExistsError(f"{self._parent.qualified()}/{self._table} holds other files")
             self._parent.create(self._table)
         if self.current() != schema.json():

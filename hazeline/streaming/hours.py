@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.functions.clock import YEAR
+from hazeline.functions.clock import WEEK, YEAR
 from hazeline.functions.sql import exprs, stack
 from hazeline.operators.cleaning import clean_weather
 from hazeline.operators.features import daily_stats
@@ -24,10 +24,10 @@ class DailyStats(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.days = KeyedTable(spark, f"{out_dir}/days", self._KEY, ["year"])
+        self.days = KeyedTable(spark, f"{out_dir}/days", self._KEY, cluster_by=["week"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived = daily_stats(rows, "concentration", self._KEY[:-1]).selectExpr("*", "year(local_date) AS year")
+        arrived = daily_stats(rows, "concentration", self._KEY[:-1])
         total = "(n + stored.n)"
         # Variances combine through the distance between the two means, which avoids subtracting large squares.
         within = "n * pow(day_std, 2) + stored.n * pow(stored.day_std, 2)"
@@ -41,7 +41,7 @@ class DailyStats(StreamJob):
             "day_max": high,
             "day_std": f"IF({low} < {high}, sqrt(({within} + {between}) / {total}), 0)",
         }
-        self.days.merge(arrived, batch, update)
+        self.days.merge(arrived.selectExpr("*", "unix_date(local_date) DIV 7 AS week"), batch, update)
 
     def result(self) -> DataFrame:
         return self.days.read().select(*self._KEY, "n", "day_mean", "day_sum", "day_min", "day_max", "day_std")
@@ -51,14 +51,14 @@ class WeatherJoin(StreamJob):
     """Joins concentrations with the usable weather of their site and hour, whichever of the two arrives first.
 
     Without a watermark, a stream-stream join would hold both streams in executor state for ever. Here arrivals
-    are stored by year, and a pair is appended by the batch that brings its later half.
+    are stored by week, and a pair is appended by the batch that brings its later half.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, excluded_months: DataFrame):
         super().__init__(spark, out_dir)
         self.excluded_months = excluded_months
-        self.weather = BatchTable(spark, f"{out_dir}/weather_seen", ["year"])
-        self.pollutants = BatchTable(spark, f"{out_dir}/pollutants_seen", ["year"])
+        self.weather = BatchTable(spark, f"{out_dir}/weather_seen", cluster_by=["week"])
+        self.pollutants = BatchTable(spark, f"{out_dir}/pollutants_seen", cluster_by=["week"])
         self.joined = BatchTable(spark, f"{out_dir}/joined")
 
     @staticmethod
@@ -70,16 +70,19 @@ class WeatherJoin(StreamJob):
         measured = (*SERIES_HOUR, "parameter_name", "concentration")
         weather = clean_weather(rows.where("pollutant IS NULL"), self.excluded_months).select(*SITE_HOUR, *WEATHER)
         arrivals = {self.weather: weather, self.pollutants: rows.where("concentration IS NOT NULL").select(*measured)}
-        writes = (partial(table.write, df.selectExpr("*", f"{YEAR} AS year"), batch) for table, df in arrivals.items())
+        writes = (partial(table.write, df.selectExpr("*", f"{WEEK} AS week"), batch) for table, df in arrivals.items())
         run_concurrently(self.spark, writes)
 
         def pairs(arrived_in: BatchTable, other: BatchTable, before: int) -> DataFrame:
             arrived = arrived_in.read_with_batch([batch])
-            partners = other.read(before).where(other.partitions_of(arrived))
+            partners = other.candidates(arrived, SITE_HOUR, other.batches(before)).hint("merge")
             return arrived.join(partners, ["local_ts", "site_code"]).select(*measured, *WEATHER)
 
-        new_concentrations = pairs(self.pollutants, self.weather, before=batch + 1)
-        self.joined.write(new_concentrations.union(pairs(self.weather, self.pollutants, before=batch)), batch)
+        new_concentrations, new_weather = run_concurrently(
+            self.spark,
+            [partial(pairs, self.pollutants, self.weather, batch + 1), partial(pairs, self.weather, self.pollutants, batch)],
+        )
+        self.joined.write(new_concentrations.union(new_weather), batch)
 
     def result(self) -> DataFrame:
         return self.joined.read()
@@ -94,7 +97,7 @@ class TemperatureAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.history = BatchTable(spark, f"{out_dir}/history", ["year"])
+        self.history = BatchTable(spark, f"{out_dir}/history", cluster_by=["year"])
         self.edges = BatchTable(spark, f"{out_dir}/year_edges")
         self.alerts = KeyedTable(spark, f"{out_dir}/alerts", ["local_ts", "site_code"])
 
@@ -111,14 +114,17 @@ class TemperatureAlerts(StreamJob):
             )
         )
         self.edges.write(edges.selectExpr(*site_year, ends), batch)
+        columns = (*SITE_HOUR, "temperature")
+        new, earlier_batches = arrived.selectExpr(*columns, "true AS is_new"), self.history.batches(before=batch)
+        if not earlier_batches:
+            return new
         touched = self.edges.read_with_batch([batch])
-        same_years = self.history.read(before=batch).where(self.history.partitions_of(touched))
+        same_years = self.history.candidates(touched, site_year, earlier_batches)
         other_years = self.edges.read(before=batch).join(touched, "site_code", "left_semi")
         earlier = union_years(
             same_years.join(touched, site_year, "left_semi"), other_years.join(touched, site_year, "left_anti")
         )
-        columns = (*SITE_HOUR, "temperature")
-        return arrived.selectExpr(*columns, "true AS is_new").union(earlier.selectExpr(*columns, "false"))
+        return new.union(earlier.selectExpr(*columns, "false"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         measured = rows.where("temperature IS NOT NULL").selectExpr(*SITE_HOUR, "temperature", f"{YEAR} AS year")
