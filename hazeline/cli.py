@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from hazeline import plans
 from hazeline.session import build_session
-from hazeline.sources.tables import write_table
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -53,7 +52,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("--data", required=True, metavar="DIR", help="folder of the input tables")
     parser.add_argument("--out", metavar="DIR", help="folder for what the job stores")
-    parser.add_argument("--save", metavar="PATH", help="write the result to this table instead of showing its head")
+    parser.add_argument("--save", metavar="PATH", help="new Parquet folder for the result, else its head is shown")
     parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="job setting")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
     return parser
@@ -67,10 +66,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = dict(list(inspect.signature(jobs[args.job]).parameters.items())[2:])
     given = dict(args.set) | ({"out_dir": args.out} if args.out else {})
     if unknown := given.keys() - parameters.keys():
-        parser.error(f"{args.job} has no setting {', '.join(sorted(unknown))}; it has: {', '.join(parameters) or 'none'}")
+        known = ", ".join(parameters) or "none"
+        parser.error(f"{args.job} has no setting {', '.join(sorted(unknown))}; it has: {known}")
     settings = {name: _value(text, parameters[name]) for name, text in given.items()}
     result = jobs[args.job](build_session(args.master), args.data, **settings)
     if args.save:
-        write_table(result, args.save)
+        result.write.parquet(args.save)
     else:
         result.show(truncate=False)

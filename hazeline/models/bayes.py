@@ -30,7 +30,7 @@ POSTERIOR_COLUMNS = "term string, n bigint, post_mean double, post_sd double, lo
 
 _GRID_POINTS = 201
 _NEGLIGIBLE_LOG_DENSITY = 25.0
-_BISECTIONS = 24
+_BISECTIONS = 16
 # A residual sum of squares below this share of the label's scatter is an exact fit up to rounding.
 _EXACT_FIT = 1e-20
 

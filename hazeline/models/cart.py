@@ -80,7 +80,8 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def bootstrap_counts(sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """How often each row is drawn when every run of ``sizes`` rows is resampled with replacement."""
     draws = mix(seeds.repeat(sizes) + _ranges(0, sizes).view(np.uint64)) >> np.uint64(32)
-    return np.bincount((draws.view(np.int64) * sizes.repeat(sizes) >> 32) + _starts(sizes).repeat(sizes), None, len(draws))
+    drawn = (draws.view(np.int64) * sizes.repeat(sizes) >> 32) + _starts(sizes).repeat(sizes)
+    return np.bincount(drawn, minlength=len(drawn))
 
 
 def _gain(left_sums: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
@@ -96,6 +97,8 @@ class Grower:
     """Grows squared-error trees on rows of one feature matrix."""
 
     def __init__(self, matrix: np.ndarray, n_numeric: int, active_indicators: np.ndarray):
+        # Once it has freed a block this large, glibc reuses the memory of temporary arrays instead of mapping it anew.
+        np.empty(30 << 20, np.uint8)
         self.matrix, self.active = matrix, active_indicators
         self.n_rows, self.n_features = matrix.shape
         ranks = [np.unique(column, return_inverse=True)[1] for column in matrix.T[:n_numeric]]
@@ -164,7 +167,8 @@ class Grower:
         cuts = _ranges(first_cut[node, best[node]], sizes[node])
         hits = np.flatnonzero(cut_gains.take(cuts) == top[node].repeat(sizes[node]))
         cuts = cuts[hits[hits.searchsorted(_starts(sizes[node]))]]
-        below, above = self.columns[best[node] * self.n_rows + rows[samples[order.take([cuts, cuts + 1])]]].astype(float)
+        neighbours = rows[samples[order.take([cuts, cuts + 1])]]
+        below, above = self.matrix[neighbours, best[node]].astype(float)
         threshold[node] = np.where(np.isfinite(above), (below + above) / 2, below)
         return best, threshold, top.astype(float) * weight
 

@@ -271,7 +271,8 @@ def cross_validate_trees(
             keys = bundle.select([*by, "fold"]).take([rows[0] for rows in held]).to_pylist()
             for candidate, scores in zip(families[family_no], _held_out_scores(grower, labels, units, held, family)):
                 results += [
-                    key | {"candidate": candidate, "n": len(rows), "r2": r2} for key, rows, r2 in zip(keys, held, scores)
+                    key | {"candidate": candidate, "n": len(rows), "r2": r2}
+                    for key, rows, r2 in zip(keys, held, scores)
                 ]
         return pa.Table.from_pylist(results, schema)
 

@@ -7,56 +7,88 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hazeline.functions.sql import exprs, literal, stack
+from hazeline.functions.arrow import list_values, map_groups, output_schemas
+from hazeline.functions.sql import all_present, exprs, stack
 from hazeline.operators.quantiles import with_positions
 from hazeline.sources.workspace import collect_metadata, materialize
 
 # Steps per column in an approximate ranking; the rank correlation is then off by less than 0.01.
 RANK_STEPS = 2048
 
-# Maps the positions of a column and of its partner to the expression that is correlated.
-_Operand = Callable[[str, str], str]
+# Takes a batch and its values by column. Returns what is correlated, indexed by column, partner column and row.
+_Operands = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
+# A pair of columns is summarised as n, two means, two minima, two maxima and a 2 x 2 scatter matrix.
+_NO_ROWS = np.array([0, 0, 0, np.inf, np.inf, -np.inf, -np.inf, 0, 0, 0, 0])
 
-def _raw(column: str, _partner: str) -> str:
-    return f"_values[{column}]"
 
+def _raw(_batch: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
+    return np.broadcast_to(values[:, None], (len(values), *values.shape))
 
-def _ranked(column: str, partner: str) -> str:
-    return f"_ranks[{column}][{partner}]"
 
+def _joined_ranks(batch: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
+    ranks = np.zeros((len(values), *values.shape))
+    for index, column in enumerate(values):
+        ranks[index].T[~np.isnan(column)] = batch[f"_ranks_{index}"].flatten().to_numpy().reshape(-1, len(values))
+    return ranks
 
-def _correlate(df: DataFrame, columns: Sequence[str], by: Sequence[str], **operands: _Operand) -> DataFrame:
-    """Per group and pair of columns, ``n`` and each named correlation, which is null for a constant column."""
-    pairs = ", ".join(f"struct({a} AS _a, {b} AS _b)" for a, b in combinations(range(len(columns)), 2))
-    paired = (
-        df.selectExpr("*", f"array({', '.join(columns)}) AS _values", f"inline(array({pairs}))")
-        .selectExpr("*", "_values[_a] IS NOT NULL AND _values[_b] IS NOT NULL AS _both")
-        .selectExpr(
-            *by,
-            "_a",
-            "_b",
-            "_both",
-            *(f"IF(_both, {operand('_a', '_b')}, NULL) AS {name}_x" for name, operand in operands.items()),
-            *(f"IF(_both, {operand('_b', '_a')}, NULL) AS {name}_y" for name, operand in operands.items()),
-        )
-    )
+
+def _summarise(pair: np.ndarray) -> np.ndarray:
+    if not pair.size:
+        return _NO_ROWS
+    centred = pair - pair.mean(axis=1, keepdims=True)
+    return np.hstack([pair.shape[1], pair.mean(axis=1), pair.min(axis=1), pair.max(axis=1), *centred @ centred.T])
+
+
+def _merge(summaries: np.ndarray) -> np.ndarray:
+    """Merge along the first axis of an array indexed by part, pair and figure."""
+    n, mean, low, high, scatter = np.split(summaries, [1, 3, 5, 7], axis=2)
+    overall = (n * mean).sum(axis=0) / np.maximum(n.sum(axis=0), 1)
+    between = n * (mean - overall)[..., [0, 0, 1, 1]] * (mean - overall)[..., [0, 1, 0, 1]]
+    return np.hstack([n.sum(axis=0), overall, low.min(axis=0), high.max(axis=0), (scatter + between).sum(axis=0)])
+
+
+def _coefficient(summary: np.ndarray) -> float | None:
+    _, low, high, (xx, xy, _, yy) = np.split(summary, [3, 5, 7])
+    return float(np.clip(xy / np.sqrt(xx) / np.sqrt(yy), -1, 1)) if (low < high).all() else None
+
+
+def _correlate(df: DataFrame, columns: Sequence[str], by: Sequence[str], **kinds: _Operands) -> DataFrame:
+    """Per group and pair of columns, ``n`` and each named correlation, which is null for a constant column.
+
+    Each task reduces its rows to one summary per group, and only those are shuffled. In SQL, the differing
+    rows of each pair would take a copy of every row per pair, or hundreds of aggregates.
+    """
+    pairs = list(combinations(range(len(columns)), 2))
+    nothing = np.tile(_NO_ROWS, (len(pairs) * len(kinds), 1))
+    schema, arrow_schema = output_schemas(df, by, "summary array<double>")
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            values = np.array([batch[name].to_numpy(zero_copy_only=False) for name in columns], float)
+            present, operands = ~np.isnan(values), [kind(batch, values) for kind in kinds.values()]
+            groups = batch.select(by).to_pandas().groupby(list(by)).indices.values() if by else [np.arange(len(batch))]
+            for rows in groups:
+                key = tuple(batch[name][rows[0]].as_py() for name in by)
+                used = ((a, b, rows[present[a, rows] & present[b, rows]]) for a, b in pairs)
+                parts = [_summarise(np.array([x[a, b][both], x[b, a][both]])) for a, b, both in used for x in operands]
+                totals[key] = _merge(np.array([totals.get(key, nothing), parts]))
+        rows = [dict(zip(by, key), summary=summary.ravel()) for key, summary in totals.items()]
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    def finish(parts: pa.Table) -> Iterator[dict]:
+        summaries = np.reshape([nothing.ravel(), *list_values(parts["summary"].drop_null())], (-1, *nothing.shape))
+        for (a, b), own in zip(pairs, np.split(_merge(summaries), len(pairs))):
+            coefficients = dict(zip(kinds, map(_coefficient, own)))
+            yield {"column_a": columns[a], "column_b": columns[b], "n": int(own[0, 0])} | coefficients
+
+    summaries = df.mapInArrow(summarise, schema)
     if not by:
-        # One valueless row per pair lists all pairs even for an empty table.
-        no_values = df.sparkSession.range(1).selectExpr(f"inline(array({pairs}))")
-        paired = paired.unionByName(no_values, allowMissingColumns=True)
-
-    def coefficient(x: str, y: str) -> str:
-        ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-        return f"IF(min({x}) < max({x}) AND min({y}) < max({y}), IF(abs({ratio}) > 1, signum({ratio}), {ratio}), NULL)"
-
-    coefficients = (f"{coefficient(f'{name}_x', f'{name}_y')} AS {name}" for name in operands)
-    names = f"array({', '.join(map(literal, columns))})"
-    return (
-        paired.groupBy(*by, "_a", "_b")
-        .agg(*exprs("count_if(_both) AS n", *coefficients))
-        .selectExpr(*by, f"{names}[_a] AS column_a", f"{names}[_b] AS column_b", "n", *operands)
-    )
+        # A blank summary lists all pairs even for an empty table.
+        summaries = summaries.union(df.sparkSession.sql("SELECT NULL"))
+    added = ", ".join(["column_a string, column_b string, n bigint", *(f"{name} double" for name in kinds)])
+    return map_groups(summaries, by, finish, added)
 
 
 def _rank_table(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -68,7 +100,7 @@ def _rank_table(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
     cells = stack(("_column", "value"), ((str(index), f"double({name})") for index, name in enumerate(columns)))
     counts = (
         df.selectExpr(*by, *(f"{name} IS NOT NULL AS {weight}" for name, weight in zip(columns, weights)), cells)
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, "_column", "value")))
+        .where(all_present([*by, "_column", "value"]))
         .groupBy(*by, "_column", "value")
         .agg(*exprs(*(f"count_if({weight}) AS {weight}" for weight in weights)))
     )
@@ -80,14 +112,14 @@ def _rank_table(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
 def _with_exact_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     # Sensors report few distinct values, so the written rank tables are usually small enough to broadcast.
     table = materialize(_rank_table(df, columns, by), partition_by=["_column"])
-    ranked = df.select(*by, *columns)
+    ranked = df.select(*by, *columns).where(all_present(by))
     for index, name in enumerate(columns):
         ranks = table.where(f"_column = {index}").selectExpr(*by, f"value AS {name}", f"ranks AS _ranks_{index}")
         ranked = ranked.join(ranks, [*by, name], "left")
-    return ranked.selectExpr("*", f"array({', '.join(f'_ranks_{index}' for index in range(len(columns)))}) AS _ranks")
+    return ranked
 
 
-def _with_approximate_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _approximate_ranks(df: DataFrame, columns: Sequence[str]) -> _Operands:
     # Neighbouring values whose ranks all fall on the same steps are merged, which leaves at most
     # RANK_STEPS rows per column and partner, however many distinct values there are.
     steps = collect_metadata(
@@ -102,36 +134,28 @@ def _with_approximate_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         starts = np.array([start for start, _ in own])
         lookups.append((starts, np.array([[0.0] * len(columns), *(ranks for _, ranks in own)])))
 
-    def add_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, (starts, ranks) in enumerate(lookups):
-                found = ranks[np.searchsorted(starts, batch[index].to_numpy(zero_copy_only=False), side="right")]
-                offsets = np.arange(0, found.size + 1, len(lookups), dtype=np.int32)
-                batch = batch.append_column(f"_ranks_{index}", pa.ListArray.from_arrays(offsets, found.ravel()))
-            yield batch
+    def look_up(_batch: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
+        return np.array([ranks[starts.searchsorted(own, "right")].T for own, (starts, ranks) in zip(values, lookups)])
 
-    added = [f"_ranks_{index}" for index in range(len(columns))]
-    schema = ", ".join([*(f"{name} double" for name in columns), *(f"{name} array<double>" for name in added)])
-    ranked = df.selectExpr(*(f"double({name}) AS {name}" for name in columns)).mapInArrow(add_ranks, schema)
-    return ranked.selectExpr("*", f"array({', '.join(added)}) AS _ranks")
+    return look_up
 
 
 def pearson_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson's correlation of every pair, with ``column_a`` before ``column_b`` in the given order."""
-    return _correlate(df, columns, by, pearson=_raw)
+    return _correlate(df.select(*by, *columns), columns, by, pearson=_raw)
 
 
 def spearman_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Spearman's correlation of every pair, from exact ranks; tied values share their average rank."""
-    return _correlate(_with_exact_ranks(df, columns, by), columns, by, spearman=_ranked)
+    return _correlate(_with_exact_ranks(df, columns, by), columns, by, spearman=_joined_ranks)
 
 
 def compare_correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Both exact correlations; ``spearman_higher``, compared with sign, hints at a curved relation."""
-    both = _correlate(_with_exact_ranks(df, columns, by), columns, by, pearson=_raw, spearman=_ranked)
+    both = _correlate(_with_exact_ranks(df, columns, by), columns, by, pearson=_raw, spearman=_joined_ranks)
     return both.selectExpr("*", "(spearman - pearson > 1e-9) IS TRUE AS spearman_higher")
 
 
 def approximate_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact Pearson and approximate Spearman correlations over the whole table, without shuffling its rows."""
-    return _correlate(_with_approximate_ranks(df, columns), columns, (), pearson=_raw, spearman=_ranked)
+    return _correlate(df.select(*columns), columns, (), pearson=_raw, spearman=_approximate_ranks(df, columns))

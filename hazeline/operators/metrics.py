@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import DATE
-from hazeline.functions.sql import and_pooled, exprs, literal
+from hazeline.functions.sql import all_present, exprs, literal
 from hazeline.operators.profiling import describe
-from hazeline.operators.quantiles import exact_medians, side_by_side
+from hazeline.operators.quantiles import exact_medians, fits_in_memory, side_by_side
 from hazeline.vocabulary import ALL
 
 ERROR = "(y_pred - y_true)"
@@ -44,42 +44,48 @@ def align_predictions(truth: DataFrame, forecasts: DataFrame, how: str = "inner"
     return forecasts.join(observed, ["local_ts", "site_code", "pollutant"], how)
 
 
-def and_pooled_sites(predictions: DataFrame) -> DataFrame:
-    """Repeat each row under site ``*``, so that one aggregation yields per-site and pooled figures."""
-    return predictions.withColumn("site_code", F.expr(and_pooled("site_code", ALL)))
-
-
-def scorecard(predictions: DataFrame, by: Sequence[str], metrics: Sequence[str] = ALL_METRICS) -> DataFrame:
+def scorecard(
+    predictions: DataFrame, by: Sequence[str], metrics: Sequence[str] = ALL_METRICS, max_group_rows: int | None = None
+) -> DataFrame:
     """The chosen error metrics per group, over the rows that have both values.
 
-    Medians are exact. Percentage errors are fractions over the rows with a positive ``y_true``. For a
-    constant ``y_true``, R2 is 1 if the forecast is exact and 0 otherwise.
+    Percentage errors are fractions over the rows with a positive ``y_true``. For a constant ``y_true``, R2 is 1
+    if the forecast is exact and 0 otherwise. Medians are exact for groups of any size; if ``max_group_rows``
+    proves the groups small, as ``hours_spanned`` does for series, they join the one aggregation of the means.
     """
-    pairs = predictions.select(*by, "y_true", "y_pred").where(
-        " AND ".join(f"{name} IS NOT NULL" for name in (*by, "y_true", "y_pred"))
-    )
-    scores = pairs.groupBy(*by).agg(*exprs(*(f"{_MEANS[name]} AS {name}" for name in _MEANS if name in {"n", *metrics})))
+    pairs = predictions.select(*by, "y_true", "y_pred").where(all_present([*by, "y_true", "y_pred"]))
+    figures = [f"{mean} AS {name}" for name, mean in _MEANS.items() if name in {"n", *metrics}]
     medians = {name: value for name, value in _MEDIANS.items() if name in metrics}
-    if medians:
-        scores = side_by_side(scores, exact_medians(pairs, medians, by), by)
+    if medians and not fits_in_memory(max_group_rows):
+        scores = side_by_side(pairs.groupBy(*by).agg(*exprs(*figures)), exact_medians(pairs, medians, by), by)
+    else:
+        scores = pairs.groupBy(*by).agg(*exprs(*figures, *(f"median({medians[name]}) AS {name}" for name in medians)))
     return scores.select(*by, *metrics)
 
 
-def regression_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def site_and_pooled_scorecard(
+    predictions: DataFrame, by: Sequence[str], metrics: Sequence[str] = ALL_METRICS, max_site_rows: int | None = None
+) -> DataFrame:
+    """The :func:`scorecard` per group and site, and under site ``*`` over all rows of the group."""
+    pooled = scorecard(predictions, by, metrics).selectExpr("*", f"{literal(ALL)} AS site_code")
+    return scorecard(predictions, [*by, "site_code"], metrics, max_site_rows).unionByName(pooled)
+
+
+def regression_metrics(predictions: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
     """The :func:`scorecard` without percentage errors."""
-    return scorecard(predictions, by, ("n", "mae", "mse", "mdae", "r2", "mean_true", "mean_pred"))
+    return scorecard(predictions, by, ("n", "mae", "mse", "mdae", "r2", "mean_true", "mean_pred"), max_group_rows)
 
 
-def percentage_errors(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def percentage_errors(predictions: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
     """The mean and median percentage error, with the number of rows and of rows that they cover."""
-    return scorecard(predictions, by, ("n", "n_positive", "mape", "mdape"))
+    return scorecard(predictions, by, ("n", "n_positive", "mape", "mdape"), max_group_rows)
 
 
-def daily_errors(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def daily_errors(predictions: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
     """Percentage errors of daily means: truth and forecast are averaged per day before they are compared."""
     truth = f"IF(avg(y_true) > {literal(_SMALLEST_DAILY_MEAN)}, avg(y_true), 0)"
     days = predictions.groupBy(*by, F.expr(DATE)).agg(*exprs(f"{truth} AS y_true", "avg(y_pred) AS y_pred"))
-    return percentage_errors(days, by).withColumnsRenamed({"n": "n_days", "n_positive": "n_scored"})
+    return percentage_errors(days, by, max_group_rows).withColumnsRenamed({"n": "n_days", "n_positive": "n_scored"})
 
 
 def metric_distribution(

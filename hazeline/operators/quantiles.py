@@ -15,14 +15,25 @@ from hazeline.functions.sql import all_present, exprs, literal, over, stack
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Rises with the value, in steps of 0.4%. The offset lifts the logarithm of the smallest double above zero.
-_BAND = "coalesce(CAST(signum(value) AS INT) * floor((ln(abs(value)) + 750) * 256), 0)"
+# A group that is known to have at most this many values needs no bands: they take a few megabytes.
+MAX_VALUES_IN_MEMORY = 250_000
+
+# Rises with the value, in steps of 0.025%. The offset lifts the logarithm of the smallest double above zero.
+_BAND = "coalesce(CAST(signum(value) AS INT) * floor((ln(abs(value)) + 750) * 4096), 0)"
+
+
+def fits_in_memory(max_group_rows: int | None) -> bool:
+    """Whether a proven bound on the group size, if there is one, allows Spark's own ``percentile``."""
+    return max_group_rows is not None and max_group_rows <= MAX_VALUES_IN_MEMORY
+
+
+def _present(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return df.where(f"{all_present([*by, 'value'])} AND NOT isnan(value)")
 
 
 def tally(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, as ``weight``, how often each ``value`` occurs in each group; missing values are skipped."""
-    present = df.where(f"{all_present([*by, 'value'])} AND NOT isnan(value)")
-    return present.groupBy(*by, "value").agg(F.expr("count(*) AS weight"))
+    return _present(df, by).groupBy(*by, "value").agg(F.expr("count(*) AS weight"))
 
 
 def with_positions(
@@ -81,10 +92,18 @@ def tally_quantiles(counts: DataFrame, by: Sequence[str], quantiles: Mapping[str
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+    df: DataFrame,
+    value: str,
+    by: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """:func:`tally_quantiles` of an expression; a group without values gives no row."""
-    return tally_quantiles(tally(df.selectExpr(*by, f"{value} AS value"), by), by, quantiles)
+    values = df.selectExpr(*by, f"{value} AS value")
+    if not fits_in_memory(max_group_rows):
+        return tally_quantiles(tally(values, by), by, quantiles)
+    picks = (f"percentile(value, {literal(float(p))}) AS {name}" for name, p in quantiles.items())
+    return _present(values, by).groupBy(*by).agg(*exprs("count(*) AS n", *picks))
 
 
 def exact_medians(df: DataFrame, values: Mapping[str, str], by: Sequence[str]) -> DataFrame:

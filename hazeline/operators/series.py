@@ -57,6 +57,11 @@ def with_group_stats(df: DataFrame, by: Sequence[str], *stats: str) -> DataFrame
     return _join_blocks(df, summary.dropDuplicates([*by, "_summary_block"]), by, _block_of(df))
 
 
+def hours_spanned(df: DataFrame) -> int:
+    """The hours from the first to the last row of an hourly table, which bound the length of each of its series."""
+    return df.selectExpr("coalesce(bigint(max(local_ts) - min(local_ts)) DIV 3600 + 1, 0)").first()[0]
+
+
 def with_history(df: DataFrame, days: int) -> DataFrame:
     """Lend the last ``days`` days of each year to the following blocks, so windows can look that far back."""
     return df.selectExpr("*", f"explode(sequence({YEAR}, year(date_add({DATE}, {days})))) AS {BLOCK}")
@@ -114,8 +119,8 @@ def number_rows(df: DataFrame, by: Sequence[str] = SERIES, seed: int | None = No
     """
     block, order = YEAR, "local_ts"
     if seed is not None:
-        draw = f"xxhash64({', '.join([literal(seed), *by, 'local_ts'])})"
-        block, order = f"shiftright({draw}, {64 - _SHUFFLE_BLOCK_BITS})", f"{draw}, local_ts"
+        df = df.selectExpr("*", f"xxhash64({', '.join([literal(seed), *by, 'local_ts'])}) AS _draw")
+        block, order = f"shiftright(_draw, {64 - _SHUFFLE_BLOCK_BITS})", "_draw, local_ts"
     offsets = (
         df.groupBy(*by, F.expr(f"{block} AS _summary_block"))
         .agg(F.expr("count(*) AS _size"))
@@ -126,8 +131,10 @@ def number_rows(df: DataFrame, by: Sequence[str] = SERIES, seed: int | None = No
             f"sum(_size) {over(by)} AS n",
         )
     )
-    return _join_blocks(df.drop("row_no", "n"), offsets, by, block).selectExpr(
-        "* EXCEPT (_offset)", f"_offset + row_number() {over([*by, block], order)} AS row_no"
+    return (
+        _join_blocks(df.drop("row_no", "n"), offsets, by, block)
+        .selectExpr("*", f"_offset + row_number() {over([*by, block], order)} AS row_no")
+        .drop("_offset", "_draw")
     )
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.sql import with_columns
 from hazeline.operators.features import build_features
-from hazeline.operators.metrics import and_pooled_sites, regression_metrics, scorecard
+from hazeline.operators.metrics import regression_metrics, site_and_pooled_scorecard
 from hazeline.operators.scaling import minmax_scale
-from hazeline.operators.series import lag_by_time
+from hazeline.operators.series import hours_spanned, lag_by_time
 from hazeline.operators.splits import IS_TRAIN
 from hazeline.sources.experiments import ExperimentStore
 from hazeline.sources.inputs import load
@@ -17,8 +17,9 @@ from hazeline.workflows.experiments import BOOSTING_RANDOM
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the naive forecast for every pollutant and site, on all hours that have a reading a day earlier."""
-    lagged = lag_by_time(load(spark, data_dir, "model_hours"), days=[1])
-    return regression_metrics(with_columns(lagged, y_true="target", y_pred="lag_24h"), SERIES)
+    hours = load(spark, data_dir, "model_hours")
+    predictions = with_columns(lag_by_time(hours, days=[1]), y_true="target", y_pred="lag_24h")
+    return regression_metrics(predictions, SERIES, hours_spanned(hours))
 
 
 def scaled_persistence_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,6 +30,8 @@ def scaled_persistence_baseline(spark: SparkSession, data_dir: str, out_dir: str
     rows = BOOSTING_RANDOM.split(build_features(load(spark, data_dir, "model_hours"), previous_day=False))
     rows = materialize(rows.select(*SERIES_HOUR, "y_true", "lag_24h", "is_holdout", "split"))
     predictions = minmax_scale(rows, {"y_pred": "lag_24h"}, [*SERIES, "split"], fit_on=f"NOT {IS_TRAIN}")
-    errors = scorecard(and_pooled_sites(predictions), [*SERIES, "split"], ("n", "mae", "mse", "mape", "mdape"))
+    metrics = ("n", "mae", "mse", "mape", "mdape")
+    scored = predictions.where(f"NOT {IS_TRAIN}")
+    errors = site_and_pooled_scorecard(scored, ["pollutant", "split"], metrics, hours_spanned(rows))
     ExperimentStore(spark, output_folder(spark, out_dir)).save(errors, "split_results", "scaled_persistence")
     return predictions

@@ -44,7 +44,9 @@ def convert_weather_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the weather to SI units, also giving wind on the scale that older stored datasets use."""
     weather = load(spark, data_dir, "weather_hours")
     converted = convert_units(weather.selectExpr("*", f"{legacy_wind_scale('wind_speed')} AS wind_speed_legacy"))
-    return converted.select(*SITE_HOUR, "wind_dir", "wind_speed", "wind_speed_legacy", "temperature", "pressure", "rel_hum")
+    return converted.select(
+        *SITE_HOUR, "wind_dir", "wind_speed", "wind_speed_legacy", "temperature", "pressure", "rel_hum"
+    )
 
 
 def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from hazeline.functions.sql import exprs, literal
 from hazeline.operators import outliers, ranking
 from hazeline.operators.correlation import compare_correlations
 from hazeline.operators.distributions import box_stats, density_profile
-from hazeline.operators.features import daily_means
+from hazeline.operators.features import calendar_parts, daily_means
 from hazeline.operators.quantiles import QUARTILES, exact_quantiles
+from hazeline.operators.series import hours_spanned
 from hazeline.sources.inputs import load
 from hazeline.sources.tables import write_table
 from hazeline.sources.workspace import materialize, output_folder
@@ -25,7 +26,11 @@ def calendar_pattern_report(spark: SparkSession, data_dir: str, out_dir: str | N
     hours = outliers.with_clip_limit(load(spark, data_dir, "model_hours"), by=_POOLED)
     is_kept = "target < upper_limit"
     clipping = hours.groupBy(*_POOLED).agg(
-        *exprs("count(*) AS n_rows", f"count(*) - count_if({is_kept}) AS n_removed", "count(DISTINCT site_code) AS n_sites")
+        *exprs(
+            "count(*) AS n_rows",
+            f"count(*) - count_if({is_kept}) AS n_removed",
+            "count(DISTINCT site_code) AS n_sites",
+        )
     )
     write_table(clipping, f"{output_folder(spark, out_dir)}/reports/pooled_clipping")
     parts = hours.where(is_kept).selectExpr(*_POOLED, f"{YEAR} AS year", "target", by_calendar_part())
@@ -55,7 +60,7 @@ def sampled_site_profile(spark: SparkSession, data_dir: str, draws: int = 3, see
     hours, keys = load(spark, data_dir, "model_hours"), [*SERIES, "hour"]
     drawn = materialize(ranking.sample_sites(hours, draws, seed))
     kept = outliers.sigma_clip(hours, by=_POOLED).join(drawn, list(SERIES), "left_semi")
-    cycles = exact_quantiles(kept.selectExpr("*", "hour(local_ts) AS hour"), "target", keys)
+    cycles = exact_quantiles(calendar_parts(kept, ["hour"]), "target", keys, max_group_rows=hours_spanned(hours))
     return (
         drawn.selectExpr("*", f"explode(sequence(0, {max(CALENDAR_PARTS['hour'])})) AS hour")
         .join(cycles, keys, "left")

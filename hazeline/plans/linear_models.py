@@ -12,6 +12,7 @@ from hazeline.models.hierarchical import hierarchical_regression
 from hazeline.models.search import mark_best
 from hazeline.operators.ranking import largest_sites, top_sites_by_rows
 from hazeline.operators.splits import IS_TRAIN, assign_folds, chronological_split
+from hazeline.plans.common import run_recipe
 from hazeline.sources.experiments import ExperimentStore, ModelStore
 from hazeline.sources.inputs import load
 from hazeline.sources.workspace import materialize, output_folder
@@ -25,19 +26,6 @@ _WINNER_PREDICTION = (*SERIES_HOUR, "y_true", "split", "scaler", "regressor", "y
 _ROUNDING_NOISE = 1e-9
 
 
-def run_recipe(spark: SparkSession, data_dir: str, out_dir: str | None, recipe: experiments.Recipe) -> DataFrame:
-    """Run an experiment on the modelling hours, with ``out_dir`` as its store."""
-    store = ExperimentStore(spark, output_folder(spark, out_dir))
-    return experiments.run_experiment(load(spark, data_dir, "model_hours"), recipe, store)
-
-
-def store_ridge_models(rows: DataFrame, store: ModelStore) -> None:
-    """Fit ridge on the weather, hour and weekday of split rows, and store it with its last fitting hour."""
-    train = rows.where(IS_TRAIN)
-    ends = train.groupBy(*SERIES).agg(F.expr("max(local_ts) AS fitted_until"))
-    store.save(linear.fit_ridge(train, design.WEATHER_AND_WEEK).join(ends, list(SERIES)))
-
-
 def linear_weather_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit least squares on the weather per series, test it on a random quarter, and store the ``results``."""
     return run_recipe(spark, data_dir, out_dir, experiments.LINEAR_WEATHER).select(*_PREDICTION)
@@ -84,7 +72,7 @@ def score_stored_linear_models(spark: SparkSession, data_dir: str, out_dir: str
     """Store a ridge model per series in ``ridge_models``, reload it, and score the held-out last tenth."""
     rows = chronological_split(load(spark, data_dir, "model_hours"), train=0.9)
     store = ModelStore(spark, f"{output_folder(spark, out_dir)}/ridge_models")
-    store_ridge_models(rows, store)
+    experiments.store_ridge_models(rows, store)
     scored = linear.predict_linear(store.load(), rows.where(f"NOT {IS_TRAIN}"))
     return scored.selectExpr(*SERIES_HOUR, "target AS y_true", "y_pred")
 

@@ -11,13 +11,13 @@ from hazeline.functions.text import site_code
 from hazeline.operators import coverage, profiling, readings
 from hazeline.operators.readings import IS_OK, classify_readings, usable_readings
 from hazeline.session import run_concurrently
-from hazeline.sources.inputs import load
+from hazeline.sources.inputs import SCHEMAS, load
 from hazeline.sources.tables import write_table
 from hazeline.sources.workspace import output_folder
 from hazeline.vocabulary import ALL, COVERAGE_HOURS, MIN_YEARS, SERIES
 
 _YEARLY_FILE = ("dataset", "file_year")
-_TABLES_WITH_SITES = ("allowed_sites", "excluded_months", "weather_hours", "pollutant_hours", "model_hours", "forecasts")
+_TABLES_WITH_SITES = [name for name, schema in SCHEMAS.items() if "site_code" in schema]
 _PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 # Sketch sizes: a rank error of 0.02%, and a standard error of 0.8% for distinct counts.
@@ -72,7 +72,8 @@ def site_year_coverage(spark: SparkSession, data_dir: str, more_than: int = COVE
     """Show which site-years pass the coverage rule, their longest outage, and whether the site is allowed."""
     site_years = coverage.site_year_coverage(load(spark, data_dir, "readings"), more_than)
     allowed = load(spark, data_dir, "allowed_sites").selectExpr("site_code", "true AS _listed")
-    return site_years.join(allowed, "site_code", "left").selectExpr(*site_years.columns, "_listed IS NOT NULL AS allowed")
+    flagged = site_years.join(allowed, "site_code", "left")
+    return flagged.selectExpr(*site_years.columns, "_listed IS NOT NULL AS allowed")
 
 
 def select_eligible_sites(
@@ -90,10 +91,11 @@ def select_eligible_sites(
     out_dir = output_folder(spark, out_dir)
     site_years = coverage.covered_site_years(load(spark, data_dir, "readings"), more_than)
     sites = write_table(coverage.eligible_sites(site_years, min_years=min_years), f"{out_dir}/reports/site_eligibility")
+    code_check = profiling.validate_site_codes({"readings": sites})
     run_concurrently(
         spark,
         [
-            partial(write_table, profiling.validate_site_codes({"readings": sites}), f"{out_dir}/reports/site_code_check"),
+            partial(write_table, code_check, f"{out_dir}/reports/site_code_check"),
             partial(write_table, sites.where("eligible").select("site_code"), f"{out_dir}/allowed_sites.parquet"),
         ],
     )

@@ -50,7 +50,8 @@ def describe_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         for scope, (column, sign, limit) in EXTREMES.items()
         if scope in ("high_wind", "low_pressure")
     )
-    scoped = load(spark, data_dir, "weather_hours").selectExpr("*", f"explode(array('all', {', '.join(extreme)})) AS scope")
+    scopes = f"explode(array('all', {', '.join(extreme)})) AS scope"
+    scoped = load(spark, data_dir, "weather_hours").selectExpr("*", scopes)
     return profiling.describe(scoped.where("scope IS NOT NULL"), RAW_WEATHER, ["scope"])
 
 
@@ -97,7 +98,9 @@ def faulty_month_review(spark: SparkSession, data_dir: str, out_dir: str | None
         *months.columns, "_listed IS NOT NULL AS already_excluded"
     )
     review = write_table(review, f"{out_dir}/reports/faulty_months")
-    found = review.selectExpr("site_code", "year AS bad_year", "month AS bad_month", "'severe temperature jump' AS remark")
+    found = review.selectExpr(
+        "site_code", "year AS bad_year", "month AS bad_month", "'severe temperature jump' AS remark"
+    )
     write_table(merge_exclusions(given, found), f"{out_dir}/excluded_months.parquet")
     return review
 

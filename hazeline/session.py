@@ -7,8 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
-    # Hourly readings compress to about a byte per row, so even a small file is worth splitting.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Hourly readings compress to a few bytes per row, so even a small file or shuffle is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per dataset, year and parameter: a few hundred groups, which need no sort.

@@ -66,6 +66,11 @@ def parquet_writer(
     return writer.format("parquet").mode("overwrite").options(compression="snappy", partitionOverwriteMode=scope)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimiser removes from any plan."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     table = spark.read.schema(schema).parquet(str(path))
     return table if table.columns == schema.names else table.selectExpr(*schema.names)

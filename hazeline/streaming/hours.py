@@ -80,7 +80,10 @@ class WeatherJoin(StreamJob):
 
         new_concentrations, new_weather = run_concurrently(
             self.spark,
-            [partial(pairs, self.pollutants, self.weather, batch + 1), partial(pairs, self.weather, self.pollutants, batch)],
+            [
+                partial(pairs, self.pollutants, self.weather, before=batch + 1),
+                partial(pairs, self.weather, self.pollutants, before=batch),
+            ],
         )
         self.joined.write(new_concentrations.union(new_weather), batch)
 

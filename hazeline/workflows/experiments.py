@@ -5,17 +5,19 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.models import design
 from hazeline.models.design import FeatureSet
 from hazeline.models.ensembles import DEEP_BOOSTING, FOREST, SHALLOW_BOOSTING, TreeSettings
-from hazeline.models.linear import fit_ols, predict_linear
+from hazeline.models.linear import fit_ols, fit_ridge, predict_linear
 from hazeline.models.search import ridge_or_tree
 from hazeline.models.tree_scoring import predict_trees
 from hazeline.models.trees import fit_trees
 from hazeline.operators.features import LAGS, PREVIOUS_DAY, build_features, calendar_dummies
 from hazeline.operators.metrics import scorecard
 from hazeline.operators.scaling import minmax_scale
+from hazeline.operators.series import hours_spanned
 from hazeline.operators.splits import IS_HOLDOUT, IS_TEST, IS_TRAIN, chronological_split, holdout_split, random_split
 from hazeline.session import run_concurrently
 from hazeline.sources.experiments import ExperimentStore, ModelStore
@@ -87,7 +89,12 @@ LINEAR_SEARCH = Recipe(
     "linear_search", design.WEATHER_AND_CALENDAR, random_split, cross_validated_ridge_or_tree, min_train=10
 )
 LINEAR_BASELINE = Recipe(
-    "linear_baseline", design.WEATHER_AND_WEEK, random_split, cross_validated_ridge_or_tree, True, min_train=10
+    "linear_baseline",
+    design.WEATHER_AND_WEEK,
+    random_split,
+    cross_validated_ridge_or_tree,
+    scale_label=True,
+    min_train=10,
 )
 BOOSTING_LAGS = Recipe("boosting_lags", design.WEATHER_AND_LAGS, chronological_split, trees(SHALLOW_BOOSTING))
 FOREST_TIME = Recipe("forest_time", design.ALL_FEATURES, chronological_split, trees(FOREST), stores=_FOREST_OUTPUTS)
@@ -126,8 +133,8 @@ def model_store(store: ExperimentStore, name: str) -> ModelStore:
 
 def _results(predictions: DataFrame) -> DataFrame:
     tested = predictions.where(IS_TEST).withColumnRenamed("n", "n_rows")
-    scores = scorecard(tested, [*SERIES, "n_rows", "n_train"]).withColumnRenamed("n", "n_test")
-    return scores.selectExpr("* EXCEPT (n_rows)", "n_rows - n_train - n_test AS n_holdout")
+    scores = scorecard(tested, [*SERIES, "n_rows", "n_train"], max_group_rows=hours_spanned(tested))
+    return scores.selectExpr("* EXCEPT (n_rows)", "n_rows - n_train - n AS n_holdout").withColumnRenamed("n", "n_test")
 
 
 def run_experiment(hours: DataFrame, recipe: Recipe, store: ExperimentStore) -> DataFrame:
@@ -148,3 +155,10 @@ def run_experiment(hours: DataFrame, recipe: Recipe, store: ExperimentStore) ->
         artifacts["data"] = calendar_dummies(data, recipe.features.calendar)
     run_concurrently(store.spark, [partial(store.save, df, name, recipe.name) for name, df in artifacts.items()])
     return predictions
+
+
+def store_ridge_models(rows: DataFrame, store: ModelStore) -> None:
+    """Fit ridge on the weather, hour and weekday of a split's training rows, and store it with its last hour."""
+    train = rows.where(IS_TRAIN)
+    ends = train.groupBy(*SERIES).agg(F.expr("max(local_ts) AS fitted_until"))
+    store.save(fit_ridge(train, design.WEATHER_AND_WEEK).join(ends, list(SERIES)))

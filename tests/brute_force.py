@@ -63,6 +63,15 @@ def r2(truth: np.ndarray, prediction: np.ndarray) -> float:
     return 1 - np.mean((truth - prediction) ** 2) / np.var(truth) if np.ptp(truth) else 0.0
 
 
+def cross_validated_r2(x: np.ndarray, y: np.ndarray, scaler: str) -> float:
+    """The mean R2 of ridge over five contiguous folds."""
+    scores = []
+    for fold in np.array_split(range(len(y)), 5):
+        _, predict = ridge(np.delete(x, fold, axis=0), np.delete(y, fold), scaler)
+        scores.append(r2(y[fold], predict(x[fold])))
+    return np.mean(scores)
+
+
 def best_gain(x: np.ndarray, y: np.ndarray, weights: np.ndarray, min_leaf: int) -> float:
     """The largest drop in weighted squared error over every feature and cut."""
     cuts = (column <= value for column in x.T for value in np.unique(column))

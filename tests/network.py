@@ -68,11 +68,11 @@ def reading(**changes) -> dict:
 
 
 def _readings() -> list[dict]:
-    dates = ["2012/03/11", "2012-03/11", "2012-3-11", " 2012-03-11", "2012-03-11\n", "2012-02-29", "2013-02-29", "", None]
+    dates = ["2012/03/11", "2012-03/11", "2012-3-11", " 2012-03-11", "2012-03-11\n", "2012-02-29", "2013-02-29"]
     times = ["02:30", "05:30", "23:59", "2:00", "02:00:00", "24:00", "02:60", "02:00 ", "", None]
     names = ["ozone", "Ozone", "site_code", "it's `odd` ${x}\\", "", None]
     return [
-        *(reading(date_local=date) for date in [*dates, "2013-01-01"]),
+        *(reading(date_local=date) for date in [*dates, "2013-01-01", "", None]),
         *(reading(time_local=time) for time in [*times, "04:00", "09:00"]),
         *(reading(dataset="44201", parameter_name=name) for name in names),
         *(reading(poc=poc, sample_measurement=60.0) for poc in (None, None, -1, 0, 63, 64, 127, 128, 128, 999)),
@@ -119,14 +119,16 @@ def _weather() -> list[dict]:
         "2015-03-08 03:00": {"wind_speed": None, "wind_dir": NAN},
     }
     return [
-        {"site_code": "O'Dd_Län, S._7.0", "local_ts": pd.Timestamp(time), **usual, **values} for time, values in odd.items()
+        {"site_code": "O'Dd_Län, S._7.0", "local_ts": pd.Timestamp(time), **usual, **values}
+        for time, values in odd.items()
     ]
 
 
 def _model_hours() -> pd.DataFrame:
     starts = ["2013-12-24", "2015-03-01"]
     planted = [
-        series("88101" if seed % 3 else "44201", site, starts[seed % 2], 330, seed) for seed, site in enumerate(PLANTED_SITES)
+        series("88101" if seed % 3 else "44201", site, starts[seed % 2], 330, seed)
+        for seed, site in enumerate(PLANTED_SITES)
     ]
     cascade = series("42401", "Odd_Cascade_1.0", "2016-12-20", 400, 20, drop=0)
     cascade.loc[[50, 150, 287], "target"] = [1e9, 1e6, 1e3]
@@ -148,7 +150,8 @@ def _model_hours() -> pd.DataFrame:
 def _forecasts(hours: pd.DataFrame) -> pd.DataFrame:
     rows = hours[hours.site_code != "Odd_Cascade_1.0"].iloc[::5]
     exact = rows.assign(model="Å/b=c %41", split="test", y_pred=rows.target)
-    noisy = rows.assign(model="zed", split="test", y_pred=rows.target + np.random.default_rng(0).normal(0, 2, len(rows)))
+    noise = np.random.default_rng(0).normal(0, 2, len(rows))
+    noisy = rows.assign(model="zed", split="test", y_pred=rows.target + noise)
     return pd.concat([exact, noisy, rows.head(3).assign(model="", split="holdout", y_pred=NAN)])
 
 
@@ -176,4 +179,5 @@ def write_network(given_dir: Path, folder: Path) -> None:
     }
     for name in SCHEMAS:
         given = pq.read_table(given_dir / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(added[name], given.schema)]), folder / f"{name}.parquet")
+        extended = pa.concat_tables([given, pa.Table.from_pylist(added[name], given.schema)])
+        pq.write_table(extended, folder / f"{name}.parquet")

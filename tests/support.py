@@ -68,7 +68,8 @@ def assert_same_rows(actual, expected, rtol: float = 1e-9, atol: float = 1e-9) -
     actual, expected = (table.sort_values(order).reset_index(drop=True) for table in (actual, expected))
     for name in actual:
         if name in floats:
-            np.testing.assert_allclose(actual[name].astype(float), expected[name].astype(float), rtol, atol, err_msg=name)
+            ours, theirs = actual[name].astype(float), expected[name].astype(float)
+            np.testing.assert_allclose(ours, theirs, rtol, atol, err_msg=name)
         else:
             ours, theirs = (table[name].map(tuple) if name in lists else table[name] for table in (actual, expected))
             differs = (ours != theirs) & ~(ours.isna() & theirs.isna())

@@ -11,7 +11,7 @@ def test_settings_reach_the_job_and_its_result_is_saved(spark, data_dir, tmp_pat
     settings = ["first_year=2017", 'measurements=["RelHumPress"]', "base_url=mirror/"]
     options = [part for setting in settings for part in ("--set", setting)]
     main(["plan_downloads", "--data", data_dir, "--out", f"{tmp_path}/out", "--save", f"{tmp_path}/result", *options])
-    saved = rows_of(read_table(spark, tmp_path / "result"))
+    saved = rows_of(spark.read.parquet(f"{tmp_path}/result"))
     assert ("hourly_RH_DP_odd_2017", "RelHumPress", 2017, "mirror/hourly_RH_DP_odd_2017.zip") in saved
     assert {row[1:3] for row in saved} == {("RelHumPress", 2017)}
     assert rows_of(read_table(spark, tmp_path / "out/downloads")) == saved

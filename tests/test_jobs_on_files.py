@@ -117,7 +117,8 @@ def test_the_whole_build_counts_every_stage(run, pending, data_dir):
         ("unpack", sum(len(members_of(content) or ()) for content in pending.values()), None),
         ("raw", pq.read_metadata(f"{data_dir}/readings.parquet").num_rows + new_records, None),
     ]
-    for stage, sql in {"interim": INGEST_HOURLY_PANELS, "weather": WEATHER_LAYER, "processed": PREPROCESS_READINGS}.items():
+    layers = {"interim": INGEST_HOURLY_PANELS, "weather": WEATHER_LAYER, "processed": PREPROCESS_READINGS}
+    for stage, sql in layers.items():
         layer = run_sql(sql, data_dir)
         expected.append((stage, len(layer), len(layer["site_code"].unique())))
     assert_same_rows(run.rows, pd.DataFrame(expected, columns=["stage", "n_out", "n_sites"]))

@@ -12,7 +12,7 @@ from hazeline.plans import linear_models, streams, tree_models
 from hazeline.plans.features_sql import BUILD_FEATURES
 from hazeline.sources.experiments import ExperimentStore, ModelStore
 from hazeline.workflows.experiments import model_store
-from tests.brute_force import design, r2, ridge, wind_posterior_draws
+from tests.brute_force import cross_validated_r2, design, r2, ridge, wind_posterior_draws
 from tests.network import PLANTED_SITES
 from tests.support import KEY, SERIES, WEATHER, assert_same_rows, on_job, run_sql, to_pandas
 
@@ -77,7 +77,8 @@ def test_ridge_coefficients_match_numpy(run, hours):
     for key, rows in hours.groupby(SERIES):
         x = design(rows, *CALENDAR)
         values = [*ridge(x, rows.target.to_numpy())[0] * (np.ptp(x, axis=0) > 0), rows.target.mean()]
-        expected += [(*key, term, len(rows), value) for term, value in zip([*WEATHER_AND_CALENDAR.names, "intercept"], values)]
+        terms = [*WEATHER_AND_CALENDAR.names, "intercept"]
+        expected += [(*key, term, len(rows), value) for term, value in zip(terms, values)]
     assert_same_rows(run.rows, pd.DataFrame(expected, columns=run.table.column_names), rtol=1e-7)
 
 
@@ -85,11 +86,7 @@ def test_ridge_coefficients_match_numpy(run, hours):
 def test_ridge_cross_validation_matches_refitting_every_fold(run, hours):
     expected, scalers = [], ("standard", "minmax", "none")
     for key, rows in hours.groupby(SERIES).filter(lambda rows: len(rows) >= 10).groupby(SERIES):
-        x, y, folds = design(rows, *WEEK), rows.target.to_numpy(), np.array_split(range(len(rows)), 5)
-        scores = [
-            np.mean([r2(y[fold], ridge(np.delete(x, fold, 0), np.delete(y, fold), scaler)[1](x[fold])) for fold in folds])
-            for scaler in scalers
-        ]
+        scores = [cross_validated_r2(design(rows, *WEEK), rows.target.to_numpy(), scaler) for scaler in scalers]
         best = next(scaler for scaler, score in zip(scalers, scores) if score >= max(scores) - 1e-9)
         expected += [(*key, scaler, len(rows), score, scaler == best) for scaler, score in zip(scalers, scores)]
     assert_same_rows(run.rows, pd.DataFrame(expected, columns=run.table.column_names), rtol=1e-7)
@@ -113,10 +110,12 @@ def test_stored_ridge_models_score_the_last_tenth(run, hours):
 def test_the_search_refits_the_best_of_six_candidates(run, parts, spark, hours):
     assert_same_rows(run.rows[KEY], hours.groupby(SERIES).filter(lambda rows: quarter_off(len(rows)) >= 10)[KEY])
     scores = to_pandas(ExperimentStore(spark, run.out_dir).load("cv_scores")).groupby(SERIES)
+    planted_winners = dict.fromkeys(PLANTED_SITES, "ridge") | {"Odd_Stepped_1.0": "tree"}
     for (*key, scaler, regressor), rows in run.rows.merge(hours, on=KEY).groupby([*SERIES, "scaler", "regressor"]):
-        tried, train = scores.get_group(tuple(key)).set_index(["scaler", "regressor"]).cv_r2, rows[rows.split == "train"]
+        tried = scores.get_group(tuple(key)).set_index(["scaler", "regressor"]).cv_r2
+        train = rows[rows.split == "train"]
         assert len(tried) == 6 and tried[scaler, regressor] >= tried.max() - 1e-9
-        assert regressor == "tree" if key[1] == "Odd_Stepped_1.0" else regressor == "ridge" or key[1] not in PLANTED_SITES
+        assert regressor == planted_winners.get(key[1], regressor)
         if regressor == "ridge":
             predict = ridge(design(train, *parts), train.y_true.to_numpy(), scaler)[1]
             np.testing.assert_allclose(rows.y_pred, predict(design(rows, *parts)), rtol=1e-7, atol=1e-9)
@@ -135,7 +134,8 @@ def assert_matches_sampler(posterior: pd.DataFrame, rows: pd.DataFrame) -> None:
     draws, found = wind_posterior_draws(rows), posterior.set_index("term").loc[["a", "b", "c", "eps"]]
     sampled = np.vstack([draws.mean(axis=0), draws.std(axis=0), np.quantile(draws, [0.025, 0.975], axis=0)])
     assert set(found.n) == {len(rows)}
-    assert (np.abs(found[["post_mean", "post_sd", "low", "high"]].T - sampled) < 0.15 * draws.std(axis=0)).all(axis=None)
+    errors = found[["post_mean", "post_sd", "low", "high"]].to_numpy().T - sampled
+    assert np.abs(errors / draws.std(axis=0)).max() < 0.15
 
 
 @on_job(linear_models.bayesian_site_regressions)
@@ -183,7 +183,8 @@ def test_tree_experiments_split_exactly_and_beat_the_mean(run, shape, features):
     assert_same_rows(run.rows[[*KEY, "y_true"]], trainable[[*KEY, "y_true"]])
     for (_, site), rows in run.rows.sort_values("local_ts").groupby(SERIES):
         (n_train, n_holdout), train, unseen = sizes(len(rows)), rows[rows.split == "train"], rows[rows.split != "train"]
-        assert len(train) == n_train and list(rows.split == "holdout") == [False] * (len(rows) - n_holdout) + [True] * n_holdout
+        assert len(train) == n_train
+        assert list(rows.split == "holdout") == [False] * (len(rows) - n_holdout) + [True] * n_holdout
         assert not in_time_order or train.local_ts.max() < unseen.local_ts.min()
         assert np.mean((train.y_pred - train.y_true) ** 2) <= train.y_true.var(ddof=0) * 1.01 + 1e-15
         if site in PLANTED_SITES:
@@ -239,7 +240,8 @@ def test_the_loss_curve_runs_from_the_mean_to_the_full_model(run, finished):
         splits = dict(iter(predictions.get_group(key).groupby("split")))
         assert list(curve.n_trees) == list(range(101)) and curve.train_mse.diff().max() <= 1e-12
         for split, rows in splits.items():
-            first, last = (np.mean((rows.y_true - guess) ** 2) for guess in (splits["train"].y_true.mean(), rows.y_pred))
+            guesses = (splits["train"].y_true.mean(), rows.y_pred)
+            first, last = (np.mean((rows.y_true - guess) ** 2) for guess in guesses)
             assert set(curve[f"n_{split}"]) == {len(rows)}
             np.testing.assert_allclose(curve[f"start_{split}_mse"], first, atol=1e-15)
             np.testing.assert_allclose(curve[f"{split}_mse"].iloc[[0, -1]], [first, last], atol=1e-15)
@@ -255,7 +257,8 @@ def test_reloaded_boosting_predicts_exactly_as_before(run, spark, features):
         assert r2(*run.rows[run.rows.site_code == site][["y_true", "y_pred"]].to_numpy().T) > 0.5
     stored = ModelStore(spark, run.out_dir / "boosting_models").load(site=site).first()
     assert stored.features == [*WEATHER, "lag_24h", "lag_48h"]
-    assert [stored.target_min, stored.target_max] == list(features[features.site_code == site].target.agg(["min", "max"]))
+    targets = features[features.site_code == site].target
+    assert (stored.target_min, stored.target_max) == (targets.min(), targets.max())
 
 
 @on_job(tree_models.forest_grid_search)
@@ -267,4 +270,5 @@ def test_the_grid_search_scores_all_candidates_and_refits_the_best(run, spark, f
         assert list(rows.cv_r2[rows.best]) == [rows.cv_r2.max()]
         assert site not in PLANTED_SITES or rows.cv_r2.min() > 0.5
     refitted = ModelStore(spark, run.out_dir / "tuned_forests").load().groupBy(*SERIES, "n_train").count()
-    assert_same_rows(refitted.toDF(*SERIES, "n_train", "n_trees"), run.rows[run.rows.best][[*SERIES, "n_train", "n_trees"]])
+    columns = [*SERIES, "n_train", "n_trees"]
+    assert_same_rows(refitted.toDF(*columns), run.rows[run.rows.best][columns])

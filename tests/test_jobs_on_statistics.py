@@ -73,7 +73,8 @@ def test_densities_are_within_a_thousandth_of_the_peak(run, data_dir):
     exact = to_pandas(run_sql(EXACT_TARGET_DENSITY, data_dir))
     assert_same_rows(run.rows.drop(columns="density"), exact.drop(columns="density"))
     both = run.rows.merge(exact, on=[*keys, "point"], suffixes=("", "_exact"))
-    assert ((both.density - both.density_exact).abs() <= 0.001 * both.groupby(keys).density_exact.transform("max")).all()
+    peak = both.groupby(keys).density_exact.transform("max")
+    assert ((both.density - both.density_exact).abs() <= 0.001 * peak).all()
 
 
 @on_job(evaluation.metric_densities)
@@ -84,7 +85,8 @@ def test_metric_densities_smooth_the_site_scores(run, data_dir):
     for (model, pollutant, metric), curve in run.rows.groupby(["model", "pollutant", "metric"]):
         values = sites.get_group((model, pollutant))[metric].dropna().to_numpy()
         width = values.std(ddof=1) * len(values) ** -0.2
-        kernels = np.exp(-0.5 * ((curve.x.to_numpy()[:, None] - values) / width) ** 2) / (width * math.sqrt(2 * math.pi))
+        distances = (curve.x.to_numpy()[:, None] - values) / width
+        kernels = np.exp(-0.5 * distances**2) / (width * math.sqrt(2 * math.pi))
         np.testing.assert_allclose(curve.density, kernels.mean(axis=1), atol=0.001 * curve.density.max())
 
 
@@ -103,7 +105,8 @@ def test_repeated_clipping_runs_to_the_end(run, hours):
 
 @on_job(exploration.sampled_site_profile)
 def test_sampled_sites_have_full_daily_cycles(run, hours, data_dir):
-    kept = to_pandas(run_sql(f"WITH {CLIPPED.format('pollutant')} SELECT *, hour(local_ts) AS hour FROM kept", data_dir))
+    sql = f"WITH {CLIPPED.format('pollutant')} SELECT *, hour(local_ts) AS hour FROM kept"
+    kept = to_pandas(run_sql(sql, data_dir))
     draws = run.rows.groupby(["pollutant", "draw", "site_code"]).hour.agg(sorted)
     assert list(draws) == [list(range(24))] * 3 * hours.pollutant.nunique()
     cycles = kept.groupby([*SERIES, "hour"]).target.describe()[["count", "25%", "50%", "75%"]]

@@ -6,7 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hazeline.operators import catalog, cleaning, correlation, coverage, distributions, features, metrics, profiling, ranking
+from hazeline.operators import (
+    catalog,
+    cleaning,
+    correlation,
+    coverage,
+    distributions,
+    features,
+    metrics,
+    profiling,
+    ranking,
+)
 from hazeline.operators.outliers import sigma_clip
 from hazeline.operators.panels import union_years
 from hazeline.operators.quantiles import exact_quantiles
@@ -84,7 +94,8 @@ def test_units_convert_to_si_or_to_the_older_wind_scale(spark):
 
 def test_strict_validation_fails_on_a_malformed_site_code(spark):
     good = frame(spark, [("A b_St. C_540.0",)], "site_code string")
-    assert profiling.validate_site_codes({"good": good, "none": good.limit(0)}, strict=True).where("passed").count() == 2
+    report = profiling.validate_site_codes({"good": good, "none": good.limit(0)}, strict=True)
+    assert report.where("passed").count() == 2
     with pytest.raises(ValueError, match="1 in bad"):
         profiling.validate_site_codes({"bad": frame(spark, [("A_B_540",)], "site_code string")}, strict=True)
 
@@ -123,7 +134,8 @@ def test_slices_include_both_ends(spark):
 def test_scaling_maps_constants_to_zero_and_ignores_other_rows(spark):
     rows = hourly(spark, a=[2, 4, 6], b=[0.1, 0.1, 0.1])
     scaled = standard_scale(minmax_scale(rows, {"mm": "target"}), {"z": "target"}, fit_on="target < 5")
-    assert rows_of(scaled.select("site_code", "mm", "z")) == [("a", 0, -1), ("a", 0.5, 1), ("a", 1, 3), *[("b", 0, 0)] * 3]
+    varied, constant = [("a", 0, -1), ("a", 0.5, 1), ("a", 1, 3)], [("b", 0, 0)] * 3
+    assert rows_of(scaled.select("site_code", "mm", "z")) == varied + constant
 
 
 @pytest.mark.parametrize(
@@ -155,12 +167,15 @@ def test_larger_sites_are_drawn_more_often(spark):
     assert 35 <= drawn.where("site_code = 'large'").count() <= 55
 
 
-def test_metrics_of_a_worked_example(spark):
+@pytest.mark.parametrize("bound", [None, 5])
+def test_metrics_of_a_worked_example(spark, bound):
     pairs = frame(spark, [(0, 1), (2, 1), (4, 6), (10, 10), (3, None)], "y_true double, y_pred double")
-    assert tuple(metrics.scorecard(pairs, ()).first()) == pytest.approx((4, 1, 1.5, 1, 1 - 1.5 / 14, 1 / 3, 0.5, 4, 4.5))
+    scores = metrics.scorecard(pairs, (), max_group_rows=bound).first()
+    assert tuple(scores) == pytest.approx((4, 1, 1.5, 1, 1 - 1.5 / 14, 1 / 3, 0.5, 4, 4.5))
 
 
-def test_exact_quantiles_equal_numpy_on_awkward_values(spark):
+@pytest.mark.parametrize("bound", [None, 1000])
+def test_exact_quantiles_equal_numpy_on_awkward_values(spark, bound):
     random = np.random.default_rng(3)
     groups = {
         "wide": random.normal(size=500) * 10.0 ** random.integers(-300, 300, 500),
@@ -171,7 +186,7 @@ def test_exact_quantiles_equal_numpy_on_awkward_values(spark):
     }
     rows = [(name, value) for name in groups for value in [*groups[name], None, float("nan")]]
     wanted = {f"q{index}": p for index, p in enumerate((0, 0.01, 0.25, 0.5, 0.9, 1))}
-    found = exact_quantiles(frame(spark, rows, "name string, x double").repartition(4), "x", ["name"], wanted)
+    found = exact_quantiles(frame(spark, rows, "name string, x double").repartition(4), "x", ["name"], wanted, bound)
     expected = [(name, len(values), *np.quantile(values, list(wanted.values()))) for name, values in groups.items()]
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), rtol=1e-14, atol=1e-320)
 
@@ -190,10 +205,12 @@ def test_histograms_equal_numpy_also_on_bin_edges(spark):
 
 
 def test_correlations_of_a_worked_example(spark):
-    rows = frame(spark, [(1, 1, 5), (2, 2, 5), (2, 3, 5), (10, 4, 5), (1.5, None, 5)], "x double, y double, flat double")
+    values = [(1, 1, 5), (2, 2, 5), (2, 3, 5), (10, 4, 5), (1.5, None, 5)]
+    rows = frame(spark, values, "x double, y double, flat double")
     for matrix, expected in ((correlation.pearson_matrix, 0.831261), (correlation.spearman_matrix, 0.948683)):
         found = rows_of(matrix(rows, rows.columns))
-        assert found == [("x", "flat", 5, None), ("x", "y", 4, pytest.approx(expected, abs=1e-6)), ("y", "flat", 4, None)]
+        correlated = ("x", "y", 4, pytest.approx(expected, abs=1e-6))
+        assert found == [("x", "flat", 5, None), correlated, ("y", "flat", 4, None)]
 
 
 def test_approximate_ranks_hold_with_many_values_heavy_ties_and_selective_gaps(spark):

@@ -59,7 +59,8 @@ def test_no_task_gets_most_of_a_series(one_series, operator):
 
 
 def test_chained_series_operators_shuffle_the_rows_once(one_series):
-    plan = chronological_split(minmax_scale(sigma_clip(one_series), {"y": "target"}))._jdf.queryExecution().executedPlan()
+    chained = chronological_split(minmax_scale(sigma_clip(one_series), {"y": "target"}))
+    plan = chained._jdf.queryExecution().executedPlan()
     node, along_the_rows = plan.executedPlan(), []
     while node.children().nonEmpty():
         along_the_rows.append(node.nodeName())

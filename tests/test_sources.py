@@ -126,7 +126,8 @@ def test_saving_a_model_replaces_all_its_artifacts_and_no_others(spark, tmp_path
     rows = frame(spark, [(model, pollutant, "s") for model in ("a/b", "A/B") for pollutant in ("01", "02")], columns)
     store.save_all(rows, "predictions")
     store.save(frame(spark, [("a/b", "01", "t"), ("a/b", "01", "u")], columns), "predictions", "a/b")
-    assert rows_of(store.load("predictions")) == [("A/B", "01", "s"), ("A/B", "02", "s"), ("a/b", "01", "t"), ("a/b", "01", "u")]
+    untouched, saved = [("A/B", "01", "s"), ("A/B", "02", "s")], [("a/b", "01", "t"), ("a/b", "01", "u")]
+    assert rows_of(store.load("predictions")) == untouched + saved
     assert rows_of(store.load("predictions", "a/b", "01", "u")) == [("a/b", "01", "u")]
 
 

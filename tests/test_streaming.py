@@ -23,7 +23,8 @@ def shuffled_stream(spark, data_dir: str, name: str, folder: Path):
     (folder / name).mkdir()
     for index, rows in enumerate(np.array_split(np.random.default_rng(len(name)).permutation(len(table)), 3)):
         pq.write_table(table.take(pa.array(rows)), folder / name / f"{index}.parquet")
-    return nan_to_null(spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{name}"), name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
+    return nan_to_null(reader.parquet(f"{folder}/{name}"), name)
 
 
 def crashing_once(make_job, *names: str):
@@ -51,7 +52,9 @@ CASES = {
     "weather_panel": crashing_once(lambda spark, out, _: WeatherPanel(spark, out), "readings"),
     "site_coverage": crashing_once(lambda spark, out, _: SiteCoverage(spark, out), "readings"),
     "temperature_jumps": crashing_once(lambda spark, out, _: TemperatureAlerts(spark, out), "weather_hours"),
-    "forecast_errors": crashing_once(lambda spark, out, table: ErrorMonitor(spark, out, table("model_hours")), "forecasts"),
+    "forecast_errors": crashing_once(
+        lambda spark, out, table: ErrorMonitor(spark, out, table("model_hours")), "forecasts"
+    ),
     "attach_weather": crashing_once(
         lambda spark, out, table: WeatherJoin(spark, out, table("excluded_months")), "pollutant_hours", "weather_hours"
     ),
@@ -78,7 +81,9 @@ def test_a_late_reading_withdraws_or_corrects_an_alert(spark, tmp_path):
 def test_an_archive_delivered_again_lands_once_and_a_repaired_one_lands(spark, tmp_path):
     job, content = ArchiveIngest(spark, tmp_path), zipped(("x.csv", "Sample Measurement\n1\n2\n"))
     # The cut archive is damage made up for the test.
-    for batch, delivery in enumerate([[("a", content), ("a", content), ("b", content[:9])], [("a", content), ("b", content)]]):
-        job.process(frame(spark, [(path, datetime(2019, 1, 1), data) for path, data in delivery], SCHEMAS["archives"]), batch)
+    deliveries = [[("a", content), ("a", content), ("b", content[:9])], [("a", content), ("b", content)]]
+    for batch, delivery in enumerate(deliveries):
+        rows = [(path, datetime(2019, 1, 1), data) for path, data in delivery]
+        job.process(frame(spark, rows, SCHEMAS["archives"]), batch)
     assert rows_of(job.result()) == [(path, "landed", 1, 2, 0, 2, 3.0) for path in "ab"]
     assert job.raw.read().count() == 4
