@@ -187,6 +187,7 @@ class Grower:
     def grow(self, rows, weights, labels, sizes, seeds, max_depth, min_leaf, min_split, max_features):
         """Grow a tree on each run of ``sizes`` samples; return the :class:`Trees` and each sample's prediction."""
         n_trees, starts, weighted = len(sizes), _starts(sizes), weights * labels
+        lowest, highest = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
         centred = labels - np.repeat(np.add.reduceat(weighted, starts) / np.add.reduceat(weights, starts), sizes)
         quantum = np.maximum(np.add.reduceat(weights * np.abs(centred), starts) / _LABEL_RANGE, np.finfo(float).tiny)
         packed = np.rint(centred / np.repeat(quantum, sizes)).astype(np.int64) * weights << _WEIGHT_BITS | weights
@@ -197,6 +198,7 @@ class Grower:
             # Samples are kept grouped by node, with all left children of a level before the right ones.
             starts = _starts(sizes)
             value = np.add.reduceat(weighted[samples], starts) / np.add.reduceat(weights[samples], starts)
+            value = value.clip(lowest[tree], highest[tree])
             fitted[samples] = value.repeat(sizes)
             feature, left, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes), np.intp), np.zeros(len(sizes))
             levels.append((number, tree, feature, left, threshold, value, sizes))

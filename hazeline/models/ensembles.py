@@ -4,9 +4,10 @@ from dataclasses import dataclass, replace
 
 from hazeline.vocabulary import SEED
 
-# One row per tree; a model predicts the sum of ``weight`` times the output of each of its trees. Node 0 is the
-# root. A leaf has ``node_feature`` -1 and its output in ``node_value``; any other node has its threshold there
-# and sends larger values to the node after ``node_left``. ``gains`` is the drop in squared error per feature.
+# One row per tree. A boosted model predicts the sum of ``weight`` times the output of each of its trees; the trees
+# of a forest have no weight and are averaged. Node 0 is the root. A leaf has ``node_feature`` -1 and its output in
+# ``node_value``; any other node has its threshold there and sends larger values to the node after ``node_left``.
+# ``gains`` is the drop in squared error per feature.
 TREE_COLUMNS = (
     "tree_no int, weight double, n_train bigint, features array<string>, gains array<double>, "
     "node_feature array<smallint>, node_left array<int>, node_value array<double>"
@@ -49,11 +50,9 @@ class TreeSettings:
         """
         return replace(self, n_trees=1, min_split=self.min_split if self.boosted else 2)
 
-    def weight(self, tree_no: int) -> float:
-        """The factor with which a tree enters the prediction."""
-        if self.boosted:
-            return self.learning_rate if tree_no else 1.0
-        return 1 / self.n_trees
+    def weight(self, tree_no: int) -> float | None:
+        """The factor with which a boosted tree is added to the prediction; ``None`` for averaged trees."""
+        return self.learning_rate if tree_no else 1.0
 
 
 SINGLE_TREE = TreeSettings()

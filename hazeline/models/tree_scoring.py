@@ -29,7 +29,7 @@ _Stages = Iterator[tuple[int, np.ndarray]]
 
 
 def _stages(rows: pa.Table, batches: Iterable[pa.RecordBatch]) -> _Stages:
-    prediction, matrix = np.zeros(len(rows)), None
+    prediction, matrix, averaged = np.zeros(len(rows)), None, 0
     at_once = max(1, _PAIRS_AT_ONCE // len(rows))
     for some in (batch[start : start + at_once] for batch in batches for start in range(0, len(batch), at_once)):
         if matrix is None:
@@ -39,10 +39,15 @@ def _stages(rows: pa.Table, batches: Iterable[pa.RecordBatch]) -> _Stages:
         feature, left, value = (some[name].flatten().to_numpy() for name in _NODE_COLUMNS)
         tree, row = np.indices((len(some), len(rows))).reshape(2, -1)
         (outputs,) = Trees(offsets - offsets[0], feature, left, value, value).outputs(matrix, tree, row)
-        weighted = outputs.reshape(len(some), -1) * some["weight"].to_numpy()[:, None]
-        for tree_no, output in zip(some["tree_no"].to_pylist(), weighted):
-            prediction = prediction + output
-            yield tree_no, prediction
+        headers = some.select(["tree_no", "weight"]).to_pylist()
+        for header, output in zip(headers, outputs.reshape(len(some), -1)):
+            if header["weight"] is None:
+                # Unlike a sum of shares, a running mean is never rounded out of the range of its inputs.
+                averaged += 1
+                prediction = prediction + (output - prediction) / averaged
+            else:
+                prediction = prediction + header["weight"] * output
+            yield header["tree_no"], prediction
 
 
 def _apply_trees(

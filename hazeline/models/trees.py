@@ -33,6 +33,7 @@ from hazeline.vocabulary import SERIES
 MAX_SERIES_ROWS = 1_000_000
 
 _BUNDLE_ROWS = 50_000
+_MAX_TASKS_PER_SLOT = 32
 # Units are packed in lanes of about this many series, so that no window spans all of them.
 _LANE_SERIES = 100_000
 # Rows, over all trees, that a forest grows on at once.
@@ -120,8 +121,8 @@ def _run_bundles(
     load = sizes.selectExpr(f"sum(IF({fits}, _rows, 0)) AS rows", "count(*) AS series", "max(_rows) AS longest").first()
     too_long = collect_metadata(sizes.where(f"NOT {fits}").select(*by)) if (load.longest or 0) > row_limit else []
 
-    cost = max(1, (load.rows or 0) * copies)
-    n_bundles = task_slots(rows.sparkSession) * math.ceil(cost / _BUNDLE_ROWS / task_slots(rows.sparkSession))
+    cost, slots = max(1, (load.rows or 0) * copies), task_slots(rows.sparkSession)
+    n_bundles = slots * math.ceil(cost / _BUNDLE_ROWS / slots)
     budget, lanes = cost / n_bundles, max(1, math.ceil(load.series / _LANE_SERIES))
     key = ", ".join(by)
     largest_first = over(["_lane"], f"_cost DESC, {key}, _part", "ROWS UNBOUNDED PRECEDING")
@@ -142,7 +143,8 @@ def _run_bundles(
         )
     )
     schema, arrow_schema = output_schemas(rows, by, columns)
-    bundles = rows.join(units, list(by)).repartitionById(n_bundles, "_bundle").groupBy("_bundle")
+    n_tasks = min(n_bundles, slots * _MAX_TASKS_PER_SLOT)
+    bundles = rows.join(units, list(by)).repartitionById(n_tasks, "_bundle").groupBy("_bundle")
     return bundles.applyInArrow(lambda bundle: work(bundle, arrow_schema), schema), too_long
 
 
@@ -221,7 +223,8 @@ def _held_out_scores(
         tree = np.repeat(np.arange(len(owners)), [len(held[owner]) for owner in owners])
         outputs = dict(zip(min_splits, trees.outputs(grower.matrix, tree, rows, min_splits)))
         for member, prediction in zip(family, predictions):
-            weights = np.array([member.weight(number) * (number <= member.n_trees) for number in numbers])
+            shares = list(map(member.weight, numbers)) if member.boosted else 1 / member.n_trees
+            weights = np.where(numbers <= member.n_trees, shares, 0.0)
             np.add.at(prediction, rows, weights[tree] * outputs[member.min_split])
     return np.array([[_r2(labels[rows], prediction[rows]) for rows in held] for prediction in predictions])
 

@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per dataset, year and parameter: a few hundred groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    # The same stage runs for each of a dozen datasets; under one class name it is compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -48,7 +50,7 @@ def task_slots(spark: SparkSession) -> int:
 
 def wide_partitions(spark: SparkSession) -> int:
     """Partition count for CPU-heavy work on few bytes, which adaptive execution would merge too far."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

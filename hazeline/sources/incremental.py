@@ -16,7 +16,7 @@ from hazeline.sources.tables import declare_table, parquet_writer, table_schema
 from hazeline.sources.workspace import cached, collect_metadata
 
 # Up to this many wanted keys are sent to the scan of a lookup; more are only matched after a shuffle.
-_MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_KEYS = 100_000
 
 
 class BatchTable:
@@ -27,18 +27,12 @@ class BatchTable:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
-        rebalance: bool = True,
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.path = str(path)
         self.partition_by = tuple(partition_by)
         self.cluster_by = tuple(cluster_by)
-        self._rebalance = rebalance
         self._folder = Folder(spark, self.path)
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -56,7 +50,7 @@ class BatchTable:
         declare_table(self.spark, self.path, df.schema)
         if self.cluster_by:
             df = df.sortWithinPartitions(*self.cluster_by)
-        writer = parquet_writer(df, self.partition_by, rebalance=self._rebalance)
+        writer = parquet_writer(df, self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/batch={batch}")
 
     def read_with_batch(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -76,7 +70,7 @@ class BatchTable:
         rows = self.read_with_batch(batches)
         for name in layout:
             rows = rows.where(is_in(name, sorted({row[name] for row in touched})))
-        if sum(row["count"] for row in touched) <= _MAX_BROADCAST_KEYS:
+        if sum(row["count"] for row in touched) <= MAX_BROADCAST_KEYS:
             rows = rows.join(wanted.select(*keys).hint("broadcast"), list(keys), "left_semi")
         return rows
 

@@ -51,15 +51,13 @@ def table_schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromJson(json.loads(schema))
 
 
-def parquet_writer(
-    df: DataFrame, partition_by: Sequence[str] = (), keep_others: bool = False, rebalance: bool = True
-) -> DataFrameWriter:
+def parquet_writer(df: DataFrame, partition_by: Sequence[str] = (), keep_others: bool = False) -> DataFrameWriter:
     """A writer that replaces its target, or with ``keep_others`` only the partitions that it writes.
 
-    Rebalancing merges small partitions into few files and spreads a hot one over many tasks. It costs a
-    shuffle, which rows that already arrive grouped by partition can do without.
+    A layout by year has so many partitions that each task would write a heap of small files. It is rebalanced
+    first, which merges small partitions and spreads a hot one over many tasks. Other layouts need no shuffle.
     """
-    if partition_by and rebalance:
+    if "year" in partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     scope = "dynamic" if keep_others else "static"

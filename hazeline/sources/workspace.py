@@ -65,7 +65,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def collect_metadata(df: DataFrame) -> list[Row]:
     """Collect a list of partitions or column names, failing rather than cutting it short if it is too long."""
-    rows = df.coalesce(1).limit(MAX_METADATA_ROWS + 1).collect()
+    rows = df.limit(MAX_METADATA_ROWS + 1).collect()
     if len(rows) > MAX_METADATA_ROWS:
         raise ValueError(f"more than {MAX_METADATA_ROWS} distinct values of {df.columns}")
     return rows
