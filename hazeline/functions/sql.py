@@ -49,7 +49,7 @@ def matches(expr: str, pattern: str) -> str:
 def lookup(expr: str, table: Mapping, default: str = "NULL") -> str:
     """Map values through a small fixed table."""
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in table.items())
-    return f"CASE {expr} {branches} ELSE {default} END"
+    return f"CASE {expr} {branches} ELSE {default} END" if table else default
 
 
 def over(partition: Sequence[str], order: str = "", frame: str = "") -> str:

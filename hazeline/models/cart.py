@@ -1,32 +1,23 @@
-"""The array arithmetic with which one task grows and applies its share of the regression trees.
-
-All trees of a task grow together, level by level, and every distinct value of a feature is a candidate split
-point. Sums are taken in fixed point and random draws follow from each node's own seed, so a tree comes out
-the same whichever other trees share its task.
-"""
+"""Growing and applying the regression trees of one task. They all grow together, level by level."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-LEAF = -1
-
-# A sample packs its weighted label above its weight in one integer, so a single running sum yields both.
-_WEIGHT_BITS = 21
-_WEIGHT_MASK = (1 << _WEIGHT_BITS) - 1
-_LABEL_RANGE = 2.0**40
-_FEATURE_ORDERS = 4096
-# Feature values that are searched at once: few enough to stay in the processor's cache.
-_VALUES_AT_ONCE = 1 << 17
+from hazeline.models.ensembles import LEAF, NODE, TreeSettings
+from hazeline.models.splitting import Nodes, Splitter, pack, ranges, run_starts
 
 
 @dataclass(frozen=True)
 class Trees:
     """Several trees as flat node arrays; tree ``t`` starts with its root at ``offsets[t]``.
 
-    A row goes to node ``left``, counted from the root, unless its ``feature`` exceeds ``threshold``; then it
-    goes to the node after that. Growing also yields each node's row count and each tree's gain per feature.
+    A row goes to node ``left``, counted from the root, unless its ``feature`` exceeds ``threshold``; then it goes
+    to the node after that. Growing also yields the rows in each node and on the smaller side of its split, and
+    each tree's gain per feature.
     """
 
     offsets: np.ndarray
@@ -35,21 +26,38 @@ class Trees:
     threshold: np.ndarray
     value: np.ndarray
     size: np.ndarray | None = None
+    smaller_side: np.ndarray | None = None
     gains: np.ndarray | None = None
 
-    def outputs(self, matrix: np.ndarray, trees: np.ndarray, rows: np.ndarray, min_splits=(0,)) -> list[np.ndarray]:
+    @classmethod
+    def from_bytes(cls, stored: Sequence[bytes]) -> "Trees":
+        """Trees from the ``nodes`` column of a model table."""
+        nodes, offsets = np.frombuffer(b"".join(stored), NODE), np.cumsum([0, *map(len, stored)]) // NODE.itemsize
+        return cls(offsets, nodes["feature"], nodes["left"], nodes["value"], nodes["value"])
+
+    def to_bytes(self) -> list[bytes]:
+        """Each tree as a cell of the ``nodes`` column."""
+        values = np.where(self.feature == LEAF, self.value, self.threshold)
+        stored = np.rec.fromarrays([self.feature, self.left, values], NODE).tobytes()
+        return [stored[start:stop] for start, stop in pairwise(self.offsets * NODE.itemsize)]
+
+    def outputs(
+        self, matrix: np.ndarray, trees: np.ndarray, rows: np.ndarray, min_leaf: int = 0, min_splits: Sequence = (0,)
+    ) -> list[np.ndarray]:
         """What tree ``trees[i]`` predicts for row ``rows[i]``, once for each of the descending ``min_splits``.
 
-        A node with fewer training rows than ``min_split`` is taken for a leaf.
+        ``min_leaf`` picks one of the leaf sizes for which the trees were grown together; see :func:`grow`.
         """
-        own = np.arange(len(self.feature))
-        left = self.left + np.repeat(self.offsets[:-1], np.diff(self.offsets))
-        feature, cells = self.feature.clip(0).astype(np.intp), matrix.ravel()
+        left, thresholds = self.left + self.offsets[:-1].repeat(np.diff(self.offsets)), self.threshold
+        if min_leaf:
+            detour = self.smaller_side < min_leaf
+            left, thresholds = left + 2 * detour, np.where(detour, np.inf, thresholds)
+        feature, cells = np.maximum(self.feature, 0).astype(np.intp), matrix.ravel()
         reached, results = self.offsets[trees].astype(np.intp), []
         for min_split in min_splits:
             inner = (self.feature != LEAF) & (self.size >= min_split if min_split else True)
             # Leaves lead back to themselves, so finished rows need only be set aside every few steps.
-            step, threshold = np.where(inner, left, own), np.where(inner, self.threshold, np.inf)
+            step, threshold = np.where(inner, left, np.arange(len(inner))), np.where(inner, thresholds, np.inf)
             moving = np.flatnonzero(inner[reached])
             while len(moving):
                 node, start = reached[moving], rows[moving] * matrix.shape[1]
@@ -64,169 +72,110 @@ class Trees:
 def mix(seeds: np.ndarray) -> np.ndarray:
     """Scramble 64-bit seeds (the SplitMix64 generator of Steele, Lea and Flood)."""
     seeds = seeds + np.uint64(0x9E3779B97F4A7C15)
-    seeds = (seeds ^ seeds >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    seeds = (seeds ^ seeds >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return seeds ^ seeds >> np.uint64(31)
-
-
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    return sizes.cumsum() - sizes
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.arange(sizes.sum()) + (starts - _starts(sizes)).repeat(sizes)
+    seeds = (seeds ^ (seeds >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    seeds = (seeds ^ (seeds >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return seeds ^ (seeds >> np.uint64(31))
 
 
 def bootstrap_counts(sizes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """How often each row is drawn when every run of ``sizes`` rows is resampled with replacement."""
-    draws = mix(seeds.repeat(sizes) + _ranges(0, sizes).view(np.uint64)) >> np.uint64(32)
-    drawn = (draws.view(np.int64) * sizes.repeat(sizes) >> 32) + _starts(sizes).repeat(sizes)
+    fractions = mix(seeds.repeat(sizes) + ranges(0, sizes).view(np.uint64)) >> np.uint64(32)
+    drawn = (fractions.view(np.int64) * sizes.repeat(sizes) >> 32) + run_starts(sizes).repeat(sizes)
     return np.bincount(drawn, minlength=len(drawn))
 
 
-def _gain(left_sums: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
-    """The drop in squared error per unit of node weight, from the packed sums of a split's left side."""
-    gain, weight = (left_sums >> _WEIGHT_BITS).astype(np.float32), (left_sums & _WEIGHT_MASK).astype(np.float32)
-    gain *= gain
-    weight *= node_weight - weight
-    gain /= weight
-    return gain
-
-
-class Grower:
-    """Grows squared-error trees on rows of one feature matrix."""
-
-    def __init__(self, matrix: np.ndarray, n_numeric: int, active_indicators: np.ndarray):
-        # Once it has freed a block this large, glibc reuses the memory of temporary arrays instead of mapping it anew.
-        np.empty(30 << 20, np.uint8)
-        self.matrix, self.active = matrix, active_indicators
-        self.n_rows, self.n_features = matrix.shape
-        ranks = [np.unique(column, return_inverse=True)[1] for column in matrix.T[:n_numeric]]
-        self.ranks = np.array(ranks, np.int64).reshape(n_numeric, self.n_rows)
-        self.columns = matrix.T.ravel()
-        orders = np.tile(np.arange(self.n_features, dtype=np.int16), (_FEATURE_ORDERS, 1))
-        self.orders = np.random.default_rng(0).permuted(orders, axis=1)
-
-    def _scan(self, ranks, packed, sizes, weight, min_leaf):
-        """Sort each run of ``sizes`` samples by each row of ``ranks``; return the order and the gain of each cut."""
-        first, sample_bits = _starts(sizes), int(sizes.max(initial=0)).bit_length()
-        run_start = first.repeat(sizes)
-        place = np.arange(len(packed)) - run_start
-        # One sort serves all runs: the key holds the run, the rank of the value and the place within the run.
-        keys = ranks << sample_bits
-        keys |= (np.arange(len(sizes)) << self.n_rows.bit_length() + sample_bits).repeat(sizes) | place
-        keys.sort()
-        order = (keys & (1 << sample_bits) - 1) + run_start
-        sums = packed.take(order).cumsum(axis=1)
-        sums -= _starts(np.add.reduceat(packed, first)).repeat(sizes)
-        # An infinite weight zeroes the gain of the cuts that leave too few rows on one side.
-        node_weight = weight.repeat(sizes)
-        node_weight[first[:, None] + np.arange(-min_leaf, min_leaf - 1)] = np.inf
-        gain = _gain(sums, node_weight)
-        keys >>= sample_bits
-        gain[:, :-1] *= keys[:, 1:] != keys[:, :-1]
-        return order, gain
-
-    def _best_splits(self, rows, packed, sizes, seeds, min_leaf, max_features):
-        """Feature, threshold and gain of the best split of each node; the gain is 0 where none helps."""
-        nodes, starts, n_numeric = np.arange(len(sizes)), _starts(sizes), len(self.ranks)
-        totals = np.add.reduceat(packed, starts)
-        mean = np.rint((totals >> _WEIGHT_BITS) / (totals & _WEIGHT_MASK)).astype(np.int64)
-        packed = packed - (packed & _WEIGHT_MASK) * (mean << _WEIGHT_BITS).repeat(sizes)
-        weight, gains = (totals & _WEIGHT_MASK).astype(np.float32), np.zeros((len(sizes), self.n_features), np.float32)
-
-        cells = self.active.take(rows, axis=1) + (nodes * self.n_features).repeat(sizes)
-        ones, sums = np.bincount(cells.ravel(), None, gains.size).reshape(gains.shape), np.zeros(gains.size, np.int64)
-        for part in cells:
-            np.add.at(sums, part, packed)
-        smaller_side = np.minimum(ones, sizes[:, None] - ones)
-
-        # Each node draws features in its own random order, going on while all that it has drawn are constant.
-        turn = self.orders[seeds % np.uint64(_FEATURE_ORDERS)]
-        constant = (smaller_side == 0) & (np.arange(self.n_features) >= n_numeric)
-        drawn = turn <= np.maximum((turn + constant * np.int16(self.n_features)).min(axis=1), max_features - 1)[:, None]
-        tried = np.flatnonzero(drawn & (smaller_side >= min_leaf))
-        gains.ravel()[tried] = _gain(sums[tried], weight[tried // self.n_features])
-
-        if max_features >= self.n_features:
-            node, feature, samples = nodes, np.arange(n_numeric)[:, None], np.arange(len(rows))
-            ranks = self.ranks.take(rows, axis=1)
-        else:
-            feature, node = np.nonzero(drawn.T[:n_numeric])
-            samples = _ranges(starts[node], sizes[node])
-            ranks = self.ranks.take(rows[samples] + (feature * self.n_rows).repeat(sizes[node]))[None]
-        order, cut_gains = self._scan(ranks, packed[samples], sizes[node], weight[node], min_leaf)
-        first_cut = np.empty((len(sizes), n_numeric), np.intp)
-        first_cut[node, feature] = _starts(sizes[node]) + np.arange(len(ranks))[:, None] * len(samples)
-        gains[node, feature] = np.maximum.reduceat(cut_gains, _starts(sizes[node]), axis=1)
-
-        # Of equally good features the one drawn first wins, and of equally good cuts the lowest.
-        top = gains.max(axis=1)
-        best, threshold = ((gains == top[:, None]) * (self.n_features - turn)).argmax(axis=1), np.full(len(sizes), 0.5)
-        node = np.flatnonzero((best < n_numeric) & (top > 0))
-        cuts = _ranges(first_cut[node, best[node]], sizes[node])
-        hits = np.flatnonzero(cut_gains.take(cuts) == top[node].repeat(sizes[node]))
-        cuts = cuts[hits[hits.searchsorted(_starts(sizes[node]))]]
-        neighbours = rows[samples[order.take([cuts, cuts + 1])]]
-        below, above = self.matrix[neighbours, best[node]].astype(float)
-        threshold[node] = np.where(np.isfinite(above), (below + above) / 2, below)
-        return best, threshold, top.astype(float) * weight
-
-    def _split_level(self, rows, packed, sizes, seeds, min_leaf, max_features):
-        """:meth:`_best_splits` for all nodes of a level, a cache-sized share at a time."""
-        edges = np.append(0, sizes.cumsum())
-        values_per_row = 1 + len(self.active) + max_features * len(self.ranks) / self.n_features
-        firsts = np.unique(edges[:-1] * values_per_row // _VALUES_AT_ONCE, return_index=True)[1]
-        shares = ((slice(a, b), slice(edges[a], edges[b])) for a, b in pairwise([*firsts, len(sizes)]))
-        found = [
-            self._best_splits(rows[samples], packed[samples], sizes[nodes], seeds[nodes], min_leaf, max_features)
-            for nodes, samples in shares
-        ]
-        return map(np.concatenate, zip(*found))
-
-    def grow(self, rows, weights, labels, sizes, seeds, max_depth, min_leaf, min_split, max_features):
-        """Grow a tree on each run of ``sizes`` samples; return the :class:`Trees` and each sample's prediction."""
-        n_trees, starts, weighted = len(sizes), _starts(sizes), weights * labels
-        lowest, highest = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
-        centred = labels - np.repeat(np.add.reduceat(weighted, starts) / np.add.reduceat(weights, starts), sizes)
-        quantum = np.maximum(np.add.reduceat(weights * np.abs(centred), starts) / _LABEL_RANGE, np.finfo(float).tiny)
-        packed = np.rint(centred / np.repeat(quantum, sizes)).astype(np.int64) * weights << _WEIGHT_BITS | weights
-
-        samples, tree, number = np.arange(len(rows)), np.arange(n_trees), np.arange(n_trees)
-        fitted, gains, levels, n_nodes = np.empty(len(rows)), np.zeros((n_trees, self.n_features)), [], 0
-        for depth in count():
-            # Samples are kept grouped by node, with all left children of a level before the right ones.
-            starts = _starts(sizes)
-            value = np.add.reduceat(weighted[samples], starts) / np.add.reduceat(weights[samples], starts)
-            value = value.clip(lowest[tree], highest[tree])
-            fitted[samples] = value.repeat(sizes)
-            feature, left, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes), np.intp), np.zeros(len(sizes))
-            levels.append((number, tree, feature, left, threshold, value, sizes))
-            n_nodes += len(sizes)
-
-            large = sizes >= max(min_split, 2 * min_leaf)
-            if depth == max_depth or not large.any():
-                break
-            samples, nodes = samples[large.repeat(sizes)], np.flatnonzero(large)
-            own_rows, sizes = rows[samples], sizes[nodes]
-            by, at, gain = self._split_level(own_rows, packed[samples], sizes, seeds[nodes], min_leaf, max_features)
-            helps = gain > 0
-            if not helps.any():
-                break
-            goes_right = self.columns[own_rows + (by * self.n_rows).repeat(sizes)] > at.repeat(sizes)
-            moves = helps.repeat(sizes)
-            samples = samples[np.concatenate([np.flatnonzero(moves & ~goes_right), np.flatnonzero(moves & goes_right)])]
-            n_right = np.add.reduceat(goes_right, _starts(sizes), dtype=np.intp)[helps]
-
-            nodes = nodes[helps]
-            feature[nodes], threshold[nodes], left[nodes] = by[helps], at[helps], n_nodes + 2 * np.arange(len(nodes))
-            np.add.at(gains, (tree[nodes], by[helps]), gain[helps] * quantum[tree[nodes]] ** 2)
-            sizes, tree = np.concatenate([sizes[helps] - n_right, n_right]), np.tile(tree[nodes], 2)
-            number = np.concatenate([left[nodes], left[nodes] + 1])
-            seeds = mix(np.concatenate([seeds[nodes], ~seeds[nodes]]))
-
-        number, tree, feature, left, *rest = map(np.concatenate, zip(*levels))
-        order, place = np.argsort(tree * n_nodes + number), np.empty(n_nodes, np.intp)
-        offsets = np.append(0, np.bincount(tree).cumsum())
-        place[number[order]] = np.arange(n_nodes) - offsets[tree[order]]
-        return Trees(offsets, feature[order], place[left[order]], *(column[order] for column in rest), gains), fitted
+class _Level(NamedTuple):
+    """The nodes to be split next. A node serves the leaf sizes from ``min_leaf`` to ``last_min_leaf``."""
+
+    number: np.ndarray
+    tree: np.ndarray
+    size: np.ndarray
+    seed: np.ndarray
+    depth: np.ndarray
+    min_leaf: np.ndarray
+    last_min_leaf: np.ndarray
+
+    def take(self, nodes: np.ndarray) -> "_Level":
+        return _Level(*(column[nodes] for column in self))
+
+
+def _offspring(parents: _Level, n_right: np.ndarray, first_number: int, min_leaves: np.ndarray) -> _Level:
+    """All left children, then all right ones, then a copy of each parent whose split is too lopsided for some."""
+    smaller_side = np.minimum(n_right, parents.size - n_right)
+    lopsided = smaller_side < parents.last_min_leaf
+    left = first_number + run_starts(2 + lopsided)
+    n_served = min_leaves.searchsorted(smaller_side, side="right")
+    last_served = np.minimum(parents.last_min_leaf, min_leaves[n_served - 1])
+    child = parents._replace(depth=parents.depth + 1, last_min_leaf=last_served)
+    groups = (
+        child._replace(number=left, size=parents.size - n_right, seed=mix(parents.seed)),
+        child._replace(number=left + 1, size=n_right, seed=mix(~parents.seed)),
+        parents._replace(number=left + 2).take(lopsided)._replace(min_leaf=min_leaves[n_served[lopsided]]),
+    )
+    return _Level(*map(np.concatenate, zip(*groups)))
+
+
+def _assemble(levels: list[dict[str, np.ndarray]], gains: np.ndarray) -> Trees:
+    """Order the nodes of all levels tree by tree, and count them from each root."""
+    columns = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+    number, tree = columns.pop("number"), columns.pop("tree")
+    order, offsets = np.argsort(tree * len(tree) + number), np.append(0, np.bincount(tree).cumsum())
+    place = np.empty_like(number)
+    place[number[order]] = ranges(0, np.diff(offsets))
+    columns["left"] = place[columns["left"]]
+    return Trees(offsets, gains=gains, **{name: column[order] for name, column in columns.items()})
+
+
+def grow(
+    splitter: Splitter,
+    rows: np.ndarray,
+    weights: np.ndarray,
+    labels: np.ndarray,
+    sizes: np.ndarray,
+    seeds: np.ndarray,
+    settings: TreeSettings,
+    min_leaves: Sequence[int] = (),
+) -> tuple[Trees, np.ndarray]:
+    """Grow a tree on each run of ``sizes`` samples, and return the trees and each sample's prediction.
+
+    To compare settings, the trees can serve larger ``min_leaves`` as well. They share every split that leaves
+    enough rows on both sides; any other gets a third child, in which the search is repeated with the next size.
+    """
+    min_leaves, starts, weighted = np.unique([settings.min_leaf, *min_leaves]), run_starts(sizes), weights * labels
+    lowest, highest = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
+    packed, unit = pack(labels, weights, sizes)
+    roots = np.arange(len(sizes))
+    level = _Level(roots, roots, sizes, seeds, *(np.full(len(sizes), start) for start in (0, *min_leaves[[0, -1]])))
+    samples, fitted, gains = np.arange(len(rows)), np.empty(len(rows)), np.zeros((len(sizes), splitter.n_features))
+    levels, n_nodes = [], 0
+    while len(samples):
+        starts, n_nodes = run_starts(level.size), n_nodes + len(level.size)
+        value = np.add.reduceat(weighted[samples], starts) / np.add.reduceat(weights[samples], starts)
+        value = value.clip(lowest[level.tree], highest[level.tree])
+        fitted[samples] = value.repeat(level.size)
+        as_leaves = {"feature": LEAF, "left": 0, "threshold": 0.0, "smaller_side": 0}
+        record = {name: np.full(len(value), blank) for name, blank in as_leaves.items()}
+        levels.append(record | {"number": level.number, "tree": level.tree, "size": level.size, "value": value})
+
+        splittable = level.size >= np.maximum(settings.min_split, 2 * level.min_leaf)
+        if settings.max_depth is not None:
+            splittable &= level.depth < settings.max_depth
+        if not splittable.any():
+            break
+        tried, samples = np.flatnonzero(splittable), samples[splittable.repeat(level.size)]
+        nodes = Nodes(rows[samples], packed[samples], level.size[tried], level.seed[tried], level.min_leaf[tried])
+        feature, threshold, gain = splitter.best_splits(nodes, settings.max_features)
+        goes_right, starts, helps = splitter.goes_right(nodes, feature, threshold), run_starts(nodes.sizes), gain > 0
+
+        split, parents = tried[helps], level.take(tried[helps])
+        n_right = np.add.reduceat(goes_right, starts, dtype=np.intp)[helps]
+        level = _offspring(parents, n_right, n_nodes, min_leaves)
+        record["feature"][split], record["threshold"][split] = feature[helps], threshold[helps]
+        record["left"][split] = level.number[: len(split)]
+        record["smaller_side"][split] = np.minimum(n_right, parents.size - n_right)
+        np.add.at(gains, (parents.tree, feature[helps]), gain[helps] * unit[parents.tree] ** 2)
+
+        moves, copied = helps.repeat(nodes.sizes), record["smaller_side"][split] < parents.last_min_leaf
+        sides = np.flatnonzero(moves & ~goes_right), np.flatnonzero(moves & goes_right)
+        samples = samples[np.concatenate([*sides, ranges(starts[helps][copied], parents.size[copied])])]
+    return _assemble(levels, gains), fitted

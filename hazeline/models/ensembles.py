@@ -2,16 +2,18 @@
 
 from dataclasses import dataclass, replace
 
+import numpy as np
+
 from hazeline.vocabulary import SEED
 
 # One row per tree. A boosted model predicts the sum of ``weight`` times the output of each of its trees; the trees
-# of a forest have no weight and are averaged. Node 0 is the root. A leaf has ``node_feature`` -1 and its output in
-# ``node_value``; any other node has its threshold there and sends larger values to the node after ``node_left``.
-# ``gains`` is the drop in squared error per feature.
-TREE_COLUMNS = (
-    "tree_no int, weight double, n_train bigint, features array<string>, gains array<double>, "
-    "node_feature array<smallint>, node_left array<int>, node_value array<double>"
-)
+# of a forest have no weight and are averaged. ``gains`` is the drop in squared error per feature.
+TREE_COLUMNS = "tree_no int, weight double, n_train bigint, features array<string>, gains array<double>, nodes binary"
+
+# The records in ``nodes``, starting with the root. A leaf has its output in ``value``. Any other node has its
+# threshold there, and sends a row to node ``left`` unless the row's ``feature`` is larger; then to the node after it.
+NODE = np.dtype([("feature", "<i2"), ("left", "<i4"), ("value", "<f8")])
+LEAF = -1
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,10 @@ class TreeSettings:
     def family(self) -> "TreeSettings":
         """What candidates have in common if one fit can stand in for all of them.
 
-        Fewer trees are a prefix of more trees, and in a forest a larger ``min_split`` merely stops a tree sooner.
+        Fewer trees are a prefix of more trees. In a forest, a larger ``min_split`` merely stops a tree sooner, and a
+        larger ``min_leaf`` changes it only below the splits that were too lopsided.
         """
-        return replace(self, n_trees=1, min_split=self.min_split if self.boosted else 2)
+        return replace(self, n_trees=1) if self.boosted else replace(self, n_trees=1, min_leaf=1, min_split=2)
 
     def weight(self, tree_no: int) -> float | None:
         """The factor with which a boosted tree is added to the prediction; ``None`` for averaged trees."""

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.arrow import map_groups
 from hazeline.functions.sql import exprs, literal
-from hazeline.models.cart import LEAF
 from hazeline.models.design import FeatureSet
-from hazeline.models.ensembles import TREE_COLUMNS, TreeSettings
+from hazeline.models.ensembles import LEAF, NODE, TREE_COLUMNS, TreeSettings
 from hazeline.models.tree_scoring import predict_trees
 from hazeline.operators.features import calendar_dummies
 from hazeline.session import wide_partitions
@@ -78,12 +77,11 @@ def _as_tree_row(nodes: DataFrame, by: Sequence[str], header: dict) -> DataFrame
         splits = node["splits"]
         # The children of the k-th split become nodes 2k + 1 and 2k + 2.
         order = np.append(0, np.column_stack([node["left"][splits], node["right"][splits]]))
-        yield header | {
-            "gains": np.bincount(node["feature"][splits], node["gain"][splits], len(header["features"])).astype(float),
-            "node_feature": np.where(splits, node["feature"], LEAF)[order].astype(np.int16),
-            "node_left": np.where(splits, 2 * splits.cumsum() - 1, 0)[order].astype(np.int32),
-            "node_value": np.where(splits, node["threshold"], node["prediction"])[order],
-        }
+        feature = np.where(splits, node["feature"], LEAF)
+        value = np.where(splits, node["threshold"], node["prediction"])
+        records = np.rec.fromarrays([feature, splits * (2 * splits.cumsum() - 1), value], NODE)
+        gains = np.bincount(node["feature"][splits], node["gain"][splits], len(header["features"]))
+        yield header | {"gains": gains.astype(float), "nodes": records[order].tobytes()}
 
     return map_groups(nodes, by, convert, TREE_COLUMNS)
 

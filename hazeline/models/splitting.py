@@ -1,0 +1,179 @@
+"""The best squared-error split of many tree nodes at once.
+
+Every distinct value of a feature is a candidate split point. Sums are taken in fixed point and a node's features
+are drawn from its own seed, so its split does not depend on which other nodes are searched with it.
+"""
+
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+# A sample packs its weighted label above its weight in one integer, so a single running sum yields both.
+_WEIGHT_BITS = 21
+_WEIGHT_MASK = (1 << _WEIGHT_BITS) - 1
+_LABEL_RANGE = 2.0**40
+
+_FEATURE_ORDERS = 4096
+# Feature values that are searched at once: few enough to stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 17
+
+
+class Nodes(NamedTuple):
+    """Nodes and their samples. ``rows`` and ``packed`` list the samples node by node; the rest is per node."""
+
+    rows: np.ndarray
+    packed: np.ndarray
+    sizes: np.ndarray
+    seeds: np.ndarray
+    min_leaf: np.ndarray
+
+
+def run_starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several consecutive runs begins."""
+    return sizes.cumsum() - sizes
+
+
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """The integer ranges of the given starts and sizes, one after the other."""
+    return np.arange(sizes.sum()) + (starts - run_starts(sizes)).repeat(sizes)
+
+
+def pack(labels: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The packed samples of each run, and the size of that run's fixed-point unit."""
+    starts = run_starts(sizes)
+    centred = labels - (np.add.reduceat(weights * labels, starts) / np.add.reduceat(weights, starts)).repeat(sizes)
+    unit = np.maximum(np.add.reduceat(weights * np.abs(centred), starts) / _LABEL_RANGE, np.finfo(float).tiny)
+    return (np.rint(centred / unit.repeat(sizes)).astype(np.int64) * weights << _WEIGHT_BITS) | weights, unit
+
+
+def _centre(nodes: Nodes) -> tuple[Nodes, np.ndarray]:
+    """Centre the labels within each node, and return the nodes' weights with them."""
+    totals = np.add.reduceat(nodes.packed, run_starts(nodes.sizes))
+    weight = totals & _WEIGHT_MASK
+    mean = np.rint((totals >> _WEIGHT_BITS) / weight).astype(np.int64)
+    packed = nodes.packed - (nodes.packed & _WEIGHT_MASK) * (mean << _WEIGHT_BITS).repeat(nodes.sizes)
+    return nodes._replace(packed=packed), weight.astype(np.float32)
+
+
+def _gain(side_sums: np.ndarray, node_weight: np.ndarray) -> np.ndarray:
+    """The drop in squared error per unit of node weight, from the packed, centred sums of one side of a split."""
+    gain, weight = (side_sums >> _WEIGHT_BITS).astype(np.float32), (side_sums & _WEIGHT_MASK).astype(np.float32)
+    gain *= gain
+    weight *= node_weight - weight
+    gain /= weight
+    return gain
+
+
+class Splitter:
+    """Searches splits among the rows of one feature matrix, whose numeric columns come before its indicators."""
+
+    def __init__(self, matrix: np.ndarray, n_numeric: int, active_indicators: np.ndarray):
+        # Once it has freed a block this large, glibc reuses the memory of temporary arrays instead of mapping it anew.
+        np.empty(30 << 20, np.uint8)
+        self.matrix, self.n_numeric, self._active = matrix, n_numeric, active_indicators
+        self.n_rows, self.n_features = matrix.shape
+        self._by_column = matrix.T.ravel()
+        ranks = [np.unique(column, return_inverse=True)[1] for column in matrix.T[:n_numeric]]
+        self._ranks = np.array(ranks, np.int64).reshape(n_numeric, self.n_rows)
+        in_order = np.tile(np.arange(self.n_features, dtype=np.int16), (_FEATURE_ORDERS, 1))
+        self._turns = np.random.default_rng(0).permuted(in_order, axis=1)
+
+    def best_splits(self, nodes: Nodes, max_features: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Feature, threshold and gain, in squared fixed-point units, of each node; gain 0 means no split helps."""
+        n_drawn = min(max_features or self.n_features, self.n_features)
+        values_per_sample = 1 + len(self._active) + n_drawn * self.n_numeric / self.n_features
+        edges = np.append(0, nodes.sizes.cumsum())
+        firsts = np.unique(edges[:-1].searchsorted(np.arange(0, edges[-1], _VALUES_AT_ONCE / values_per_sample)))
+        found = []
+        for first, stop in pairwise([*firsts[firsts < len(nodes.sizes)], len(nodes.sizes)]):
+            samples, own = slice(edges[first], edges[stop]), slice(first, stop)
+            share = Nodes(nodes.rows[samples], nodes.packed[samples], *(per_node[own] for per_node in nodes[2:]))
+            found.append(self._search(share, n_drawn))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def goes_right(self, nodes: Nodes, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+        """Per sample, whether it exceeds the threshold of its node."""
+        return self._by_column[nodes.rows + (feature * self.n_rows).repeat(nodes.sizes)] > threshold.repeat(nodes.sizes)
+
+    def _search(self, nodes: Nodes, n_drawn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        nodes, weight = _centre(nodes)
+        smaller_side, sums = self._indicator_sums(nodes)
+        turn = self._turns[nodes.seeds % np.uint64(_FEATURE_ORDERS)]
+        # A node goes on drawing features while all that it has drawn are constant.
+        constant = (smaller_side == 0) & (np.arange(self.n_features) >= self.n_numeric)
+        first_useful = (turn + constant * np.int16(self.n_features)).min(axis=1, keepdims=True)
+        drawn = turn <= np.maximum(first_useful, n_drawn - 1)
+
+        gains = np.zeros(turn.shape, np.float32)
+        tried = np.flatnonzero(drawn & (smaller_side >= nodes.min_leaf[:, None]))
+        gains.ravel()[tried] = _gain(sums[tried], weight[tried // self.n_features])
+        cuts = _Cuts(self._ranks, nodes, weight, drawn[:, : self.n_numeric])
+        gains[:, : self.n_numeric] = cuts.top
+
+        # Of equally good features, the one drawn first wins.
+        top = gains.max(axis=1)
+        feature = ((gains == top[:, None]) * (self.n_features - turn)).argmax(axis=1)
+        numeric = np.flatnonzero((feature < self.n_numeric) & (top > 0))
+        below, above = self.matrix[cuts.rows_around_best(numeric, feature[numeric]), feature[numeric]].astype(float)
+        threshold = np.full(len(top), 0.5)
+        threshold[numeric] = np.where(np.isfinite(above), (below + above) / 2, below)
+        return feature, threshold, top.astype(float) * weight
+
+    def _indicator_sums(self, nodes: Nodes) -> tuple[np.ndarray, np.ndarray]:
+        """Per node and feature, the rows on the smaller side of an indicator and, flat, the sums where it is 1."""
+        n_cells = len(nodes.sizes) * self.n_features
+        cells = self._active.take(nodes.rows, axis=1) + np.arange(0, n_cells, self.n_features).repeat(nodes.sizes)
+        sums = np.zeros(n_cells, np.int64)
+        for calendar_part in cells:
+            np.add.at(sums, calendar_part, nodes.packed)
+        ones = np.bincount(cells.ravel(), minlength=n_cells).astype(np.int32).reshape(-1, self.n_features)
+        return np.minimum(ones, nodes.sizes.astype(np.int32)[:, None] - ones), sums
+
+
+class _Cuts:
+    """The gain of every cut of every drawn numeric feature; ``top`` is the best per node and feature."""
+
+    def __init__(self, all_ranks: np.ndarray, nodes: Nodes, weight: np.ndarray, drawn: np.ndarray):
+        self._sizes = nodes.sizes
+        if drawn.all():
+            # One row of ranks per feature, with a run of samples per node.
+            node, feature = np.arange(len(drawn)), np.arange(len(all_ranks))[:, None]
+            self._rows, packed, sizes = nodes.rows, nodes.packed, nodes.sizes
+            ranks = all_ranks.take(self._rows, axis=1)
+        else:
+            # A single row, with a run per drawn pair of node and feature.
+            feature, node = np.nonzero(drawn.T)
+            samples, sizes = ranges(run_starts(nodes.sizes)[node], nodes.sizes[node]), nodes.sizes[node]
+            self._rows, packed = nodes.rows[samples], nodes.packed[samples]
+            ranks = all_ranks.take(self._rows + (feature * all_ranks.shape[1]).repeat(sizes))[None]
+        starts, min_leaf = run_starts(sizes), nodes.min_leaf[node]
+
+        # One sort orders all runs: the key holds the run, the rank of the value and the sample.
+        sample_bits, rank_bits = len(packed).bit_length(), all_ranks.shape[1].bit_length()
+        keys = np.left_shift(ranks, sample_bits, out=ranks)
+        keys |= (np.arange(len(sizes)) << (rank_bits + sample_bits)).repeat(sizes) | np.arange(len(packed))
+        keys.sort()
+        self._order = keys & ((1 << sample_bits) - 1)
+        keys >>= sample_bits
+
+        left_sums = packed.take(self._order)
+        left_sums[:, starts[1:]] -= np.add.reduceat(packed, starts)[:-1]
+        left_sums.cumsum(axis=1, out=left_sums)
+        # An infinite weight zeroes the gain of the cuts that leave too few rows on one side.
+        node_weight = weight[node].repeat(sizes)
+        node_weight[ranges(starts, min_leaf - 1)] = node_weight[ranges(starts + sizes - min_leaf, min_leaf)] = np.inf
+        self._gains = _gain(left_sums, node_weight)
+        self._gains.ravel()[:-1] *= keys.ravel()[1:] != keys.ravel()[:-1]
+
+        self.top, self._first = np.zeros(drawn.shape, np.float32), np.empty(drawn.shape, np.intp)
+        self.top[node, feature] = np.maximum.reduceat(self._gains, starts, axis=1)
+        self._first[node, feature] = starts + np.arange(len(keys))[:, None] * len(packed)
+
+    def rows_around_best(self, node: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """The rows just below and just above the lowest of the best cuts of each node's feature."""
+        sizes = self._sizes[node]
+        cuts = ranges(self._first[node, feature], sizes)
+        hits = np.flatnonzero(self._gains.take(cuts) == self.top[node, feature].repeat(sizes))
+        best = cuts[hits[hits.searchsorted(run_starts(sizes))]]
+        return self._rows[self._order.take([best, best + 1])]

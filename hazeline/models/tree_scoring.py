@@ -19,8 +19,6 @@ from hazeline.models.design import FeatureSet
 from hazeline.session import wide_partitions
 from hazeline.vocabulary import SERIES
 
-_NODE_COLUMNS = ("node_feature", "node_left", "node_value")
-
 # Pairs of row and tree that descend at once: few enough to stay in the processor's cache.
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -35,10 +33,8 @@ def _stages(rows: pa.Table, batches: Iterable[pa.RecordBatch]) -> _Stages:
         if matrix is None:
             matrix = FeatureSet.from_names(some["features"][0].as_py()).matrix(rows, np.float32)
             prediction[np.isnan(matrix).any(axis=1)] = np.nan
-        offsets = some["node_value"].offsets.to_numpy()
-        feature, left, value = (some[name].flatten().to_numpy() for name in _NODE_COLUMNS)
         tree, row = np.indices((len(some), len(rows))).reshape(2, -1)
-        (outputs,) = Trees(offsets - offsets[0], feature, left, value, value).outputs(matrix, tree, row)
+        (outputs,) = Trees.from_bytes(some["nodes"].to_pylist()).outputs(matrix, tree, row)
         headers = some.select(["tree_no", "weight"]).to_pylist()
         for header, output in zip(headers, outputs.reshape(len(some), -1)):
             if header["weight"] is None:
@@ -60,7 +56,7 @@ def _apply_trees(
 ) -> DataFrame:
     keys = [*by, "_decade"]
     rows = df.where(all_present(by)).selectExpr("*", f"{YEAR} DIV 10 AS _decade")
-    trees = models.select(*by, "tree_no", "weight", "features", *_NODE_COLUMNS)
+    trees = models.select(*by, "tree_no", "weight", "features", "nodes")
     trees = trees.join(rows.select(*keys).distinct(), list(by))
     schema, arrow_schema = output_schemas(df, kept, added)
 

@@ -1,173 +1,105 @@
 """Fitting and cross-validating a tree model for every series.
 
-MLlib fits one model at a time, at a cluster-wide job per tree level, which cannot serve thousands of series.
-Here the work is a table of *units*: a series, a share of the trees of a long series' forest, or a series under
-one fold and one family of candidates. A running total of their cost packs the units into even *bundles*, one
-shuffle brings every bundle its rows, and each task grows the trees of one bundle.
-
-No series is gathered unchecked. One that is longer than :data:`MAX_SERIES_ROWS`, over a century of hours, goes
-to :mod:`hazeline.models.long_series` instead, with all of its rows.
+MLlib fits one model at a time, at a cluster-wide job per tree level, which cannot serve thousands of series. So
+Spark spreads series, trees and folds over :mod:`~hazeline.models.bundles`, and each task grows its share. Only a
+series that is too long for a task goes to MLlib, with all of its rows; see :mod:`~hazeline.models.long_series`.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import groupby, pairwise
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from hazeline.functions.arrow import output_schemas
-from hazeline.functions.sql import all_present, exprs, literal, over
-from hazeline.models.cart import Grower, Trees, bootstrap_counts, mix
+from hazeline.functions.sql import all_present, exprs
+from hazeline.models.bundles import MAX_SERIES_ROWS, Bundles
+from hazeline.models.cart import Trees, bootstrap_counts, grow, mix
 from hazeline.models.design import FeatureSet
 from hazeline.models.ensembles import TREE_COLUMNS, TreeSettings
 from hazeline.models.long_series import fit_long_series
+from hazeline.models.splitting import Splitter
 from hazeline.models.tree_scoring import predict_trees
-from hazeline.session import task_slots
-from hazeline.sources.workspace import collect_metadata
 from hazeline.vocabulary import SERIES
 
-MAX_SERIES_ROWS = 1_000_000
-
-_BUNDLE_ROWS = 50_000
-_MAX_TASKS_PER_SLOT = 32
-# Units are packed in lanes of about this many series, so that no window spans all of them.
-_LANE_SERIES = 100_000
 # Rows, over all trees, that a forest grows on at once.
 _SAMPLES_AT_ONCE = 1 << 18
 
+# Trees that were grown together: the position of each one's unit, its number, and the trees themselves.
+_Batches = Iterator[tuple[np.ndarray, np.ndarray, Trees]]
 
-@dataclass(frozen=True)
-class _Unit:
-    """A unit inside its task: the bundle rows to fit on, the numbers of the trees to grow, and its seed."""
+
+class _Unit(NamedTuple):
+    """A unit inside its task; ``rows`` are positions in the bundle."""
 
     rows: np.ndarray
-    tree_numbers: range
     seed: int
+    copy: int
+    share: int
+    shares: int
 
 
-def _grow_ensembles(
-    grower: Grower, labels: np.ndarray, units: Sequence[_Unit], settings: TreeSettings
-) -> Iterator[tuple[np.ndarray, np.ndarray, Trees]]:
-    """Grow the trees of some units, in batches of unit positions, tree numbers and trees."""
-    max_features = min(settings.max_features or grower.n_features, grower.n_features)
-    unit_seeds = mix(np.array([unit.seed ^ settings.seed for unit in units]).astype(np.uint64))
-    unit_sizes = np.array([len(unit.rows) for unit in units])
-
-    def grow(rows, weights, targets, sizes, seeds, max_depth=settings.max_depth):
-        limits = (max_depth, settings.min_leaf, settings.min_split, max_features)
-        return grower.grow(rows, weights, targets, sizes, seeds, *limits)
-
-    if settings.boosted:
-        rows = np.concatenate([unit.rows for unit in units])
-        residuals = labels[rows]
-        for tree_no in range(settings.n_trees + 1):
-            seeds, depth = mix(unit_seeds + np.uint64(tree_no)), settings.max_depth if tree_no else 0
-            trees, fitted = grow(rows, np.ones_like(rows), residuals, unit_sizes, seeds, depth)
-            residuals = residuals - settings.weight(tree_no) * fitted
-            yield np.arange(len(units)), np.full(len(units), tree_no), trees
-        return
-
-    owners = np.repeat(np.arange(len(units)), [len(unit.tree_numbers) for unit in units])
-    numbers = np.array([tree_no for unit in units for tree_no in unit.tree_numbers], np.intp)
-    batch_of = unit_sizes[owners].cumsum() // _SAMPLES_AT_ONCE
-    for batch in filter(len, np.split(np.arange(len(owners)), np.flatnonzero(np.diff(batch_of)) + 1)):
-        seeds = mix(unit_seeds[owners[batch]] + numbers[batch].astype(np.uint64))
-        rows, sizes = np.concatenate([units[owner].rows for owner in owners[batch]]), unit_sizes[owners[batch]]
-        weights = np.ones_like(rows)
-        if settings.bootstrap:
-            counts = bootstrap_counts(sizes, seeds)
-            drawn = np.flatnonzero(counts > 0)
-            rows, weights, sizes = rows[drawn], counts[drawn], np.diff(drawn.searchsorted(sizes.cumsum()), prepend=0)
-        yield owners[batch], numbers[batch], grow(rows, weights, labels[rows], sizes, seeds)[0]
+def _units_of(bundle: pa.Table) -> list[_Unit]:
+    firsts = np.unique(bundle["_unit"].to_numpy(), return_index=True)[1]
+    details = (bundle[f"_{name}"].take(firsts).to_pylist() for name in _Unit._fields[1:])
+    return list(map(_Unit, np.split(np.arange(len(bundle)), firsts[1:]), *details))
 
 
-def _open_bundle(bundle: pa.Table, features: FeatureSet) -> tuple[pa.Table, Grower, list[np.ndarray]]:
-    """The rows of a bundle in a fixed order, a grower over them, and the row positions of each unit."""
-    bundle = bundle.sort_by([("_unit", "ascending"), ("local_ts", "ascending")])
-    edges = [*np.unique(bundle["_unit"].to_numpy(), return_index=True)[1], len(bundle)]
-    grower = Grower(features.matrix(bundle, np.float32), len(features.numeric), features.active_indicators(bundle))
-    return bundle, grower, [np.arange(start, stop) for start, stop in pairwise(edges)]
+def splitter_for(rows: pa.Table, features: FeatureSet) -> Splitter:
+    """The split search over some rows."""
+    return Splitter(features.matrix(rows, np.float32), len(features.numeric), features.active_indicators(rows))
 
 
-def _by_value(bundle: pa.Table, spans: Sequence[np.ndarray], column: str) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Group the units of a bundle by a column that is constant within each."""
-    values = bundle[column].to_numpy()
-    ordered = sorted(spans, key=lambda span: values[span[0]])
-    return ((value, list(group)) for value, group in groupby(ordered, key=lambda span: values[span[0]]))
+def _tree_seeds(units: Sequence[_Unit], numbers: np.ndarray, settings: TreeSettings) -> np.ndarray:
+    series_seeds = np.array([unit.seed ^ settings.seed for unit in units]).astype(np.uint64)
+    return mix(mix(series_seeds) + numbers.astype(np.uint64))
 
 
-def _run_bundles(
-    rows: DataFrame,
-    by: Sequence[str],
-    row_limit: int,
-    copies: int,
-    max_shares: int,
-    work: Callable[[pa.Table, pa.Schema], pa.Table],
-    columns: str,
-) -> tuple[DataFrame, list[Row]]:
-    """Run ``work`` on bundles of units, and list the series that are too long for that.
+def _boost(splitter: Splitter, labels: np.ndarray, units: Sequence[_Unit], settings: TreeSettings) -> _Batches:
+    rows, sizes = np.concatenate([unit.rows for unit in units]), np.array([len(unit.rows) for unit in units])
+    residuals = labels[rows]
+    for tree_no in range(settings.n_trees + 1):
+        numbers, limits = np.full(len(units), tree_no), settings if tree_no else replace(settings, max_depth=0)
+        seeds = _tree_seeds(units, numbers, settings)
+        trees, fitted = grow(splitter, rows, np.ones_like(rows), residuals, sizes, seeds, limits)
+        residuals = residuals - settings.weight(tree_no) * fitted
+        yield np.arange(len(units)), numbers, trees
 
-    A series makes ``copies`` units of its full cost, or up to ``max_shares`` that divide its cost. A unit sees
-    its number in ``_part`` and their count in ``_parts``.
-    """
-    if row_limit > MAX_SERIES_ROWS:
-        raise ValueError(f"one task fits at most {MAX_SERIES_ROWS} rows of a series")
-    sizes = rows.groupBy(*by).agg(*exprs("count(*) AS _rows"))
-    fits = f"_rows <= {row_limit}"
-    load = sizes.selectExpr(f"sum(IF({fits}, _rows, 0)) AS rows", "count(*) AS series", "max(_rows) AS longest").first()
-    too_long = collect_metadata(sizes.where(f"NOT {fits}").select(*by)) if (load.longest or 0) > row_limit else []
-
-    cost, slots = max(1, (load.rows or 0) * copies), task_slots(rows.sparkSession)
-    n_bundles = slots * math.ceil(cost / _BUNDLE_ROWS / slots)
-    budget, lanes = cost / n_bundles, max(1, math.ceil(load.series / _LANE_SERIES))
-    key = ", ".join(by)
-    largest_first = over(["_lane"], f"_cost DESC, {key}, _part", "ROWS UNBOUNDED PRECEDING")
-    units = (
-        sizes.where(fits)
-        .selectExpr("*", f"int({copies} * least({max_shares}, ceil(4 * _rows / {literal(budget)}))) AS _parts")
-        .selectExpr(
-            "*",
-            f"_rows * {copies} DIV _parts + 1 AS _cost",
-            f"xxhash64({key}) AS _seed",
-            f"pmod(xxhash64({key}), {lanes}) AS _lane",
-            "explode(sequence(0, _parts - 1)) AS _part",
-        )
-        .selectExpr(
-            "* EXCEPT (_rows, _cost, _lane)",
-            f"row_number() {largest_first} AS _unit",
-            f"int(floor((sum(_cost) {largest_first} - _cost / 2) / {literal(budget)}) * {lanes} + _lane) AS _bundle",
-        )
-    )
-    schema, arrow_schema = output_schemas(rows, by, columns)
-    n_tasks = min(n_bundles, slots * _MAX_TASKS_PER_SLOT)
-    bundles = rows.join(units, list(by)).repartitionById(n_tasks, "_bundle").groupBy("_bundle")
-    return bundles.applyInArrow(lambda bundle: work(bundle, arrow_schema), schema), too_long
+
+def _bag(
+    splitter: Splitter, labels: np.ndarray, units: Sequence[_Unit], settings: TreeSettings, min_leaves: Sequence = ()
+) -> _Batches:
+    shares = [np.arange(1 + unit.share, 1 + settings.n_trees, unit.shares) for unit in units]
+    owners, numbers = np.repeat(np.arange(len(units)), list(map(len, shares))), np.concatenate(shares)
+    batch_of = np.cumsum([len(units[owner].rows) for owner in owners]) // _SAMPLES_AT_ONCE
+    for batch in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(batch_of)) + 1):
+        own = [units[owner] for owner in owners[batch]]
+        rows, sizes = np.concatenate([unit.rows for unit in own]), np.array([len(unit.rows) for unit in own])
+        weights, seeds = np.ones_like(rows), _tree_seeds(own, numbers[batch], settings)
+        if settings.bootstrap:
+            counts = bootstrap_counts(sizes, seeds)
+            drawn = np.flatnonzero(counts > 0)
+            rows, weights, sizes = rows[drawn], counts[drawn], np.diff(drawn.searchsorted(sizes.cumsum()), prepend=0)
+        trees, _ = grow(splitter, rows, weights, labels[rows], sizes, seeds, settings, min_leaves)
+        yield owners[batch], numbers[batch], trees
+
+
+def _max_shares(candidates: Sequence[TreeSettings]) -> int:
+    return min(1 if candidate.boosted else candidate.n_trees for candidate in candidates)
 
 
 def _training_rows(df: DataFrame, features: FeatureSet, label: str, by: Sequence[str], extra: str) -> DataFrame:
     # Trees compare in single precision, which halves the shuffle and hides rounding noise in derived features.
     values = (f"float({name}) AS {name}" for name in features.numeric)
     complete = df.where(all_present([*by, *features.numeric, label]))
-    return complete.selectExpr(*by, "local_ts", *values, f"{label} AS _label", extra)
+    return complete.selectExpr(*by, "local_ts", *values, f"double({label}) AS _label", extra)
 
 
-def _only(df: DataFrame, key: Row) -> DataFrame:
-    return df.where(" AND ".join(f"{name} = {literal(value)}" for name, value in key.asDict().items()))
-
-
-def _tree_lists(trees: Trees, names: Sequence[str]) -> list[pa.Array]:
-    per_feature = np.arange(0, trees.gains.size + 1, len(names))
-    values = np.where(trees.feature < 0, trees.value, trees.threshold)
-    nodes = (trees.feature.astype(np.int16), trees.left.astype(np.int32), values)
-    return [
-        pa.ListArray.from_arrays(per_feature, pa.array(names).take(np.arange(trees.gains.size) % len(names))),
-        pa.ListArray.from_arrays(per_feature, trees.gains.ravel()),
-        *(pa.ListArray.from_arrays(trees.offsets, column) for column in nodes),
-    ]
+def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
 def fit_trees(
@@ -184,60 +116,48 @@ def fit_trees(
     """
     single = isinstance(settings, TreeSettings)
     candidates = [settings] if single else list(settings)
-    rows = _training_rows(df, features, label, by, "0 AS candidate" if single else "candidate")
 
     def fit(bundle: pa.Table, schema: pa.Schema) -> pa.Table:
-        bundle, grower, all_spans = _open_bundle(bundle, features)
-        labels, part, parts, seed = (bundle[name].to_numpy() for name in ("_label", "_part", "_parts", "_seed"))
-        fitted = [schema.empty_table()]
-        for candidate, spans in _by_value(bundle, all_spans, "candidate"):
-            chosen, first = candidates[candidate], [span[0] for span in spans]
-            shares = (range(1 + part[row], chosen.n_trees + 1, parts[row]) for row in first)
-            units = [_Unit(span, share, seed[span[0]]) for span, share in zip(spans, shares)]
-            keys, sizes = bundle.select(by).take(first), np.array([len(span) for span in spans])
-            for owners, numbers, trees in _grow_ensembles(grower, labels, units, chosen):
+        splitter, labels, groups = splitter_for(bundle, features), bundle["_label"].to_numpy(), defaultdict(list)
+        for unit in _units_of(bundle):
+            groups[candidates[bundle["candidate"][unit.rows[0]].as_py()]].append(unit)
+        fitted = []
+        for chosen, units in groups.items():
+            keys = bundle.select(by).take([unit.rows[0] for unit in units])
+            sizes = np.array([len(unit.rows) for unit in units])
+            for owners, numbers, trees in (_boost if chosen.boosted else _bag)(splitter, labels, units, chosen):
                 heads = [*keys.take(owners).columns, numbers, list(map(chosen.weight, numbers)), sizes[owners]]
-                fitted.append(pa.table([*heads, *_tree_lists(trees, features.names)], schema=schema))
+                bodies = [pa.repeat(features.names, len(owners)), _rows_as_lists(trees.gains), trees.to_bytes()]
+                fitted.append(pa.table(heads + bodies, schema=schema))
         return pa.concat_tables(fitted)
 
-    max_shares = min(1 if candidate.boosted else candidate.n_trees for candidate in candidates)
-    models, too_long = _run_bundles(rows, by, row_limit, 1, max_shares, fit, TREE_COLUMNS)
-    for series in (_only(rows, key) for key in too_long):
+    rows = _training_rows(df, features, label, by, "0 AS candidate" if single else "candidate")
+    bundles = Bundles(rows, by, row_limit, max_shares=_max_shares(candidates))
+    models = bundles.apply(fit, by, TREE_COLUMNS)
+    for series in bundles.long_series:
         models = models.union(fit_long_series(series, features, candidates[series.first().candidate], "_label", by))
     return models
 
 
-def _r2(truth: np.ndarray, prediction: np.ndarray) -> float:
-    return 1 - np.mean((prediction - truth) ** 2) / truth.var() if truth.min() < truth.max() else 0.0
-
-
-def _held_out_scores(
-    grower: Grower, labels: np.ndarray, units: Sequence[_Unit], held: Sequence[np.ndarray], family: list[TreeSettings]
+def _predict_family(
+    splitter: Splitter, labels: np.ndarray, units: Sequence[_Unit], held: Sequence, family: Sequence[TreeSettings]
 ) -> np.ndarray:
-    """R2 per member of a family and unit, on the unit's held-out rows, from the one fit that covers them all."""
+    """Per member and bundle row, what the unit's trees add to a held-out prediction, from one fit for all members."""
+    min_leaves = sorted({member.min_leaf for member in family})
     min_splits = sorted({member.min_split for member in family}, reverse=True)
-    widest = replace(family[0], n_trees=max(member.n_trees for member in family), min_split=min_splits[-1])
+    n_trees = max(member.n_trees for member in family)
+    widest = replace(family[0], n_trees=n_trees, min_leaf=min_leaves[0], min_split=min_splits[-1])
+    fit = (splitter, labels, units, widest)
     predictions = np.zeros((len(family), len(labels)))
-    for owners, numbers, trees in _grow_ensembles(grower, labels, units, widest):
+    for owners, numbers, trees in _boost(*fit) if widest.boosted else _bag(*fit, min_leaves):
         rows = np.concatenate([held[owner] for owner in owners])
         tree = np.repeat(np.arange(len(owners)), [len(held[owner]) for owner in owners])
-        outputs = dict(zip(min_splits, trees.outputs(grower.matrix, tree, rows, min_splits)))
+        outputs = {size: trees.outputs(splitter.matrix, tree, rows, size, min_splits) for size in min_leaves}
         for member, prediction in zip(family, predictions):
-            shares = list(map(member.weight, numbers)) if member.boosted else 1 / member.n_trees
-            weights = np.where(numbers <= member.n_trees, shares, 0.0)
-            np.add.at(prediction, rows, weights[tree] * outputs[member.min_split])
-    return np.array([[_r2(labels[rows], prediction[rows]) for rows in held] for prediction in predictions])
-
-
-def _long_series_scores(
-    series: DataFrame, features: FeatureSet, candidates: Sequence[TreeSettings], folds: int, by: Sequence[str]
-) -> Iterator[DataFrame]:
-    r2 = "IF(min(_label) < max(_label), 1 - try_divide(avg(pow(y_pred - _label, 2)), var_pop(_label)), 0)"
-    for candidate, settings in enumerate(candidates):
-        for fold in range(folds):
-            models = fit_long_series(series.where(f"fold <> {fold}"), features, settings, "_label", by)
-            scored = predict_trees(models, series.where(f"fold = {fold}"), by)
-            yield scored.groupBy(*by).agg(*exprs(f"{candidate} AS candidate", f"{fold} AS fold", "count(*)", r2))
+            weights = list(map(member.weight, numbers)) if member.boosted else 1 / member.n_trees
+            output = outputs[member.min_leaf][min_splits.index(member.min_split)]
+            np.add.at(prediction, rows, np.where(numbers <= member.n_trees, weights, 0.0)[tree] * output)
+    return predictions
 
 
 def cross_validate_trees(
@@ -251,38 +171,43 @@ def cross_validate_trees(
 ) -> DataFrame:
     """``cv_r2`` per series and ``candidate``, the position in ``candidates``, over the rows with a ``fold``.
 
-    It is the plain mean of each fold's R2 under the fit on the other folds; a constant fold scores 0. Trees are
-    scored in the task that grows them, so only the scores are shuffled.
+    It is the plain mean of each fold's R2 under the fit on the other folds; a constant fold scores 0. Trees
+    predict in the task that grows them, so no tree is shuffled.
     """
-    rows = _training_rows(df.where("fold IS NOT NULL"), features, label, by, "fold")
     kinds = dict.fromkeys(candidate.family for candidate in candidates)
     families = [[index for index, other in enumerate(candidates) if other.family == kind] for kind in kinds]
+    held_row = [*by, "fold", "local_ts", "_label"]
 
     def validate(bundle: pa.Table, schema: pa.Schema) -> pa.Table:
-        family_no, held_fold = np.divmod(bundle["_part"].to_numpy(), folds)
-        bundle = bundle.append_column("_family", [family_no]).append_column("_held_fold", [held_fold])
-        bundle, grower, all_spans = _open_bundle(bundle, features)
-        labels, seed, fold = (bundle[name].to_numpy() for name in ("_label", "_seed", "fold"))
-        is_held = fold == bundle["_held_fold"].to_numpy()
-        scorable = [span for span in all_spans if 0 < is_held[span].sum() < len(span)]
-        results = []
-        for family_no, spans in _by_value(bundle, scorable, "_family"):
-            family = [candidates[index] for index in families[family_no]]
-            numbers = range(1, max(member.n_trees for member in family) + 1)
-            units = [_Unit(span[~is_held[span]], numbers, seed[span[0]]) for span in spans]
-            held = [span[is_held[span]] for span in spans]
-            keys = bundle.select([*by, "fold"]).take([rows[0] for rows in held]).to_pylist()
-            for candidate, scores in zip(families[family_no], _held_out_scores(grower, labels, units, held, family)):
-                results += [
-                    key | {"candidate": candidate, "n": len(rows), "r2": r2}
-                    for key, rows, r2 in zip(keys, held, scores)
-                ]
-        return pa.Table.from_pylist(results, schema)
-
-    columns = "candidate int, fold int, n bigint, r2 double"
-    scores, too_long = _run_bundles(rows, by, row_limit, folds * len(families), 1, validate, columns)
-    for key in too_long:
-        scores = reduce(DataFrame.union, _long_series_scores(_only(rows, key), features, candidates, folds, by), scores)
-    # Adding the folds in a fixed order keeps ties between candidates exact.
-    total = "aggregate(sort_array(collect_list(r2)), 0D, (total, r2) -> total + r2)"
-    return scores.groupBy(*by, "candidate").agg(*exprs("sum(n) AS n", f"{total} / count(*) AS cv_r2"))
+        splitter, labels, fold = splitter_for(bundle, features), bundle["_label"].to_numpy(), bundle["fold"].to_numpy()
+        groups = defaultdict(list)
+        for unit in _units_of(bundle):
+            family_no, held_fold = divmod(unit.copy, folds)
+            is_held = fold[unit.rows] == held_fold
+            if is_held.any() and not is_held.all():
+                groups[family_no].append((unit._replace(rows=unit.rows[~is_held]), unit.rows[is_held]))
+        results = [schema.empty_table()]
+        for family_no, group in groups.items():
+            (units, held), members = zip(*group), families[family_no]
+            predictions = _predict_family(splitter, labels, units, held, [candidates[index] for index in members])
+            rows = np.concatenate(held)
+            added = map(_rows_as_lists, (np.tile(np.int32(members), (len(rows), 1)), predictions.T[rows]))
+            results.append(pa.table([*bundle.select(held_row).take(rows).columns, *added], schema=schema))
+        return pa.concat_tables(results)
+
+    rows = _training_rows(df.where("fold IS NOT NULL"), features, label, by, "fold")
+    bundles = Bundles(rows, by, row_limit, folds * len(families), _max_shares(candidates))
+    predicted = bundles.apply(validate, held_row, "members array<int>, parts array<double>").selectExpr(
+        *held_row, "inline(arrays_zip(members, parts)) AS (candidate, y_pred)"
+    )
+    if bundles.has_shares:
+        predicted = predicted.groupBy(*held_row, "candidate").agg(*exprs("sum(y_pred) AS y_pred"))
+    for series, (candidate, settings), fold in product(bundles.long_series, enumerate(candidates), range(folds)):
+        models = fit_long_series(series.where(f"fold <> {fold}"), features, settings, "_label", by)
+        scored = predict_trees(models, series.where(f"fold = {fold}"), by)
+        predicted = predicted.union(scored.selectExpr(*held_row, str(candidate), "y_pred"))
+
+    r2 = "IF(min(_label) < max(_label), 1 - try_divide(avg(pow(y_pred - _label, 2)), var_pop(_label)), 0)"
+    scores = predicted.groupBy(*by, "candidate", "fold").agg(*exprs("count(*) AS n", f"{r2} AS r2"))
+    # Rounding keeps the order of summation from deciding between candidates that tie.
+    return scores.groupBy(*by, "candidate").agg(*exprs("sum(n) AS n", "round(avg(r2), 12) AS cv_r2"))

@@ -82,16 +82,17 @@ def select_eligible_sites(
     out_dir: str | None = None,
     more_than: int = COVERAGE_HOURS,
     min_years: int = MIN_YEARS,
+    strict: bool = False,
 ) -> DataFrame:
     """Find the sites with four well-covered years in all weather datasets and in at least one pollutant.
 
     Writes them as ``allowed_sites.parquet``, which ingest can read, and checks the format of all site codes into
-    ``reports/site_code_check``.
+    ``reports/site_code_check``; with ``strict``, a malformed code stops the job before the list is written.
     """
     out_dir = output_folder(spark, out_dir)
     site_years = coverage.covered_site_years(load(spark, data_dir, "readings"), more_than)
     sites = write_table(coverage.eligible_sites(site_years, min_years=min_years), f"{out_dir}/reports/site_eligibility")
-    code_check = profiling.validate_site_codes({"readings": sites})
+    code_check = profiling.validate_site_codes({"readings": sites}, strict)
     run_concurrently(
         spark,
         [

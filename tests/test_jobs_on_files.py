@@ -14,6 +14,7 @@ from hazeline.plans.files_sql import PLAN_DOWNLOADS
 from hazeline.plans.ingest_sql import INGEST_HOURLY_PANELS, PREPROCESS_READINGS, WEATHER_LAYER
 from hazeline.plans.quality_sql import VALIDATE_READINGS
 from hazeline.sources.incremental import BatchTable
+from hazeline.sources.inputs import load
 from hazeline.sources.panels import PanelStore, column_names
 from hazeline.sources.tables import read_table
 from tests.brute_force import csv_records, members_of, number
@@ -124,6 +125,13 @@ def test_the_whole_build_counts_every_stage(run, pending, data_dir):
     assert_same_rows(run.rows, pd.DataFrame(expected, columns=["stage", "n_out", "n_sites"]))
 
 
+@on_job(ingest.make_data)
+def test_a_build_can_be_modelled_directly(run, spark, data_dir):
+    processed = run_sql(PREPROCESS_READINGS, data_dir).to_pandas()
+    last = processed.parameter_name == processed.groupby("pollutant").parameter_name.transform("max")
+    assert_same_rows(load(spark, run.out_dir, "model_hours"), processed[last].drop(columns="parameter_name"))
+
+
 @on_job(quality.validate_readings)
 def test_validation_keeps_every_record_somewhere(run, spark, data_dir, unusable):
     quarantine = read_table(spark, run.out_dir / "quarantine/readings")

@@ -191,6 +191,15 @@ def test_tree_experiments_split_exactly_and_beat_the_mean(run, shape, features):
             assert r2(unseen.y_true.to_numpy(), unseen.y_pred.to_numpy()) > 0.2
 
 
+@on_job(*TREE_EXPERIMENTS)
+def test_most_longer_series_beat_their_training_mean(run):
+    wins = []
+    for _, rows in run.rows.groupby(SERIES).filter(lambda rows: len(rows) > 200).groupby(SERIES):
+        mean, test = rows.y_true[rows.split == "train"].mean(), rows[rows.split == "test"]
+        wins.append(np.mean((test.y_pred - test.y_true) ** 2) < np.mean((mean - test.y_true) ** 2))
+    assert len(wins) >= 10 and np.mean(wins) > 0.75
+
+
 @on_job(*TREE_EXPERIMENTS, linear_models.linear_weather_experiment, linear_models.linear_baseline_experiment)
 def test_stored_results_score_the_test_rows(run, spark):
     tested = run.rows.query("split == 'test'").assign(error=lambda rows: (rows.y_pred - rows.y_true).abs())

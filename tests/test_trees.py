@@ -9,11 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.models.cart import LEAF, Grower, bootstrap_counts, mix
+from hazeline.models.cart import bootstrap_counts, grow, mix
 from hazeline.models.design import ALL_FEATURES, WEATHER_AND_WEEK, FeatureSet
-from hazeline.models.ensembles import TreeSettings
+from hazeline.models.ensembles import LEAF, TreeSettings
 from hazeline.models.tree_scoring import feature_importances, predict_trees
-from hazeline.models.trees import cross_validate_trees, fit_trees
+from hazeline.models.trees import cross_validate_trees, fit_trees, splitter_for
 from hazeline.sources.inputs import SCHEMAS
 from tests.brute_force import best_gain, r2, split_gain
 from tests.network import series
@@ -28,40 +28,52 @@ def hours_of(spark, *parts: pd.DataFrame, extra: str = ""):
     return frame(spark, pd.concat(parts), SCHEMAS["model_hours"] + extra)
 
 
-def grower_for(rows: pd.DataFrame) -> Grower:
-    table = pa.Table.from_pandas(rows)
-    return Grower(FEATURES.matrix(table, np.float32), len(FEATURES.numeric), FEATURES.active_indicators(table))
-
-
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(st.integers(0, 10**6), st.integers(1, 60), st.integers(1, 4), st.integers(2, 10), st.sampled_from([0.1, 8, 100]))
 def test_every_split_is_the_best_possible_and_every_leaf_a_mean(seed, n, min_leaf, min_split, step):
     rows = series("p", "s", "2012-01-01", n, seed, drop=0)
     y, weights = (rows.target.to_numpy() // step) * step, np.random.default_rng(seed).integers(1, 4, n)
-    grower, seeds = grower_for(rows), np.array([seed], np.uint64)
-    tree, fitted = grower.grow(np.arange(n), weights, y, np.array([n]), seeds, None, min_leaf, min_split, 10)
+    splitter, seeds = splitter_for(pa.Table.from_pandas(rows), FEATURES), np.array([seed], np.uint64)
+    limits = TreeSettings(min_leaf=min_leaf, min_split=min_split)
+    tree, fitted = grow(splitter, np.arange(n), weights, y, np.array([n]), seeds, limits)
     waiting, total_gain = [(0, np.arange(n))], 0.0
     while waiting:
         node, own = waiting.pop()
-        possible = best_gain(grower.matrix[own], y[own], weights[own], min_leaf) if len(own) >= min_split else 0
+        possible = best_gain(splitter.matrix[own], y[own], weights[own], min_leaf) if len(own) >= min_split else 0
         if tree.feature[node] == LEAF:
             assert possible < 1e-9
             np.testing.assert_allclose(fitted[own], np.average(y[own], weights=weights[own]), atol=1e-12)
             continue
-        left = grower.matrix[own, tree.feature[node]] <= tree.threshold[node]
+        left = splitter.matrix[own, tree.feature[node]] <= tree.threshold[node]
         assert min(left.sum(), (~left).sum()) >= min_leaf and len(own) >= min_split and np.ptp(y[own]) > 0
         assert split_gain(left, y[own], weights[own]) == pytest.approx(possible, rel=1e-5, abs=1e-9)
         waiting += [(tree.left[node], own[left]), (tree.left[node] + 1, own[~left])]
         total_gain += possible
     assert tree.gains.sum() == pytest.approx(total_gain, rel=1e-5, abs=1e-9)
-    np.testing.assert_array_equal(tree.outputs(grower.matrix, np.zeros(n, int), np.arange(n))[0], fitted)
+    np.testing.assert_array_equal(tree.outputs(splitter.matrix, np.zeros(n, int), np.arange(n))[0], fitted)
+
+
+@settings(max_examples=25, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 10**6), st.sampled_from([None, 3]), st.sampled_from([None, 4]))
+def test_trees_grown_together_equal_those_grown_for_each_leaf_and_split_size(seed, max_depth, max_features):
+    rows, everything = series("p", "s", "2012-01-01", 200, seed, drop=0), np.arange(200)
+    splitter, weights = splitter_for(pa.Table.from_pandas(rows), FEATURES), 1 + everything[:150] % 3
+    samples = (everything[:150], weights, rows.target.to_numpy()[:150], np.array([150]), np.array([seed], np.uint64))
+    widest = TreeSettings(min_leaf=2, max_depth=max_depth, max_features=max_features)
+    together, _ = grow(splitter, *samples, widest, min_leaves=(3, 7, 40))
+    for min_leaf in (2, 3, 7, 40):
+        outputs = together.outputs(splitter.matrix, 0 * everything, everything, min_leaf, (20, 2))
+        for min_split, output in zip((20, 2), outputs):
+            alone, _ = grow(splitter, *samples, replace(widest, min_leaf=min_leaf, min_split=min_split))
+            np.testing.assert_array_equal(output, alone.outputs(splitter.matrix, 0 * everything, everything)[0])
 
 
 def test_each_split_chooses_among_the_drawn_features_only():
     rows, n_trees = series("p", "s", "2012-01-01", 200, 1, drop=0), 600
     samples, y = np.tile(np.arange(200), n_trees), np.tile(rows.temperature, n_trees)
     seeds = mix(np.arange(n_trees, dtype=np.uint64))
-    stumps, _ = grower_for(rows).grow(samples, np.ones_like(samples), y, np.full(n_trees, 200), seeds, 1, 1, 2, 3)
+    splitter, limits = splitter_for(pa.Table.from_pandas(rows), FEATURES), TreeSettings(max_depth=1, max_features=3)
+    stumps, _ = grow(splitter, samples, np.ones_like(samples), y, np.full(n_trees, 200), seeds, limits)
     # The label is a copy of feature 1, which therefore wins exactly when it is among the 3 drawn of 10.
     assert np.mean(stumps.feature[stumps.offsets[:-1]] == 1) == pytest.approx(0.3, abs=0.06)
 
@@ -98,7 +110,7 @@ def test_rows_without_a_model_or_a_feature_stay_unscored(spark):
 def test_shared_fits_score_like_fitting_every_candidate_by_itself(spark):
     table = series("p", "s", "2012-01-01", 120, 3, drop=0).assign(fold=np.arange(120) // 60)
     rows = hours_of(spark, table, extra=", fold int")
-    candidates = [FOREST, replace(FOREST, n_trees=3, min_split=12), BOOSTING, replace(BOOSTING, n_trees=2)]
+    candidates = [FOREST, replace(FOREST, n_trees=3, min_leaf=4, min_split=12), BOOSTING, replace(BOOSTING, n_trees=2)]
     scores = to_pandas(cross_validate_trees(rows, FEATURES, candidates, 2, "target")).set_index("candidate").cv_r2
     for position in (1, 3):
         folds = []
