@@ -64,6 +64,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     parameters = dict(list(inspect.signature(jobs[args.job]).parameters.items())[2:])
+    if args.out and "out_dir" not in parameters:
+        parser.error(f"{args.job} stores nothing by itself; keep its result with --save")
     given = dict(args.set) | ({"out_dir": args.out} if args.out else {})
     if unknown := given.keys() - parameters.keys():
         known = ", ".join(parameters) or "none"

@@ -1,6 +1,6 @@
 """Wall-clock time. Nothing here passes through a zoned timestamp, so the session time zone never matters."""
 
-from hazeline.functions.sql import literal, matches, stack
+from hazeline.functions.sql import literal, stack
 
 YEAR = "year(local_ts)"
 MONTH = "month(local_ts)"
@@ -12,13 +12,20 @@ SECONDS_PER_DAY = 86_400
 # Each part is named after the Spark function that extracts it; Monday is weekday 0.
 CALENDAR_PARTS = {"hour": range(24), "month": range(1, 13), "weekday": range(7)}
 
-_DATE_AND_TIME = r"(?!0000)\d\d\d\d(?:-\d\d-|/\d\d/)\d\d \d\d:\d\d"
-
 
 def parse_local_ts(date: str = "date_local", time: str = "time_local") -> str:
-    """``yyyy-MM-dd`` or ``yyyy/MM/dd`` at ``HH:mm``; null for any other shape and for impossible values."""
-    text = f"concat({date}, ' ', {time})"
-    return f"IF({matches(text, _DATE_AND_TIME)}, try_cast(replace({text}, '/', '-') AS TIMESTAMP_NTZ), NULL)"
+    """``yyyy-MM-dd`` or ``yyyy/MM/dd`` at ``HH:mm``; null for any other shape and for impossible values.
+
+    Once the lengths and the date's separators are fixed, the cast accepts no other shape. That is far cheaper
+    than matching a pattern on every reading.
+    """
+    separator = f"substr({date}, 5, 1)"
+    well_formed = (
+        f"octet_length({date}) = 10 AND octet_length({time}) = 5 AND {date} >= '0001' "
+        f"AND {separator} IN ('-', '/') AND {separator} = substr({date}, 8, 1)"
+    )
+    text = f"concat(replace({date}, '/', '-'), ' ', {time}, ':00')"
+    return f"IF({well_formed}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
 def in_years(first: int, last: int) -> str:

@@ -3,6 +3,7 @@
 import re
 import uuid
 from hashlib import sha256
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -58,9 +59,10 @@ class Folder:
         """Whether a name is taken by a file or by a folder with anything in it."""
         return self.has(name) and len(self._fs.listStatus(self._child(name))) > 0
 
-    def glob(self, pattern: str) -> list[str]:
-        """Full paths of the entries that match a pattern."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or ()]
+    def glob(self, pattern: str, limit: int | None = None) -> list[str]:
+        """Full paths of the entries that match a pattern, in sorted order; optionally only the first few."""
+        found = self._fs.globStatus(self._child(pattern)) or ()
+        return [status.getPath().toString() for status in islice(found, limit)]
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""

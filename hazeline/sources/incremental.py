@@ -47,11 +47,12 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch: int) -> None:
         """Store ``df`` as the given batch."""
+        if batch < max(self.batches(), default=0):
+            raise ValueError(f"{self.path} is already past batch {batch}; was the stream's checkpoint lost?")
         declare_table(self.spark, self.path, df.schema)
         if self.cluster_by:
             df = df.sortWithinPartitions(*self.cluster_by)
-        writer = parquet_writer(df, self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(f"{self.path}/batch={batch}")
+        parquet_writer(df, self.partition_by).save(f"{self.path}/batch={batch}")
 
     def read_with_batch(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all, with the ``batch`` that brought each."""

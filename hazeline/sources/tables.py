@@ -60,8 +60,12 @@ def parquet_writer(df: DataFrame, partition_by: Sequence[str] = (), keep_others:
     if "year" in partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    scope = "dynamic" if keep_others else "static"
-    return writer.format("parquet").mode("overwrite").options(compression="snappy", partitionOverwriteMode=scope)
+    options = {
+        "compression": "snappy",
+        "partitionOverwriteMode": "dynamic" if keep_others else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    }
+    return writer.format("parquet").mode("overwrite").options(**options)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -109,6 +109,8 @@ def test_a_half_written_batch_is_invisible_and_written_again(spark, tmp_path):
     assert rows_of(table.read()) == [(0,)]
     table.write(spark.range(5, 6), table.next_batch())
     assert rows_of(table.read_with_batch()) == [(0, 0), (5, 1)]
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.write(spark.range(1), 0)
 
 
 def test_a_keyed_table_merges_across_snapshots_and_replays(spark, tmp_path):

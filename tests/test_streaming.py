@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazeline.plans import streams_sql
+from hazeline.plans import streams, streams_sql
 from hazeline.sources.inputs import SCHEMAS, load, nan_to_null
 from hazeline.streaming.forecasts import ErrorMonitor
 from hazeline.streaming.hours import DailyStats, TemperatureAlerts, WeatherJoin
@@ -31,8 +31,8 @@ def crashing_once(make_job, *names: str):
     """A job that runs a stream, crashes after the writes of its second batch, and resumes as a new instance."""
 
     def resumed(spark, data_dir: str, out_dir: str):
-        streams = [shuffled_stream(spark, data_dir, name, Path(out_dir)) for name in names]
-        stream = WeatherJoin.combine(*streams) if len(streams) > 1 else streams[0]
+        sources = [shuffled_stream(spark, data_dir, name, Path(out_dir)) for name in names]
+        stream = WeatherJoin.combine(*sources) if len(sources) > 1 else sources[0]
         first, second = (make_job(spark, f"{out_dir}/job", lambda name: load(spark, data_dir, name)) for _ in range(2))
 
         def process_then_crash(rows, batch: int) -> None:
@@ -66,6 +66,14 @@ def test_a_resumed_stream_ends_with_the_batch_result(name, run, data_dir):
     assert_same_rows(run.table, run_sql(getattr(streams_sql, f"STREAM_{name.upper()}"), data_dir))
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, data_dir, tmp_path):
+    table = pq.read_table(f"{data_dir}/pollutant_hours.parquet")
+    pq.write_to_dataset(table, tmp_path / "pollutant_hours.parquet", ["pollutant"])
+    result = streams.stream_daily_stats(spark, str(tmp_path), f"{tmp_path}/out", batches=2)
+    assert_same_rows(result, run_sql(streams_sql.STREAM_DAILY_STATS, data_dir))
+    assert not (tmp_path / "out/incoming").exists()
+
+
 def test_a_late_reading_withdraws_or_corrects_an_alert(spark, tmp_path):
     job = TemperatureAlerts(spark, tmp_path)
 
