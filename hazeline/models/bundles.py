@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from hazeline.functions.arrow import output_schemas
 from hazeline.functions.sql import exprs, literal, over
 from hazeline.session import task_slots
-from hazeline.sources.workspace import collect_metadata
+from hazeline.sources.workspace import broadcast_if_small, collect_metadata
 
 MAX_SERIES_ROWS = 1_000_000
 
@@ -43,6 +43,7 @@ class Bundles:
         n_bundles = slots * math.ceil(cost / _BUNDLE_ROWS / slots)
         self._sizes, self._budget = sizes.where(fits), cost / n_bundles
         self._n_tasks = min(n_bundles, slots * _MAX_TASKS_PER_SLOT)
+        self._most_units = n_series * copies + n_bundles * _SHARES_PER_BUNDLE
         self._n_lanes = max(1, math.ceil(n_series / _LANE_SERIES))
         self.has_shares = max_shares > 1 and _SHARES_PER_BUNDLE * (longest or 0) / self._budget > 1
         too_long = collect_metadata(sizes.where(f"NOT {fits}")) if n_too_long else []
@@ -78,5 +79,6 @@ class Bundles:
         """
         schema, arrow_schema = output_schemas(self._rows, kept, added)
         order = [("_unit", "ascending"), ("local_ts", "ascending")]
-        placed = self._rows.join(self._units(), self._by).repartitionById(self._n_tasks, "_bundle")
+        units = broadcast_if_small(self._units(), self._most_units)
+        placed = self._rows.join(units, self._by).repartitionById(self._n_tasks, "_bundle")
         return placed.groupBy("_bundle").applyInArrow(lambda bundle: work(bundle.sort_by(order), arrow_schema), schema)

@@ -24,7 +24,7 @@ from hazeline.models.design import WIND_ONLY, FeatureSet
 from hazeline.models.linear import solve, squared_error
 from hazeline.models.moments import Moments, solve_groups
 from hazeline.session import wide_partitions
-from hazeline.sources.workspace import materialize
+from hazeline.sources.workspace import broadcast_if_small, materialize
 from hazeline.vocabulary import SERIES
 
 # Between-site deviations that are tried, from practically complete pooling to practically none.
@@ -74,7 +74,7 @@ def _site_summaries(df: DataFrame, features: FeatureSet, label: str) -> DataFram
             "try_divide(sum(rss), sum(dof)) AS pooled_noise",
         )
     )
-    return sites.join(materialize(scales), "pollutant")
+    return sites.join(broadcast_if_small(materialize(scales)), "pollutant")
 
 
 def _likelihood(site: dict) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,5 @@
 """``DataFrame -> DataFrame`` operators.
 
-Conventions: time is the ``timestamp_ntz`` column ``local_ts``; ``by`` names the non-null key columns of a
-group; a missing value is null, not NaN.
+Conventions: time is the ``timestamp_ntz`` column ``local_ts``; ``by`` names the key columns of a group, and a
+row with a null key belongs to none; a missing value is null, not NaN.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from hazeline.functions.arrow import list_values, map_groups, output_schemas
 from hazeline.functions.sql import all_present, exprs, stack
 from hazeline.operators.quantiles import with_positions
-from hazeline.sources.workspace import collect_metadata, materialize
+from hazeline.sources.workspace import broadcast_if_small, collect_metadata, materialize
 
 # Steps per column in an approximate ranking; the rank correlation is then off by less than 0.01.
 RANK_STEPS = 2048
@@ -111,11 +111,11 @@ def _rank_table(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
 
 def _with_exact_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     # Sensors report few distinct values, so the written rank tables are usually small enough to broadcast.
-    table = materialize(_rank_table(df, columns, by), partition_by=["_column"])
-    ranked = df.select(*by, *columns).where(all_present(by))
+    table = materialize(_rank_table(df, columns, by))
+    ranked, n_values = df.select(*by, *columns).where(all_present(by)), table.count()
     for index, name in enumerate(columns):
         ranks = table.where(f"_column = {index}").selectExpr(*by, f"value AS {name}", f"ranks AS _ranks_{index}")
-        ranked = ranked.join(ranks, [*by, name], "left")
+        ranked = ranked.join(broadcast_if_small(ranks, n_values), [*by, name], "left")
     return ranked
 
 

@@ -78,7 +78,7 @@ def build_features(hours: DataFrame, previous_day: bool = True) -> DataFrame:
     """
     history = lag_columns("target", LAG_DAYS, SERIES)
     if previous_day:
-        yesterday = over([*SERIES, BLOCK], f"unix_date({DATE})", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
+        yesterday = over([BLOCK, *SERIES], f"unix_date({DATE})", "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
         history += [f"{stat.format('target')} {yesterday} AS prev_{name}" for name, stat in DAILY_STATISTICS.items()]
     clipped = sigma_clip(with_history(hours, max(LAG_DAYS)))
     complete = drop_incomplete(without_history(clipped.selectExpr("*", *history)), LAGS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.sql import exprs
 from hazeline.operators.series import with_group_stats
-from hazeline.sources.workspace import materialize
+from hazeline.sources.workspace import broadcast_if_small, materialize
 from hazeline.vocabulary import CLIP_SIGMAS, SERIES
 
 
@@ -74,8 +74,9 @@ def repeated_clip_report(
         state = materialize(state)
         settled.append(state.where("(max_kept >= upper_limit) IS NOT TRUE").selectExpr("*", f"{passes} AS n_rounds"))
         shrinking = state.where("max_kept >= upper_limit").selectExpr(*by, "n_rows", "upper_limit AS _ceiling")
-        if shrinking.isEmpty():
+        if not (n_shrinking := shrinking.count()):
             break
-        state = values.join(shrinking, list(by)).where(f"{column} < _ceiling").groupBy(*by, "n_rows").agg(*kept)
+        below = values.join(broadcast_if_small(shrinking, n_shrinking), list(by)).where(f"{column} < _ceiling")
+        state = below.groupBy(*by, "n_rows").agg(*kept)
     report = reduce(DataFrame.unionByName, settled)
     return report.select(*by, "n_rows", "n_kept", "n_rounds", "mean_kept", "max_kept", "upper_limit")

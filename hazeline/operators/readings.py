@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hazeline.functions.clock import parse_local_ts
 from hazeline.functions.sql import all_present, exprs, literal, stack
 from hazeline.functions.text import site_code
+from hazeline.sources.workspace import broadcast_if_small
 from hazeline.vocabulary import SITE_HOUR
 
 OK = "ok"
@@ -85,7 +86,7 @@ def count_outcomes(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def keep_sites(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Keep the rows whose ``site_code`` is on an allow-list, compared exactly."""
-    return df.join(sites.select("site_code"), "site_code", "left_semi")
+    return df.join(broadcast_if_small(sites.select("site_code")), "site_code", "left_semi")
 
 
 def average_instruments(

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import DATE, SECONDS, SECONDS_PER_DAY, YEAR, in_years
-from hazeline.functions.sql import exprs, literal, over
-from hazeline.sources.workspace import materialize
+from hazeline.functions.sql import all_present, exprs, literal, over
 from hazeline.vocabulary import SERIES
 
 # Column that names the block of a row once copies have been lent to the following block.
@@ -22,6 +21,13 @@ BLOCK = "_block"
 # Random orders are cut into 2**6 blocks by the top bits of the sort key.
 _SHUFFLE_BLOCK_BITS = 6
 
+_MAX_POOLED_GROUPS = 1_000
+
+
+def _keyed(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    # Left to itself, Catalyst infers this filter on one side of a join only, and the sides then share no shuffle.
+    return df.where(all_present([*by, "local_ts"]))
+
 
 def _block_of(df: DataFrame) -> str:
     return BLOCK if BLOCK in df.columns else YEAR
@@ -38,15 +44,18 @@ def _join_blocks(df: DataFrame, summary: DataFrame, by: Sequence[str], block: st
 def with_group_stats(df: DataFrame, by: Sequence[str], *stats: str) -> DataFrame:
     """Give every row aggregates of its group, such as ``"avg(target) AS mean"``.
 
-    Per-site groups grow with the network, so their statistics are repeated per block and shuffled. Pooled
-    groups are few and huge; their statistics are written out first, which lets Spark see how small they
-    are and leave the rows where they lie.
+    Groups that pool sites are usually few and huge. If they prove to be few, their statistics are broadcast and
+    the rows stay where they lie. All other statistics are repeated per block and shuffled.
     """
     if not by:
         summary = df.agg(*exprs(*stats)).selectExpr("struct(*)")
         return df.withColumn("_stats", summary.scalar()).selectExpr("* EXCEPT (_stats)", "_stats.*")
+    df = _keyed(df, by)
     if "site_code" not in by:
-        return df.join(materialize(df.groupBy(*by).agg(*exprs(*stats))), list(by), "left")
+        summary = without_history(df).groupBy(*by).agg(*exprs(*stats))
+        groups = summary.limit(_MAX_POOLED_GROUPS + 1).toArrow()
+        if len(groups) <= _MAX_POOLED_GROUPS:
+            return df.join(F.broadcast(df.sparkSession.createDataFrame(groups, summary.schema)), list(by), "left")
     summary = (
         without_history(df)
         .groupBy(*by)
@@ -82,7 +91,7 @@ def lag_columns(column: str, days: Sequence[int], by: Sequence[str]) -> list[str
     lags = []
     for count in days:
         bound = f"{count * SECONDS_PER_DAY} PRECEDING"
-        window = over([*by, BLOCK], SECONDS, f"RANGE BETWEEN {bound} AND {bound}")
+        window = over([BLOCK, *by], SECONDS, f"RANGE BETWEEN {bound} AND {bound}")
         lags.append(f"max({column}) {window} AS {lag_name(count)}")
     return lags
 
@@ -117,7 +126,7 @@ def number_rows(df: DataFrame, by: Sequence[str] = SERIES, seed: int | None = No
     Rows are numbered in time order or, given a seed, in a random order. That order hashes only the seed and
     the row's key, so it is the same under any partitioning and after any task retry.
     """
-    block, order = YEAR, "local_ts"
+    df, block, order = _keyed(df, by), YEAR, "local_ts"
     if seed is not None:
         df = df.selectExpr("*", f"xxhash64({', '.join([literal(seed), *by, 'local_ts'])}) AS _draw")
         block, order = f"shiftright(_draw, {64 - _SHUFFLE_BLOCK_BITS})", "_draw, local_ts"
@@ -133,7 +142,7 @@ def number_rows(df: DataFrame, by: Sequence[str] = SERIES, seed: int | None = No
     )
     return (
         _join_blocks(df.drop("row_no", "n"), offsets, by, block)
-        .selectExpr("*", f"_offset + row_number() {over([*by, block], order)} AS row_no")
+        .selectExpr("*", f"_offset + row_number() {over([block, *by], order)} AS row_no")
         .drop("_offset", "_draw")
     )
 

@@ -12,7 +12,7 @@ from hazeline.operators.quantiles import QUARTILES, exact_quantiles
 from hazeline.operators.series import hours_spanned
 from hazeline.sources.inputs import load
 from hazeline.sources.tables import write_table
-from hazeline.sources.workspace import materialize, output_folder
+from hazeline.sources.workspace import broadcast_if_small, materialize, output_folder
 from hazeline.vocabulary import ALL, CLIP_SIGMAS, SEED, SERIES, WEATHER
 
 _POOLED = ("pollutant",)
@@ -59,7 +59,7 @@ def sampled_site_profile(spark: SparkSession, data_dir: str, draws: int = 3, see
     """Draw random sites per pollutant, larger ones being likelier, and give their quartiles for each hour of day."""
     hours, keys = load(spark, data_dir, "model_hours"), [*SERIES, "hour"]
     drawn = materialize(ranking.sample_sites(hours, draws, seed))
-    kept = outliers.sigma_clip(hours, by=_POOLED).join(drawn, list(SERIES), "left_semi")
+    kept = outliers.sigma_clip(hours, by=_POOLED).join(broadcast_if_small(drawn), list(SERIES), "left_semi")
     cycles = exact_quantiles(calendar_parts(kept, ["hour"]), "target", keys, max_group_rows=hours_spanned(hours))
     return (
         drawn.selectExpr("*", f"explode(sequence(0, {max(CALENDAR_PARTS['hour'])})) AS hour")

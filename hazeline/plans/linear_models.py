@@ -15,7 +15,7 @@ from hazeline.operators.splits import IS_TRAIN, assign_folds, chronological_spli
 from hazeline.plans.common import run_recipe
 from hazeline.sources.experiments import ExperimentStore, ModelStore
 from hazeline.sources.inputs import load
-from hazeline.sources.workspace import materialize, output_folder
+from hazeline.sources.workspace import broadcast_if_small, materialize, output_folder
 from hazeline.vocabulary import SERIES, SERIES_HOUR, WEATHER
 from hazeline.workflows import experiments
 
@@ -91,7 +91,8 @@ def bayesian_wind_regression(spark: SparkSession, data_dir: str, n_sites: int =
     """Give the posterior of one regression on wind per pollutant, pooled over its largest sites."""
     hours = load(spark, data_dir, "model_hours")
     chosen = materialize(largest_sites(hours, n_sites).select(*SERIES))
-    posterior = bayesian_regression(hours.join(chosen, list(SERIES), "left_semi"), by=["pollutant"])
+    pooled = hours.join(broadcast_if_small(chosen), list(SERIES), "left_semi")
+    posterior = bayesian_regression(pooled, by=["pollutant"])
     sites = chosen.groupBy("pollutant").agg(F.expr("sort_array(collect_list(site_code)) AS sites"))
     described = posterior.join(sites, "pollutant")
     return described.select("pollutant", "term", "sites", "n", "post_mean", "post_sd", "low", "high")

@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.functions.sql import is_in, over, with_columns
 from hazeline.sources.filesystem import Folder
 from hazeline.sources.tables import declare_table, parquet_writer, table_schema
-from hazeline.sources.workspace import cached, collect_metadata
-
-# Up to this many wanted keys are sent to the scan of a lookup; more are only matched after a shuffle.
-MAX_BROADCAST_KEYS = 100_000
+from hazeline.sources.workspace import MAX_BROADCAST_ROWS, cached, collect_metadata
 
 
 class BatchTable:
@@ -71,7 +68,7 @@ class BatchTable:
         rows = self.read_with_batch(batches)
         for name in layout:
             rows = rows.where(is_in(name, sorted({row[name] for row in touched})))
-        if sum(row["count"] for row in touched) <= MAX_BROADCAST_KEYS:
+        if sum(row["count"] for row in touched) <= MAX_BROADCAST_ROWS:
             rows = rows.join(wanted.select(*keys).hint("broadcast"), list(keys), "left_semi")
         return rows
 

@@ -13,6 +13,9 @@ from hazeline.sources.filesystem import Folder
 # Most rows that may be collected to describe a table: its partitions, or the columns of a pivot.
 MAX_METADATA_ROWS = 100_000
 
+# Most rows of keys and a few figures that are sent to every executor.
+MAX_BROADCAST_ROWS = 100_000
+
 _scratch_roots: dict[str, str] = {}
 _scratch_lock = Lock()
 
@@ -44,16 +47,21 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a result once, into a scratch table that lasts as long as the application.
-
-    Besides cutting the lineage, this tells the planner the true size of the result, so a join
-    broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
-    """
+    """Compute a result once and cut its lineage, by way of a scratch table that lasts as long as the application."""
     path = scratch_path(df.sparkSession)
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it has few rows, which are counted unless a bound is given.
+
+    A larger one is joined after a shuffle, in which adaptive execution splits any hot key.
+    """
+    n_rows = table.count() if n_rows is None else n_rows
+    return table.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a result for the actions inside the block; its lineage stays, so lost blocks are recomputed."""

@@ -7,8 +7,8 @@ from hazeline.functions.sql import exprs
 from hazeline.models.linear import predict_linear
 from hazeline.operators.metrics import ERROR, RELATIVE_ERROR
 from hazeline.sources.experiments import ModelStore
-from hazeline.sources.incremental import MAX_BROADCAST_KEYS, BatchTable, KeyedTable
-from hazeline.sources.workspace import collect_metadata
+from hazeline.sources.incremental import BatchTable, KeyedTable
+from hazeline.sources.workspace import broadcast_if_small, collect_metadata
 from hazeline.streaming.job import StreamJob
 from hazeline.vocabulary import SERIES, SERIES_HOUR
 
@@ -61,8 +61,7 @@ class ErrorMonitor(StreamJob):
         per_year = dict(collect_metadata(rows.groupBy(*exprs(YEAR)).count()))
         observed = self.observed.where(" OR ".join(f"({in_years(year, year)})" for year in per_year) or "false")
         arrived = (
-            rows.where("y_pred IS NOT NULL")
-            .hint("broadcast" if sum(per_year.values()) <= MAX_BROADCAST_KEYS else "merge")
+            broadcast_if_small(rows.where("y_pred IS NOT NULL"), sum(per_year.values()))
             .join(observed, ["local_ts", *SERIES])
             .groupBy("model", *SERIES, *exprs(f"{YEAR} AS year", f"{MONTH} AS month"))
             .agg(*exprs(*(f"{total} AS {name}" for name, total in self._TOTALS.items())))

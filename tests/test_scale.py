@@ -8,11 +8,12 @@ from hazeline.operators.jumps import temperature_changes
 from hazeline.operators.outliers import sigma_clip
 from hazeline.operators.quantiles import tally, with_positions
 from hazeline.operators.scaling import minmax_scale
-from hazeline.operators.series import lag_by_time
+from hazeline.operators.series import lag_by_time, with_group_stats
 from hazeline.operators.splits import chronological_split, random_split
 from hazeline.plans import datasets, evaluation, quality, weather_review
 from hazeline.plans.weather_review_sql import CLEANING_RETENTION
-from tests.support import assert_same_rows, on_job, run_sql
+from hazeline.sources.workspace import MAX_BROADCAST_ROWS, broadcast_if_small
+from tests.support import assert_same_rows, on_job, rows_of, run_sql
 
 N_ROWS = 40_000
 
@@ -68,6 +69,19 @@ def test_chained_series_operators_shuffle_the_rows_once(one_series):
     assert along_the_rows.count("Exchange") == 1
 
 
+def test_only_tables_of_a_checked_size_are_broadcast(spark):
+    for n_rows, expected in ((MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)):
+        assert ("Broadcast" in plan_of(spark.range(9).join(broadcast_if_small(spark.range(n_rows)), "id"))) == expected
+
+
+def test_pooled_statistics_move_no_rows_unless_there_are_many_groups(one_series):
+    few = with_group_stats(one_series, ["pollutant"], "count(*) AS n")
+    many = with_group_stats(one_series.selectExpr("*", "date(local_ts) AS day"), ["day"], "count(*) AS n")
+    assert "hashpartitioning" not in plan_of(few) and "Broadcast" not in plan_of(many)
+    assert rows_of(few.groupBy("n").count()) == [(N_ROWS, N_ROWS)]
+    assert rows_of(many.groupBy("n").count()) == [(1, 1), (3, N_ROWS - 1)]
+
+
 def test_lists_that_outgrow_a_broadcast_give_the_same_result(cluster, data_dir):
     report = weather_review.cleaning_retention(cluster, data_dir)
     assert "Broadcast" not in plan_of(report)
