@@ -76,44 +76,54 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table in which the rows that a batch has for a key replace all earlier rows of that key.
 
-    A batch stores only the keys that it changes, so writing costs no more as the table grows. Every
-    :attr:`SNAPSHOT_EVERY`-th batch also carries the unchanged keys, which bounds what a reader has to merge.
+    A batch stores only the keys that it changes, so writing costs no more as the table grows. To spare readers
+    a growing pile of batches, every 16th also absorbs the 15 before it, every 256th the 255 before it, and so on.
     Key columns must not be null, and they must determine the partition and cluster columns.
     """
 
-    SNAPSHOT_EVERY = 32
+    FAN_IN = 16
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout):
         super().__init__(spark, path, **layout)
         self.keys = list(keys)
 
+    def _first_absorbed(self, batch: int) -> int:
+        span = 1
+        while (batch + 1) % (span * self.FAN_IN) == 0:
+            span *= self.FAN_IN
+        return batch + 1 - span
+
     def _live_batches(self, before: int | None) -> list[int]:
-        batches = self.batches(before)
-        snapshot = max((batch for batch in batches if batch % self.SNAPSHOT_EVERY == 0), default=0)
-        return [batch for batch in batches if batch >= snapshot]
+        live = []
+        for batch in self.batches(before):
+            live = [*(earlier for earlier in live if earlier < self._first_absorbed(batch)), batch]
+        return live
 
-    def _latest(self, versions: DataFrame, n_batches: int) -> DataFrame:
-        if n_batches > 1:
+    def _latest(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
+        if len(batches) > 1:
             versions = versions.selectExpr("*", f"batch = max(batch) {over(self.keys)} AS _latest").where("_latest")
         return versions.drop("batch", "_latest")
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last batch needs, for the owner to expire."""
-        live = self._live_batches(before=self.next_batch() - 1)
-        return [f"{self.path}/batch={batch}" for batch in self.batches(before=min(live, default=0))]
+        last = self.next_batch() - 1
+        live = self._live_batches(before=last)
+        return [f"{self.path}/batch={batch}" for batch in self.batches(before=last) if batch not in live]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows; filters on key columns reach the scan."""
         batches = self._live_batches(before)
-        return self._latest(self.read_with_batch(batches), len(batches))
+        return self._latest(self.read_with_batch(batches), batches)
 
     def write(self, df: DataFrame, batch: int) -> None:
         """Insert or replace the keys that ``df`` has rows for."""
-        if batch % self.SNAPSHOT_EVERY == 0 and self.batches(before=batch):
-            with cached(df) as changes:
-                super().write(changes.unionByName(self.read(batch).join(changes, self.keys, "left_anti")), batch)
-        else:
+        absorbed = [earlier for earlier in self._live_batches(batch) if earlier >= self._first_absorbed(batch)]
+        if not absorbed:
             super().write(df, batch)
+            return
+        with cached(df) as changes:
+            unchanged = self._latest(self.read_with_batch(absorbed), absorbed).join(changes, self.keys, "left_anti")
+            super().write(changes.unionByName(unchanged), batch)
 
     def merge(
         self,
@@ -135,7 +145,7 @@ class KeyedTable(BatchTable):
             return
         updated = {name: f"IF(stored IS NULL, {name}, {value})" for name, value in (update or {}).items()}
         with cached(df) as changes:
-            present = self._latest(self.candidates(changes, self.keys, batches), len(batches))
+            present = self._latest(self.candidates(changes, self.keys, batches), batches)
             stored = present.selectExpr(*self.keys, "struct(*) AS stored").hint("merge")
             matched = changes.join(stored, self.keys, "left").where(f"stored IS NULL OR ({when})")
             merged = with_columns(matched, **updated).selectExpr(*df.columns)

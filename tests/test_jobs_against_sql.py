@@ -3,7 +3,9 @@
 import importlib
 import importlib.util
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hazeline.cli import available_jobs
@@ -25,6 +27,16 @@ def test_result_equals_sql(run, sql, data_dir):
     assert_same_rows(run.table, run_sql(sql, data_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["missing_value_review", "cleaning_retention", "pollutant_site_overlap", "resume_ingest", "stream_daily_stats"],
+)
+def test_result_equals_sql_on_empty_tables(name, spark, data_dir, tmp_path):
+    for path in Path(data_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)
+    assert_same_rows(JOBS[name](spark, str(tmp_path)), run_sql(sql_of(JOBS[name]), tmp_path))
+
+
 @on_job(*JOBS.values())
 def test_plan_has_no_cross_join_row_udf_or_global_window(run):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", run.plan)

@@ -12,6 +12,7 @@ from hazeline.plans.exploration_sql import EXACT_TARGET_DENSITY
 from hazeline.plans.features_sql import BUILD_FEATURES
 from hazeline.plans.shared_sql import CLIPPED, PAIRS, USABLE_READINGS
 from hazeline.sources.experiments import ExperimentStore
+from hazeline.sources.tables import read_table
 from tests.support import KEY, SERIES, assert_same_rows, on_job, run_sql, to_pandas
 
 
@@ -90,6 +91,14 @@ def test_metric_densities_smooth_the_site_scores(run, data_dir):
         np.testing.assert_allclose(curve.density, kernels.mean(axis=1), atol=0.001 * curve.density.max())
 
 
+@on_job(exploration.calendar_pattern_report)
+def test_the_calendar_report_accounts_for_removed_rows(run, spark, hours):
+    kept = run.rows.query("calendar_part == 'hour'").groupby("pollutant").n.sum()
+    expected = hours.groupby("pollutant").site_code.agg(n_rows="size", n_sites="nunique")
+    expected.insert(1, "n_removed", expected.n_rows.sub(kept, fill_value=0))
+    assert_same_rows(read_table(spark, run.out_dir / "reports/pooled_clipping"), expected.reset_index())
+
+
 @on_job(exploration.repeated_outlier_clip)
 def test_repeated_clipping_runs_to_the_end(run, hours):
     expected = []

@@ -113,14 +113,15 @@ def test_a_half_written_batch_is_invisible_and_written_again(spark, tmp_path):
         table.write(spark.range(1), 0)
 
 
-def test_a_keyed_table_merges_across_snapshots_and_replays(spark, tmp_path):
+def test_a_keyed_table_merges_across_compactions_and_replays(spark, tmp_path):
     table = KeyedTable(spark, tmp_path / "sums", ["key"], cluster_by=["key"])
-    table.SNAPSHOT_EVERY = 2
-    for batch, keys in [(0, "ab"), (1, "b"), (2, "c"), (2, "c"), (3, "ab")]:
+    table.FAN_IN = 2
+    for batch, keys in [(0, "ab"), (1, "b"), (2, "c"), (3, "ab"), (3, "ab"), (4, "d"), (5, "c")]:
         table.merge(frame(spark, [(key, 1) for key in keys], "key string, n int"), batch, {"n": "n + stored.n"})
-    assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", 1)]
-    assert table.superseded() == [f"{tmp_path}/sums/batch={batch}" for batch in (0, 1)]
-    assert not any(old in path for old in table.superseded() for path in table.read().inputFiles())
+    assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", 2), ("d", 1)]
+    assert rows_of(table.read_with_batch([5])) == [("c", 2, 5), ("d", 1, 5)]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=5"}
+    assert table.superseded() == [f"{tmp_path}/sums/batch={batch}" for batch in (0, 1, 2)]
 
 
 def test_saving_a_model_replaces_all_its_artifacts_and_no_others(spark, tmp_path):
