@@ -10,6 +10,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.functions.arrow import output_schemas, sorted_groups
 from hazeline.functions.clock import YEAR
@@ -73,7 +74,8 @@ def _apply_trees(
             yield from report(table, _stages(table, chain([batch[n_rows:]], group)), arrow_schema).to_batches()
 
     together = rows.unionByName(trees, allowMissingColumns=True).repartition(wide_partitions(df.sparkSession), *keys)
-    return together.sortWithinPartitions(*keys, "tree_no", "local_ts").mapInArrow(apply, schema)
+    # Leading with a hash settles most comparisons without looking at the long text keys.
+    return together.sortWithinPartitions(F.xxhash64(*keys), *keys, "tree_no").mapInArrow(apply, schema)
 
 
 def predict_trees(

@@ -57,6 +57,6 @@ def time_splits_and_folds(spark: SparkSession, data_dir: str, folds: int = 3) ->
 
 def random_splits_and_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Split every series at random with exact sizes, with and without a held-out last tenth, and assign folds."""
-    held_out = holdout_split(load(spark, data_dir, "model_hours"), "random", seed=seed)
-    rows = assign_folds(random_split(held_out.withColumnRenamed("split", "split_holdout"), seed=seed), folds)
-    return rows.select(*SERIES_HOUR, "n", "is_holdout", "split", "fold", "split_holdout")
+    folded = assign_folds(random_split(load(spark, data_dir, "model_hours"), seed=seed), folds)
+    rows = holdout_split(folded.withColumnRenamed("split", "plain_split"), "random", seed=seed)
+    return rows.selectExpr(*SERIES_HOUR, "n", "is_holdout", "plain_split AS split", "fold", "split AS split_holdout")

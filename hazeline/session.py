@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per dataset, year and parameter: a few hundred groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    # A cached micro-batch should get as many partitions, and later files, as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The same stage runs for each of a dozen datasets; under one class name it is compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
 }

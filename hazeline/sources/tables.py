@@ -1,8 +1,8 @@
 """Output tables: Snappy Parquet folders with their schema stored beside them.
 
 The stored schema keeps a partition column such as ``pollutant`` textual although it looks like a number,
-and lets an empty table be read. It also marks the folder as one of these tables: a folder that holds
-anything else is never written over.
+and lets an empty table be read. It also marks the folder as one of these tables: any other folder
+is written to only if it is empty. Keep nothing else inside a table's folder, since it is replaced whole.
 """
 
 import json
@@ -39,7 +39,7 @@ class _SchemaHistory:
 
 
 def declare_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Record the schema of a table before writing it; fails if the folder holds anything but that table."""
+    """Record the schema of a table before writing it; fails if a new table would cover existing files."""
     _SchemaHistory(spark, path).declare(schema.toNullable())
 
 
