@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 from itertools import islice
 
@@ -51,6 +53,16 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def borrowed_subfolder(self) -> Iterator[str]:
+        """Make a new subfolder for the duration of a block."""
+        child = self._child(uuid.uuid4().hex)
+        self._fs.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._fs.exists(self._child(name))

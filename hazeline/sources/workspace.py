@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -37,22 +37,36 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A new path in the shared folder, under a scratch folder that goes away with the application."""
+def _scratch_root(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     with _scratch_lock:
         if shared not in _scratch_roots:
             _scratch_roots[shared] = Folder(spark, shared).create_temporary("scratch")
-    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
+    return _scratch_roots[shared]
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a result once and cut its lineage, by way of a scratch table that lasts as long as the application."""
-    path = scratch_path(df.sparkSession)
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, under a scratch folder that goes away with the application."""
+    return f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
+def _written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a result once and cut its lineage, by way of a scratch table that lasts as long as the application."""
+    return _written(df, scratch_path(df.sparkSession), partition_by)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a :func:`materialize` whose tables last only until the block ends, for the steps of an iteration."""
+    with Folder(spark, _scratch_root(spark)).borrowed_subfolder() as folder:
+        yield lambda df, partition_by=(): _written(df, f"{folder}/{uuid.uuid4().hex}", partition_by)
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it has few rows, which are counted unless a bound is given.
 
