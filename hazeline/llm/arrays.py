@@ -102,3 +102,8 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
         apart = left != right
         left, right = left[apart], right[apart]
     return root
+
+
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """Log odds as probabilities, without overflow."""
+    return np.exp(-np.logaddexp(0, -margins))

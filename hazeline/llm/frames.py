@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from hazeline.llm.arrays import byte_lengths, slices_within
 # Text handled at once inside a task. Working arrays take some tens of times as much.
 CHUNK_BYTES = 2 << 20
 
-# Most rows of two or three integers that are sent to every executor: about 50 MB as a hash table.
+# Most rows of a few integers that are sent to every executor: under 100 MB as a hash table.
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -31,6 +31,11 @@ def map_texts(
     return F.arrow_udf(apply, return_type)(whole_text(column))
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds a few megabytes in its ``text`` column, or a single longer text."""
+    return (batch[rows] for batch in batches for rows in slices_within(byte_lengths(batch["text"]), CHUNK_BYTES))
+
+
 def nest(df: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns aside in the struct ``row``, where no working column can clash with them."""
     return df.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

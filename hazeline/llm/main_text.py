@@ -96,17 +96,19 @@ def _content(elements: list[Element]) -> list[Element]:
     core = best[elements[0]]
     if core is None:
         return []
-    threshold = min(map(density.get, _path_to_body(core)))
+    path = _path_to_body(core)
+    threshold = min(map(density.get, path))
     chosen, pending = [_declared_article(core) or core], [elements[0]]
     while pending:
         element = pending.pop()
         if element not in (core, chosen[0]) and density[element] >= threshold:
             if best[element] is not core and total[best[element]] > _MIN_SHARE_OF_CORE * total[core]:
                 chosen.append(best[element])
-            elif element.tag == "h1":
-                chosen.append(element)
             pending += element.children
-    return chosen
+    # A headline is too short to be dense, and often stands just before the container of the paragraphs.
+    before = (child for parent in path[1:] for child in parent.children if child.start < core.start)
+    headlines = [child for child in before if child.tag == "h1" and not child.link_chars]
+    return chosen if any(element.holds_article for element in chosen) else chosen + headlines[:1]
 
 
 def _is_menu(element: Element) -> bool:

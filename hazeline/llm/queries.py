@@ -1,19 +1,28 @@
 """Jobs that apply each corpus operator, with production settings, to a whole table of the input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm.embedding_dedup import near_duplicate_vectors
+from hazeline.llm.jaccard import similarity_classes
 from hazeline.llm.main_text import extract_main_text
 from hazeline.llm.mixing import cyclic_weights, mix_sources, word_count
 from hazeline.llm.packing import Limits, pack_examples
+from hazeline.llm.quality_classifier import fit_quality_classifier, quality_score
+from hazeline.llm.quality_rules import apply_rules, calibrate
 from hazeline.llm.tables import load, spread
+from hazeline.llm.text_statistics import text_statistics
 from hazeline.llm.tokens import BytePairEncoder, count_tokens, tokenizer_path
+from hazeline.llm.toxicity import fit_toxicity_model, toxicity_score
+from hazeline.llm.training import in_fold
 from hazeline.llm.url_filter import judge_urls, rule_table
+from hazeline.sources.workspace import materialize
 
 VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (1, 2, 3)
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.7
 
 # The URL policy, as (verdict, host, path).
 URL_RULES = (
@@ -50,6 +59,44 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "shard_blocks")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """The shingle count and the near-duplicate class of every document."""
+    return similarity_classes(spread(load(spark, data_dir, "documents")), threshold, width)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str, risk: float = 0.05, confidence: float = 0.95) -> DataFrame:
+    """Whether each document passes the base rules and the cutoffs that the labels certify for its language."""
+    docs = spread(load(spark, data_dir, "documents"))
+    counted = materialize(docs.select("doc_id", "lang", text_statistics().alias("counts")))
+    cutoffs = calibrate(counted, F.col("counts"), load(spark, data_dir, "labels"), "lang", risk, confidence)
+    shown = (f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+    return apply_rules(counted, F.col("counts"), cutoffs).select("doc_id", *shown, "base_failed", "kept", "failed_rule")
+
+
+def _classified(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = MIN_TOXICITY) -> DataFrame:
+    """The toxicity of every document; the labels of the third that is ``held_out`` are never seen."""
+    docs, held_out = spread(load(spark, data_dir, "documents")), in_fold(3, 1)
+    model = fit_toxicity_model(docs, load(spark, data_dir, "labels").where(~held_out))
+    return _classified(docs, held_out, toxicity_score(model), threshold)
+
+
+def learned_quality(docs: DataFrame, labels: DataFrame) -> tuple[Column, Column]:
+    """Which fifth of the documents is held out, and the quality score learned from the labels of the others."""
+    held_out = in_fold(5, 0)
+    return held_out, quality_score(fit_quality_classifier(docs, labels.where(~held_out)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = MIN_QUALITY) -> DataFrame:
+    """The quality of every document; the labels of the fifth that is ``held_out`` are never seen."""
+    docs = spread(load(spark, data_dir, "documents"))
+    return _classified(docs, *learned_quality(docs, load(spark, data_dir, "labels")), threshold)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own URL rule or that of an alias."""
     judged = judge_urls(load(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
