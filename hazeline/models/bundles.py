@@ -1,24 +1,17 @@
-"""Packing per-series work into even tasks.
+"""Packing short series into even tasks.
 
-The work is a table of *units*: a series, or one *copy* of it per fold and family of candidates, cut into *shares*
-of its trees if it is long. A running total of their cost packs the units into *bundles* of equal cost, and one
-shuffle brings every bundle its rows.
-
-No series is gathered unchecked: one of over :data:`MAX_SERIES_ROWS` hours, more than a century, enters no bundle.
+The work is a table of *units*: a series, or a *share* of its trees if it is among the longer ones. A running total
+of their cost packs the units into *bundles* of equal cost, and one shuffle brings every bundle its rows.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hazeline.functions.arrow import output_schemas
-from hazeline.functions.sql import exprs, literal, over
+from hazeline.functions.sql import literal, over
 from hazeline.session import task_slots
-from hazeline.sources.workspace import broadcast_if_small, collect_metadata
-
-MAX_SERIES_ROWS = 1_000_000
+from hazeline.sources.workspace import broadcast_if_small
 
 _BUNDLE_ROWS = 50_000
 _SHARES_PER_BUNDLE = 4
@@ -28,57 +21,43 @@ _LANE_SERIES = 100_000
 
 
 class Bundles:
-    """The bundles for ``copies`` of each series, each of which may be cut into up to ``max_shares``."""
+    """The bundles of the ``series`` with at most ``task_rows`` rows, each in up to ``max_shares``."""
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], row_limit: int, copies: int = 1, max_shares: int = 1):
-        if row_limit > MAX_SERIES_ROWS:
-            raise ValueError(f"one task takes at most {MAX_SERIES_ROWS} rows of a series")
-        self._rows, self._by, self._copies, self._max_shares = rows, list(by), copies, max_shares
-        sizes = rows.groupBy(*by).agg(*exprs("count(*) AS _rows"))
-        fits = f"_rows <= {row_limit}"
-        n_series, n_rows, longest, n_too_long = sizes.selectExpr(
+    def __init__(self, series: DataFrame, by: Sequence[str], task_rows: int, max_shares: int):
+        fits = f"_rows <= {task_rows}"
+        self._series, self._by, self._max_shares = series.where(fits), list(by), max_shares
+        n_series, n_rows, longest, self.n_left_out = series.selectExpr(
             "count(*)", f"sum(IF({fits}, _rows, 0))", f"max(IF({fits}, _rows, 0))", f"count_if(NOT {fits})"
         ).first()
-        cost, slots = max(1, (n_rows or 0) * copies), task_slots(rows.sparkSession)
+        cost, slots = max(1, n_rows or 0), task_slots(series.sparkSession)
         n_bundles = slots * math.ceil(cost / _BUNDLE_ROWS / slots)
-        self._sizes, self._budget = sizes.where(fits), cost / n_bundles
+        self._budget = cost / n_bundles
         self._n_tasks = min(n_bundles, slots * _MAX_TASKS_PER_SLOT)
-        self._most_units = n_series * copies + n_bundles * _SHARES_PER_BUNDLE
+        self._most_units = n_series + n_bundles * _SHARES_PER_BUNDLE
         self._n_lanes = max(1, math.ceil(n_series / _LANE_SERIES))
         self.has_shares = max_shares > 1 and _SHARES_PER_BUNDLE * (longest or 0) / self._budget > 1
-        too_long = collect_metadata(sizes.where(f"NOT {fits}")) if n_too_long else []
-        self.long_series = [
-            rows.where(" AND ".join(f"{name} = {literal(key[name])}" for name in by)) for key in too_long
-        ]
+        self.left_out = series.where(f"NOT {fits}")
 
     def _units(self) -> DataFrame:
         key, budget = ", ".join(self._by), literal(self._budget)
-        largest_first = over(["_lane"], f"_cost DESC, {key}, _copy, _share", "ROWS UNBOUNDED PRECEDING")
+        largest_first = over(["_lane"], f"_cost DESC, {key}, _share", "ROWS UNBOUNDED PRECEDING")
         # A unit goes where the middle of its cost falls, so one that exceeds two bundles has its own.
         position = f"floor((sum(_cost) {largest_first} - _cost / 2) / {budget})"
         return (
-            self._sizes.selectExpr(
+            self._series.selectExpr(
                 "*",
                 f"int(least({self._max_shares}, ceil({_SHARES_PER_BUNDLE} * _rows / {budget}))) AS _shares",
-                f"xxhash64({key}) AS _seed",
                 f"pmod(xxhash64({key}), {self._n_lanes}) AS _lane",
-                f"explode(sequence(0, {self._copies - 1})) AS _copy",
             )
             .selectExpr("*", "_rows DIV _shares + 1 AS _cost", "explode(sequence(0, _shares - 1)) AS _share")
             .selectExpr(
-                "* EXCEPT (_rows, _cost, _lane)",
+                "* EXCEPT (_cost, _lane)",
                 f"row_number() {largest_first} AS _unit",
                 f"int({position} * {self._n_lanes} + _lane) AS _bundle",
             )
         )
 
-    def apply(self, work: Callable[[pa.Table, pa.Schema], pa.Table], kept: Sequence[str], added: str) -> DataFrame:
-        """Run ``work`` on each bundle, whose rows come ordered by ``_unit`` and time.
-
-        Rows also carry their series' ``_seed`` and their unit's ``_copy``, ``_share`` and number of ``_shares``.
-        """
-        schema, arrow_schema = output_schemas(self._rows, kept, added)
-        order = [("_unit", "ascending"), ("local_ts", "ascending")]
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Send rows to their ``_bundle``, with their series' columns and their ``_unit``, ``_share`` and ``_shares``."""
         units = broadcast_if_small(self._units(), self._most_units)
-        placed = self._rows.join(units, self._by).repartitionById(self._n_tasks, "_bundle")
-        return placed.groupBy("_bundle").applyInArrow(lambda bundle: work(bundle.sort_by(order), arrow_schema), schema)
+        return rows.join(units, self._by).repartitionById(self._n_tasks, "_bundle")

@@ -41,12 +41,26 @@ class FeatureSet:
         """All feature names, in the order of coefficients and importances."""
         return [*self.numeric, *(name for part in self.calendar for name in indicator_names(part))]
 
+    def on_grid(self) -> "FeatureSet":
+        """The same features, read from the columns that hold their values rounded to a tree's grid."""
+        return FeatureSet(tuple(f"_grid_{name}" for name in self.numeric), self.calendar)
+
+    def indicator_shift(self, part: str) -> int:
+        """What turns the value of a calendar part into the position of its indicator in :attr:`names`."""
+        return self.names.index(indicator_names(part)[0]) - CALENDAR_PARTS[part].start
+
+    def cells(self) -> str:
+        """SQL for a map from feature position to value, without the indicators that are 0."""
+        numeric = (f"{index}, float({name})" for index, name in enumerate(self.numeric))
+        indicators = (f"{part}(local_ts) + {self.indicator_shift(part)}, 1F" for part in self.calendar)
+        return f"map({', '.join([*numeric, *indicators])})"
+
     def active_indicators(self, rows: pa.Table) -> np.ndarray:
         """Per calendar part and row, the position in :attr:`names` of the indicator that is 1."""
         active = np.empty((len(self.calendar), len(rows)), np.intp)
         for index, part in enumerate(self.calendar):
-            shift = self.names.index(indicator_names(part)[0]) - CALENDAR_PARTS[part].start
-            active[index] = pc.call_function(_ARROW_FUNCTIONS[part], [rows["local_ts"]]).to_numpy() + shift
+            values = pc.call_function(_ARROW_FUNCTIONS[part], [rows["local_ts"]]).to_numpy()
+            active[index] = values + self.indicator_shift(part)
         return active
 
     def matrix(self, rows: pa.Table, dtype: type = np.float64) -> np.ndarray:

@@ -2,30 +2,33 @@
 
 from dataclasses import dataclass, replace
 
-import numpy as np
-
 from hazeline.vocabulary import SEED
 
 # One row per tree. A boosted model predicts the sum of ``weight`` times the output of each of its trees; the trees
 # of a forest have no weight and are averaged. ``gains`` is the drop in squared error per feature.
-TREE_COLUMNS = "tree_no int, weight double, n_train bigint, features array<string>, gains array<double>, nodes binary"
-
-# The records in ``nodes``, starting with the root. A leaf has its output in ``value``. Any other node has its
-# threshold there, and sends a row to node ``left`` unless the row's ``feature`` is larger; then to the node after it.
-NODE = np.dtype([("feature", "<i2"), ("left", "<i4"), ("value", "<f8")])
+# The last two arrays list the nodes level by level. A leaf has its output as its value. Any other node has its
+# threshold there, and sends a row to its second child if the row's feature reaches it, else to its first.
+TREE_COLUMNS = (
+    "tree_no int, weight double, n_train bigint, features array<string>, gains array<double>, "
+    "node_features array<smallint>, node_values array<double>"
+)
 LEAF = -1
 
+# The root is node 1 and node i has the children 2i and 2i + 1, so at this depth node numbers still fit 31 bits.
+MAX_DEPTH = 30
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """An ensemble of squared-error trees: averaged, or boosted if it has a ``learning_rate``.
 
     Trees are numbered from 1; a boosted model also has a tree 0, a single leaf with the mean label.
-    ``max_features`` is the number of features drawn per split. ``None`` stands for no limit.
+    ``max_features`` is the number of features drawn per split, ``None`` standing for all. With ``bootstrap``, each
+    tree draws every row a Poisson-distributed number of times, once on average.
     """
 
     n_trees: int = 1
-    max_depth: int | None = None
+    max_depth: int = MAX_DEPTH
     min_leaf: int = 1
     min_split: int = 2
     max_features: int | None = None
@@ -36,6 +39,8 @@ class TreeSettings:
     def __post_init__(self):
         if min(self.n_trees, self.min_leaf, 1 if self.max_features is None else self.max_features) < 1:
             raise ValueError("n_trees, min_leaf and max_features must be at least 1")
+        if not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}")
         if self.bootstrap and self.boosted:
             raise ValueError("boosted trees are fitted on all rows, not on bootstrap samples")
 
@@ -61,5 +66,5 @@ class TreeSettings:
 SINGLE_TREE = TreeSettings()
 SHALLOW_BOOSTING = TreeSettings(n_trees=100, max_depth=3, learning_rate=0.1)
 # Seven features per split is the square root of the 55 in the full feature set.
-DEEP_BOOSTING = TreeSettings(n_trees=200, max_depth=100, min_leaf=4, min_split=4, max_features=7, learning_rate=0.1)
-FOREST = TreeSettings(n_trees=200, max_depth=100, min_leaf=4, min_split=4, max_features=7, bootstrap=True)
+DEEP_BOOSTING = TreeSettings(n_trees=200, min_leaf=4, min_split=4, max_features=7, learning_rate=0.1)
+FOREST = TreeSettings(n_trees=200, min_leaf=4, min_split=4, max_features=7, bootstrap=True)

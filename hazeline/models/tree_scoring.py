@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from hazeline.functions.arrow import output_schemas, sorted_groups
 from hazeline.functions.clock import YEAR
 from hazeline.functions.sql import all_present, exprs
-from hazeline.models.cart import Trees
 from hazeline.models.design import FeatureSet
+from hazeline.models.ensembles import LEAF
 from hazeline.session import wide_partitions
 from hazeline.vocabulary import SERIES
 
@@ -27,6 +27,34 @@ _PAIRS_AT_ONCE = 1 << 15
 _Stages = Iterator[tuple[int, np.ndarray]]
 
 
+def first_children(tree: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    """Where the children of each split lie, if the nodes of trees 0, 1, ... follow each other level by level."""
+    splits = feature != LEAF
+    return np.where(splits, 2 * splits.cumsum() - 1 + tree, 0)
+
+
+def descend(
+    tree: np.ndarray,
+    feature: np.ndarray,
+    threshold: np.ndarray,
+    matrix: np.ndarray,
+    rows: np.ndarray,
+    reached: np.ndarray,
+    passable: np.ndarray | bool = True,
+) -> None:
+    """Move each of ``rows`` on from its node in ``reached`` until a leaf, or a node that is not ``passable``."""
+    inner, first_child = (feature != LEAF) & passable, first_children(tree, feature)
+    # Leaves lead back to themselves, so finished rows need only be set aside every few steps.
+    step, threshold = np.where(inner, first_child, np.arange(len(inner))), np.where(inner, threshold, np.nan)
+    moving = np.flatnonzero(inner[reached])
+    while len(moving):
+        node, start = reached[moving], rows[moving] * matrix.shape[1]
+        for _ in range(3):
+            node = step[node] + (matrix.take(start + feature[node]) >= threshold[node])
+        reached[moving] = node
+        moving = moving[np.flatnonzero(inner[node])]
+
+
 def _stages(rows: pa.Table, batches: Iterable[pa.RecordBatch]) -> _Stages:
     prediction, matrix, averaged = np.zeros(len(rows)), None, 0
     at_once = max(1, _PAIRS_AT_ONCE // len(rows))
@@ -35,9 +63,12 @@ def _stages(rows: pa.Table, batches: Iterable[pa.RecordBatch]) -> _Stages:
             matrix = FeatureSet.from_names(some["features"][0].as_py()).matrix(rows, np.float32)
             prediction[np.isnan(matrix).any(axis=1)] = np.nan
         tree, row = np.indices((len(some), len(rows))).reshape(2, -1)
-        (outputs,) = Trees.from_bytes(some["nodes"].to_pylist()).outputs(matrix, tree, row)
+        owner = np.arange(len(some)).repeat(some["node_values"].value_lengths().to_numpy())
+        feature, value = (some[name].flatten().to_numpy() for name in ("node_features", "node_values"))
+        reached = owner.searchsorted(range(len(some)))[tree]
+        descend(owner, feature, value, matrix, row, reached)
         headers = some.select(["tree_no", "weight"]).to_pylist()
-        for header, output in zip(headers, outputs.reshape(len(some), -1)):
+        for header, output in zip(headers, value[reached].reshape(len(some), -1)):
             if header["weight"] is None:
                 # Unlike a sum of shares, a running mean is never rounded out of the range of its inputs.
                 averaged += 1
@@ -57,7 +88,7 @@ def _apply_trees(
 ) -> DataFrame:
     keys = [*by, "_decade"]
     rows = df.where(all_present(by)).selectExpr("*", f"{YEAR} DIV 10 AS _decade")
-    trees = models.select(*by, "tree_no", "weight", "features", "nodes")
+    trees = models.select(*by, "tree_no", "weight", "features", "node_features", "node_values")
     trees = trees.join(rows.select(*keys).distinct(), list(by))
     schema, arrow_schema = output_schemas(df, kept, added)
 

@@ -1,105 +1,163 @@
-"""Fitting and cross-validating a tree model for every series.
+"""Fitting and cross-validating a tree, forest or boosted model for every series.
 
-MLlib fits one model at a time, at a cluster-wide job per tree level, which cannot serve thousands of series. So
-Spark spreads series, trees and folds over :mod:`~hazeline.models.bundles`, and each task grows its share. Only a
-series that is too long for a task goes to MLlib, with all of its rows; see :mod:`~hazeline.models.long_series`.
+MLlib fits one model at a time, which cannot serve thousands of series, so all series are grown together. Spark
+puts them on a :mod:`~hazeline.models.grid` and splits nodes of over ``task_rows`` rows from aggregates
+(:mod:`~hazeline.models.growth`). Smaller nodes, and so the whole of a short series, are finished inside tasks. Both
+apply one :mod:`~hazeline.models.split_rule` to exact sums: ``task_rows`` moves work but never changes a model.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
-from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from hazeline.functions.sql import all_present, exprs
-from hazeline.models.bundles import MAX_SERIES_ROWS, Bundles
-from hazeline.models.cart import Trees, bootstrap_counts, grow, mix
+from hazeline.functions.arrow import output_schemas
+from hazeline.functions.sql import all_present, exprs, lookup, with_columns
+from hazeline.models.bundles import Bundles
 from hazeline.models.design import FeatureSet
-from hazeline.models.ensembles import TREE_COLUMNS, TreeSettings
-from hazeline.models.long_series import fit_long_series
-from hazeline.models.splitting import Splitter
-from hazeline.models.tree_scoring import predict_trees
+from hazeline.models.ensembles import LEAF, TREE_COLUMNS, TreeSettings
+from hazeline.models.grid import measure_series, put_on_grid
+from hazeline.models.growth import grow_by_aggregation
+from hazeline.models.small_nodes import GridRows, Nodes, Samples
+from hazeline.models.split_rule import bootstrap_weights
+from hazeline.models.tree_scoring import descend, predict_trees
+from hazeline.sources.workspace import broadcast_if_small, materialize
 from hazeline.vocabulary import SERIES
 
-# Rows, over all trees, that a forest grows on at once.
-_SAMPLES_AT_ONCE = 1 << 18
-
-# Trees that were grown together: the position of each one's unit, its number, and the trees themselves.
-_Batches = Iterator[tuple[np.ndarray, np.ndarray, Trees]]
-
-
-class _Unit(NamedTuple):
-    """A unit inside its task; ``rows`` are positions in the bundle."""
-
-    rows: np.ndarray
-    seed: int
-    copy: int
-    share: int
-    shares: int
-
-
-def _units_of(bundle: pa.Table) -> list[_Unit]:
-    firsts = np.unique(bundle["_unit"].to_numpy(), return_index=True)[1]
-    details = (bundle[f"_{name}"].take(firsts).to_pylist() for name in _Unit._fields[1:])
-    return list(map(_Unit, np.split(np.arange(len(bundle)), firsts[1:]), *details))
-
-
-def splitter_for(rows: pa.Table, features: FeatureSet) -> Splitter:
-    """The split search over some rows."""
-    return Splitter(features.matrix(rows, np.float32), len(features.numeric), features.active_indicators(rows))
-
-
-def _tree_seeds(units: Sequence[_Unit], numbers: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    series_seeds = np.array([unit.seed ^ settings.seed for unit in units]).astype(np.uint64)
-    return mix(mix(series_seeds) + numbers.astype(np.uint64))
-
-
-def _boost(splitter: Splitter, labels: np.ndarray, units: Sequence[_Unit], settings: TreeSettings) -> _Batches:
-    rows, sizes = np.concatenate([unit.rows for unit in units]), np.array([len(unit.rows) for unit in units])
-    residuals = labels[rows]
-    for tree_no in range(settings.n_trees + 1):
-        numbers, limits = np.full(len(units), tree_no), settings if tree_no else replace(settings, max_depth=0)
-        seeds = _tree_seeds(units, numbers, settings)
-        trees, fitted = grow(splitter, rows, np.ones_like(rows), residuals, sizes, seeds, limits)
-        residuals = residuals - settings.weight(tree_no) * fitted
-        yield np.arange(len(units)), numbers, trees
-
-
-def _bag(
-    splitter: Splitter, labels: np.ndarray, units: Sequence[_Unit], settings: TreeSettings, min_leaves: Sequence = ()
-) -> _Batches:
-    shares = [np.arange(1 + unit.share, 1 + settings.n_trees, unit.shares) for unit in units]
-    owners, numbers = np.repeat(np.arange(len(units)), list(map(len, shares))), np.concatenate(shares)
-    batch_of = np.cumsum([len(units[owner].rows) for owner in owners]) // _SAMPLES_AT_ONCE
-    for batch in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(batch_of)) + 1):
-        own = [units[owner] for owner in owners[batch]]
-        rows, sizes = np.concatenate([unit.rows for unit in own]), np.array([len(unit.rows) for unit in own])
-        weights, seeds = np.ones_like(rows), _tree_seeds(own, numbers[batch], settings)
+# Most rows of one node that a task finishes: eleven years of hours, about 50 MB of arrays.
+TASK_ROWS = 100_000
+
+# Pairs of row and feature that the trees of a forest are grown on at once: few enough to stay in the cache.
+_CELLS_AT_ONCE = 1 << 19
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.arange(sizes.sum()) + (starts - sizes.cumsum() + sizes).repeat(sizes)
+
+
+def _grow(
+    table: pa.Table, features: FeatureSet, settings: TreeSettings, larger_leaves: Sequence[int] = ()
+) -> Iterator[tuple[np.ndarray, np.ndarray, int, Nodes]]:
+    """A bundle's trees, some at a time: a row of each tree's unit, its number, the ``min_leaf`` and the nodes."""
+    grid, train = GridRows(table, features), np.flatnonzero(table["_is_train"].to_numpy())
+    _, starts, sizes = np.unique(table["_unit"].to_numpy()[train], return_index=True, return_counts=True)
+    names = "_label", "_label_unit", "_lowest", "_highest", "_row_seed", "_least_weight", "_share", "_shares"
+    labels, unit, lowest, highest, row_seeds, least_weights, share, shares = (table[name].to_numpy() for name in names)
+    heads, labels = train[starts], labels.copy()
+    if settings.boosted:
+        batches = ((np.arange(len(heads)), np.full(len(heads), number)) for number in range(settings.n_trees + 1))
+    else:
+        units, offsets = np.nonzero(np.arange(settings.n_trees) % shares[heads, None] == share[heads, None])
+        cells = np.cumsum(sizes[units]) * (settings.max_features or len(features.names))
+        batches = np.hsplit(np.array([units, offsets + 1]), np.flatnonzero(np.diff(cells // _CELLS_AT_ONCE)) + 1)
+    for units, numbers in batches:
+        rows, counts, owners = train[_runs(starts[units], sizes[units])], sizes[units], heads[units]
+        weights = np.ones_like(rows)
         if settings.bootstrap:
-            counts = bootstrap_counts(sizes, seeds)
-            drawn = np.flatnonzero(counts > 0)
-            rows, weights, sizes = rows[drawn], counts[drawn], np.diff(drawn.searchsorted(sizes.cumsum()), prepend=0)
-        trees, _ = grow(splitter, rows, weights, labels[rows], sizes, seeds, settings, min_leaves)
-        yield owners[batch], numbers[batch], trees
+            weights = np.maximum(bootstrap_weights(row_seeds[rows], numbers.repeat(counts)), least_weights[rows])
+            drawn = np.flatnonzero(weights)
+            rows, weights, counts = rows[drawn], weights[drawn], np.diff(drawn.searchsorted(counts.cumsum()), prepend=0)
+        samples = Samples(rows, weights, labels[rows], counts, numbers, np.ones_like(numbers))
+        nodes, fitted = grid.finish(samples, settings)
+        if settings.boosted:
+            labels[rows] -= np.rint(settings.weight(numbers[0]) * fitted).astype(np.int64)
+        for min_leaf in (settings.min_leaf, *larger_leaves):
+            if min_leaf > settings.min_leaf:
+                nodes = grid.with_larger_leaves(nodes, samples, replace(settings, min_leaf=min_leaf))
+            own = owners[nodes.root]
+            means = nodes.mean * unit[own]
+            means = means if settings.boosted else means.clip(lowest[own], highest[own])
+            yield owners, numbers, min_leaf, nodes._replace(mean=means, gain=nodes.gain * unit[own] ** 2)
 
 
-def _max_shares(candidates: Sequence[TreeSettings]) -> int:
-    return min(1 if candidate.boosted else candidate.n_trees for candidate in candidates)
+def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
-def _training_rows(df: DataFrame, features: FeatureSet, label: str, by: Sequence[str], extra: str) -> DataFrame:
-    # Trees compare in single precision, which halves the shuffle and hides rounding noise in derived features.
-    values = (f"float({name}) AS {name}" for name in features.numeric)
-    complete = df.where(all_present([*by, *features.numeric, label]))
-    return complete.selectExpr(*by, "local_ts", *values, f"double({label}) AS _label", extra)
+def _model_rows(table: pa.Table, features: FeatureSet, family: Sequence[TreeSettings]) -> Iterator[tuple]:
+    (settings,) = family
+    for owners, numbers, _, nodes in _grow(table, features, settings):
+        gains, bounds = np.zeros((len(owners), len(features.names))), nodes.root.searchsorted(range(len(owners) + 1))
+        np.add.at(gains, (nodes.root, nodes.feature), nodes.gain)
+        lists = nodes.feature.astype(np.int16), np.where(nodes.feature == LEAF, nodes.mean, nodes.threshold)
+        head = numbers, list(map(settings.weight, numbers)), table["n_train"].take(owners)
+        body = _rows_as_lists(gains), *(pa.ListArray.from_arrays(bounds, values) for values in lists)
+        yield owners, *head, pa.repeat(features.names, len(owners)), *body
 
 
-def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+def _predictions(table: pa.Table, features: FeatureSet, family: Sequence[TreeSettings]) -> Iterator[tuple]:
+    """What the bundle's trees add to each family member's prediction of the scored rows, from one fit for all."""
+    min_splits = sorted({member.min_split for member in family}, reverse=True)
+    min_leaves, n_trees = sorted({member.min_leaf for member in family}), max(member.n_trees for member in family)
+    widest = replace(family[0], n_trees=n_trees, min_leaf=min_leaves[0], min_split=min_splits[-1])
+    matrix, units = features.matrix(table, np.float32), table["_unit"].to_numpy()
+    scored, totals = np.flatnonzero(table["_is_scored"].to_numpy()), np.zeros((len(family), len(table)))
+    scored_units = units[scored]
+    for owners, numbers, min_leaf, nodes in _grow(table, features, widest, min_leaves[1:]):
+        starts, stops = (scored_units.searchsorted(units[owners], side) for side in ("left", "right"))
+        rows, trees = scored[_runs(starts, stops - starts)], np.arange(len(owners)).repeat(stops - starts)
+        reached = nodes.root.searchsorted(range(len(owners)))[trees]
+        for min_split in min_splits:
+            descend(nodes.root, nodes.feature, nodes.threshold, matrix, rows, reached, nodes.size >= min_split)
+            for member, total in zip(family, totals):
+                if (member.min_leaf, member.min_split) == (min_leaf, min_split):
+                    weight = member.weight(numbers[0]) if member.boosted else 1 / member.n_trees
+                    np.add.at(total, rows, (weight * (numbers <= member.n_trees))[trees] * nodes.mean[reached])
+    totals[:, np.isnan(matrix).any(axis=1)] = np.nan
+    yield scored, _rows_as_lists(totals.T[scored])
+
+
+class _Fits:
+    """One fit per ``by`` group of rows that carry ``_family``, a position in ``families``, and ``_is_train``."""
+
+    def __init__(
+        self,
+        df: DataFrame,
+        features: FeatureSet,
+        families: Sequence[Sequence[TreeSettings]],
+        label: str,
+        by: Sequence[str],
+        task_rows: int,
+        copies: Sequence[str] = (),
+    ):
+        self._features, self._families, self.keys = features, families, [*by, *copies]
+        seed = lookup("_family", {index: family[0].seed for index, family in enumerate(families)})
+        self._rows = with_columns(
+            df.where(all_present(by)),
+            # Trees compare in single precision, which halves the shuffle and hides rounding noise in derived features.
+            **{name: f"float({name})" for name in features.numeric},
+            _y=f"double({label})",
+            _is_train=f"(_is_train AND {all_present([*features.numeric, label])}) IS TRUE",
+            _seed=f"xxhash64({', '.join([seed, *by])})",
+        )
+        shares = min(1 if member.boosted else member.n_trees for family in families for member in family)
+        series = materialize(measure_series(self._rows, self.keys, features))
+        self.bundles = Bundles(series, self.keys, task_rows, shares)
+
+    def of_short_series(self, report: Callable[..., Iterator[tuple]], kept: Sequence[str], added: str) -> DataFrame:
+        """Run ``report`` on each family in each bundle; it yields the rows to keep, then the added columns."""
+        features, families = self._features, self._families
+        schema, arrow_schema = output_schemas(self._rows, kept, added)
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bundle = pa.Table.from_batches(batches).sort_by("_unit")
+            for family in pc.unique(bundle["_family"]):
+                table = bundle.filter(pc.equal(bundle["_family"], family))
+                for rows, *columns in report(table, features, families[family.as_py()]):
+                    columns = [*table.select(kept).take(rows).columns, *columns]
+                    yield from pa.table(columns, schema=arrow_schema).to_batches()
+
+        internal = (name for name in self._rows.columns if name.startswith("_"))
+        rows = self._rows.select(*dict.fromkeys([*self.keys, "local_ts", *features.numeric, *kept, *internal]))
+        return put_on_grid(self.bundles.place(rows), features).groupBy("_bundle").applyInArrow(work, schema)
+
+    def long_rows(self) -> DataFrame:
+        """The gridded rows of the series that no bundle holds."""
+        series = broadcast_if_small(self.bundles.left_out, self.bundles.n_left_out)
+        return put_on_grid(self._rows.join(series, self.keys), self._features)
 
 
 def fit_trees(
@@ -108,7 +166,7 @@ def fit_trees(
     settings: TreeSettings | Sequence[TreeSettings],
     label: str = "y_true",
     by: Sequence[str] = SERIES,
-    row_limit: int = MAX_SERIES_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Fit a tree, forest or boosted model on the complete rows of each series; the result has a row per tree.
 
@@ -116,48 +174,59 @@ def fit_trees(
     """
     single = isinstance(settings, TreeSettings)
     candidates = [settings] if single else list(settings)
+    rows = with_columns(df, _family="0" if single else "candidate", _is_train="true")
+    fits = _Fits(rows, features, [[candidate] for candidate in candidates], label, by, task_rows)
+    models = fits.of_short_series(_model_rows, by, TREE_COLUMNS)
+    if not fits.bundles.n_left_out:
+        return models
+    long_rows = with_columns(fits.long_rows().where("_is_train"), candidate="_family")
+    return models.union(grow_by_aggregation(long_rows, by, features, candidates, task_rows))
 
-    def fit(bundle: pa.Table, schema: pa.Schema) -> pa.Table:
-        splitter, labels, groups = splitter_for(bundle, features), bundle["_label"].to_numpy(), defaultdict(list)
-        for unit in _units_of(bundle):
-            groups[candidates[bundle["candidate"][unit.rows[0]].as_py()]].append(unit)
-        fitted = []
-        for chosen, units in groups.items():
-            keys = bundle.select(by).take([unit.rows[0] for unit in units])
-            sizes = np.array([len(unit.rows) for unit in units])
-            for owners, numbers, trees in (_boost if chosen.boosted else _bag)(splitter, labels, units, chosen):
-                heads = [*keys.take(owners).columns, numbers, list(map(chosen.weight, numbers)), sizes[owners]]
-                bodies = [pa.repeat(features.names, len(owners)), _rows_as_lists(trees.gains), trees.to_bytes()]
-                fitted.append(pa.table(heads + bodies, schema=schema))
-        return pa.concat_tables(fitted)
-
-    rows = _training_rows(df, features, label, by, "0 AS candidate" if single else "candidate")
-    bundles = Bundles(rows, by, row_limit, max_shares=_max_shares(candidates))
-    models = bundles.apply(fit, by, TREE_COLUMNS)
-    for series in bundles.long_series:
-        models = models.union(fit_long_series(series, features, candidates[series.first().candidate], "_label", by))
-    return models
-
-
-def _predict_family(
-    splitter: Splitter, labels: np.ndarray, units: Sequence[_Unit], held: Sequence, family: Sequence[TreeSettings]
-) -> np.ndarray:
-    """Per member and bundle row, what the unit's trees add to a held-out prediction, from one fit for all members."""
-    min_leaves = sorted({member.min_leaf for member in family})
-    min_splits = sorted({member.min_split for member in family}, reverse=True)
-    n_trees = max(member.n_trees for member in family)
-    widest = replace(family[0], n_trees=n_trees, min_leaf=min_leaves[0], min_split=min_splits[-1])
-    fit = (splitter, labels, units, widest)
-    predictions = np.zeros((len(family), len(labels)))
-    for owners, numbers, trees in _boost(*fit) if widest.boosted else _bag(*fit, min_leaves):
-        rows = np.concatenate([held[owner] for owner in owners])
-        tree = np.repeat(np.arange(len(owners)), [len(held[owner]) for owner in owners])
-        outputs = {size: trees.outputs(splitter.matrix, tree, rows, size, min_splits) for size in min_leaves}
-        for member, prediction in zip(family, predictions):
-            weights = list(map(member.weight, numbers)) if member.boosted else 1 / member.n_trees
-            output = outputs[member.min_leaf][min_splits.index(member.min_split)]
-            np.add.at(prediction, rows, np.where(numbers <= member.n_trees, weights, 0.0)[tree] * output)
-    return predictions
+
+def _fit_and_score(
+    df: DataFrame,
+    features: FeatureSet,
+    candidates: Sequence[TreeSettings],
+    label: str,
+    by: Sequence[str],
+    task_rows: int,
+    kept: Sequence[str],
+    copies: Sequence[str] = (),
+) -> DataFrame:
+    """``kept`` columns, ``candidate`` and ``y_pred`` of the rows that are ``_is_scored``, for every candidate."""
+    kinds = dict.fromkeys(candidate.family for candidate in candidates)
+    members = [[index for index, other in enumerate(candidates) if other.family == kind] for kind in kinds]
+    listed = "array(" + ", ".join(f"array({', '.join(map(str, own))})" for own in members) + ")[_family]"
+    rows = df.selectExpr("*", f"explode(sequence(0, {len(members) - 1})) AS _family")
+    families = [[candidates[index] for index in own] for own in members]
+    fits = _Fits(rows, features, families, label, by, task_rows, [*copies, "_family"])
+    scored = fits.of_short_series(_predictions, [*kept, "_family"], "parts array<double>")
+    scored = scored.selectExpr(*kept, f"inline(arrays_zip({listed}, parts)) AS (candidate, y_pred)")
+    if fits.bundles.has_shares:
+        scored = scored.groupBy(*kept, "candidate").agg(*exprs("sum(y_pred) AS y_pred"))
+    if fits.bundles.n_left_out:
+        rows, keys = fits.long_rows().selectExpr("*", f"explode({listed}) AS candidate"), [*fits.keys, "candidate"]
+        models = grow_by_aggregation(rows.where("_is_train"), keys, features, candidates, task_rows)
+        scored = scored.union(predict_trees(models, rows.where("_is_scored"), keys, [*kept, "candidate"]))
+    return with_columns(scored, y_pred="nanvl(y_pred, NULL)")
+
+
+def fit_and_predict(
+    df: DataFrame,
+    features: FeatureSet,
+    settings: TreeSettings,
+    train: str,
+    keep: Sequence[str],
+    label: str = "y_true",
+    by: Sequence[str] = SERIES,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Fit on the rows that satisfy ``train`` and give all rows ``y_pred``, without keeping or shuffling the trees.
+
+    ``keep`` lists the columns to return, which must identify a row. Series without a training row are left out.
+    """
+    rows = with_columns(df, _is_train=train, _is_scored="true")
+    return _fit_and_score(rows, features, [settings], label, by, task_rows, keep).drop("candidate")
 
 
 def cross_validate_trees(
@@ -167,47 +236,18 @@ def cross_validate_trees(
     folds: int,
     label: str = "y_true",
     by: Sequence[str] = SERIES,
-    row_limit: int = MAX_SERIES_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """``cv_r2`` per series and ``candidate``, the position in ``candidates``, over the rows with a ``fold``.
 
-    It is the plain mean of each fold's R2 under the fit on the other folds; a constant fold scores 0. Trees
-    predict in the task that grows them, so no tree is shuffled.
+    It is the plain mean of each fold's R2 under the fit on the other folds; a constant fold scores 0.
     """
-    kinds = dict.fromkeys(candidate.family for candidate in candidates)
-    families = [[index for index, other in enumerate(candidates) if other.family == kind] for kind in kinds]
-    held_row = [*by, "fold", "local_ts", "_label"]
-
-    def validate(bundle: pa.Table, schema: pa.Schema) -> pa.Table:
-        splitter, labels, fold = splitter_for(bundle, features), bundle["_label"].to_numpy(), bundle["fold"].to_numpy()
-        groups = defaultdict(list)
-        for unit in _units_of(bundle):
-            family_no, held_fold = divmod(unit.copy, folds)
-            is_held = fold[unit.rows] == held_fold
-            if is_held.any() and not is_held.all():
-                groups[family_no].append((unit._replace(rows=unit.rows[~is_held]), unit.rows[is_held]))
-        results = [schema.empty_table()]
-        for family_no, group in groups.items():
-            (units, held), members = zip(*group), families[family_no]
-            predictions = _predict_family(splitter, labels, units, held, [candidates[index] for index in members])
-            rows = np.concatenate(held)
-            added = map(_rows_as_lists, (np.tile(np.int32(members), (len(rows), 1)), predictions.T[rows]))
-            results.append(pa.table([*bundle.select(held_row).take(rows).columns, *added], schema=schema))
-        return pa.concat_tables(results)
-
-    rows = _training_rows(df.where("fold IS NOT NULL"), features, label, by, "fold")
-    bundles = Bundles(rows, by, row_limit, folds * len(families), _max_shares(candidates))
-    predicted = bundles.apply(validate, held_row, "members array<int>, parts array<double>").selectExpr(
-        *held_row, "inline(arrays_zip(members, parts)) AS (candidate, y_pred)"
-    )
-    if bundles.has_shares:
-        predicted = predicted.groupBy(*held_row, "candidate").agg(*exprs("sum(y_pred) AS y_pred"))
-    for series, (candidate, settings), fold in product(bundles.long_series, enumerate(candidates), range(folds)):
-        models = fit_long_series(series.where(f"fold <> {fold}"), features, settings, "_label", by)
-        scored = predict_trees(models, series.where(f"fold = {fold}"), by)
-        predicted = predicted.union(scored.selectExpr(*held_row, str(candidate), "y_pred"))
-
-    r2 = "IF(min(_label) < max(_label), 1 - try_divide(avg(pow(y_pred - _label, 2)), var_pop(_label)), 0)"
+    rows = df.where(all_present(["fold", *features.numeric, label]))
+    rows = rows.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS _held")
+    rows = with_columns(rows, _is_train="fold != _held", _is_scored="fold = _held")
+    held_row = [*by, "fold", "local_ts", "_y"]
+    predicted = _fit_and_score(rows, features, candidates, label, by, task_rows, held_row, ["_held"])
+    r2 = "IF(min(_y) < max(_y), 1 - try_divide(avg(pow(y_pred - _y, 2)), var_pop(_y)), 0)"
     scores = predicted.groupBy(*by, "candidate", "fold").agg(*exprs("count(*) AS n", f"{r2} AS r2"))
     # Rounding keeps the order of summation from deciding between candidates that tie.
     return scores.groupBy(*by, "candidate").agg(*exprs("sum(n) AS n", "round(avg(r2), 12) AS cv_r2"))

@@ -13,7 +13,7 @@ from hazeline.models.ensembles import DEEP_BOOSTING, FOREST, SHALLOW_BOOSTING, T
 from hazeline.models.linear import fit_ols, fit_ridge, predict_linear
 from hazeline.models.search import ridge_or_tree
 from hazeline.models.tree_scoring import predict_trees
-from hazeline.models.trees import fit_trees
+from hazeline.models.trees import fit_and_predict, fit_trees
 from hazeline.operators.features import LAGS, PREVIOUS_DAY, build_features, calendar_dummies
 from hazeline.operators.metrics import scorecard
 from hazeline.operators.scaling import minmax_scale
@@ -37,17 +37,17 @@ class Outcome:
     artifacts: dict[str, DataFrame] = field(default_factory=dict)
 
 
-# Takes the split rows, their features, and a step through which fitted models pass before they are used.
-Learner = Callable[[DataFrame, FeatureSet, Callable[[DataFrame], DataFrame]], Outcome]
+# Takes the split rows, their features, and the store for the fitted models if they are to be kept.
+Learner = Callable[[DataFrame, FeatureSet, ModelStore | None], Outcome]
 
 
-def least_squares(rows: DataFrame, features: FeatureSet, keep_models: Callable) -> Outcome:
+def least_squares(rows: DataFrame, features: FeatureSet, store: ModelStore | None) -> Outcome:
     """Learn with ordinary least squares."""
-    models = keep_models(fit_ols(rows.where(IS_TRAIN), features, "y_true"))
-    return Outcome(predict_linear(models, rows, features).select(*_CARRIED, "y_pred"))
+    models = fit_ols(rows.where(IS_TRAIN), features, "y_true")
+    return Outcome(predict_linear(store.save(models) if store else models, rows, features).select(*_CARRIED, "y_pred"))
 
 
-def cross_validated_ridge_or_tree(rows: DataFrame, features: FeatureSet, _keep_models: Callable) -> Outcome:
+def cross_validated_ridge_or_tree(rows: DataFrame, features: FeatureSet, _store: ModelStore | None) -> Outcome:
     """Learn with whichever pair of scaler and regressor does best in five-fold cross-validation."""
     scores, predictions = ridge_or_tree(rows, features)
     return Outcome(predictions.select(*_CARRIED, "scaler", "regressor", "y_pred"), {"cv_scores": scores})
@@ -56,8 +56,10 @@ def cross_validated_ridge_or_tree(rows: DataFrame, features: FeatureSet, _keep_m
 def trees(settings: TreeSettings) -> Learner:
     """Learn with a tree, a forest or boosting."""
 
-    def learn(rows: DataFrame, features: FeatureSet, keep_models: Callable) -> Outcome:
-        models = keep_models(fit_trees(rows.where(IS_TRAIN), features, settings))
+    def learn(rows: DataFrame, features: FeatureSet, store: ModelStore | None) -> Outcome:
+        if store is None:
+            return Outcome(fit_and_predict(rows, features, settings, IS_TRAIN, _CARRIED))
+        models = store.save(fit_trees(rows.where(IS_TRAIN), features, settings))
         return Outcome(predict_trees(models, rows, keep=_CARRIED))
 
     return learn
@@ -139,12 +141,9 @@ def _results(predictions: DataFrame) -> DataFrame:
 
 def run_experiment(hours: DataFrame, recipe: Recipe, store: ExperimentStore) -> DataFrame:
     """Run a recipe on every pollutant and site, replace its artifacts in the store, and return all predictions."""
-
-    def keep_models(models: DataFrame) -> DataFrame:
-        return model_store(store, recipe.name).save(models) if "models" in recipe.stores else models
-
     rows = prepare_rows(hours, recipe)
-    outcome = recipe.learner(rows, recipe.features, keep_models)
+    models = model_store(store, recipe.name) if "models" in recipe.stores else None
+    outcome = recipe.learner(rows, recipe.features, models)
     predictions = materialize(outcome.predictions)
     artifacts = {"results": _results(predictions), **outcome.artifacts}
     for name, split in (("predictions", IS_TEST), ("holdout_predictions", IS_HOLDOUT)):

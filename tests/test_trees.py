@@ -9,17 +9,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.models.cart import bootstrap_counts, grow, mix
 from hazeline.models.design import ALL_FEATURES, WEATHER_AND_WEEK, FeatureSet
-from hazeline.models.ensembles import LEAF, TreeSettings
-from hazeline.models.tree_scoring import feature_importances, predict_trees
-from hazeline.models.trees import cross_validate_trees, fit_trees, splitter_for
+from hazeline.models.ensembles import LEAF, MAX_DEPTH, TreeSettings
+from hazeline.models.small_nodes import GridRows, Samples
+from hazeline.models.split_rule import bootstrap_weights
+from hazeline.models.tree_scoring import descend, feature_importances, first_children, predict_trees
+from hazeline.models.trees import cross_validate_trees, fit_and_predict, fit_trees
 from hazeline.sources.inputs import SCHEMAS
 from tests.brute_force import best_gain, r2, split_gain
 from tests.network import series
 from tests.support import KEY, assert_same_rows, frame, rows_of, to_pandas
 
 FEATURES = FeatureSet(("wind_speed", "temperature", "pressure"), ("weekday",))
+UNIT = 2.0**-42
 FOREST = TreeSettings(n_trees=6, min_leaf=2, max_features=7, bootstrap=True)
 BOOSTING = TreeSettings(n_trees=6, max_depth=4, max_features=7, learning_rate=0.3)
 
@@ -28,60 +30,66 @@ def hours_of(spark, *parts: pd.DataFrame, extra: str = ""):
     return frame(spark, pd.concat(parts), SCHEMAS["model_hours"] + extra)
 
 
+def grid_of(rows: pd.DataFrame, seed: int) -> GridRows:
+    renamed = rows.rename(columns=dict(zip(FEATURES.numeric, FEATURES.on_grid().numeric)))
+    return GridRows(pa.Table.from_pandas(renamed.assign(_seed=seed)), FEATURES)
+
+
+def at_roots(weights: np.ndarray, y: np.ndarray, n_trees: int = 1) -> Samples:
+    per_sample = (np.tile(column, n_trees) for column in (np.arange(len(y)), weights, np.rint(y / UNIT).astype(int)))
+    return Samples(*per_sample, np.full(n_trees, len(y)), 1 + np.arange(n_trees), np.ones(n_trees, int))
+
+
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(st.integers(0, 10**6), st.integers(1, 60), st.integers(1, 4), st.integers(2, 10), st.sampled_from([0.1, 8, 100]))
 def test_every_split_is_the_best_possible_and_every_leaf_a_mean(seed, n, min_leaf, min_split, step):
     rows = series("p", "s", "2012-01-01", n, seed, drop=0)
     y, weights = (rows.target.to_numpy() // step) * step, np.random.default_rng(seed).integers(1, 4, n)
-    splitter, seeds = splitter_for(pa.Table.from_pandas(rows), FEATURES), np.array([seed], np.uint64)
-    limits = TreeSettings(min_leaf=min_leaf, min_split=min_split)
-    tree, fitted = grow(splitter, np.arange(n), weights, y, np.array([n]), seeds, limits)
+    grid = grid_of(rows, seed)
+    tree, fitted = grid.finish(at_roots(weights, y), TreeSettings(min_leaf=min_leaf, min_split=min_split))
+    child = first_children(tree.root, tree.feature)
     waiting, total_gain = [(0, np.arange(n))], 0.0
     while waiting:
         node, own = waiting.pop()
-        possible = best_gain(splitter.matrix[own], y[own], weights[own], min_leaf) if len(own) >= min_split else 0
+        possible = best_gain(grid.values[own], y[own], weights[own], min_leaf) if len(own) >= min_split else 0
         if tree.feature[node] == LEAF:
             assert possible < 1e-9
-            np.testing.assert_allclose(fitted[own], np.average(y[own], weights=weights[own]), atol=1e-12)
+            np.testing.assert_allclose(fitted[own] * UNIT, np.average(y[own], weights=weights[own]), atol=1e-12)
             continue
-        left = splitter.matrix[own, tree.feature[node]] <= tree.threshold[node]
+        left = grid.values[own, tree.feature[node]] < tree.threshold[node]
         assert min(left.sum(), (~left).sum()) >= min_leaf and len(own) >= min_split and np.ptp(y[own]) > 0
         assert split_gain(left, y[own], weights[own]) == pytest.approx(possible, rel=1e-5, abs=1e-9)
-        waiting += [(tree.left[node], own[left]), (tree.left[node] + 1, own[~left])]
+        waiting += [(child[node], own[left]), (child[node] + 1, own[~left])]
         total_gain += possible
-    assert tree.gains.sum() == pytest.approx(total_gain, rel=1e-5, abs=1e-9)
-    np.testing.assert_array_equal(tree.outputs(splitter.matrix, np.zeros(n, int), np.arange(n))[0], fitted)
+    assert tree.gain.sum() * UNIT**2 == pytest.approx(total_gain, rel=1e-5, abs=1e-9)
+    descend(tree.root, tree.feature, tree.threshold, grid.values, np.arange(n), reached := np.zeros(n, int))
+    np.testing.assert_array_equal(tree.mean[reached], fitted)
 
 
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
-@given(st.integers(0, 10**6), st.sampled_from([None, 3]), st.sampled_from([None, 4]))
-def test_trees_grown_together_equal_those_grown_for_each_leaf_and_split_size(seed, max_depth, max_features):
-    rows, everything = series("p", "s", "2012-01-01", 200, seed, drop=0), np.arange(200)
-    splitter, weights = splitter_for(pa.Table.from_pandas(rows), FEATURES), 1 + everything[:150] % 3
-    samples = (everything[:150], weights, rows.target.to_numpy()[:150], np.array([150]), np.array([seed], np.uint64))
-    widest = TreeSettings(min_leaf=2, max_depth=max_depth, max_features=max_features)
-    together, _ = grow(splitter, *samples, widest, min_leaves=(3, 7, 40))
-    for min_leaf in (2, 3, 7, 40):
-        outputs = together.outputs(splitter.matrix, 0 * everything, everything, min_leaf, (20, 2))
-        for min_split, output in zip((20, 2), outputs):
-            alone, _ = grow(splitter, *samples, replace(widest, min_leaf=min_leaf, min_split=min_split))
-            np.testing.assert_array_equal(output, alone.outputs(splitter.matrix, 0 * everything, everything)[0])
+@given(st.integers(0, 10**6), st.sampled_from([MAX_DEPTH, 3]), st.sampled_from([None, 4]))
+def test_regrown_trees_equal_those_grown_for_each_leaf_size(seed, max_depth, max_features):
+    rows = series("p", "s", "2012-01-01", 150, seed, drop=0)
+    grid, samples = grid_of(rows, seed), at_roots(1 + np.arange(150) % 3, rows.target.to_numpy(), n_trees=2)
+    limits = TreeSettings(min_leaf=2, max_depth=max_depth, max_features=max_features)
+    regrown, _ = grid.finish(samples, limits)
+    for min_leaf in (3, 7, 40):
+        regrown = grid.with_larger_leaves(regrown, samples, replace(limits, min_leaf=min_leaf))
+        np.testing.assert_array_equal(regrown, grid.finish(samples, replace(limits, min_leaf=min_leaf))[0])
 
 
 def test_each_split_chooses_among_the_drawn_features_only():
-    rows, n_trees = series("p", "s", "2012-01-01", 200, 1, drop=0), 600
-    samples, y = np.tile(np.arange(200), n_trees), np.tile(rows.temperature, n_trees)
-    seeds = mix(np.arange(n_trees, dtype=np.uint64))
-    splitter, limits = splitter_for(pa.Table.from_pandas(rows), FEATURES), TreeSettings(max_depth=1, max_features=3)
-    stumps, _ = grow(splitter, samples, np.ones_like(samples), y, np.full(n_trees, 200), seeds, limits)
+    rows = series("p", "s", "2012-01-01", 200, 1, drop=0)
+    samples = at_roots(np.ones(200, int), rows.temperature.to_numpy(), n_trees=600)
+    stumps, _ = grid_of(rows, 1).finish(samples, TreeSettings(max_depth=1, max_features=3))
     # The label is a copy of feature 1, which therefore wins exactly when it is among the 3 drawn of 10.
-    assert np.mean(stumps.feature[stumps.offsets[:-1]] == 1) == pytest.approx(0.3, abs=0.06)
+    assert np.mean(stumps.feature[stumps.number == 1] == 1) == pytest.approx(0.3, abs=0.06)
 
 
-def test_a_bootstrap_draws_as_many_rows_as_there_are():
-    counts = bootstrap_counts(np.array([1, 5, 10_000]), mix(np.arange(3, dtype=np.uint64)))
-    assert list(np.add.reduceat(counts, [0, 1, 6])) == [1, 5, 10_000]
-    assert np.mean(counts > 0) == pytest.approx(1 - np.exp(-1), abs=0.02)
+def test_a_bootstrap_draws_each_row_once_on_average_and_anew_for_each_tree():
+    first, second = (bootstrap_weights(np.arange(-10_000, 10_000), np.array([tree])) for tree in (1, 2))
+    assert (first.mean(), first.var(), np.mean(first > 0)) == pytest.approx((1, 1, 1 - np.exp(-1)), abs=0.03)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.03
 
 
 def test_feature_sets_are_recovered_from_their_names():
@@ -121,16 +129,37 @@ def test_shared_fits_score_like_fitting_every_candidate_by_itself(spark):
         assert scores[position] == pytest.approx(np.mean(folds), abs=1e-12)
 
 
-def test_a_series_too_long_for_a_task_gets_the_same_boosted_model_from_mllib(spark):
-    rows = hours_of(spark, series("p", "long", "2012-01-01", 150, 4), series("p", "short", "2012-01-01", 40, 5))
-    model = TreeSettings(n_trees=2, max_depth=2, min_leaf=3, min_split=60, learning_rate=0.5)
-    in_task, spread = (fit_trees(rows, FEATURES, model, "target", row_limit=limit) for limit in (1000, 100))
-    assert_same_rows(predict_trees(spread, rows, keep=KEY), predict_trees(in_task, rows, keep=KEY))
-    assert_same_rows(feature_importances(spread), feature_importances(in_task), rtol=1e-5)
-
-
-def test_a_series_too_long_for_a_task_is_cross_validated_on_all_rows(spark):
-    rows = hours_of(spark, series("p", "s", "2012-01-01", 400, 6, drop=0).assign(fold=[0, 1] * 200), extra=", fold int")
-    forest = TreeSettings(n_trees=1, max_depth=3, bootstrap=True)
-    (score,) = cross_validate_trees(rows, FEATURES, [forest], 2, "target", row_limit=100).collect()
-    assert score.n == 400 and score.cv_r2 > 0.5
+def test_scoring_during_the_fit_equals_scoring_with_the_stored_trees(spark):
+    rows, early = hours_of(spark, series("p", "s", "2012-01-01", 300, 4)), "day(local_ts) < 10"
+    models = fit_trees(rows.where(early), FEATURES, BOOSTING, "target")
+    at_once = fit_and_predict(rows, FEATURES, BOOSTING, early, KEY, "target")
+    assert rows_of(at_once) == rows_of(predict_trees(models, rows, keep=KEY))
+
+
+def test_where_a_node_is_split_never_changes_a_model(spark):
+    deep = [replace(FOREST, n_trees=2), TreeSettings(n_trees=2, min_leaf=2, max_features=8, learning_rate=0.5)]
+    sizes = {"long": 1500, "longer": 1600, "short": 90}
+    table = pd.concat([series("p", site, "2019-12-01", n, n).assign(candidate=n % 3) for site, n in sizes.items()])
+    table["temperature"] += np.random.default_rng(0).normal(size=len(table))
+    rows = hours_of(spark, table, extra=", candidate int")
+    in_tasks, spread = (fit_trees(rows, FEATURES, deep, "target", task_rows=limit) for limit in (2000, 600))
+    trees = rows_of(in_tasks.drop("gains"))
+    assert rows_of(spread.drop("gains")) == trees
+    assert_same_rows(feature_importances(spread), feature_importances(in_tasks))
+    thresholds = {value for *_, used, values in trees for feature, value in zip(used, values) if feature == 1}
+    assert len(thresholds) > 256 and max(len(tree[-1]) for tree in trees) > 2**10
+
+
+def test_long_series_share_their_jobs_and_are_validated_like_short_ones(spark):
+    def validated(n_series: int, task_rows: int) -> tuple[list, int]:
+        parts = (series("p", str(site), "2012-01-01", 400, 6, drop=0) for site in range(n_series))
+        rows = hours_of(spark, *(part.assign(fold=[0, 1] * 200) for part in parts), extra=", fold int")
+        candidates = [TreeSettings(2, 3, min_leaf, min_split, bootstrap=True) for min_leaf, min_split in ((1, 2), (9, 30))]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"{n_series} series in {task_rows}")
+        scores = rows_of(cross_validate_trees(rows, FEATURES, candidates, 2, "target", task_rows=task_rows))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return scores, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (_, few_jobs), (spread, many_jobs), (in_tasks, _) = validated(1, 150), validated(12, 150), validated(12, 400)
+    assert [row[-1] for row in spread] == pytest.approx([row[-1] for row in in_tasks], abs=1e-11)
+    assert all(n == 400 and r2 > 0.5 for *_, n, r2 in spread) and many_jobs <= few_jobs + 3
