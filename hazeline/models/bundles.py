@@ -58,6 +58,6 @@ class Bundles:
         )
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Send rows to their ``_bundle``, with their series' columns and their ``_unit``, ``_share`` and ``_shares``."""
+        """Send rows to their ``_bundle``, with their series' columns, ``_unit``, ``_share`` and ``_shares``."""
         units = broadcast_if_small(self._units(), self._most_units)
         return rows.join(units, self._by).repartitionById(self._n_tasks, "_bundle")

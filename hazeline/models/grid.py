@@ -2,7 +2,8 @@
 
 Each numeric feature is rounded to a multiple of a power of two that cuts its training range into at most
 :data:`GRID_STEPS` steps. Thresholds lie halfway between occupied grid values, so a training row takes the same path
-with its raw values. Labels become whole multiples of a unit so fine that their sums only just fit 64 bits.
+with its raw values. Labels become whole multiples of a unit so fine that their sums only just fit 64 bits;
+what that rounds away is kept as a second whole number, so that the means of leaves lose nothing beside a huge spike.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.sql import exprs, with_columns
 from hazeline.models.design import FeatureSet
+from hazeline.models.split_rule import REMAINDER_STEPS
 
 GRID_STEPS = 1024
 
@@ -31,14 +33,14 @@ def measure_series(rows: DataFrame, by: Sequence[str], features: FeatureSet) ->
     largest_sum = f"{over_training('max(abs(_y))')} * greatest(count_if(_is_train), 1024)"
     figures = exprs(
         "count(*) AS _rows",
-        "count_if(_is_train) AS n_train",
+        "count_if(_is_train) AS _n_train",
         f"array({', '.join(steps)}) AS _steps",
         f"{_power_of_two_above(largest_sum)} / pow(2D, 59) AS _label_unit",
         f"{over_training('min(_y)')} AS _lowest",
         f"{over_training('max(_y)')} AS _highest",
         f"{over_training('min(local_ts)')} AS _first_ts",
     )
-    return rows.groupBy(*by).agg(*figures).where("n_train > 0")
+    return rows.groupBy(*by).agg(*figures).where("_n_train > 0")
 
 
 def put_on_grid(rows: DataFrame, features: FeatureSet) -> DataFrame:
@@ -56,6 +58,7 @@ def put_on_grid(rows: DataFrame, features: FeatureSet) -> DataFrame:
         rows,
         **values,
         _label="IF(_is_train, bigint(rint(_y / _label_unit)), 0)",
+        _remainder=f"IF(_is_train, bigint((_y / _label_unit - rint(_y / _label_unit)) * {REMAINDER_STEPS}), 0)",
         _row_seed="xxhash64(_seed, local_ts)",
         _least_weight="bigint(local_ts = _first_ts)",
     )

@@ -19,12 +19,12 @@ from hazeline.functions.sql import exprs, is_in, literal, lookup, with_columns
 from hazeline.models.design import FeatureSet
 from hazeline.models.ensembles import LEAF, TreeSettings
 from hazeline.models.small_nodes import GridRows, Samples
-from hazeline.models.split_rule import best_splits, bootstrap_weights, drawn_features
+from hazeline.models.split_rule import best_splits, bootstrap_weights, drawn_features, node_means
 from hazeline.models.tree_scoring import predict_trees
 from hazeline.session import wide_partitions
 from hazeline.sources.workspace import broadcast_if_small, materialize, scratch_tables
 
-_OF_SERIES = ("candidate", "_seed", "n_train", "_label_unit", "_lowest", "_highest")
+_OF_SERIES = ("candidate", "_seed", "_n_train", "_label_unit", "_lowest", "_highest")
 _NODE = "number long, mean double, feature long, threshold double, gain double"
 
 
@@ -58,7 +58,8 @@ def _choose(sums: pa.Table, features: FeatureSet, candidates: Sequence[TreeSetti
     points = points.filter(np.isin(points["feature"].to_numpy(), drawn(whole["_node"], whole["n"])))
     running, totals = [points[name].to_numpy().cumsum() for name in names], [np.array([whole[name]]) for name in names]
     (feature,), (point,), (gain,) = best_splits(points["feature"].to_numpy(), running, totals, width, settings.min_leaf)
-    node = {"number": whole["_node"], "mean": (totals[2] / totals[1])[0], "feature": feature, "gain": gain}
+    (mean,) = node_means(*totals[1:], np.array([whole["rest"]]))
+    node = {"number": whole["_node"], "mean": mean, "feature": feature, "gain": gain}
     if feature != LEAF:
         neighbours, n_right = points["value"].to_numpy()[point : point + 2], running[0][point]
         node["threshold"] = neighbours.mean(dtype=float) if feature < len(features.numeric) else 0.5
@@ -74,7 +75,7 @@ def _finish(
     schema, arrow_schema = output_schemas(samples, tree, _NODE)
 
     def finish(node: pa.Table) -> pa.Table:
-        amounts = (node[name].to_numpy() for name in ("_weight", "_label"))
+        amounts = (node[name].to_numpy() for name in ("_weight", "_label", "_remainder"))
         root = np.array([[len(node)], [node["tree_no"][0].as_py()], [node["_node"][0].as_py()]])
         settings = candidates[node["candidate"][0].as_py()]
         found, _ = GridRows(node, features).finish(Samples(np.arange(len(node)), *amounts, *root), settings)
@@ -94,7 +95,7 @@ def _nodes(
     store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     node, small, upper = [*tree, "_node"], [], []
-    sums = exprs("count(*) AS n", "sum(_weight) AS weight", "sum(_weight * _label) AS total")
+    sums = exprs("count(*) n", "sum(_weight) weight", "sum(_weight * _label) total", "sum(_weight * _remainder) rest")
     cells = f"explode(map_concat(_cells, map({LEAF}, 0F))) AS (feature, value)"
     while not (large := samples.where(f"_size IS NULL OR _size > {task_rows}")).isEmpty():
         points = large.selectExpr("*", cells).where(f"feature = {LEAF} OR array_contains(_drawn, feature)")
@@ -120,7 +121,7 @@ def _trees(nodes: DataFrame, by: Sequence[str], features: FeatureSet, candidates
     listed = F.expr(f"sort_array(collect_list(struct({node}, gain * pow(_label_unit, 2) AS gain))) AS nodes")
     gain_of = "aggregate(nodes, 0D, (total, node) -> total + IF(node.feature = feature, node.gain, 0))"
     return (
-        nodes.groupBy(*by, "tree_no", F.expr(f"{weight} AS weight"), "n_train")
+        nodes.groupBy(*by, "tree_no", *exprs(f"{weight} AS weight", "_n_train AS n_train"))
         .agg(listed)
         .selectExpr(
             "* EXCEPT (nodes)",
@@ -138,6 +139,8 @@ def grow_by_aggregation(
     """The trees of each ``by`` group of gridded training rows, under the settings that its ``candidate`` names."""
     tree, models = list(dict.fromkeys([*by, *_OF_SERIES, "tree_no"])), []
     last_round = {index: settings.n_trees for index, settings in enumerate(candidates) if settings.boosted}
+    internal = (name for name in rows.columns if name.startswith("_"))
+    rows = rows.select(*dict.fromkeys([*by, "candidate", "local_ts", *features.numeric, *internal]))
     with ExitStack() as previous_round:
         for round_no in range(max(last_round.values(), default=0) + 1):
             with ExitStack() as this_round:

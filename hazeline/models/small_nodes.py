@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from hazeline.models.design import FeatureSet
 from hazeline.models.ensembles import LEAF, TreeSettings
-from hazeline.models.split_rule import best_splits, drawn_features
+from hazeline.models.split_rule import best_splits, drawn_features, node_means
 from hazeline.models.tree_scoring import descend, first_children
 
 
@@ -28,11 +28,12 @@ class Nodes(NamedTuple):
 
 
 class Samples(NamedTuple):
-    """The rows of some nodes with their weights and labels, in runs of ``sizes``; the rest is per node."""
+    """The rows of some nodes with their weights, labels and remainders, in runs of ``sizes``; the rest is per node."""
 
     rows: np.ndarray
     weights: np.ndarray
     labels: np.ndarray
+    remainders: np.ndarray
     sizes: np.ndarray
     tree_nos: np.ndarray
     numbers: np.ndarray
@@ -71,8 +72,9 @@ class GridRows:
 
     def finish(self, start: Samples, settings: TreeSettings) -> tuple[Nodes, np.ndarray]:
         """Grow everything below some nodes; also give each sample the mean of its leaf."""
-        rows, weights, labels, sizes, tree_nos, numbers = start
-        width, seeds, sums = self.values.shape[1], self.seeds[rows[sizes.cumsum() - 1]], weights * labels
+        rows, weights, labels, remainders, sizes, tree_nos, numbers = start
+        width, seeds = self.values.shape[1], self.seeds[rows[sizes.cumsum() - 1]]
+        sums, rests = weights * labels, weights * remainders
         roots, samples, fitted, levels = np.arange(len(sizes)), np.arange(len(rows)), np.empty(len(rows)), []
         while len(sizes):
             starts, own, amounts = sizes.cumsum() - sizes, rows[samples], (weights[samples], sums[samples])
@@ -85,8 +87,9 @@ class GridRows:
             threshold, numeric = np.full(len(sizes), 0.5), np.flatnonzero((feature >= 0) & (feature < self.n_numeric))
             neighbours = own[order[ends[point[numeric]] + [[0], [1]]]]
             threshold[numeric] = self.values[neighbours, feature[numeric]].mean(0, dtype=float)
-            levels.append(Nodes(roots, numbers, sizes, totals[2] / totals[1], feature, threshold, gain))
-            fitted[samples] = levels[-1].mean.repeat(sizes)
+            means = node_means(*totals[1:], np.add.reduceat(rests[samples], starts))
+            levels.append(Nodes(roots, numbers, sizes, means, feature, threshold, gain))
+            fitted[samples] = means.repeat(sizes)
 
             split = feature != LEAF
             moves = split.repeat(sizes)
@@ -110,7 +113,7 @@ class GridRows:
         again = again[np.argsort(reached[again])]
         tops, sizes = np.unique_counts(reached[again])
         per_node = sizes, start.tree_nos[trees.root[tops]], trees.number[tops]
-        fresh, _ = self.finish(Samples(*(column[again] for column in start[:3]), *per_node), settings)
+        fresh, _ = self.finish(Samples(*(column[again] for column in start[:4]), *per_node), settings)
         below = tops
         while len(below := child[below][child[below] > 0]):
             below = np.append(below, below + 1)

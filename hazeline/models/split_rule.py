@@ -12,6 +12,9 @@ from pandas.util import hash_array
 
 from hazeline.models.ensembles import LEAF, TreeSettings
 
+# The remainder of a label counts in these fractions of its unit.
+REMAINDER_STEPS = 2**28
+
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
 
 
@@ -40,7 +43,8 @@ def drawn_features(
     seeds: np.ndarray, tree_nos: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, width: int, settings: TreeSettings
 ) -> np.ndarray:
     """Which of ``width`` features each node may split on: none if it is too small, too deep or in tree 0."""
-    is_open = (sizes >= max(settings.min_split, 2 * settings.min_leaf)) & (nodes < 2**settings.max_depth) & (tree_nos > 0)
+    fewest_rows = max(settings.min_split, 2 * settings.min_leaf)
+    is_open = (sizes >= fewest_rows) & (nodes < 2**settings.max_depth) & (tree_nos > 0)
     drawn = is_open[:, None].repeat(width, 1)
     if (k := settings.max_features or width) < width:
         tickets = _hash(_hash(seeds, tree_nos, nodes)[is_open, None], np.arange(width))
@@ -48,6 +52,11 @@ def drawn_features(
     return drawn
 
 
+def node_means(weights: np.ndarray, labels: np.ndarray, remainders: np.ndarray) -> np.ndarray:
+    """The mean label of each node in units, from its sums."""
+    return (labels + remainders / REMAINDER_STEPS) / weights
+
+
 def best_splits(groups: np.ndarray, running: tuple, totals: tuple, width: int, min_leaf: int) -> Splits:
     """The split of each node that lowers the squared error most; of equals, the first.
 
@@ -71,5 +80,6 @@ def best_splits(groups: np.ndarray, running: tuple, totals: tuple, width: int, m
     # Means that differ by at most one unit of the labels differ only by rounding.
     best = best[(np.diff(node[best], prepend=-1) != 0) & (np.abs(contrast[best]) > 1)]
     found, node, point = Splits(*(np.full(len(highest), blank) for blank in (LEAF, 0, 0.0))), node[best], points[best]
-    found.feature[node], found.point[node], found.gain[node] = groups[point] % width, point, score[best] / totals[1][node]
+    found.feature[node], found.point[node] = groups[point] % width, point
+    found.gain[node] = score[best] / totals[1][node]
     return found

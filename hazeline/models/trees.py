@@ -46,7 +46,7 @@ def _grow(
     _, starts, sizes = np.unique(table["_unit"].to_numpy()[train], return_index=True, return_counts=True)
     names = "_label", "_label_unit", "_lowest", "_highest", "_row_seed", "_least_weight", "_share", "_shares"
     labels, unit, lowest, highest, row_seeds, least_weights, share, shares = (table[name].to_numpy() for name in names)
-    heads, labels = train[starts], labels.copy()
+    heads, labels, remainders = train[starts], labels.copy(), table["_remainder"].to_numpy()
     if settings.boosted:
         batches = ((np.arange(len(heads)), np.full(len(heads), number)) for number in range(settings.n_trees + 1))
     else:
@@ -60,7 +60,7 @@ def _grow(
             weights = np.maximum(bootstrap_weights(row_seeds[rows], numbers.repeat(counts)), least_weights[rows])
             drawn = np.flatnonzero(weights)
             rows, weights, counts = rows[drawn], weights[drawn], np.diff(drawn.searchsorted(counts.cumsum()), prepend=0)
-        samples = Samples(rows, weights, labels[rows], counts, numbers, np.ones_like(numbers))
+        samples = Samples(rows, weights, labels[rows], remainders[rows], counts, numbers, np.ones_like(numbers))
         nodes, fitted = grid.finish(samples, settings)
         if settings.boosted:
             labels[rows] -= np.rint(settings.weight(numbers[0]) * fitted).astype(np.int64)
@@ -83,7 +83,7 @@ def _model_rows(table: pa.Table, features: FeatureSet, family: Sequence[TreeSett
         gains, bounds = np.zeros((len(owners), len(features.names))), nodes.root.searchsorted(range(len(owners) + 1))
         np.add.at(gains, (nodes.root, nodes.feature), nodes.gain)
         lists = nodes.feature.astype(np.int16), np.where(nodes.feature == LEAF, nodes.mean, nodes.threshold)
-        head = numbers, list(map(settings.weight, numbers)), table["n_train"].take(owners)
+        head = numbers, list(map(settings.weight, numbers)), table["_n_train"].take(owners)
         body = _rows_as_lists(gains), *(pa.ListArray.from_arrays(bounds, values) for values in lists)
         yield owners, *head, pa.repeat(features.names, len(owners)), *body
 

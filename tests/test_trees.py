@@ -154,7 +154,7 @@ def test_long_series_share_their_jobs_and_are_validated_like_short_ones(spark):
     def validated(n_series: int, task_rows: int) -> tuple[list, int]:
         parts = (series("p", str(site), "2012-01-01", 400, 6, drop=0) for site in range(n_series))
         rows = hours_of(spark, *(part.assign(fold=[0, 1] * 200) for part in parts), extra=", fold int")
-        candidates = [TreeSettings(2, 3, min_leaf, min_split, bootstrap=True) for min_leaf, min_split in ((1, 2), (9, 30))]
+        candidates = [shallow := TreeSettings(2, max_depth=3, bootstrap=True), replace(shallow, min_leaf=9)]
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := f"{n_series} series in {task_rows}")
         scores = rows_of(cross_validate_trees(rows, FEATURES, candidates, 2, "target", task_rows=task_rows))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
