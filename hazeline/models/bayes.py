@@ -34,19 +34,25 @@ _BISECTIONS = 16
 # A residual sum of squares below this share of the label's scatter is an exact fit up to rounding.
 _EXACT_FIT = 1e-20
 
-
-def normal_mixture_summary(weights: np.ndarray, means: np.ndarray, sds: np.ndarray) -> dict[str, float]:
-    """Mean, standard deviation and credible interval of a mixture of normal distributions."""
-    mean = weights @ means
-    sd = math.sqrt(weights @ (sds**2 + (means - mean) ** 2))
-    erf = np.vectorize(math.erf, otypes=[float])
-    # By Chebyshev's inequality both ends of the interval lie within eight deviations of the mean.
-    ends, step = np.full(len(INTERVAL), mean), 8 * sd
-    for _ in range(_BISECTIONS):
-        step /= 2
-        below = (1 + erf((ends[:, None] - means) / (sds * math.sqrt(2)))) @ weights / 2
-        ends += np.where(below < INTERVAL, step, -step)
-    return {"post_mean": mean, "post_sd": sd, "low": ends[0], "high": ends[1]}
+# The standard normal distribution function, tabulated so finely that interpolation is off by under 1e-6.
+_Z_SCORES = np.linspace(-8, 8, 4001)
+_NORMAL_CDF = np.array([math.erfc(-z / math.sqrt(2)) / 2 for z in _Z_SCORES])
+
+
+def normal_mixture_summary(weights: np.ndarray, means: np.ndarray, sds: np.ndarray) -> dict[str, np.ndarray]:
+    """Mean, standard deviation and credible interval of mixtures of normal distributions along the last axis."""
+    mean = means @ weights
+    sd = np.sqrt((sds**2 + (means - mean[..., None]) ** 2) @ weights)
+    summary = {"post_mean": mean, "post_sd": sd}
+    for name, probability in zip(("low", "high"), INTERVAL):
+        # By Chebyshev's inequality both ends of the interval lie within eight deviations of the mean.
+        end, step = mean, 8 * sd
+        for _ in range(_BISECTIONS):
+            step = step / 2
+            below = np.interp((end[..., None] - means) / sds, _Z_SCORES, _NORMAL_CDF) @ weights
+            end = end + np.sign(probability - below) * step
+        summary[name] = end
+    return summary
 
 
 def _quadrature(log_density: Callable, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:

@@ -6,19 +6,21 @@ the label's standard deviation. A site's noise variance is its own residual vari
 pollutant's by a few rows' worth of evidence.
 
 Given ``tau`` everything is normal, so ``mu`` and the coefficients integrate out exactly, and ``tau`` is summed
-over a grid. A site's evidence at each grid point is additive. The fit is therefore one pass over the hours, one
-aggregation over sites and one map over sites, with no sampler and no iteration.
+over a grid. A site's evidence at each grid point is additive. Many sites pin ``tau`` down more tightly than a
+grid step, so each pollutant's grid zooms in until it resolves the posterior. The fit is therefore one pass over the
+hours, a few aggregations over sites and one map over sites, with no sampler.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import product
+from functools import reduce
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hazeline.functions.arrow import list_values, map_groups, output_schemas, sorted_groups
-from hazeline.functions.sql import exprs
+from hazeline.functions.sql import exprs, literal
 from hazeline.models.bayes import POSTERIOR_COLUMNS, PRIOR_SD, WIND_TERMS, normal_mixture_summary
 from hazeline.models.design import WIND_ONLY, FeatureSet
 from hazeline.models.linear import solve, squared_error
@@ -27,8 +29,13 @@ from hazeline.session import wide_partitions
 from hazeline.sources.workspace import broadcast_if_small, materialize
 from hazeline.vocabulary import SERIES
 
-# Between-site deviations that are tried, from practically complete pooling to practically none.
-_TAU_STEPS = 2.0 ** np.arange(-9, 3)
+# The first grid spans these binary logarithms of tau, from practically complete pooling to practically none.
+_FIRST_GRID = {"grid_low": -9.0, "grid_high": 2.0}
+_GRID_STEPS = 12
+# A posterior is resolved once it covers this many steps along every axis.
+_RESOLVED_STEPS = 6
+_MAX_ZOOMS = 8
+_SITES_AT_ONCE = 32
 _NOISE_PRIOR_ROWS = 4
 # Floor of the noise variance, as a share of the label's, for pollutants whose sites all fit exactly.
 _MIN_NOISE = 1e-9
@@ -77,34 +84,54 @@ def _site_summaries(df: DataFrame, features: FeatureSet, label: str) -> DataFram
     return sites.join(broadcast_if_small(materialize(scales)), "pollutant")
 
 
-def _likelihood(site: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Precision and shift of a site's likelihood, as a function of its standardised coefficients."""
-    spread, n = np.array(site["spread"]), site["n"]
-    mean = np.append(1.0, (np.array(site["mean"]) - site["centre"]) / spread)
-    products = n * np.outer(mean, mean)
-    products[1:, 1:] += np.reshape(site["scatter"], (len(spread), -1)) / np.outer(spread, spread)
-    pooled = spread[-1] ** 2 if site["pooled_noise"] is None else site["pooled_noise"]
-    noise = (site["rss"] + _NOISE_PRIOR_ROWS * pooled) / (site["dof"] + _NOISE_PRIOR_ROWS) / spread[-1] ** 2
-    products /= max(noise, _MIN_NOISE)
-    return products[:-1, :-1], products[:-1, -1]
+def _rows(sites: pa.RecordBatch, name: str) -> np.ndarray:
+    return sites[name].flatten().to_numpy().reshape(len(sites), -1)
+
+
+def _few_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, _SITES_AT_ONCE) for batch in batches for start in range(0, len(batch), _SITES_AT_ONCE))
+
+
+def _axes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """For each term, the binary logarithms of ``tau`` on a pollutant's grid."""
+    return np.linspace(*(rows[name][0].as_py() for name in _FIRST_GRID), _GRID_STEPS).T
+
+
+def _tau(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return 2.0 ** np.array(list(product(*_axes(rows))))
+
+
+def _likelihood(sites: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Precision and shift of each site's likelihood in its standardised coefficients, with an axis for the grid."""
+    n, rss, dof, pooled = (sites[name].to_numpy(zero_copy_only=False) for name in ("n", "rss", "dof", "pooled_noise"))
+    spread = _rows(sites, "spread")
+    mean = np.insert((_rows(sites, "mean") - _rows(sites, "centre")) / spread, 0, 1.0, axis=1)
+    products, scale = n[:, None, None] * mean[:, :, None] * mean[:, None], spread[:, :, None] * spread[:, None]
+    products[:, 1:, 1:] += _rows(sites, "scatter").reshape(scale.shape) / scale
+    variance = spread[:, -1] ** 2
+    noise = (rss + _NOISE_PRIOR_ROWS * np.where(np.isnan(pooled), variance, pooled)) / (dof + _NOISE_PRIOR_ROWS)
+    products /= np.maximum(noise / variance, _MIN_NOISE)[:, None, None]
+    return products[:, None, :-1, :-1], products[:, None, :-1, -1:]
 
 
 def _conditional_covariance(precision: np.ndarray, tau: np.ndarray) -> np.ndarray:
     return np.linalg.inv(precision + np.eye(tau.shape[1]) / tau[:, None] ** 2)
 
 
-def _evidence(site: dict, tau: np.ndarray) -> list[np.ndarray]:
-    """Per grid point, the constant, linear and quadratic term in ``mu`` of the site's log marginal likelihood."""
-    precision, shift = _likelihood(site)
+def _evidence(sites: pa.RecordBatch) -> list[np.ndarray]:
+    """Per grid point, the constant, linear and quadratic term in ``mu`` of the sites' log marginal likelihood."""
+    (precision, shift), tau = _likelihood(sites), _tau(sites)
     covariance = _conditional_covariance(precision, tau)
     mean = covariance @ shift
-    constant = (np.linalg.slogdet(covariance)[1] + mean @ shift) / 2 - np.log(tau).sum(axis=1)
-    return [constant, mean / tau**2, covariance @ precision / tau[:, :, None] ** 2]
+    constant = (np.linalg.slogdet(covariance)[1] + (mean * shift).sum(axis=(2, 3))) / 2 - np.log(tau).sum(axis=1)
+    terms = constant, mean / tau[:, :, None] ** 2, covariance @ precision / tau[:, :, None] ** 2
+    return [term.sum(axis=0).ravel() for term in terms]
 
 
-def _population(shares: pa.Table, tau: np.ndarray) -> Iterator[dict]:
-    """The grid points that matter, with their posterior weight and the normal posterior of ``mu`` at each."""
+def _population(shares: pa.Table) -> Iterator[dict]:
+    """The grid points that matter, with their weight and the normal posterior of ``mu``, and the grid around them."""
     constant, shift, precision = (np.sum(list_values(shares[name]), axis=0) for name in _EVIDENCE)
+    axes, tau = _axes(shares), _tau(shares)
     shift = shift.reshape(tau.shape)
     covariance = np.linalg.inv(precision.reshape(*tau.shape, -1) + np.eye(tau.shape[1]) / PRIOR_SD**2)
     mu = np.einsum("gij,gj->gi", covariance, shift)
@@ -112,30 +139,37 @@ def _population(shares: pa.Table, tau: np.ndarray) -> Iterator[dict]:
     log_weight = log_prior + constant + (np.linalg.slogdet(covariance)[1] + (mu * shift).sum(axis=1)) / 2
     weight = np.exp(log_weight - log_weight.max())
     used = weight > _NEGLIGIBLE_WEIGHT
+    steps, terms = np.argwhere(used.reshape([_GRID_STEPS] * len(axes))), np.arange(len(axes))
+    zoomed = {
+        "grid_low": axes[terms, np.maximum(steps.min(axis=0) - 1, 0)],
+        "grid_high": axes[terms, np.minimum(steps.max(axis=0) + 1, _GRID_STEPS - 1)],
+        "is_resolved": bool(np.ptp(steps, axis=0).min() + 1 >= _RESOLVED_STEPS),
+    }
     values = (weight / weight[used].sum(), tau, mu, covariance)
-    yield {name: value[used].ravel() for name, value in zip(_POPULATION, values)}
+    yield {name: value[used].ravel() for name, value in zip(_POPULATION, values)} | zoomed
 
 
-def _site_posterior(site: dict, population: dict, terms: Sequence[str]) -> Iterator[dict]:
-    weight = np.array(population["weight"])
-    tau, mu = (np.reshape(population[name], (len(weight), -1)) for name in ("tau", "mu"))
-    precision, shift = _likelihood(site)
+def _site_posteriors(sites: pa.RecordBatch, population: pa.RecordBatch, terms: Sequence[str]) -> Iterator[dict]:
+    """For each term, the result columns of some sites."""
+    weight = _rows(population, "weight")[0]
+    tau, mu = (_rows(population, name).reshape(len(weight), -1) for name in ("tau", "mu"))
+    precision, shift = _likelihood(sites)
     covariance = _conditional_covariance(precision, tau)
     pull = covariance / tau[:, None] ** 2
-    mean = covariance @ shift + np.einsum("gij,gj->gi", pull, mu)
-    covariance += pull @ np.reshape(population["mu_covariance"], pull.shape) @ pull.transpose(0, 2, 1)
+    mean = (covariance @ shift + pull @ mu[:, :, None])[..., 0]
+    covariance += pull @ _rows(population, "mu_covariance").reshape(pull.shape[1:]) @ pull.mT
 
-    centre, spread = np.array(site["centre"]), np.array(site["spread"])
+    centre, spread = _rows(sites, "centre")[0], _rows(sites, "spread")[0]
     to_units = spread[-1] * np.diag(np.append(1.0, 1 / spread[:-1]))
     to_units[0, 1:] = -spread[-1] * centre[:-1] / spread[:-1]
     for index, (term, row) in enumerate(zip(terms, to_units)):
         offset = 0.0 if index else centre[-1]
-        summary = normal_mixture_summary(weight, mean @ row + offset, np.sqrt(row @ covariance @ row))
-        yield {name: site[name] for name in (*SERIES, "n")} | summary | {
-            "term": term,
-            "population_mean": weight @ mu @ row + offset,
-            "between_site_sd": weight @ np.sqrt(tau**2 @ row**2),
-            "pooling": weight @ pull[:, index, index],
+        summary = normal_mixture_summary(weight, mean @ row + offset, np.sqrt(covariance @ row @ row))
+        yield {name: sites[name] for name in (*SERIES, "n")} | summary | {
+            "term": [term] * len(sites),
+            "population_mean": np.full(len(sites), weight @ mu @ row + offset),
+            "between_site_sd": np.full(len(sites), weight @ np.sqrt(tau**2 @ row**2)),
+            "pooling": pull[..., index, index] @ weight,
         }
 
 
@@ -150,35 +184,41 @@ def hierarchical_regression(
     """
     if len(terms) != len(features.names) + 1 or len(terms) > 4:
         raise ValueError("terms must name the intercept and the slope of each of at most three features")
-    tau = np.array(list(product(_TAU_STEPS, repeat=len(terms))))
     partitions = wide_partitions(df.sparkSession)
     n_shares, keys = min(partitions, _MAX_SHARES), ["pollutant", "_share"]
     sites = _site_summaries(df, features, label).selectExpr("*", f"pmod(xxhash64(site_code), {n_shares}) AS _share")
-    evidence_schema, evidence_arrow = output_schemas(sites, ["pollutant"], _arrays(_EVIDENCE))
+    evidence_schema, evidence_arrow = output_schemas(sites, ["pollutant"], _arrays([*_FIRST_GRID, *_EVIDENCE]))
     added = f"{POSTERIOR_COLUMNS}, population_mean double, between_site_sd double, pooling double"
     result_schema, result_arrow = output_schemas(sites, SERIES, added)
 
-    def rows_of_each_share(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
-        return ((row for batch in group for row in batch.to_pylist()) for group in sorted_groups(batches, keys))
-
     def add_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in rows_of_each_share(batches):
+        for share in sorted_groups(batches, keys):
             totals = [0.0] * len(_EVIDENCE)
-            for site in share:
-                totals = [total + term.ravel() for total, term in zip(totals, _evidence(site, tau))]
-            yield pa.RecordBatch.from_pylist([site | dict(zip(_EVIDENCE, totals))], evidence_arrow)
+            for some in _few_at_a_time(share):
+                totals = list(map(np.add, totals, _evidence(some)))
+            yield pa.RecordBatch.from_pylist([some[:1].to_pylist()[0] | dict(zip(_EVIDENCE, totals))], evidence_arrow)
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in rows_of_each_share(batches):
+        for share in sorted_groups(batches, keys):
             # The population has no site code, so it sorts ahead of the sites.
-            population = next(share)
-            for site in share:
-                yield pa.RecordBatch.from_pylist(list(_site_posterior(site, population, terms)), result_arrow)
+            first = next(share)
+            for some in _few_at_a_time(chain([first[1:]], share)):
+                for columns in _site_posteriors(some, first[:1], terms):
+                    yield pa.RecordBatch.from_pydict(columns, result_arrow)
 
     def by_share(rows: DataFrame) -> DataFrame:
         return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, "site_code")
 
-    evidence = by_share(sites).mapInArrow(add_evidence, evidence_schema)
-    populations = map_groups(evidence, ["pollutant"], lambda shares: _population(shares, tau), _arrays(_POPULATION))
-    copies = populations.selectExpr("*", f"explode(sequence(0L, {n_shares - 1})) AS _share")
+    corners = (f"array_repeat({literal(end)}, {len(terms)}) AS {name}" for name, end in _FIRST_GRID.items())
+    unresolved, resolved = sites.selectExpr("*", *corners), []
+    for zooms in range(_MAX_ZOOMS + 1):
+        evidence = by_share(unresolved).mapInArrow(add_evidence, evidence_schema)
+        columns = f"{_arrays([*_POPULATION, *_FIRST_GRID])}, is_resolved boolean"
+        populations = materialize(map_groups(evidence, ["pollutant"], _population, columns))
+        resolved.append(populations.where(f"is_resolved OR {zooms} = {_MAX_ZOOMS}").select("pollutant", *_POPULATION))
+        grids = populations.where("NOT is_resolved").select("pollutant", *_FIRST_GRID)
+        if not (n_grids := grids.count()):
+            break
+        unresolved = sites.join(broadcast_if_small(grids, n_grids), "pollutant")
+    copies = reduce(DataFrame.union, resolved).selectExpr("*", f"explode(sequence(0L, {n_shares - 1})) AS _share")
     return by_share(sites.unionByName(copies, allowMissingColumns=True)).mapInArrow(shrink, result_schema)

@@ -51,4 +51,16 @@ def test_partial_pooling_beats_separate_fits_on_small_sites(spark):
     assert large.pooling.max() < 0.2 < 0.4 < small.pooling.min()
     assert slopes.true.between(slopes.low, slopes.high).mean() > 0.85
     assert slopes.population_mean.iloc[0] == pytest.approx(-2, abs=0.25)
-    assert slopes.between_site_sd.iloc[0] == pytest.approx(0.3, abs=0.15)
+    assert slopes.between_site_sd.iloc[0] == pytest.approx(slopes.true.std(), rel=0.25)
+
+
+def test_many_sites_pin_down_their_spread(spark):
+    random, planted, parts = np.random.default_rng(8), {"a": 0.26, "b": 0.38, "c": 0.44}, []
+    for pollutant, deviation in planted.items():
+        rows, site = series(pollutant, "", "2012-01-01", 300 * 60, 1, drop=0), np.arange(300).repeat(60)
+        draws = random.normal(size=300)
+        slopes = -2 + deviation * draws / draws.std()
+        target = 20 + slopes[site] * (rows.wind_speed - 3) + random.normal(0, 1, len(rows))
+        parts.append(rows.assign(site_code=site.astype(str), target=target))
+    posterior = hierarchical_regression(frame(spark, pd.concat(parts), SCHEMAS["model_hours"])).where("term = 'c'")
+    assert dict(posterior.select("pollutant", "between_site_sd").collect()) == pytest.approx(planted, rel=0.05)
