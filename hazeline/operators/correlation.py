@@ -1,20 +1,27 @@
 """Linear and rank correlations of column pairs, each over the rows in which both columns have a value."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from hazeline.functions.arrow import list_values, map_groups, output_schemas
-from hazeline.functions.sql import all_present, exprs, stack
+from hazeline.functions.sql import all_present, exprs, is_in, stack, with_columns
 from hazeline.operators.quantiles import with_positions
-from hazeline.sources.workspace import broadcast_if_small, collect_metadata, materialize
+from hazeline.sources.workspace import MAX_BROADCAST_ROWS, broadcast_if_small, collect_metadata, materialize
 
 # Steps per column in an approximate ranking; the rank correlation is then off by less than 0.01.
 RANK_STEPS = 2048
 
+# A value is frequent if it fills over this share of its column, so there are never more than 10,000 of them.
+_FREQUENT_SHARE = 1e-4
+
+# The summaries of this many tasks are merged first, so that the last merge sees few even after a million tasks.
+_TASKS_PER_LANE = 1024
+
 # Takes a batch and its values by column. Returns what is correlated, indexed by column, partner column and row.
 _Operands = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
@@ -61,7 +68,7 @@ def _correlate(df: DataFrame, columns: Sequence[str], by: Sequence[str], **kinds
     """
     pairs = list(combinations(range(len(columns)), 2))
     nothing = np.tile(_NO_ROWS, (len(pairs) * len(kinds), 1))
-    schema, arrow_schema = output_schemas(df, by, "summary array<double>")
+    schema, arrow_schema = output_schemas(df, by, "_lane int, summary array<double>")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -74,16 +81,23 @@ def _correlate(df: DataFrame, columns: Sequence[str], by: Sequence[str], **kinds
                 used = ((a, b, rows[present[a, rows] & present[b, rows]]) for a, b in pairs)
                 parts = [_summarise(np.array([x[a, b][both], x[b, a][both]])) for a, b, both in used for x in operands]
                 totals[key] = _merge(np.array([totals.get(key, nothing), parts]))
-        rows = [dict(zip(by, key), summary=summary.ravel()) for key, summary in totals.items()]
+        lane = TaskContext.get().partitionId() // _TASKS_PER_LANE
+        rows = [dict(zip(by, key), _lane=lane, summary=summary.ravel()) for key, summary in totals.items()]
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    def merged(parts: pa.Table) -> np.ndarray:
+        return _merge(np.reshape([nothing.ravel(), *list_values(parts["summary"].drop_null())], (-1, *nothing.shape)))
+
     def finish(parts: pa.Table) -> Iterator[dict]:
-        summaries = np.reshape([nothing.ravel(), *list_values(parts["summary"].drop_null())], (-1, *nothing.shape))
-        for (a, b), own in zip(pairs, np.split(_merge(summaries), len(pairs))):
+        for (a, b), own in zip(pairs, np.split(merged(parts), len(pairs))):
             coefficients = dict(zip(kinds, map(_coefficient, own)))
             yield {"column_a": columns[a], "column_b": columns[b], "n": int(own[0, 0])} | coefficients
 
-    summaries = df.mapInArrow(summarise, schema)
+    def merge_lane(parts: pa.Table) -> list[dict]:
+        return [{"summary": merged(parts).ravel()}]
+
+    of_tasks = df.mapInArrow(summarise, schema)
+    summaries = map_groups(of_tasks, [*by, "_lane"], merge_lane, "summary array<double>").drop("_lane")
     if not by:
         # A blank summary lists all pairs even for an empty table.
         summaries = summaries.union(df.sparkSession.sql("SELECT NULL"))
@@ -92,7 +106,7 @@ def _correlate(df: DataFrame, columns: Sequence[str], by: Sequence[str], **kinds
 
 
 def _rank_table(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per distinct ``value`` of each column, its average rank among the rows that also have each partner.
+    """Per distinct ``value`` of each column, its count ``n`` and average rank among the rows with each partner.
 
     Ranks are scaled to between 0 and 1 and listed in the order of ``columns``.
     """
@@ -106,36 +120,50 @@ def _rank_table(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
     )
     ranks = ", ".join(f"({w}_below + {w} / 2) / greatest({w}_total, 1)" for w in weights)
     positions = with_positions(counts, [*by, "_column"], weights)
-    return positions.selectExpr(*by, "_column", "value", f"array({ranks}) AS ranks")
+    return positions.selectExpr(*by, "_column", "value", f"greatest({', '.join(weights)}) n", f"array({ranks}) ranks")
 
 
 def _with_exact_ranks(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    # Sensors report few distinct values, so the written rank tables are usually small enough to broadcast.
-    table = materialize(_rank_table(df, columns, by))
-    ranked, n_values = df.select(*by, *columns).where(all_present(by)), table.count()
+    """Add each column's ranks, by a broadcast where it has few distinct values, as sensors usually do.
+
+    Of a column with many, only the frequent values are broadcast. The remaining cells of all such columns then go
+    through a single join, in which no key is hot.
+    """
+    table, ranked, continuous = materialize(_rank_table(df, columns, by)), df.select(*by, *columns), []
+    sizes = {row[0]: row[1:] for row in collect_metadata(table.groupBy("_column").agg(*exprs("count(*)", "sum(n)")))}
     for index, name in enumerate(columns):
-        ranks = table.where(f"_column = {index}").selectExpr(*by, f"value AS {name}", f"ranks AS _ranks_{index}")
-        ranked = ranked.join(broadcast_if_small(ranks, n_values), [*by, name], "left")
-    return ranked
+        ranks, (n_values, n_cells) = table.where(f"_column = {index}"), sizes.get(index, (0, 0))
+        if n_values > MAX_BROADCAST_ROWS:
+            ranks, n_values = ranks.where(f"n > {_FREQUENT_SHARE * n_cells}"), round(1 / _FREQUENT_SHARE)
+            continuous.append(index)
+        ranks = ranks.selectExpr(*by, f"value AS {name}", f"ranks AS _ranks_{index}")
+        ranked = ranked.where(all_present(by)).join(broadcast_if_small(ranks, n_values), [*by, name], "left")
+    if not continuous:
+        return ranked
+    ranked = materialize(ranked.selectExpr("*", "monotonically_increasing_id() AS _row"))
+    unranked = ((str(index), f"IF(_ranks_{index} IS NULL, double({columns[index]}), NULL)") for index in continuous)
+    cells = ranked.selectExpr("_row", *by, stack(("_column", "value"), unranked))
+    found = cells.join(table.where(is_in("_column", continuous)).hint("merge"), [*by, "_column", "value"])
+    found = found.groupBy("_row").agg(*exprs("map_from_entries(collect_list(struct(_column, ranks))) AS _rare"))
+    filled = {f"_ranks_{index}": f"coalesce(_ranks_{index}, _rare[{index}])" for index in continuous}
+    return with_columns(ranked.join(found.hint("merge"), "_row", "left"), **filled).drop("_row", "_rare")
 
 
 def _approximate_ranks(df: DataFrame, columns: Sequence[str]) -> _Operands:
-    # Neighbouring values whose ranks all fall on the same steps are merged, which leaves at most
-    # RANK_STEPS rows per column and partner, however many distinct values there are.
-    steps = collect_metadata(
-        _rank_table(df, columns, ())
-        .groupBy(*exprs("_column", f"transform(ranks, rank -> floor(rank * {RANK_STEPS}))"))
-        .agg(*exprs("min(value) AS start", "min(ranks) AS ranks"))
-        .select("_column", "start", "ranks")
-    )
-    lookups = []
-    for index in range(len(columns)):
-        own = sorted((start, ranks) for column, start, ranks in steps if column == index)
-        starts = np.array([start for start, _ in own])
-        lookups.append((starts, np.array([[0.0] * len(columns), *(ranks for _, ranks in own)])))
+    """Rank each value among the quantiles of its column, which one pass sketches for each partner."""
+    pairs = list(permutations(range(len(columns)), 2))
+    steps = f"array({', '.join(f'{(step + 0.5) / RANK_STEPS}D' for step in range(RANK_STEPS))})"
+    cells = ((str(at), f"IF({columns[b]} IS NULL, NULL, double({columns[a]}))") for at, (a, b) in enumerate(pairs))
+    values = df.selectExpr(stack(("_pair", "value"), cells)).where("value IS NOT NULL").groupBy("_pair")
+    sketched = collect_metadata(values.agg(*exprs(f"percentile_approx(value, {steps}, {2 * RANK_STEPS})")))
+    quantiles = {pairs[index]: np.array(own) for index, own in sketched}
 
     def look_up(_batch: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
-        return np.array([ranks[starts.searchsorted(own, "right")].T for own, (starts, ranks) in zip(values, lookups)])
+        ranks = np.zeros((len(values), *values.shape))
+        for (a, b), own in quantiles.items():
+            # Adding both ends gives tied values the middle of the steps that they fill.
+            ranks[a, b] = own.searchsorted(values[a], "left") + own.searchsorted(values[a], "right")
+        return ranks
 
     return look_up
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from hazeline.operators import correlation
 from hazeline.operators.jumps import temperature_changes
 from hazeline.operators.outliers import sigma_clip
 from hazeline.operators.quantiles import tally, with_positions
@@ -12,8 +13,8 @@ from hazeline.operators.series import lag_by_time, with_group_stats
 from hazeline.operators.splits import chronological_split, random_split
 from hazeline.plans import datasets, evaluation, quality, weather_review
 from hazeline.plans.weather_review_sql import CLEANING_RETENTION
-from hazeline.sources.workspace import MAX_BROADCAST_ROWS, broadcast_if_small
-from tests.support import assert_same_rows, on_job, rows_of, run_sql
+from hazeline.sources.workspace import MAX_BROADCAST_ROWS, broadcast_if_small, materialize
+from tests.support import assert_same_rows, on_job, rows_of, run_sql, to_pandas
 
 N_ROWS = 40_000
 
@@ -82,6 +83,18 @@ def test_pooled_statistics_move_no_rows_unless_there_are_many_groups(one_series)
     assert rows_of(many.groupBy("n").count()) == [(1, 1), (3, N_ROWS - 1)]
 
 
+def test_one_continuous_column_forces_no_shuffle_for_the_ranks_of_the_others(cluster, monkeypatch):
+    coarse = [f"double(id % {steps}) AS by_{steps}" for steps in (2, 3, 10, 50, 360)]
+    rows = cluster.range(170_000).selectExpr(*coarse, "IF(id % 3 = 0, 0, id % 50 + sin(id)) AS fine")
+    written = []
+    monkeypatch.setattr(correlation, "materialize", lambda df: written.append(plan_of(df)) or materialize(df))
+    found, expected = correlation.spearman_matrix(rows, rows.columns), to_pandas(rows).corr("spearman")
+    assert written[-1].count("BroadcastHashJoin") == 6 and "hashpartitioning" not in written[-1]
+    assert "by_" not in "".join(re.findall(r"hashpartitioning\(.*", plan_of(found)))
+    for a, b, _, spearman in found.collect():
+        assert spearman == pytest.approx(expected[a][b], abs=1e-9)
+
+
 def test_lists_that_outgrow_a_broadcast_give_the_same_result(cluster, data_dir):
     report = weather_review.cleaning_retention(cluster, data_dir)
     assert "Broadcast" not in plan_of(report)
