@@ -1,5 +1,8 @@
 """Wall-clock time. Nothing here passes through a zoned timestamp, so the session time zone never matters."""
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from hazeline.functions.sql import literal, stack
 
 YEAR = "year(local_ts)"
@@ -33,6 +36,17 @@ def in_years(first: int, last: int) -> str:
     return f"local_ts >= TIMESTAMP_NTZ '{first:04}-01-01' AND local_ts < TIMESTAMP_NTZ '{last + 1:04}-01-01'"
 
 
+def in_months(months: Iterable[tuple[int, int]]) -> str:
+    """Months given as year and number, as a few timestamp ranges that reach the Parquet scan."""
+
+    def start(index: int) -> str:
+        return f"TIMESTAMP_NTZ '{index // 12:04}-{index % 12 + 1:02}-01'"
+
+    numbered = enumerate(sorted({12 * year + month - 1 for year, month in months}))
+    runs = ([index for _, index in run] for _, run in groupby(numbered, lambda pair: pair[1] - pair[0]))
+    return " OR ".join(f"(local_ts >= {start(run[0])} AND local_ts < {start(run[-1] + 1)})" for run in runs) or "false"
+
+
 def by_calendar_part() -> str:
     """Emit each row once per calendar part, as ``calendar_part`` and ``part_value``."""
     return stack(("calendar_part", "part_value"), ((literal(part), f"{part}(local_ts)") for part in CALENDAR_PARTS))

@@ -46,6 +46,11 @@ def matches(expr: str, pattern: str) -> str:
     return f"{expr} RLIKE {literal(anchored)}"
 
 
+def without_noise(expr: str) -> str:
+    """A number, or exactly 0 where it differs from 0 only by rounding."""
+    return f"IF(abs({expr}) < 1e-9, 0D, {expr})"
+
+
 def lookup(expr: str, table: Mapping, default: str = "NULL") -> str:
     """Map values through a small fixed table."""
     branches = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in table.items())

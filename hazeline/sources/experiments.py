@@ -1,10 +1,12 @@
 """Stores for what experiments produce: results, predictions, split data and fitted models."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.sql import literal
 from hazeline.operators.series import slice_series
-from hazeline.sources.filesystem import safe_name, safe_name_of
+from hazeline.sources.filesystem import Folder, safe_name, safe_name_of
 from hazeline.sources.incremental import KeyedTable
 from hazeline.sources.tables import declare_table, parquet_writer, read_table, replace_partitions
 from hazeline.vocabulary import SERIES
@@ -20,7 +22,8 @@ class ExperimentStore:
     def save(self, df: DataFrame, artifact: str, model: str) -> None:
         """Replace all that one model has of an artifact, also for pollutants that ``df`` has no rows of."""
         rows = df.drop("model").selectExpr(f"{literal(model)} AS model", "*")
-        declare_table(self.spark, f"{self.root}/{artifact}", rows.selectExpr("*", "model AS model_key").schema)
+        schema = rows.selectExpr("*", "model AS model_key").schema
+        declare_table(self.spark, f"{self.root}/{artifact}", schema, ["model_key", "pollutant"])
         parquet_writer(rows, ["pollutant"]).save(f"{self.root}/{artifact}/model_key={safe_name(model)}")
 
     def save_all(self, df: DataFrame, artifact: str) -> None:
@@ -37,6 +40,11 @@ class ExperimentStore:
             table = table.where(f"model_key = {literal(safe_name(model))}")
         return slice_series(table.drop("model_key"), pollutant, site)
 
+    def all_predictions(self, model: str | None = None) -> DataFrame:
+        """The test predictions, together with the hold-out ones if any were stored."""
+        held_out = ["holdout_predictions"] if Folder(self.spark, self.root).has("holdout_predictions") else []
+        return reduce(DataFrame.unionByName, (self.load(name, model) for name in ("predictions", *held_out)))
+
 
 class ModelStore:
     """Fitted models of one kind. They are plain tables, so loading them runs no stored code."""
@@ -54,6 +62,11 @@ class ModelStore:
         """All models, or those of one pollutant or site."""
         return slice_series(self._table.read(), pollutant, site)
 
+    def load_for(self, rows: DataFrame) -> DataFrame:
+        """The models of just the series that occur in some rows."""
+        series = rows.select(*SERIES).distinct()
+        return self._table.lookup(series, SERIES, self._table.next_batch()).join(series, list(SERIES), "left_semi")
+
     def is_empty(self) -> bool:
         """Whether nothing has been saved yet."""
         return not self._table.batches()

@@ -67,6 +67,10 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._fs.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.getFileStatus(self._root).isFile()
+
     def is_occupied(self, name: str = ".") -> bool:
         """Whether a name is taken by a file or by a folder with anything in it."""
         return self.has(name) and len(self._fs.listStatus(self._child(name))) > 0

@@ -6,13 +6,14 @@ and earlier batches are never touched.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.sql import is_in, over, with_columns
 from hazeline.sources.filesystem import Folder
-from hazeline.sources.tables import declare_table, parquet_writer, table_schema
+from hazeline.sources.tables import declare_table, parquet_writer, scan, table_schema
 from hazeline.sources.workspace import MAX_BROADCAST_ROWS, cached, collect_metadata
 
 
@@ -31,12 +32,18 @@ class BatchTable:
         self.partition_by = tuple(partition_by)
         self.cluster_by = tuple(cluster_by)
         self._folder = Folder(spark, self.path)
+        self._complete: list[int] = []
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        markers = self._folder.glob("batch=*/_SUCCESS")
-        numbers = sorted(int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        """The numbers of the complete batches, ascending.
+
+        The folder is not listed again for the batches before one that follows those already seen, since these
+        never change. A stream therefore lists its tables once, however long it runs.
+        """
+        if before is None or not self._complete or self._complete[-1] < before - 1:
+            markers = self._folder.glob("batch=*/_SUCCESS")
+            self._complete = sorted(int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return self._complete[: None if before is None else bisect_left(self._complete, before)]
 
     def next_batch(self) -> int:
         """The number after the last complete batch; a half-written batch is thus written again."""
@@ -44,49 +51,33 @@ class BatchTable:
 
     def write(self, df: DataFrame, batch: int) -> None:
         """Store ``df`` as the given batch."""
-        if batch < max(self.batches(), default=0):
+        earlier = self.batches(before=batch)
+        if self._complete and batch < self._complete[-1]:
             raise ValueError(f"{self.path} is already past batch {batch}; was the stream's checkpoint lost?")
-        declare_table(self.spark, self.path, df.schema)
-        if self.cluster_by:
-            df = df.sortWithinPartitions(*self.cluster_by)
-        parquet_writer(df, self.partition_by).save(f"{self.path}/batch={batch}")
+        declare_table(self.spark, self.path, df.schema, self.partition_by)
+        self._complete = earlier
+        parquet_writer(df, self.partition_by, sort_by=self.cluster_by).save(f"{self.path}/batch={batch}")
+        self._complete = [*earlier, batch]
 
     def read_with_batch(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all, with the ``batch`` that brought each."""
-        batches = self.batches() if batches is None else batches
-        reader = self.spark.read.schema(table_schema(self.spark, self.path).add("batch", "long"))
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        folders = (f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches))
+        return scan(self.spark, table_schema(self.spark, self.path).add("batch", "long"), *folders, basePath=self.path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, optionally as it was before some batch."""
         return self.read_with_batch(self.batches(before)).drop("batch")
 
-    def candidates(self, wanted: DataFrame, keys: Sequence[str], batches: Sequence[int]) -> DataFrame:
-        """Rows of some batches that include all whose ``keys`` occur in ``wanted``, found without a shuffle."""
-        layout = (*self.partition_by, *self.cluster_by)
-        touched = collect_metadata(wanted.groupBy(*layout).count())
-        rows = self.read_with_batch(batches)
-        for name in layout:
-            rows = rows.where(is_in(name, sorted({row[name] for row in touched})))
-        if sum(row["count"] for row in touched) <= MAX_BROADCAST_ROWS:
-            rows = rows.join(wanted.select(*keys).hint("broadcast"), list(keys), "left_semi")
-        return rows
-
 
-class KeyedTable(BatchTable):
-    """A table in which the rows that a batch has for a key replace all earlier rows of that key.
+class LogTable(BatchTable):
+    """An append-only table that is read again and again, and so keeps its batches few.
 
-    A batch stores only the keys that it changes, so writing costs no more as the table grows. To spare readers
-    a growing pile of batches, every 16th also absorbs the 15 before it, every 256th the 255 before it, and so on.
-    Key columns must not be null, and they must determine the partition and cluster columns.
+    Every 16th batch also absorbs the 15 before it, every 256th the 255 before it, and so on. A reader opens at most
+    15 batches per power of 16, and a row is rewritten once per power.
     """
 
     FAN_IN = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout):
-        super().__init__(spark, path, **layout)
-        self.keys = list(keys)
-
     def _first_absorbed(self, batch: int) -> int:
         span = 1
         while (batch + 1) % (span * self.FAN_IN) == 0:
@@ -94,15 +85,13 @@ class KeyedTable(BatchTable):
         return batch + 1 - span
 
     def _live_batches(self, before: int | None) -> list[int]:
-        live = []
-        for batch in self.batches(before):
-            live = [*(earlier for earlier in live if earlier < self._first_absorbed(batch)), batch]
+        batches, live = self.batches(before), []
+        while n_left := bisect_left(batches, self._first_absorbed(live[0])) if live else len(batches):
+            live.insert(0, batches[n_left - 1])
         return live
 
-    def _latest(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
-        if len(batches) > 1:
-            versions = versions.selectExpr("*", f"batch = max(batch) {over(self.keys)} AS _latest").where("_latest")
-        return versions.drop("batch", "_latest")
+    def _current(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
+        return versions.drop("batch")
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last batch needs, for the owner to expire."""
@@ -113,17 +102,43 @@ class KeyedTable(BatchTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows; filters on key columns reach the scan."""
         batches = self._live_batches(before)
-        return self._latest(self.read_with_batch(batches), batches)
+        return self._current(self.read_with_batch(batches), batches)
+
+    def lookup(self, wanted: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """Current rows that include all whose ``keys`` occur in ``wanted``, which has the layout columns too."""
+        layout, batches = (*self.partition_by, *self.cluster_by), self._live_batches(before)
+        rows = self.read_with_batch(batches)
+        if batches:
+            touched = collect_metadata(wanted.groupBy(*layout).count())
+            for name in layout:
+                rows = rows.where(is_in(name, sorted({row[name] for row in touched})))
+            if sum(row["count"] for row in touched) <= MAX_BROADCAST_ROWS:
+                rows = rows.join(wanted.select(*keys).hint("broadcast"), list(keys), "left_semi")
+        return self._current(rows, batches)
 
     def write(self, df: DataFrame, batch: int) -> None:
-        """Insert or replace the keys that ``df`` has rows for."""
-        absorbed = [earlier for earlier in self._live_batches(batch) if earlier >= self._first_absorbed(batch)]
-        if not absorbed:
-            super().write(df, batch)
-            return
-        with cached(df) as changes:
-            unchanged = self._latest(self.read_with_batch(absorbed), absorbed).join(changes, self.keys, "left_anti")
-            super().write(changes.unionByName(unchanged), batch)
+        """Store ``df`` as the given batch, together with the batches that this one absorbs."""
+        if absorbed := [earlier for earlier in self._live_batches(batch) if earlier >= self._first_absorbed(batch)]:
+            versions = df.selectExpr("*", f"{batch}L AS batch").unionByName(self.read_with_batch(absorbed))
+            df = self._current(versions, [*absorbed, batch]).hint("rebalance", *self.cluster_by)
+        super().write(df, batch)
+
+
+class KeyedTable(LogTable):
+    """A table in which the rows that a batch has for a key replace all earlier rows of that key.
+
+    A batch stores only the keys that it changes, so writing costs no more as the table grows. Key columns must
+    not be null, and they must determine the partition and cluster columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, **layout)
+        self.keys = list(keys)
+
+    def _current(self, versions: DataFrame, batches: Sequence[int]) -> DataFrame:
+        if len(batches) > 1:
+            versions = versions.selectExpr("*", f"batch = max(batch) {over(self.keys)} AS _latest").where("_latest")
+        return versions.drop("batch", "_latest")
 
     def merge(
         self,
@@ -139,13 +154,12 @@ class KeyedTable(BatchTable):
         columns in ``update``. Both see the incoming row's columns and the present row as the struct ``stored``.
         The columns in ``derive`` are then computed from each merged row.
         """
-        batches = self._live_batches(before=batch)
-        if not batches:
+        if not self.batches(before=batch):
             self.write(with_columns(df, **derive or {}), batch)
             return
         updated = {name: f"IF(stored IS NULL, {name}, {value})" for name, value in (update or {}).items()}
         with cached(df) as changes:
-            present = self._latest(self.candidates(changes, self.keys, batches), batches)
+            present = self.lookup(changes, self.keys, before=batch)
             stored = present.selectExpr(*self.keys, "struct(*) AS stored").hint("merge")
             matched = changes.join(stored, self.keys, "left").where(f"stored IS NULL OR ({when})")
             merged = with_columns(matched, **updated).selectExpr(*df.columns)

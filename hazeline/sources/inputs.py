@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.sql import with_columns
-from hazeline.session import apply_defaults
 from hazeline.vocabulary import RAW_WEATHER
 
 _WEATHER = "wind_dir double, wind_speed double, temperature double, pressure double, rel_hum double"
@@ -46,5 +45,4 @@ def nan_to_null(df: DataFrame, name: str) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the :data:`SCHEMAS` tables."""
-    apply_defaults(spark)
     return nan_to_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), name)

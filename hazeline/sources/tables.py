@@ -8,12 +8,41 @@ is written to only if it is empty. Keep nothing else inside a table's folder, si
 import json
 import posixpath
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from hazeline.functions.sql import is_in, with_columns
 from hazeline.sources.filesystem import Folder
 
+# Spark reads these folder values back as null. They are stored behind a "~", and so is any key that looks like that.
+_NULL_LOOKALIKES = ("", "__HIVE_DEFAULT_PARTITION__")
+
+_declaration_lock = Lock()
+
+
+def folder_value(key: str) -> str:
+    """How a text key is spelled in the name of its partition folder."""
+    return f"~{key}" if key.lstrip("~") in _NULL_LOOKALIKES else key
+
+
+def _respelled(df: DataFrame, schema: StructType, spelling: str) -> DataFrame:
+    keys = [field.name for field in schema if field.metadata.get("names_folders")]
+    is_odd = {key: is_in(f"trim(LEADING '~' FROM {key})", _NULL_LOOKALIKES) for key in keys}
+    changes = {key: f"IF({is_odd[key]}, {spelling.format(key)}, {key})" for key in keys}
+    return with_columns(df, **changes) if keys else df
+
+
+def with_layout(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    """A schema that records which of its text columns name folders."""
+
+    def marked(field: StructField) -> StructField:
+        is_key = field.name in partition_by and field.dataType == StringType()
+        return StructField(field.name, field.dataType, True, {"names_folders": True}) if is_key else field
+
+    return StructType(list(map(marked, schema)))
+
 
 class _SchemaHistory:
     """The schemas a table has had, in ``_schemas/<table>`` next to its folder."""
@@ -38,9 +67,12 @@ class _SchemaHistory:
             self._parent.publish_text(self._file(self._count + 1), schema.json())
 
 
-def declare_table(spark: SparkSession, path: str, schema: StructType) -> None:
+def declare_table(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> StructType:
     """Record the schema of a table before writing it; fails if a new table would cover existing files."""
-    _SchemaHistory(spark, path).declare(schema.toNullable())
+    declared = with_layout(schema.toNullable(), partition_by)
+    with _declaration_lock:
+        _SchemaHistory(spark, path).declare(declared)
+    return declared
 
 
 def table_schema(spark: SparkSession, path: str) -> StructType:
@@ -51,14 +83,24 @@ def table_schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromJson(json.loads(schema))
 
 
-def parquet_writer(df: DataFrame, partition_by: Sequence[str] = (), keep_others: bool = False) -> DataFrameWriter:
+def parquet_writer(
+    df: DataFrame,
+    partition_by: Sequence[str] = (),
+    keep_others: bool = False,
+    sort_by: Sequence[str] = (),
+    rebalance: bool = True,
+) -> DataFrameWriter:
     """A writer that replaces its target, or with ``keep_others`` only the partitions that it writes.
 
-    A layout by year has so many partitions that each task would write a heap of small files. It is rebalanced
-    first, which merges small partitions and spreads a hot one over many tasks. Other layouts need no shuffle.
+    A layout by year has so many partitions that each task would write a heap of small files. Unless the rows are
+    already dealt out by year, it is rebalanced first, which merges small partitions and spreads a hot one over many
+    tasks. Other layouts need no shuffle.
     """
-    if "year" in partition_by:
+    df = _respelled(df, with_layout(df.schema, partition_by), "concat('~', {})")
+    if rebalance and "year" in partition_by:
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     options = {
         "compression": "snappy",
@@ -73,25 +115,26 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
-def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    table = spark.read.schema(schema).parquet(str(path))
+def scan(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
+    """Read what :func:`parquet_writer` wrote, given the schema :func:`with_layout`."""
+    table = _respelled(spark.read.schema(schema).options(**options).parquet(*map(str, paths)), schema, "substr({}, 2)")
     return table if table.columns == schema.names else table.selectExpr(*schema.names)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write or replace a whole table and return it as read back."""
-    declare_table(df.sparkSession, path, df.schema)
+    schema = declare_table(df.sparkSession, path, df.schema, partition_by)
     parquet_writer(df, partition_by).save(str(path))
-    return _scan(df.sparkSession, path, df.schema)
+    return scan(df.sparkSession, schema, path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace the partitions that ``df`` has rows for, keep the others, and return the whole table."""
-    declare_table(df.sparkSession, path, df.schema)
+    schema = declare_table(df.sparkSession, path, df.schema, partition_by)
     parquet_writer(df, partition_by, keep_others=True).save(str(path))
-    return _scan(df.sparkSession, path, df.schema)
+    return scan(df.sparkSession, schema, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a table with its declared schema."""
-    return _scan(spark, path, table_schema(spark, path))
+    return scan(spark, table_schema(spark, path), path)

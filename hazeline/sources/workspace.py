@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from hazeline.sources.filesystem import Folder
+from hazeline.sources.tables import parquet_writer, scan, with_layout
 
 # Most rows that may be collected to describe a table: its partitions, or the columns of a pivot.
 MAX_METADATA_ROWS = 100_000
@@ -51,8 +52,8 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def _written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    parquet_writer(df, partition_by).mode("errorifexists").save(path)
+    return scan(df.sparkSession, with_layout(df.schema, partition_by), path)
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.functions.clock import MONTH, YEAR, in_years
+from hazeline.functions.clock import MONTH, YEAR, in_months
 from hazeline.functions.sql import exprs
 from hazeline.models.linear import predict_linear
 from hazeline.operators.metrics import ERROR, RELATIVE_ERROR
@@ -25,7 +25,7 @@ class HourScoring(StreamJob):
         self.predictions = BatchTable(spark, f"{out_dir}/predictions")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        scored = predict_linear(self.models.load(), rows, carry=["fitted_until"])
+        scored = predict_linear(self.models.load_for(rows), rows, carry=["fitted_until"])
         unseen = scored.where("fitted_until IS NULL OR local_ts > fitted_until")
         self.predictions.write(unseen.selectExpr(*SERIES_HOUR, "target AS y_true", "y_pred"), batch)
 
@@ -55,13 +55,13 @@ class ErrorMonitor(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, observed: DataFrame):
         super().__init__(spark, out_dir)
         self.observed = observed.selectExpr(*SERIES_HOUR, "target AS y_true")
-        self.scorecard = KeyedTable(spark, f"{out_dir}/scorecard", self._KEY)
+        self.scorecard = KeyedTable(spark, f"{out_dir}/scorecard", self._KEY, cluster_by=["year", "month"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        per_year = dict(collect_metadata(rows.groupBy(*exprs(YEAR)).count()))
-        observed = self.observed.where(" OR ".join(f"({in_years(year, year)})" for year in per_year) or "false")
+        months = collect_metadata(rows.groupBy(*exprs(YEAR, MONTH)).count())
+        observed = self.observed.where(in_months((year, month) for year, month, _ in months))
         arrived = (
-            broadcast_if_small(rows.where("y_pred IS NOT NULL"), sum(per_year.values()))
+            broadcast_if_small(rows.where("y_pred IS NOT NULL"), sum(n_rows for *_, n_rows in months))
             .join(observed, ["local_ts", *SERIES])
             .groupBy("model", *SERIES, *exprs(f"{YEAR} AS year", f"{MONTH} AS month"))
             .agg(*exprs(*(f"{total} AS {name}" for name, total in self._TOTALS.items())))

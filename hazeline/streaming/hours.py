@@ -11,7 +11,7 @@ from hazeline.operators.features import daily_stats
 from hazeline.operators.jumps import temperature_changes
 from hazeline.operators.panels import union_years
 from hazeline.session import run_concurrently
-from hazeline.sources.incremental import BatchTable, KeyedTable
+from hazeline.sources.incremental import BatchTable, KeyedTable, LogTable
 from hazeline.sources.workspace import cached
 from hazeline.streaming.job import StreamJob
 from hazeline.vocabulary import SERIES, SERIES_HOUR, SITE_HOUR, WEATHER
@@ -51,14 +51,14 @@ class WeatherJoin(StreamJob):
     """Joins concentrations with the usable weather of their site and hour, whichever of the two arrives first.
 
     Without a watermark, a stream-stream join would hold both streams in executor state for ever. Here arrivals
-    are stored by week, and a pair is appended by the batch that brings its later half.
+    are stored by year and week, and a pair is appended by the batch that brings its later half.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, excluded_months: DataFrame):
         super().__init__(spark, out_dir)
         self.excluded_months = excluded_months
-        self.weather = BatchTable(spark, f"{out_dir}/weather_seen", cluster_by=["week"])
-        self.pollutants = BatchTable(spark, f"{out_dir}/pollutants_seen", cluster_by=["week"])
+        self.weather = LogTable(spark, f"{out_dir}/weather_seen", partition_by=["year"], cluster_by=["week"])
+        self.pollutants = LogTable(spark, f"{out_dir}/pollutants_seen", partition_by=["year"], cluster_by=["week"])
         self.joined = BatchTable(spark, f"{out_dir}/joined")
 
     @staticmethod
@@ -67,25 +67,24 @@ class WeatherJoin(StreamJob):
         return union_years(pollutants, weather)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        measured = (*SERIES_HOUR, "parameter_name", "concentration")
-        weather = clean_weather(rows.where("pollutant IS NULL"), self.excluded_months).select(*SITE_HOUR, *WEATHER)
-        arrivals = {self.weather: weather, self.pollutants: rows.where("concentration IS NOT NULL").select(*measured)}
-        writes = (partial(table.write, df.selectExpr("*", f"{WEEK} AS week"), batch) for table, df in arrivals.items())
-        run_concurrently(self.spark, writes)
-
-        def pairs(arrived_in: BatchTable, other: BatchTable, before: int) -> DataFrame:
-            arrived = arrived_in.read_with_batch([batch])
-            partners = other.candidates(arrived, SITE_HOUR, other.batches(before)).hint("merge")
+        measured, layout = (*SERIES_HOUR, "parameter_name", "concentration"), (f"{YEAR} AS year", f"{WEEK} AS week")
+        usable = clean_weather(rows.where("pollutant IS NULL"), self.excluded_months)
+
+        def pairs(arrived: DataFrame, other: LogTable, before: int) -> DataFrame:
+            partners = other.lookup(arrived, SITE_HOUR, before).hint("merge")
             return arrived.join(partners, ["local_ts", "site_code"]).select(*measured, *WEATHER)
 
-        new_concentrations, new_weather = run_concurrently(
-            self.spark,
-            [
-                partial(pairs, self.pollutants, self.weather, before=batch + 1),
-                partial(pairs, self.weather, self.pollutants, before=batch),
-            ],
-        )
-        self.joined.write(new_concentrations.union(new_weather), batch)
+        with (
+            cached(usable.selectExpr(*SITE_HOUR, *WEATHER, *layout)) as weather,
+            cached(rows.where("concentration IS NOT NULL").selectExpr(*measured, *layout)) as pollutants,
+        ):
+            writes = partial(self.weather.write, weather, batch), partial(self.pollutants.write, pollutants, batch)
+            run_concurrently(self.spark, writes)
+            halves = (
+                partial(pairs, pollutants, self.weather, before=batch + 1),
+                partial(pairs, weather, self.pollutants, before=batch),
+            )
+            self.joined.write(union_years(*run_concurrently(self.spark, halves)), batch)
 
     def result(self) -> DataFrame:
         return self.joined.read()
@@ -100,15 +99,25 @@ class TemperatureAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.history = BatchTable(spark, f"{out_dir}/history", cluster_by=["year"])
-        self.edges = BatchTable(spark, f"{out_dir}/year_edges")
-        self.alerts = KeyedTable(spark, f"{out_dir}/alerts", ["local_ts", "site_code"])
+        self.history = LogTable(spark, f"{out_dir}/history", partition_by=["year"])
+        self.edges = KeyedTable(spark, f"{out_dir}/year_edges", ["site_code", "year"])
+        self.alerts = KeyedTable(spark, f"{out_dir}/alerts", ["local_ts", "site_code"], cluster_by=["week"])
 
-    def _neighbourhood(self, batch: int) -> DataFrame:
+    def _neighbourhood(self, arrived: DataFrame, batch: int) -> DataFrame:
         """The batch's readings, flagged ``is_new``, among all earlier ones that can be their neighbours."""
-        arrived, site_year = self.history.read_with_batch([batch]), ["site_code", "year"]
+        columns, site_year = (*SITE_HOUR, "temperature"), self.edges.keys
+        new = arrived.selectExpr(*columns, "true AS is_new")
+        if not self.history.batches(before=batch):
+            return new
+        touched = arrived.select(*site_year).distinct()
+        same_years = self.history.lookup(touched, site_year, batch).join(touched, site_year, "left_semi")
+        of_sites = self.edges.lookup(touched, ["site_code"], batch).join(touched, "site_code", "left_semi")
         ends = stack(("local_ts", "temperature"), [("first_ts", "first_value"), ("last_ts", "last_value")])
-        edges = arrived.groupBy(*site_year).agg(
+        other_years = of_sites.join(touched, site_year, "left_anti").selectExpr("site_code", ends)
+        return new.union(union_years(same_years, other_years).selectExpr(*columns, "false"))
+
+    def _update_edges(self, arrived: DataFrame, batch: int) -> None:
+        edges = arrived.groupBy(*self.edges.keys).agg(
             *exprs(
                 "min(local_ts) AS first_ts",
                 "min_by(temperature, local_ts) AS first_value",
@@ -116,33 +125,33 @@ class TemperatureAlerts(StreamJob):
                 "max_by(temperature, local_ts) AS last_value",
             )
         )
-        self.edges.write(edges.selectExpr(*site_year, ends), batch)
-        columns = (*SITE_HOUR, "temperature")
-        new, earlier_batches = arrived.selectExpr(*columns, "true AS is_new"), self.history.batches(before=batch)
-        if not earlier_batches:
-            return new
-        touched = self.edges.read_with_batch([batch])
-        same_years = self.history.candidates(touched, site_year, earlier_batches)
-        other_years = self.edges.read(before=batch).join(touched, "site_code", "left_semi")
-        earlier = union_years(
-            same_years.join(touched, site_year, "left_semi"), other_years.join(touched, site_year, "left_anti")
-        )
-        return new.union(earlier.selectExpr(*columns, "false"))
+        update = {
+            name: f"IF({end}_ts {beyond} stored.{end}_ts, {name}, stored.{name})"
+            for end, beyond in (("first", "<"), ("last", ">"))
+            for name in (f"{end}_ts", f"{end}_value")
+        }
+        self.edges.merge(edges, batch, update)
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        measured = rows.where("temperature IS NOT NULL").selectExpr(*SITE_HOUR, "temperature", f"{YEAR} AS year")
-        self.history.write(measured, batch)
-        changes = temperature_changes(self._neighbourhood(batch), carry=["is_new"])
+    def _update_alerts(self, arrived: DataFrame, batch: int) -> None:
+        changes = temperature_changes(self._neighbourhood(arrived, batch), carry=["is_new"])
         # An earlier reading behind a new one is rewritten even if it is no jump, in case it was one before.
         affected = changes.where("IF(is_new, is_jump, previous_is_new)").selectExpr(
-            *SITE_HOUR, "previous_ts", "jump_c", "severe", "is_jump AS active"
+            *SITE_HOUR, "previous_ts", "jump_c", "severe", "is_jump AS active", f"{WEEK} AS week"
         )
         if not self.alerts.batches(before=batch):
             self.alerts.write(affected, batch)
             return
         with cached(affected) as verdicts:
-            withdrawn = verdicts.where("NOT active").join(self.alerts.read(before=batch), list(SITE_HOUR), "left_semi")
+            calm = verdicts.where("NOT active")
+            withdrawn = calm.join(self.alerts.lookup(calm, SITE_HOUR, batch), list(SITE_HOUR), "left_semi")
             self.alerts.write(verdicts.where("active").unionByName(withdrawn), batch)
 
+    def process(self, rows: DataFrame, batch: int) -> None:
+        measured = rows.where("temperature IS NOT NULL").selectExpr(*SITE_HOUR, "temperature", f"{YEAR} AS year")
+        with cached(measured) as arrived:
+            self.history.write(arrived, batch)
+            updates = (partial(update, arrived, batch) for update in (self._update_edges, self._update_alerts))
+            run_concurrently(self.spark, updates)
+
     def result(self) -> DataFrame:
-        return self.alerts.read().where("active").drop("active")
+        return self.alerts.read().where("active").drop("active", "week")

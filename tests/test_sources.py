@@ -2,6 +2,7 @@
 
 import io
 from datetime import datetime, timezone
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -10,15 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.sources import measurements
-from hazeline.sources.archives import scan_archives
-from hazeline.sources.csv_chunks import csv_chunks
-from hazeline.sources.downloads import fetch
+from hazeline.plans.files import read_measurement_files
+from hazeline.sources import archives, measurements
+from hazeline.sources.csv_chunks import csv_chunks, parse_chunk
 from hazeline.sources.experiments import ExperimentStore, ModelStore
-from hazeline.sources.incremental import BatchTable, KeyedTable
+from hazeline.sources.filesystem import Folder
+from hazeline.sources.incremental import BatchTable, KeyedTable, LogTable
 from hazeline.sources.legacy import read_older_dataset
 from hazeline.sources.tables import read_table, replace_partitions, write_table
-from hazeline.sources.workspace import materialize, shared_folder
+from hazeline.sources.workspace import materialize, scratch_tables, shared_folder
 from tests.brute_force import csv_rows
 from tests.network import CSV_HEADER, zipped
 from tests.support import frame, rows_of
@@ -35,11 +36,27 @@ def test_chunks_hold_the_same_records_as_the_whole_file(text, with_mark, chunk_b
     assert records == whole[1:]
 
 
-def test_zipped_and_unpacked_files_read_alike_and_a_long_one_is_shared_out(spark, tmp_path):
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.text('aé\ufeff ,,""\n\n\r', max_size=40), st.sampled_from(["x", "x,y", "y,z,x"]))
+def test_records_are_split_as_the_standard_library_splits_them(text, header):
+    names, *records = csv_rows(content := f"{header}\n{text}".encode())
+    found = {}
+    for head, record_no, chunk in csv_chunks(io.BytesIO(content)):
+        fitting, misfits = parse_chunk(head, chunk, ["x", "y"])
+        found |= {record_no + at: fields for at, fields in misfits.items()}
+        found |= {record_no + row["position"]: (row["x"], row["y"]) for row in fitting.to_pylist()}
+    expected = (tuple(map(dict(zip(names, row)).get, "xy")) if len(row) == len(names) else row for row in records)
+    assert found == dict(enumerate(expected, 1))
+
+
+def test_zipped_and_unpacked_files_read_alike_and_a_long_one_is_shared_out(spark, tmp_path, monkeypatch):
     text = "\n".join([CSV_HEADER, *(f'A,"B\nC",{site},Ozone,1,2012-01-01,05:00,0.5,' for site in range(300))])
     (tmp_path / "a b.csv").write_text(text)
     (tmp_path / "a b.zip").write_bytes(zipped(("a b.csv", text)))
-    in_chunks = measurements.archive_entries(scan_archives(spark, str(tmp_path)), chunk_bytes=500)
+    (tmp_path / "cut.zip").write_bytes(zipped(("a b.csv", text))[:-30])
+    with monkeypatch.context() as as_if_large:
+        as_if_large.setattr(archives, "_MAX_KEPT_BYTES", 0)
+        in_chunks = measurements.read_zipped_csv(spark, str(tmp_path), chunk_bytes=500)
     readers = (measurements.read_measurements_csv, measurements.read_zipped_csv)
     plain, *others = (
         rows_of(measurements.records(entries).drop("file_path"))
@@ -48,20 +65,7 @@ def test_zipped_and_unpacked_files_read_alike_and_a_long_one_is_shared_out(spark
     assert [(row[1], row[4]) for row in plain] == [(site + 1, site) for site in range(300)]
     assert others == [plain, plain]
     assert in_chunks.where("kind = 'record'").selectExpr("spark_partition_id()").distinct().count() > 4
-
-
-def test_fetching_skips_what_it_has_and_retries_what_failed(spark, tmp_path):
-    (tmp_path / "a.zip").write_bytes(b"first")
-    wanted = frame(spark, [(stem, (tmp_path / f"{stem}.zip").as_uri()) for stem in "ab"], "stem string, url string")
-
-    def statuses() -> list[tuple]:
-        return rows_of(fetch(wanted, f"{tmp_path}/compressed", connections=2).select("stem", "status"))
-
-    assert statuses() == [("a", "fetched"), ("b", "failed")]
-    for stem in "ab":
-        (tmp_path / f"{stem}.zip").write_bytes(b"second")
-    assert statuses() == [("a", "fetched"), ("b", "fetched")]
-    assert [path.read_bytes() for path in sorted(tmp_path.glob("compressed/files/*"))] == [b"first", b"second"]
+    assert read_measurement_files(spark, "unused", files_dir=str(tmp_path)).count() == 600
 
 
 def test_older_datasets_get_present_names_units_and_wall_clock_times(spark, tmp_path):
@@ -82,6 +86,26 @@ def test_tables_replace_all_or_some_partitions_and_may_be_empty(spark, tmp_path)
     assert read_table(spark, path).dtypes == rows.dtypes and read_table(spark, path).count() == 0
 
 
+def test_keys_that_a_folder_name_cannot_hold_survive_every_write(spark, tmp_path):
+    keys = ["", "~", "~~x", "__HIVE_DEFAULT_PARTITION__", None, "007"]
+    rows = frame(spark, [("m", key, "s") for key in keys], "model string, pollutant string, site_code string")
+    log, store = BatchTable(spark, tmp_path / "log", ["pollutant"]), ExperimentStore(spark, tmp_path)
+    log.write(rows, 0)
+    store.save(rows, "results", "m")
+    write_table(rows, tmp_path / "table", ["pollutant"])
+    scratch = materialize(rows, ["pollutant"])
+    for stored in (read_table(spark, tmp_path / "table"), scratch, log.read(), store.load("results")):
+        assert rows_of(stored) == rows_of(rows)
+    assert rows_of(store.load("results", "m", "")) == [("m", "", "s")]
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        files = [Path(path.removeprefix("file://")) for path in store(spark.range(3)).inputFiles()]
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 @pytest.mark.parametrize("target", ["mine", "mine/notes.txt"])
 def test_what_is_not_a_table_is_never_written_over(spark, tmp_path, target):
     (tmp_path / "mine").mkdir()
@@ -124,6 +148,17 @@ def test_a_keyed_table_merges_across_compactions_and_replays(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/sums/batch={batch}" for batch in (0, 1, 2)]
 
 
+def test_a_history_of_fifty_batches_is_listed_once_and_read_from_few_files(spark, tmp_path, monkeypatch):
+    history, listings, glob, opened = LogTable(spark, tmp_path / "log"), [], Folder.glob, []
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: listings.append(pattern) or glob(folder, pattern))
+    for batch in range(50):
+        history.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+        opened.append(len(history.read(before=batch + 1).inputFiles()))
+    assert max(opened) <= 17 and opened[-1] == 5 and listings.count("batch=*/_SUCCESS") <= 2
+    assert rows_of(history.lookup(spark.range(3, 60, 45), ["id"], before=50)) == [(3,), (48,)]
+    assert rows_of(history.read()) == rows_of(spark.range(50))
+
+
 def test_saving_a_model_replaces_all_its_artifacts_and_no_others(spark, tmp_path):
     store, columns = ExperimentStore(spark, tmp_path), "model string, pollutant string, site_code string"
     rows = frame(spark, [(model, pollutant, "s") for model in ("a/b", "A/B") for pollutant in ("01", "02")], columns)

@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazeline.plans import streams, streams_sql
+from hazeline.sources.experiments import ModelStore
 from hazeline.sources.inputs import SCHEMAS, load, nan_to_null
-from hazeline.streaming.forecasts import ErrorMonitor
+from hazeline.streaming.forecasts import ErrorMonitor, HourScoring
 from hazeline.streaming.hours import DailyStats, TemperatureAlerts, WeatherJoin
 from hazeline.streaming.readings import ArchiveIngest, SiteCoverage, WeatherPanel
 from tests.network import zipped
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, on_job, rows_of, run_sql
 
 
 def shuffled_stream(spark, data_dir: str, name: str, folder: Path):
@@ -66,12 +67,35 @@ def test_a_resumed_stream_ends_with_the_batch_result(name, run, data_dir):
     assert_same_rows(run.table, run_sql(getattr(streams_sql, f"STREAM_{name.upper()}"), data_dir))
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, data_dir, tmp_path):
+@on_job(streams.stream_score_hours)
+def test_resumed_scoring_ends_like_an_unbroken_one(run, spark, data_dir, tmp_path):
+    models = ModelStore(spark, run.out_dir / "ridge_models")
+    resumed = crashing_once(lambda spark, out, _: HourScoring(spark, out, models), "model_hours")
+    assert_same_rows(resumed(spark, data_dir, tmp_path), run.table)
+
+
+@on_job(streams.stream_archive_ingest)
+def test_resumed_ingest_ends_like_an_unbroken_one(run, spark, data_dir, tmp_path):
+    resumed = crashing_once(lambda spark, out, _: ArchiveIngest(spark, out), "archives")
+    assert_same_rows(resumed(spark, data_dir, tmp_path), run.table)
+    assert ArchiveIngest(spark, tmp_path / "job").raw.read().count() == run.rows.n_records.sum()
+
+
+def test_a_table_may_grow_file_by_file_under_one_checkpoint(spark, data_dir, tmp_path):
+    table, folder = pq.read_table(f"{data_dir}/pollutant_hours.parquet"), tmp_path / "live/pollutant_hours.parquet"
+    folder.mkdir(parents=True)
+    for index, rows in enumerate(np.array_split(np.arange(len(table)), 3)):
+        pq.write_table(table.take(rows), folder / f"{index}.parquet")
+        pq.write_table(table[: rows[-1] + 1], tmp_path / "pollutant_hours.parquet")
+        result = streams.stream_daily_stats(spark, f"{tmp_path}/live", f"{tmp_path}/out")
+        assert_same_rows(result, run_sql(streams_sql.STREAM_DAILY_STATS, tmp_path))
+
+
+def test_a_partitioned_table_is_replayed_with_its_partition_columns(spark, data_dir, tmp_path):
     table = pq.read_table(f"{data_dir}/pollutant_hours.parquet")
     pq.write_to_dataset(table, tmp_path / "pollutant_hours.parquet", ["pollutant"])
     result = streams.stream_daily_stats(spark, str(tmp_path), f"{tmp_path}/out", batches=2)
     assert_same_rows(result, run_sql(streams_sql.STREAM_DAILY_STATS, data_dir))
-    assert not (tmp_path / "out/incoming").exists()
 
 
 def test_a_late_reading_withdraws_or_corrects_an_alert(spark, tmp_path):
