@@ -5,7 +5,8 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +14,11 @@ from hazeline import plans
 from hazeline.session import build_session
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in :mod:`hazeline.plans` that need no more than a session and the input folder."""
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules that need no more than a session and the input folder."""
     jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
             if required == ["spark", "data_dir"] and not name.startswith("_"):
@@ -25,6 +26,12 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(jobs.items()))
 
 
+def available_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs in :mod:`hazeline.plans`."""
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(importlib.import_module(module.name) for module in found)
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -45,7 +52,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="hazeline",
-        description="Run a job on hourly air-quality and weather tables.",
+        description="Run a job on a folder of Parquet tables.",
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -58,9 +65,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    jobs = available_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    """Run one of ``jobs``, by default of the :func:`available_jobs`."""
+    jobs = jobs or available_jobs()
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     parameters = dict(list(inspect.signature(jobs[args.job]).parameters.items())[2:])

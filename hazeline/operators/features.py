@@ -1,6 +1,7 @@
 """Calendar and history features for forecasting."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from hazeline.operators.cleaning import drop_incomplete
 from hazeline.operators.outliers import sigma_clip
 from hazeline.operators.scaling import minmax_scale
 from hazeline.operators.series import BLOCK, lag_columns, lag_name, with_history, without_history
-from hazeline.sources.workspace import materialize
+from hazeline.sources.workspace import cached
 from hazeline.vocabulary import SERIES
 
 # Statistics of a day, as SQL aggregates in which ``{}`` stands for the column.
@@ -69,12 +70,14 @@ def prev_day_features(
     return dated.join(previous.hint("shuffle_hash"), [*by, "_date"], "left").selectExpr(*df.columns, "_day.*")
 
 
-def build_features(hours: DataFrame, previous_day: bool = True) -> DataFrame:
+@contextmanager
+def build_features(hours: DataFrame, previous_day: bool = True) -> Iterator[DataFrame]:
     """The rows that the tree models learn from, with their lags, yesterday's statistics and scaled ``y_true``.
 
     Outliers go first, so they never enter a lag or a statistic; rows that lack a lag go last, so they still
     count towards their day. A row with a 24-hour lag always has data for the day before, which lets clipping,
-    lags and daily statistics share one shuffle of the hours.
+    lags and daily statistics share one shuffle of the hours. Scaling and splitting look at the result more than
+    once, so it is cached until the block ends; write what you need of it there.
     """
     history = lag_columns("target", LAG_DAYS, SERIES)
     if previous_day:
@@ -82,4 +85,5 @@ def build_features(hours: DataFrame, previous_day: bool = True) -> DataFrame:
         history += [f"{stat.format('target')} {yesterday} AS prev_{name}" for name, stat in DAILY_STATISTICS.items()]
     clipped = sigma_clip(with_history(hours, max(LAG_DAYS)))
     complete = drop_incomplete(without_history(clipped.selectExpr("*", *history)), LAGS)
-    return minmax_scale(materialize(complete), {"y_true": "target"})
+    with cached(complete) as rows:
+        yield minmax_scale(rows, {"y_true": "target"})

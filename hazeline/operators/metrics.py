@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import DATE
-from hazeline.functions.sql import all_present, exprs, literal
+from hazeline.functions.sql import all_present, exprs, literal, without_noise
 from hazeline.operators.profiling import describe
 from hazeline.operators.quantiles import exact_medians, fits_in_memory, side_by_side
 from hazeline.vocabulary import ALL
@@ -29,9 +29,6 @@ _MEDIANS = {"mdae": f"abs({ERROR})", "mdape": RELATIVE_ERROR}
 
 ALL_METRICS = ("n", "mae", "mse", "mdae", "r2", "mape", "mdape", "mean_true", "mean_pred")
 
-# A daily mean at or below this is zero up to rounding, and no base for a percentage.
-_SMALLEST_DAILY_MEAN = 1e-9
-
 
 def align_predictions(truth: DataFrame, forecasts: DataFrame, how: str = "inner") -> DataFrame:
     """Give each forecast the ``target`` of its pollutant, site and hour as ``y_true``.
@@ -81,10 +78,16 @@ def percentage_errors(predictions: DataFrame, by: Sequence[str], max_group_rows:
     return scorecard(predictions, by, ("n", "n_positive", "mape", "mdape"), max_group_rows)
 
 
+def daily_series(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and ``local_date``: the ``n`` hours that have both values, their ``mean_true`` and ``mean_pred``."""
+    means = (f"{without_noise(f'avg(y_{name})')} AS mean_{name}" for name in ("true", "pred"))
+    days = predictions.where(all_present(["y_true", "y_pred"])).groupBy(*by, F.expr(f"{DATE} AS local_date"))
+    return days.agg(*exprs("count(*) AS n", *means))
+
+
 def daily_errors(predictions: DataFrame, by: Sequence[str], max_group_rows: int | None = None) -> DataFrame:
-    """Percentage errors of daily means: truth and forecast are averaged per day before they are compared."""
-    truth = f"IF(avg(y_true) > {literal(_SMALLEST_DAILY_MEAN)}, avg(y_true), 0)"
-    days = predictions.groupBy(*by, F.expr(DATE)).agg(*exprs(f"{truth} AS y_true", "avg(y_pred) AS y_pred"))
+    """Percentage errors of the :func:`daily_series`: hours are averaged per day before they are compared."""
+    days = daily_series(predictions, by).selectExpr(*by, "mean_true AS y_true", "mean_pred AS y_pred")
     return percentage_errors(days, by, max_group_rows).withColumnsRenamed({"n": "n_days", "n_positive": "n_scored"})
 
 

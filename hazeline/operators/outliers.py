@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.functions.sql import exprs
 from hazeline.operators.series import with_group_stats
-from hazeline.sources.workspace import broadcast_if_small, materialize
+from hazeline.sources.workspace import broadcast_if_small, materialize, scratch_tables
 from hazeline.vocabulary import CLIP_SIGMAS, SERIES
 
 
@@ -57,9 +57,8 @@ def repeated_clip_report(
 ) -> DataFrame:
     """Apply the sigma rule until it removes nothing more, so that large spikes cannot hide smaller ones.
 
-    The kept rows of a group are always those below one ceiling, so only a row per group is carried from pass
-    to pass, and each pass aggregates just the groups that are still shrinking. In the result, the kept rows
-    are those up to ``max_kept``.
+    The table is read twice. After that, each pass carries on only the remaining rows of the groups that are still
+    shrinking. In the result, the kept rows are those up to ``max_kept``.
     """
     kept = exprs(
         "count(*) AS n_kept",
@@ -70,13 +69,15 @@ def repeated_clip_report(
     values = df.select(*by, column)
     state = values.groupBy(*by).agg(*exprs("count(*) AS n_rows"), *kept)
     settled = []
-    for passes in count():
-        state = materialize(state)
-        settled.append(state.where("(max_kept >= upper_limit) IS NOT TRUE").selectExpr("*", f"{passes} AS n_rounds"))
-        shrinking = state.where("max_kept >= upper_limit").selectExpr(*by, "n_rows", "upper_limit AS _ceiling")
-        if not (n_shrinking := shrinking.count()):
-            break
-        below = values.join(broadcast_if_small(shrinking, n_shrinking), list(by)).where(f"{column} < _ceiling")
-        state = below.groupBy(*by, "n_rows").agg(*kept)
+    with scratch_tables(df.sparkSession) as store:
+        for passes in count():
+            state = materialize(state).selectExpr("*", f"{passes} AS n_rounds")
+            settled.append(state.where("(max_kept >= upper_limit) IS NOT TRUE"))
+            shrinking = state.where("max_kept >= upper_limit").selectExpr(*by, "n_rows", "upper_limit AS _ceiling")
+            if not (n_shrinking := shrinking.count()):
+                break
+            values = values.select(*by, column).join(broadcast_if_small(shrinking, n_shrinking), list(by))
+            values = store(values.where(f"{column} < _ceiling"))
+            state = values.groupBy(*by, "n_rows").agg(*kept)
     report = reduce(DataFrame.unionByName, settled)
     return report.select(*by, "n_rows", "n_kept", "n_rounds", "mean_kept", "max_kept", "upper_limit")

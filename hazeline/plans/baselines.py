@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.sql import with_columns
-from hazeline.operators.features import build_features
 from hazeline.operators.metrics import regression_metrics, site_and_pooled_scorecard
-from hazeline.operators.scaling import minmax_scale
 from hazeline.operators.series import hours_spanned, lag_by_time
-from hazeline.operators.splits import IS_TRAIN
+from hazeline.operators.splits import IS_HOLDOUT, IS_TRAIN
 from hazeline.sources.experiments import ExperimentStore
 from hazeline.sources.inputs import load
-from hazeline.sources.workspace import materialize, output_folder
+from hazeline.sources.workspace import output_folder
 from hazeline.vocabulary import SERIES, SERIES_HOUR
-from hazeline.workflows.experiments import BOOSTING_RANDOM
+from hazeline.workflows.experiments import SCALED_PERSISTENCE, prepare_rows
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +25,10 @@ def scaled_persistence_baseline(spark: SparkSession, data_dir: str, out_dir: str
 
     The lag is scaled within each split. Errors per site and pooled (``*``) are stored as ``split_results``.
     """
-    rows = BOOSTING_RANDOM.split(build_features(load(spark, data_dir, "model_hours"), previous_day=False))
-    rows = materialize(rows.select(*SERIES_HOUR, "y_true", "lag_24h", "is_holdout", "split"))
-    predictions = minmax_scale(rows, {"y_pred": "lag_24h"}, [*SERIES, "split"], fit_on=f"NOT {IS_TRAIN}")
+    rows = prepare_rows(load(spark, data_dir, "model_hours"), SCALED_PERSISTENCE)
+    predictions = SCALED_PERSISTENCE.learner(rows, SCALED_PERSISTENCE.features, None).predictions
     metrics = ("n", "mae", "mse", "mape", "mdape")
     scored = predictions.where(f"NOT {IS_TRAIN}")
     errors = site_and_pooled_scorecard(scored, ["pollutant", "split"], metrics, hours_spanned(rows))
-    ExperimentStore(spark, output_folder(spark, out_dir)).save(errors, "split_results", "scaled_persistence")
-    return predictions
+    ExperimentStore(spark, output_folder(spark, out_dir)).save(errors, "split_results", SCALED_PERSISTENCE.name)
+    return predictions.selectExpr(*SERIES_HOUR, "y_true", "lag_24h", f"{IS_HOLDOUT} AS is_holdout", "split", "y_pred")

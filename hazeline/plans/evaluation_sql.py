@@ -35,6 +35,14 @@ SELECT model, pollutant, split, site_code, count(*) AS n_days, count(day_error)
 FROM days GROUP BY ALL
 """
 
+DAILY_FORECAST_SERIES = f"""
+WITH {PAIRS}
+SELECT model, pollutant, split, site_code, local_ts::DATE AS local_date, count(*) AS n,
+    CASE WHEN abs(avg(target)) < 1e-9 THEN 0 ELSE avg(target) END AS mean_true,
+    CASE WHEN abs(avg(y_pred)) < 1e-9 THEN 0 ELSE avg(y_pred) END AS mean_pred
+FROM pairs GROUP BY ALL
+"""
+
 RANK_SITES = f"""
 WITH {_TEST_SCORES}
 SELECT model, pollutant,

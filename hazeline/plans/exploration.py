@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.functions.clock import CALENDAR_PARTS, YEAR, by_calendar_part
 from hazeline.functions.sql import exprs, literal
 from hazeline.operators import outliers, ranking
-from hazeline.operators.correlation import compare_correlations
-from hazeline.operators.distributions import box_stats, density_profile
+from hazeline.operators.correlation import compare_correlations, pearson_matrix, spearman_matrix
+from hazeline.operators.distributions import box_stats, density_profile, violin_profile
 from hazeline.operators.features import calendar_parts, daily_means
 from hazeline.operators.quantiles import QUARTILES, exact_quantiles
-from hazeline.operators.series import hours_spanned
+from hazeline.operators.series import hours_spanned, slice_series
 from hazeline.sources.inputs import load
 from hazeline.sources.tables import write_table
 from hazeline.sources.workspace import broadcast_if_small, materialize, output_folder
@@ -44,6 +44,23 @@ def target_density_profile(spark: SparkSession, data_dir: str, points: int = 100
     return density_profile(parts, "target", [*_POOLED, "calendar_part", "part_value"], points)
 
 
+def site_violin_profiles(spark: SparkSession, data_dir: str, year: int | None = None, points: int = 100) -> DataFrame:
+    """Give every site's violin plots by hour, weekday and month: size, quartiles and smoothed density.
+
+    Extreme outliers are judged over all sites and years of a pollutant, before one ``year`` is chosen.
+    """
+    kept = slice_series(outliers.sigma_clip(load(spark, data_dir, "model_hours"), by=_POOLED), year=year)
+    parts = kept.selectExpr(*SERIES, "target", by_calendar_part())
+    return violin_profile(parts, "target", [*SERIES, "calendar_part", "part_value"], points)
+
+
+def site_correlations(spark: SparkSession, data_dir: str, by_rank: bool = False) -> DataFrame:
+    """Correlate the concentration with each weather column at every site, to show where pooled figures mislead."""
+    kept = outliers.sigma_clip(load(spark, data_dir, "model_hours"))
+    pairs = (spearman_matrix if by_rank else pearson_matrix)(kept, [*WEATHER, "target"], SERIES)
+    return pairs.where("column_b = 'target'").drop("column_b").withColumnRenamed("column_a", "weather")
+
+
 def weather_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate weather and concentration per pollutant, flagging pairs whose rank correlation is the higher one."""
     kept = outliers.sigma_clip(load(spark, data_dir, "model_hours"), by=_POOLED)

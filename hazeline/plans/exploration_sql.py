@@ -80,3 +80,14 @@ SELECT pollutant, site_code, n_rows, upper_limit, count(*) FILTER (target < uppe
     avg(target) FILTER (target < upper_limit) AS mean_kept, max(target) FILTER (target < upper_limit) AS max_kept
 FROM grouped JOIN limits USING (pollutant, site_code) GROUP BY ALL
 """
+
+SITE_CORRELATIONS = """
+WITH kept AS (
+    SELECT * FROM model_hours WINDOW series AS (PARTITION BY pollutant, site_code)
+    QUALIFY min(target) OVER series < max(target) OVER series
+        AND target < avg(target) OVER series + 10 * stddev_samp(target) OVER series
+)
+SELECT pollutant, site_code, weather, count(*) AS n,
+    CASE WHEN min(x) < max(x) AND min(target) < max(target) THEN corr(x, target) END AS pearson
+FROM (UNPIVOT kept ON wind_dir, wind_speed, temperature, pressure, rel_hum INTO NAME weather VALUE x) GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.models.design import WEATHER_AND_CALENDAR
 from hazeline.operators import features
-from hazeline.operators.scaling import scale_columns
+from hazeline.operators.scaling import minmax_scale, standard_scale
 from hazeline.operators.series import lag_by_time
 from hazeline.operators.splits import IS_TRAIN, assign_folds, chronological_split, holdout_split, random_split
 from hazeline.sources.inputs import load
@@ -33,18 +33,18 @@ def previous_day_features(
 
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the full feature table of the tree models and write it to ``features``, per pollutant."""
-    table = features.calendar_dummies(features.build_features(load(spark, data_dir, "model_hours"))).selectExpr(
-        *SERIES_HOUR, *WEATHER_AND_CALENDAR.names, *features.PREVIOUS_DAY, *features.LAGS, "target", "y_true"
-    )
-    return write_table(table, f"{output_folder(spark, out_dir)}/features", ["pollutant"])
+    with features.build_features(load(spark, data_dir, "model_hours")) as rows:
+        table = features.calendar_dummies(rows).selectExpr(
+            *SERIES_HOUR, *WEATHER_AND_CALENDAR.names, *features.PREVIOUS_DAY, *features.LAGS, "target", "y_true"
+        )
+        return write_table(table, f"{output_folder(spark, out_dir)}/features", ["pollutant"])
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise (``z_``) and min-max scale (``mm_``) the weather per series, from its training rows only."""
-    methods = {"z": "standard", "mm": "minmax"}
-    outputs = {f"{prefix}_{column}": (method, column) for prefix, method in methods.items() for column in WEATHER}
-    rows = chronological_split(load(spark, data_dir, "model_hours"))
-    return scale_columns(rows, outputs, fit_on=IS_TRAIN).select(*SERIES_HOUR, "split", *outputs)
+    standard, minmax = ({f"{prefix}_{column}": column for column in WEATHER} for prefix in ("z", "mm"))
+    rows = standard_scale(chronological_split(load(spark, data_dir, "model_hours")), standard, fit_on=IS_TRAIN)
+    return minmax_scale(rows, minmax, fit_on=IS_TRAIN).select(*SERIES_HOUR, "split", *standard, *minmax)
 
 
 def time_splits_and_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:

@@ -28,22 +28,23 @@ _DISTINCT_SKETCH_BITS = 14
 def validate_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every raw record and count the outcomes per yearly file.
 
-    Usable records go to ``valid_readings``; all others go unchanged, with their outcome, to ``quarantine/readings``.
+    Records are classified once and written to ``validated_readings``, with a folder per outcome. Those that are
+    ``ok`` have their site code and time; all others are quarantined there with their ``original`` fields unchanged.
     """
-    out_dir, raw = output_folder(spark, out_dir), load(spark, data_dir, "readings")
-    valid = usable_readings(raw).select(
-        *_YEARLY_FILE, "site_code", "local_ts", "parameter_name", "poc", "sample_measurement", "units_of_measure"
-    )
-    unusable = classify_readings(raw).where(f"NOT {IS_OK}").select(*raw.columns, "outcome")
-    valid, unusable = run_concurrently(
-        spark,
-        [
-            partial(write_table, valid, f"{out_dir}/valid_readings"),
-            partial(write_table, unusable, f"{out_dir}/quarantine/readings"),
-        ],
-    )
-    outcomes = unusable.select(*_YEARLY_FILE, "outcome").union(valid.selectExpr(*_YEARLY_FILE, literal(readings.OK)))
-    return profiling.value_counts(outcomes, "outcome", _YEARLY_FILE).drop("place")
+    raw = load(spark, data_dir, "readings")
+    parsed = ("site_code", "local_ts", "parameter_name", "poc", "sample_measurement", "units_of_measure")
+    original = f"IF({IS_OK}, NULL, struct({', '.join(raw.columns)})) AS original"
+    checked = classify_readings(raw).selectExpr(*_YEARLY_FILE, *parsed, original, "outcome")
+    stored = write_table(checked, f"{output_folder(spark, out_dir)}/validated_readings", ["outcome"])
+    return profiling.value_counts(stored, "outcome", _YEARLY_FILE).drop("place")
+
+
+def allowed_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the allow-list leaves of each dataset: usable readings, and distinct sites, years and parameters."""
+    days = readings.fold_days(readings.measured(load(spark, data_dir, "readings")), ["dataset", "parameter_name"])
+    allowed = readings.keep_sites(readings.located(days), load(spark, data_dir, "allowed_sites"))
+    distinct = {"n_sites": "site_code", "n_years": YEAR, "n_parameters": "parameter_name"}
+    return profiling.distinct_counts(allowed, distinct, ["dataset"], weight="n_readings")
 
 
 def validate_site_codes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

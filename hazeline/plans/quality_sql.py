@@ -15,6 +15,13 @@ counts AS (
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY dataset, file_year) AS share FROM counts
 """
 
+ALLOWED_SITE_SUMMARY = f"""
+WITH {USABLE_READINGS}
+SELECT dataset, count(*) AS n_rows, count(DISTINCT site_code) AS n_sites, count(DISTINCT year) AS n_years,
+    count(DISTINCT parameter_name) AS n_parameters
+FROM usable SEMI JOIN allowed_sites USING (site_code) GROUP BY ALL
+"""
+
 VALIDATE_SITE_CODES = " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, count(*) AS n_rows, count(DISTINCT site_code) AS n_codes,

@@ -53,6 +53,12 @@ def cross_validated_ridge_or_tree(rows: DataFrame, features: FeatureSet, _store:
     return Outcome(predictions.select(*_CARRIED, "scaler", "regressor", "y_pred"), {"cv_scores": scores})
 
 
+def yesterday(rows: DataFrame, _features: FeatureSet, _store: ModelStore | None) -> Outcome:
+    """Learn nothing: forecast the reading of a day earlier, scaled within each split other than the training one."""
+    scaled = minmax_scale(rows, {"y_pred": "lag_24h"}, [*SERIES, "split"], fit_on=f"NOT {IS_TRAIN}")
+    return Outcome(scaled.select(*_CARRIED, "target", "lag_24h", "y_pred"))
+
+
 def trees(settings: TreeSettings) -> Learner:
     """Learn with a tree, a forest or boosting."""
 
@@ -115,17 +121,28 @@ BOOSTING_TIME = Recipe(
     trees(DEEP_BOOSTING),
     stores=_BOOSTING_OUTPUTS,
 )
+SCALED_PERSISTENCE = Recipe(
+    "scaled_persistence",
+    design.WEATHER_AND_LAGS,
+    BOOSTING_RANDOM.split,
+    yesterday,
+    min_train=0,
+    stores=("predictions", "holdout_predictions"),
+)
 
 
 def prepare_rows(hours: DataFrame, recipe: Recipe) -> DataFrame:
     """The labelled and split rows of a recipe, computed once, without series that have too few to train on."""
+
+    def split(rows: DataFrame) -> DataFrame:
+        return materialize(recipe.split(rows).where(f"coalesce(n_train, 0) >= {recipe.min_train}"))
+
     if set(recipe.features.numeric) & {*LAGS, *PREVIOUS_DAY}:
-        rows = build_features(hours, previous_day=bool(set(recipe.features.numeric) & set(PREVIOUS_DAY)))
-    elif recipe.scale_label:
-        rows = minmax_scale(hours, {"y_true": "target"})
-    else:
-        rows = hours.selectExpr("*", "target AS y_true")
-    return materialize(recipe.split(rows).where(f"coalesce(n_train, 0) >= {recipe.min_train}"))
+        with build_features(hours, previous_day=bool(set(recipe.features.numeric) & set(PREVIOUS_DAY))) as rows:
+            return split(rows)
+    if recipe.scale_label:
+        return split(minmax_scale(hours, {"y_true": "target"}))
+    return split(hours.selectExpr("*", "target AS y_true"))
 
 
 def model_store(store: ExperimentStore, name: str) -> ModelStore:

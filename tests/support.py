@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -37,6 +38,13 @@ def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def write_tables(folder, **tables: list[dict]) -> None:
+    """Write input tables from rows, in which absent columns are null."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
+
+
 def to_pandas(table) -> pd.DataFrame:
     """Any kind of table as a pandas frame."""
     if isinstance(table, DataFrame):

@@ -38,6 +38,8 @@ def test_result_equals_sql_on_empty_tables(name, spark, data_dir, tmp_path):
 
 
 @on_job(*JOBS.values())
-def test_plan_has_no_cross_join_row_udf_or_global_window(run):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", run.plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))", run.plan)
+def test_no_plan_has_a_cross_join_row_udf_or_global_window(run):
+    assert run.write_plans or not any(run.out_dir.iterdir())
+    for plan in (run.plan, *run.write_plans):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))", plan)

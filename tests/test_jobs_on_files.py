@@ -134,7 +134,9 @@ def test_a_build_can_be_modelled_directly(run, spark, data_dir):
 
 @on_job(quality.validate_readings)
 def test_validation_keeps_every_record_somewhere(run, spark, data_dir, unusable):
-    quarantine = read_table(spark, run.out_dir / "quarantine/readings")
+    stored = read_table(spark, run.out_dir / "validated_readings")
+    assert stored.count() == pq.read_metadata(f"{data_dir}/readings.parquet").num_rows
+    quarantine = stored.where("outcome != 'ok'").select("original.*", "outcome")
     assert quarantine.columns == [*pq.read_schema(f"{data_dir}/readings.parquet").names, "outcome"]
     assert rows_of(quarantine.groupBy("outcome").count()) == unusable
     assert quarantine.where("isnan(sample_measurement)").count() > 0
