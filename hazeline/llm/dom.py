@@ -54,6 +54,7 @@ class Element:
     parent: "Element | None"
     start: int
     stop: int = 0
+    depth: int = 0
     is_furniture: bool = False
     is_suspect: bool = False
     holds_article: bool = False
@@ -120,7 +121,7 @@ class Page(HTMLParser):
             self.fragments.append(" ")
         if tag in ("html", "head", "body", "base", "link", "meta"):
             return
-        element = Element(tag, self._open[-1], len(self.fragments), len(self.fragments))
+        element = Element(tag, self._open[-1], len(self.fragments), len(self.fragments), len(self._open))
         self._classify(element, dict(attrs))
         self.elements.append(element)
         if tag not in _VOID:

@@ -17,6 +17,9 @@ from hazeline.llm.frames import map_texts
 # Beside the core, a part needs this share of the core's density sum; a lone notice is dense but sums to little.
 _MIN_SHARE_OF_CORE = 0.3
 
+# A container with the page's headline wins against one whose sum is up to this much higher, such as a long thread.
+_HEADLINE_ADVANTAGE = 2.0
+
 # A list or container with more of its text than this in links is a menu, even inside the article.
 _MAX_LINK_SHARE = 0.7
 
@@ -48,6 +51,10 @@ def _mark_furniture(elements: list[Element]) -> None:
             element.is_furniture |= prose[element] < total or element not in wrappers
 
 
+def _is_headed(element: Element) -> bool:
+    return any(child.holds_article and child.tag in ("h1", "header", "hgroup") for child in element.children)
+
+
 def _measure(elements: list[Element]) -> tuple[dict, dict, dict]:
     """Each element's density, the sum over its children, and the container at or below it with the highest sum."""
     for element in reversed(elements[1:]):
@@ -59,7 +66,7 @@ def _measure(elements: list[Element]) -> tuple[dict, dict, dict]:
             parent.tags += element.tags + 1
             parent.link_tags += element.link_tags + (element.tag == "a")
     link_share = elements[0].link_chars / (elements[0].chars or 1)
-    density, total, best = {}, {None: 0.0}, {}
+    density, total, merit, best = {}, {None: 0.0}, {None: 0.0}, {}
     for element in reversed(elements):
         density[element] = composite_density(element, link_share)
         options = [best[child] for child in reversed(element.children)]
@@ -67,8 +74,9 @@ def _measure(elements: list[Element]) -> tuple[dict, dict, dict]:
             # Text that stands directly in a container counts as one more child.
             loose = Element("p", element, 0, chars=element.chars - sum(child.chars for child in element.children))
             total[element] = sum(map(density.get, element.children)) + composite_density(loose, link_share)
+            merit[element] = total[element] * (_HEADLINE_ADVANTAGE if _is_headed(element) else 1)
             options.append(element)
-        best[element] = max(options, key=total.get, default=None)
+        best[element] = max(options, key=merit.get, default=None)
     return density, total, best
 
 
@@ -90,19 +98,25 @@ def _declared_article(core: Element) -> Element | None:
     return inner if inner.tag in ("article", "main") and is_most else None
 
 
+def _shape(element: Element) -> tuple:
+    """What the parts of one article have in common, unlike the sidebar or comments beside them."""
+    largest = max(element.children, key=lambda child: child.chars, default=element)
+    return element.depth, element.tag, largest.tag
+
+
 def _content(elements: list[Element]) -> list[Element]:
     """The subtrees that make up the article."""
     density, total, best = _measure(elements)
     core = best[elements[0]]
     if core is None:
         return []
-    path = _path_to_body(core)
-    threshold = min(map(density.get, path))
-    chosen, pending = [_declared_article(core) or core], [elements[0]]
+    path, declared = _path_to_body(core), _declared_article(core)
+    threshold, shape = min(map(density.get, path)), _shape(core)
+    chosen, pending = [declared or core], [] if declared else [elements[0]]
     while pending:
         element = pending.pop()
-        if element not in (core, chosen[0]) and density[element] >= threshold:
-            if best[element] is not core and total[best[element]] > _MIN_SHARE_OF_CORE * total[core]:
+        if element is not core and density[element] >= threshold:
+            if total[best[element]] > _MIN_SHARE_OF_CORE * total[core] and _shape(best[element]) == shape:
                 chosen.append(best[element])
             pending += element.children
     # A headline is too short to be dense, and often stands just before the container of the paragraphs.

@@ -25,7 +25,8 @@ LAYOUTS = {
     "unnamed": f"<div>{MENU}</div><div>We use cookies.</div><div><div>{STORY}</div><div>{MENU}</div></div><div>©</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved</table>",
     "long comments": f"<div>{STORY}</div><div id=comments>{f'<div><p>{NOISE}</p></div>' * 9}</div>",
-    "wrapper named like furniture": f'<form><div class="has-sidebar"><div>{STORY}</div><div class=sideBar>{MENU}</form>',
+    "unnamed comments": f"<div>{MENU}</div><div>{STORY}</div><div>{f'<div><p>{NOISE}</p></div>' * 5}</div>",
+    "misleading wrapper": f'<form><div class="has-sidebar"><div>{STORY}</div><div class=sideBar>{MENU}</form>',
     "furniture inside": f"<main><h1>Title</h1><p>{A}</p><div class='top-ad'>Buy</div><p>{B}</p><form>Mail</form>"
     f"<p>Short.<p hidden>No</p><script>'<p>no'</script><p>{C}</p><div>{MENU}</div></main>",
     "sections": f"<article><header><h1>Title</h1></header><section><p>{A}<p>{B}</section><h2>Short.</h2><div><p>{C}",
