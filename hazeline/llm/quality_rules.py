@@ -107,7 +107,7 @@ class Cutoffs:
 
 def _graded(docs: DataFrame, statistics: Column, stratum: str, rules: Sequence[Rule]) -> DataFrame:
     rows = nest(docs, stratum=F.col(stratum).cast("string"), statistics=statistics)
-    failures = ", ".join(f"struct({rule.first_failing_level()} AS level, {literal(rule.name)} AS name)" for rule in rules)
+    failures = ", ".join(f"struct({rule.first_failing_level()} level, {literal(rule.name)} name)" for rule in rules)
     rows = rows.select("row", "stratum", "statistics.*")
     return with_columns(rows, base_failed=_BASE_FAILED, worst=f"array_min(array({failures}))")
 

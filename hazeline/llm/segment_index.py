@@ -10,7 +10,6 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazeline.functions.sql import exprs, over, stack, with_columns
 from hazeline.llm.arrays import binary_rows, owners, per_row, ranges, run_bounds, scramble, text_bytes

@@ -63,8 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     known = pages.select("url").union(links.select(F.explode(F.array("url", "location"))))
     ruled = materialize(_longest_rules(known, rules))
     blocks = with_class(ruled.where("NOT allowed")).groupBy("alias_class").agg(F.min("rule").alias("inherited"))
-    judged = with_class(pages).join(broadcast_ids(materialize(blocks)), "alias_class", "left").join(ruled, "url", "left")
-    return judged.select(
+    judged = with_class(pages).join(broadcast_ids(materialize(blocks)), "alias_class", "left")
+    return judged.join(ruled, "url", "left").select(
         "page_id",
         "url",
         host_of(F.col("url")).alias("host"),

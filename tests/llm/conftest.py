@@ -1,7 +1,5 @@
 """Fixtures of the corpus tests. ``TOKENIZER_DIR`` names the folder of the vocabulary files."""
 
-import os
-
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,8 +8,8 @@ from hazeline.llm.tokens import BytePairEncoder, tokenizer_path
 
 
 @pytest.fixture(scope="session")
-def corpus_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def corpus_dir(given_tables) -> str:
+    return str(given_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

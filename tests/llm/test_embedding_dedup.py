@@ -36,7 +36,8 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch):
     edge = at_cosine(lone, 0.9 + rng.normal(0, 1e-6, 200), rng)
     good = np.vstack([lone, crowd, 40 * edge, np.tile(lone[1], (30, 1))]).astype(np.float32)
     good = dict(zip(rng.permutation(len(good)).tolist(), good.astype(float)))
-    odd = [None, [], [0.0] * 32, [0.0] * 32, *([value] + [1.0] * 31 for value in (None, np.nan, np.inf) * 2), [1.0, 2.0]]
+    odd = [None, [], [0.0] * 32, [0.0] * 32, [1.0, 2.0]]
+    odd += [[value] + [1.0] * 31 for value in (None, np.nan, np.inf) * 2]
     rows = [(i, vector.tolist()) for i, vector in good.items()] + list(enumerate(odd, -len(odd)))
     table = frame(spark, [*rows, rows[0], (None, rows[0][1])], "vec_id long, embedding array<float>")
 

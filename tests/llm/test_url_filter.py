@@ -37,7 +37,8 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark):
 
 
 def test_links_resolve_as_in_a_browser(spark):
-    links = ["g", "./g", "g/", "/g", "//h.test/g", "?y", "g?y#s", "..", "../g", "../../../g", "g/./h/../i", "http://o.test"]
+    links = ["g", "./g", "g/", "/g", "//h.test/g", "?y", "g?y#s", "http://o.test"]
+    links += ["..", "../g", "../../../g", "g/./h/../i"]
     pairs = [(base, link) for base in ("https://a.test/b/c/d?q", "https://a.test/") for link in links]
     found = frame(spark, pairs, "base string, link string").select("*", resolve(F.col("base"), F.col("link")))
     assert rows_of(found) == sorted((base, link, urljoin(base, link)) for base, link in pairs)
@@ -70,7 +71,8 @@ def test_blocks_reach_aliases_but_not_explicit_allows(spark):
 
 
 def test_odd_urls_repeated_rows_and_tied_rules(spark):
-    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "x://notexample.com/en/", "x://É.Example.COM/en/"]
+    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/"]
+    urls += ["x://notexample.com/en/", "x://É.Example.COM/en/"]
     urls += ["x://a.www.example.com/en/?u=y://z", "x://net/ES/", "x://a.net:80/es/", "x://net?/es/", "x://net/fr/\n#"]
     rows = [(page_id, url, None) for page_id, url in enumerate([*urls, "x://" + "a." * 50_000 + "net/es/"])] * 2
     pages = with_clashing_columns(frame(spark, rows, PAGES))
