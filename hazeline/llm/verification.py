@@ -4,15 +4,16 @@ A tile's *members* are sets with the keys of the lists that hold them. Its *visi
 they probe there. Candidate pairs exist only inside a task, and pairs that are already connected are skipped.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.sql import exprs
+from hazeline.functions.sql import exprs, over
 from hazeline.llm.arrays import bounds_of, owners, per_row, ranges
+from hazeline.llm.frames import broadcast_ids
 from hazeline.llm.segments import Similarity
 from hazeline.llm.words import Words
 from hazeline.session import wide_partitions
@@ -80,40 +81,41 @@ def verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity, s
     return store(cells.groupBy("tile", "task").applyInArrow(verify, "a long, b long"))
 
 
-def _cut_into_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a sorted partition into runs of about ``TILE_BYTES``, each named after its first document."""
-    filled, number, name = 0, -1, 0
-    for batch in filter(len, batches):
-        ids, offsets = batch["doc_id"].to_numpy(), filled + bounds_of(batch["n_bytes"].to_numpy())
-        numbers = offsets[:-1] // TILE_BYTES
-        opens = np.diff(numbers, prepend=number) > 0
-        tiles = np.append(name, ids[opens])[np.cumsum(opens)]
-        yield batch.append_column("tile", pa.array(tiles))
-        filled, number, name = offsets[-1], numbers[-1], tiles[-1]
+def _with_tiles(members: DataFrame, order: Sequence[str], store: Callable) -> DataFrame:
+    """Sort the members and cut them into runs of ``TILE_BYTES``, wherever the partitions happen to end."""
+
+    def add_offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = 0
+        for batch in batches:
+            offsets = filled + bounds_of(batch["n_bytes"].to_numpy())
+            yield batch.append_column("offset", pa.array(offsets[:-1]))
+            filled = offsets[-1]
+
+    members = members.repartitionByRange(*order).sortWithinPartitions(*order)
+    members = members.mapInArrow(add_offsets, members.withColumn("offset", F.col("n_bytes")).schema)
+    members = store(members.withColumn("run", F.spark_partition_id()))
+    runs = members.groupBy("run").agg(F.sum("n_bytes").alias("length"))
+    starts = store(runs.selectExpr("run", f"sum(length) {over([], 'run')} - length AS start"))
+    return members.join(broadcast_ids(starts), "run").withColumn("tile", F.expr(f"(start + offset) DIV {TILE_BYTES}"))
 
 
 def seat_candidates(probes: DataFrame, postings: DataFrame, sets: DataFrame, store: Callable) -> DataFrame:
     """Put the sets of every probed list into tiles, and send each probe to the tiles that hold part of its list.
 
-    Sets are tiled in the order of the first document in their lists and then of their class, so the candidates
+    Sets are tiled in the order of the first document that probes them and then of their class, so the candidates
     of a probe lie in few tiles. A probe passes over the tiles in which its list holds only its own class.
     """
-    rows = postings.withColumn("is_member", F.lit(True)).union(probes.withColumn("is_member", F.lit(False)))
-    rows = store(rows.join(sets.select("doc_id", "class_id", "n_bytes"), "doc_id"))
-    is_live = "bool_or(is_member) AND NOT bool_and(is_member) AND min(class_id) < max(class_id) AS is_live"
-    lists = rows.groupBy("key").agg(*exprs("min(doc_id) AS anchor", is_live)).where("is_live").drop("is_live")
-    rows = store(rows.join(lists, "key"))
-
-    members = rows.where("is_member").groupBy("doc_id", "class_id", "n_bytes")
-    members = members.agg(*exprs("min(anchor) AS anchor", "collect_set(key) AS keys"))
-    order = "anchor", "class_id", "doc_id"
-    members = members.repartitionByRange(*order).sortWithinPartitions(*order)
-    members = store(members.mapInArrow(_cut_into_tiles, members.withColumn("tile", F.col("doc_id")).schema))
-    members = members.selectExpr("tile", "true AS is_member", "explode(keys) AS key", "doc_id", "class_id", "n_bytes")
-
-    only_class = "if(min(class_id) = max(class_id), min(class_id), NULL) AS only_class"
-    places = members.groupBy("key", "tile").agg(F.expr(only_class))
-    places = places.selectExpr("struct(key, only_class) AS part", "tile")
-    parts = places.select("part").distinct().selectExpr("part", "part.key")
-    visits = rows.where("NOT is_member").join(parts, "key").where("NOT part.only_class <=> class_id")
-    return members.unionByName(visits.join(places, "part").select(*members.columns))
+    sets = sets.select("doc_id", "class_id", "n_bytes")
+    probes = store(probes.join(sets, "doc_id"))
+    only_class = F.expr("if(min(class_id) = max(class_id), min(class_id), NULL) AS only_class")
+    probed = store(probes.groupBy("key").agg(F.min("doc_id").alias("anchor"), only_class))
+    wanted = postings.join(broadcast_ids(probed), "key").join(sets, "doc_id").where("NOT only_class <=> class_id")
+    members = wanted.groupBy(*sets.columns).agg(*exprs("min(anchor) AS anchor", "collect_set(key) AS keys"))
+    members = _with_tiles(members, ("anchor", "class_id", "doc_id"), store)
+    members = members.selectExpr("tile", "true AS is_member", "explode(keys) AS key", *sets.columns)
+
+    places = members.groupBy("key", "tile").agg(only_class)
+    places = store(places.selectExpr("struct(key, only_class) AS part", "tile"))
+    parts = store(places.selectExpr("part", "part.key").distinct())
+    visits = probes.join(broadcast_ids(parts), "key").where("NOT part.only_class <=> class_id")
+    return members.union(visits.join(broadcast_ids(places), "part").selectExpr("tile", "false", "key", *sets.columns))
