@@ -11,8 +11,8 @@ from hazeline.llm.arrays import byte_lengths, slices_within
 # Text handled at once inside a task. Working arrays take some tens of times as much.
 CHUNK_BYTES = 2 << 20
 
-# Most rows of a few integers that are sent to every executor: under 100 MB as a hash table.
-MAX_BROADCAST_IDS = 1_000_000
+# Most cells of a table of ids and counts that are sent to every executor: about 100 MB as a hash table.
+MAX_BROADCAST_CELLS = 2_000_000
 
 
 def whole_text(column: str | Column) -> Column:
@@ -48,8 +48,8 @@ def unnest(df: DataFrame, added: Sequence[str]) -> DataFrame:
 
 
 def broadcast_ids(table: DataFrame) -> DataFrame:
-    """Count a stored table of a few integer columns and mark it for broadcast if it is small.
+    """Count a stored table of fixed-size columns and mark it for broadcast if it is small.
 
     A larger one is joined after a shuffle, in which adaptive execution splits any hot key.
     """
-    return table.hint("broadcast" if table.count() <= MAX_BROADCAST_IDS else "merge")
+    return table.hint("broadcast" if table.count() * len(table.columns) <= MAX_BROADCAST_CELLS else "merge")

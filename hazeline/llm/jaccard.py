@@ -76,17 +76,29 @@ def _classes_of(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     return connected_components(shares.mapInArrow(fold_all, "a long, b long"))
 
 
-def _seats_with_first_holders(sets: DataFrame, n_tiles: int) -> DataFrame:
+def _with_first_holder(rows: DataFrame, key: str, store: Callable) -> DataFrame:
+    """The rows that share their ``key`` with another, each with the smallest ``doc_id`` among them as ``holder``.
+
+    The holders are stored first. Joined straight from their aggregation, a hot key could not be split.
+    """
+    holders = rows.groupBy(key).agg(*exprs("min(doc_id) AS holder", "count(*) AS n")).where("n > 1").drop("n")
+    return rows.join(broadcast_ids(store(holders)), key)
+
+
+def _seats_with_first_holders(sets: DataFrame, n_tiles: int, store: Callable) -> DataFrame:
     """Seat each set with the smallest document that shares one of its first subsets."""
     keyed = sets.selectExpr("explode(first_keys) AS key", "doc_id", "doc_id AS class_id", "n_bytes")
-    holders = keyed.groupBy("key").agg(*exprs("min(doc_id) AS holder", "count(*) AS n")).where("n > 1")
-    seats = keyed.join(holders, "key")
+    seats = _with_first_holder(keyed, "key", store)
     return seats.selectExpr(f"pmod(xxhash64(holder), {n_tiles}) tile", "doc_id = holder AS is_member", *keyed.columns)
 
 
-def _link_distinct_texts(docs: DataFrame, sets: DataFrame, similarity: Similarity, store: Callable) -> DataFrame:
+def _link_distinct_texts(
+    docs: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Similarity, store: Callable
+) -> DataFrame:
     """Steps 2 to 4: verified links ``(a, b)`` that connect exactly what all similar pairs would."""
-    private = private_subsets(docs, similarity, sets.agg(F.sum("n_shingles")).first()[0] or 0)
+    copy_ids = broadcast_ids(copies.select("doc_id"))
+    distinct, sets = (table.join(copy_ids, "doc_id", "left_anti") for table in (docs, sets))
+    private = private_subsets(distinct, similarity, sets.agg(F.sum("n_shingles")).first()[0] or 0)
     is_cleared = "private_home >= clearing_home AND private_guest >= clearing_guest"
     sets = store(sets.join(private, "doc_id", "left").where(f"n_shingles > 0 AND ({is_cleared}) IS NOT TRUE"))
     n_shingles, n_bytes = sets.agg(F.sum("n_shingles"), F.sum("n_bytes")).first()
@@ -94,7 +106,8 @@ def _link_distinct_texts(docs: DataFrame, sets: DataFrame, similarity: Similarit
         return sets.selectExpr("doc_id AS a", "doc_id AS b")
     texts = store(docs.join(broadcast_ids(sets.select("doc_id")), "doc_id", "left_semi"))
 
-    first_links = verified_links(_seats_with_first_holders(sets, ceil(n_bytes / TILE_BYTES)), texts, similarity, store)
+    seats = _seats_with_first_holders(sets, ceil(n_bytes / TILE_BYTES), store)
+    first_links = verified_links(seats, texts, similarity, store)
     sets = broadcast_ids(store(with_component(sets.drop("first_keys"), _classes_of(first_links), "doc_id", "class_id")))
 
     met = store(meetings(texts.join(sets, "doc_id"), similarity, n_shingles))
@@ -126,12 +139,9 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5,
         digest, n_bytes = exprs("unhex(sha2(text, 256)) AS digest", "octet_length(text) + 64L AS n_bytes")
         sets = docs.select("doc_id", digest, n_bytes, _profile(similarity).alias("profile"))
         sets = store(sets.select("doc_id", "digest", "n_bytes", "profile.*"))
-        groups = sets.where("n_shingles > 0").groupBy("digest").agg(*exprs("min(doc_id) AS b", "count(*) AS n"))
-        copies = store(sets.join(groups.where("n > 1"), "digest").where("doc_id != b").select("doc_id", "b"))
-
-        copy_ids = broadcast_ids(copies.select("doc_id"))
-        distinct = (table.join(copy_ids, "doc_id", "left_anti") for table in (docs, sets.drop("digest")))
-        links = _link_distinct_texts(*distinct, similarity, store).union(copies)
+        copies = _with_first_holder(sets.where("n_shingles > 0"), "digest", store)
+        copies = store(copies.where("doc_id != holder").select("doc_id", "holder"))
+        links = _link_distinct_texts(docs, sets.drop("digest"), copies, similarity, store).union(copies)
         sizes = sets.select("doc_id", "n_shingles")
         return materialize(with_component(sizes, _classes_of(links), "doc_id", "component_id"))
 

@@ -70,7 +70,7 @@ def verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity, s
     seat = "tile", "is_member", "doc_id", "class_id", "n_bytes"
     seats = store(seats.groupBy(*seat).agg(F.collect_set("key").alias("keys")))
     n_tasks = F.ceil(F.sum("n_bytes") / TILE_BYTES).alias("n_tasks")
-    seats = seats.join(seats.where("NOT is_member").groupBy("tile").agg(n_tasks), "tile")
+    seats = seats.join(broadcast_ids(store(seats.where("NOT is_member").groupBy("tile").agg(n_tasks))), "tile")
     task = "explode(if(is_member, sequence(0L, n_tasks - 1), array(pmod(xxhash64(doc_id), n_tasks)))) AS task"
     cells = seats.join(texts.select("doc_id", "text"), "doc_id").selectExpr(*seat, "keys", "text", task)
 
