@@ -1,4 +1,4 @@
-"""A light element tree of an HTML page, without the parts that its markup declares to be page furniture."""
+"""A light element tree of an HTML page, which notes the parts that the markup declares to be page furniture."""
 
 import re
 from dataclasses import dataclass, field
@@ -33,7 +33,7 @@ _UNSEEN = frozenset(
 )
 
 # Elements, ARIA roles and words of class names or ids that mark page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -41,6 +41,9 @@ _FURNITURE_WORDS = frozenset(
     "replies reply share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Words that make a header that of the article rather than that of the page.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,}")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -98,16 +101,14 @@ class Page(HTMLParser):
                 self.fragments.append(None)
 
     def _classify(self, element: Element, attributes: dict[str, str | None]) -> None:
-        words = set()
-        element.is_furniture = element.tag in _UNSEEN or element.tag in _FURNITURE_TAGS
-        if attributes:
-            names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-            words = set(map(str.lower, _NAME_WORDS.findall(names)))
-            hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
-            element.is_furniture |= bool(hidden) or attributes.get("role") in _FURNITURE_ROLES
-        is_page_header = (element.tag == "header" or "header" in words) and not self._depth_of("article", "main")
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        tag, words = element.tag, set(map(str.lower, _NAME_WORDS.findall(names)))
+        is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+        is_declared = tag in FURNITURE_TAGS or tag == "form" or attributes.get("role") in _FURNITURE_ROLES
+        is_header = (tag == "header" or "header" in words) and not words & _ARTICLE_WORDS
         is_named = bool(words & _FURNITURE_WORDS) and not self._depth_of("pre", "code")
-        element.is_suspect = is_page_header or is_named or element.tag == "form"
+        element.is_furniture = is_hidden or tag in _UNSEEN
+        element.is_suspect = is_declared or is_named or (is_header and not self._depth_of("article", "main"))
         element.holds_article = element.tag in ("h1", "main")
 
     def handle_starttag(self, tag, attrs):

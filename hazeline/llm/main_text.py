@@ -11,7 +11,7 @@ from math import e, log
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hazeline.llm.dom import CONTAINERS, Element, Page
+from hazeline.llm.dom import CONTAINERS, FURNITURE_TAGS, Element, Page
 from hazeline.llm.frames import map_texts
 
 # Beside the core, a part needs this share of the core's density sum; a lone notice is dense but sums to little.
@@ -20,6 +20,9 @@ _MIN_SHARE_OF_CORE = 0.3
 # A container with the page's headline wins against one whose sum is up to this much higher, such as a long thread.
 _HEADLINE_ADVANTAGE = 2.0
 
+# A headline with this much prose around it is an article, whatever its element is called.
+_ARTICLE_CHARS = 400
+
 # A list or container with more of its text than this in links is a menu, even inside the article.
 _MAX_LINK_SHARE = 0.7
 
@@ -35,9 +38,9 @@ def composite_density(element: Element, body_link_share: float) -> float:
 
 
 def _mark_furniture(elements: list[Element]) -> None:
-    """Confirm the elements that only a name makes suspect, sparing layout wrappers such as ``with-sidebar``.
+    """Confirm the suspect elements, sparing wrappers such as ``with-sidebar`` or a ``nav`` that was never closed.
 
-    A wrapper holds most of the page's prose together with its headline, or all of it.
+    A wrapper holds the headline and much of the page's prose, or is a layout element that holds all of it.
     """
     prose = {element: element.chars - element.link_chars for element in elements}
     for element in reversed(elements[1:]):
@@ -45,10 +48,10 @@ def _mark_furniture(elements: list[Element]) -> None:
             prose[element.parent] += prose[element]
             element.parent.holds_article |= element.holds_article
     total = prose[elements[0]]
-    wrappers = {element.parent for element in elements if element.tag in CONTAINERS}
+    layouts = {child.parent for child in elements[1:] if child.tag in CONTAINERS}
     for element in elements[1:]:
-        if element.is_suspect and not (element.holds_article and 2 * prose[element] > total):
-            element.is_furniture |= prose[element] < total or element not in wrappers
+        if element.is_suspect and not (element.holds_article and prose[element] > min(total / 2, _ARTICLE_CHARS)):
+            element.is_furniture |= prose[element] < total or element not in layouts or element.tag in FURNITURE_TAGS
 
 
 def _is_headed(element: Element) -> bool:

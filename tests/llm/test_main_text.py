@@ -32,6 +32,9 @@ LAYOUTS = {
     "sections": f"<article><header><h1>Title</h1></header><section><p>{A}<p>{B}</section><h2>Short.</h2><div><p>{C}",
     "two parts": f"<div>{MENU}</div><div><h1>Title</h1><p>{A}<p>{B}</div><div>{MENU}</div><div><p>Short.<p>{C}</div>",
     "headline apart": f"<div>{MENU}</div><div><h1>Title</h1><div><p>{A}<p>{B}<p>Short.<p>{C}</div></div><div>©</div>",
+    "unclosed menu": f"<nav>{MENU}<article>{STORY}</article><footer>{NOISE}",
+    "article named like furniture": f"<div class='with-comments'>{STORY}</div><ol id=replies>{f'<li>{NOISE}' * 9}",
+    "header of a post": f"<div><div class=post-header><h1>Title</h1></div><p>{A}<p>{B}<p>Short.<p>{C}</div>",
     "bare": STORY,
 }
 
