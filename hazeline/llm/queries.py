@@ -10,7 +10,7 @@ from hazeline.llm.mixing import cyclic_weights, mix_sources, word_count
 from hazeline.llm.packing import Limits, pack_examples
 from hazeline.llm.quality_classifier import fit_quality_classifier, quality_score
 from hazeline.llm.quality_rules import apply_rules, calibrate
-from hazeline.llm.tables import load, spread
+from hazeline.llm.tables import load, load_embeddings, spread
 from hazeline.llm.text_statistics import text_statistics
 from hazeline.llm.tokens import BytePairEncoder, count_tokens, tokenizer_path
 from hazeline.llm.toxicity import fit_toxicity_model, toxicity_score
@@ -43,7 +43,7 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenize
 
 def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """The near-duplicate class and the number of links of every embedding."""
-    return near_duplicate_vectors(load(spark, data_dir, "embeddings"), threshold)
+    return near_duplicate_vectors(load_embeddings(spark, data_dir), threshold)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

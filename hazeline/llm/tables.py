@@ -1,4 +1,4 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables and their declared schemas. Files may hold narrower integers than these, and further columns."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,7 @@ from hazeline.sources.inputs import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
 }
 
@@ -21,6 +20,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan ``embeddings``: a ``vec_id`` and an ``embedding``, in single or double precision as stored."""
+    return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small table of few files over all cores, ahead of heavy work on each row; leave any other alone."""
     slots = task_slots(scan.sparkSession)
