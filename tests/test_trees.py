@@ -36,7 +36,8 @@ def grid_of(rows: pd.DataFrame, seed: int) -> GridRows:
 
 
 def at_roots(weights: np.ndarray, y: np.ndarray, n_trees: int = 1) -> Samples:
-    per_sample = (np.tile(column, n_trees) for column in (np.arange(len(y)), weights, np.rint(y / UNIT).astype(int)))
+    labels = np.rint(y / UNIT).astype(int)
+    per_sample = (np.tile(column, n_trees) for column in (np.arange(len(y)), weights, labels, np.zeros_like(labels)))
     return Samples(*per_sample, np.full(n_trees, len(y)), 1 + np.arange(n_trees), np.ones(n_trees, int))
 
 
