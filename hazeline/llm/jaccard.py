@@ -89,7 +89,8 @@ def _seats_with_first_holders(sets: DataFrame, n_tiles: int, store: Callable) ->
     """Seat each set with the smallest document that shares one of its first subsets."""
     keyed = sets.selectExpr("explode(first_keys) AS key", "doc_id", "doc_id AS class_id", "n_bytes")
     seats = _with_first_holder(keyed, "key", store)
-    return seats.selectExpr(f"pmod(xxhash64(holder), {n_tiles}) tile", "doc_id = holder AS is_member", *keyed.columns)
+    seat = exprs(f"pmod(xxhash64(holder), {n_tiles}) AS tile", "doc_id = holder AS is_member", *keyed.columns[1:])
+    return seats.groupBy(*seat).agg(F.collect_set("key").alias("keys"))
 
 
 def _link_distinct_texts(
@@ -111,7 +112,7 @@ def _link_distinct_texts(
     sets = broadcast_ids(store(with_component(sets.drop("first_keys"), _classes_of(first_links), "doc_id", "class_id")))
 
     met = store(meetings(texts.join(sets, "doc_id"), similarity, n_shingles))
-    seats = seat_candidates(probes(met, sets), postings(met, sets), sets, store)
+    seats = seat_candidates(probes(met, sets), postings(met, sets), sets, similarity, store)
     return first_links.union(verified_links(seats, texts, similarity, store))
 
 

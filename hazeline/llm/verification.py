@@ -21,6 +21,9 @@ from hazeline.session import wide_partitions
 # Bytes of text among the members of a tile, and again among the visitors that one task compares with them.
 TILE_BYTES = 1 << 20
 
+# The tiles of a list are named in one row per stretch of this many, so that no row grows with the list.
+_TILES_PER_ROW = 4096
+
 
 def _similar(sets: Words, one: int, others: np.ndarray, marks: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Those of the other sets that are similar to one; ``marks`` is a cleared scratch flag for every shingle."""
@@ -63,16 +66,15 @@ def _links_in(cell: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity, store: Callable) -> DataFrame:
-    """The links ``(a, b)`` found among ``seats``: rows of ``tile, is_member, key, doc_id, class_id, n_bytes``.
+    """The links ``(a, b)`` found among ``seats``: rows of ``tile, is_member, doc_id, class_id, n_bytes, keys``.
 
     The visitors of a busy tile are dealt over as many tasks as their bytes call for, each with all its members.
     """
-    seat = "tile", "is_member", "doc_id", "class_id", "n_bytes"
-    seats = store(seats.groupBy(*seat).agg(F.collect_set("key").alias("keys")))
+    seats = store(seats)
     n_tasks = F.ceil(F.sum("n_bytes") / TILE_BYTES).alias("n_tasks")
     seats = seats.join(broadcast_ids(store(seats.where("NOT is_member").groupBy("tile").agg(n_tasks))), "tile")
     task = "explode(if(is_member, sequence(0L, n_tasks - 1), array(pmod(xxhash64(doc_id), n_tasks)))) AS task"
-    cells = seats.join(texts.select("doc_id", "text"), "doc_id").selectExpr(*seat, "keys", "text", task)
+    cells = seats.join(texts.select("doc_id", "text"), "doc_id").selectExpr("*", task)
 
     def verify(cell: pa.Table) -> pa.Table:
         return _links_in(cell, similarity)
@@ -99,23 +101,30 @@ def _with_tiles(members: DataFrame, order: Sequence[str], store: Callable) -> Da
     return members.join(broadcast_ids(starts), "run").withColumn("tile", F.expr(f"(start + offset) DIV {TILE_BYTES}"))
 
 
-def seat_candidates(probes: DataFrame, postings: DataFrame, sets: DataFrame, store: Callable) -> DataFrame:
-    """Put the sets of every probed list into tiles, and send each probe to the tiles that hold part of its list.
+def seat_candidates(
+    probes: DataFrame, postings: DataFrame, sets: DataFrame, similarity: Similarity, store: Callable
+) -> DataFrame:
+    """Put the sets of every probed list into tiles, and send each probing set to the tiles that hold its lists.
 
-    Sets are tiled in the order of the first document that probes them and then of their class, so the candidates
-    of a probe lie in few tiles. A probe passes over the tiles in which its list holds only its own class.
+    A list keeps only the sets of a size and class that one of its probes can use. They are tiled in the order of
+    the first document that probes them and then of their class, so the candidates of a probe lie in few tiles.
+    A probe passes over the tiles in which its list holds only its own class.
     """
-    sets = sets.select("doc_id", "class_id", "n_bytes")
+    own, sets = ("doc_id", "class_id", "n_bytes"), sets.select("doc_id", "class_id", "n_bytes", "n_shingles")
     probes = store(probes.join(sets, "doc_id"))
-    only_class = F.expr("if(min(class_id) = max(class_id), min(class_id), NULL) AS only_class")
-    probed = store(probes.groupBy("key").agg(F.min("doc_id").alias("anchor"), only_class))
-    wanted = postings.join(broadcast_ids(probed), "key").join(sets, "doc_id").where("NOT only_class <=> class_id")
-    members = wanted.groupBy(*sets.columns).agg(*exprs("min(anchor) AS anchor", "collect_set(key) AS keys"))
+    only_class = "if(min(class_id) = max(class_id), min(class_id), NULL) AS only_class"
+    above, below = similarity.threshold.as_integer_ratio()
+    sizes = f"(min(n_shingles) * {above} + {below - 1}) DIV {below} AS smallest", "max(n_shingles) AS largest"
+    probed = store(probes.groupBy("key").agg(*exprs("min(doc_id) AS anchor", only_class, *sizes)))
+    is_wanted = "NOT only_class <=> class_id AND n_shingles BETWEEN smallest AND largest"
+    wanted = postings.join(broadcast_ids(probed), "key").join(sets, "doc_id").where(is_wanted)
+    members = wanted.groupBy(*own).agg(*exprs("min(anchor) AS anchor", "collect_set(key) AS keys"))
     members = _with_tiles(members, ("anchor", "class_id", "doc_id"), store)
-    members = members.selectExpr("tile", "true AS is_member", "explode(keys) AS key", *sets.columns)
 
-    places = members.groupBy("key", "tile").agg(only_class)
-    places = store(places.selectExpr("struct(key, only_class) AS part", "tile"))
-    parts = store(places.selectExpr("part", "part.key").distinct())
-    visits = probes.join(broadcast_ids(parts), "key").where("NOT part.only_class <=> class_id")
-    return members.union(visits.join(broadcast_ids(places), "part").selectExpr("tile", "false", "key", *sets.columns))
+    places = members.selectExpr("explode(keys) key", "tile", "class_id").groupBy("key", "tile").agg(F.expr(only_class))
+    places = places.groupBy("key", "only_class", F.expr(f"tile DIV {_TILES_PER_ROW} AS stretch"))
+    places = store(places.agg(F.expr("sort_array(collect_list(tile)) AS tiles")))
+    visits = probes.join(places.hint("merge"), "key").where("NOT only_class <=> class_id").groupBy(*own, "stretch")
+    visits = visits.agg(*exprs("array_distinct(flatten(collect_set(tiles))) AS tiles", "collect_set(key) AS keys"))
+    seated = members.selectExpr("tile", "true AS is_member", *own, "keys")
+    return seated.union(visits.selectExpr("explode(tiles)", "false", *own, "keys"))
