@@ -15,13 +15,14 @@ from hazeline.functions.sql import exprs, over, stack, with_columns
 from hazeline.llm.arrays import binary_rows, owners, per_row, ranges, run_bounds, scramble, text_bytes
 from hazeline.llm.frames import text_chunks
 from hazeline.llm.segments import Partition, Similarity
+from hazeline.session import wide_partitions
 
 # A packed entry is 32 bits: the part of the signature that its bucket does not give, then three flags.
 _FLAG_BITS, _STORED_BITS = 3, 29
 _DELETION, _GUEST, _DELETABLE = 1, 2, 4
 
 _ENTRIES_PER_BUCKET = 1 << 20
-_MIN_BUCKET_BITS = 7
+_MIN_BUCKETS = 128
 
 # A signature with more entries than this in one batch is frequent: only this many go to its bucket.
 _FREQUENT = 8
@@ -29,8 +30,10 @@ _FREQUENT = 8
 _MEETINGS = "signature long, doc_id long, flags long, n_subsets long, n_deletions long"
 
 
-def _bucket_bits(n_entries: int) -> int:
-    return max(_MIN_BUCKET_BITS, ceil(log2(max(n_entries, 1) / _ENTRIES_PER_BUCKET)))
+def _signature_bits(docs: DataFrame, n_entries: int) -> int:
+    """The length of a signature, such that buckets are small and outnumber the tasks."""
+    n_buckets = max(n_entries / _ENTRIES_PER_BUCKET, 2 * wide_partitions(docs.sparkSession), _MIN_BUCKETS)
+    return ceil(log2(n_buckets)) + _STORED_BITS
 
 
 def _sorted_order(keys: np.ndarray) -> np.ndarray:
@@ -67,7 +70,7 @@ def _beyond(signatures: np.ndarray, limit: int) -> np.ndarray:
 
 def private_subsets(docs: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
     """Per ``doc_id``, how many of its subsets no other set has: ``private_home`` and ``private_guest``."""
-    n_bits = _bucket_bits(n_shingles * 2 // 3) + _STORED_BITS
+    n_bits = _signature_bits(docs, n_shingles * 2 // 3)
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -144,7 +147,7 @@ def _meetings_in(bucket: pa.Table) -> pa.Table:
 
 def meetings(docs: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
     """Index all subsets and one-deletion neighbourhoods, and return the entries that meet another ``class_id``."""
-    n_bits = _bucket_bits(3 * n_shingles) + _STORED_BITS
+    n_bits = _signature_bits(docs, 3 * n_shingles)
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
