@@ -133,7 +133,7 @@ def near_duplicate_vectors(
     and vectors of different lengths never link. Rows without a ``vec_id`` are left out, rows that share one count
     once (with the greatest vector), and other columns are ignored.
 
-    Equal vectors are merged first. The rest are hashed into blocks of about ``block_values`` numbers, and a task
+    Equal vectors are merged first. The rest are hashed into blocks of up to ``block_values`` numbers, and a task
     compares two blocks, so its memory is fixed. Pairs never leave a task, however large a cluster is. As in any
     exact search, the arithmetic grows with the square of the number of distinct vectors.
     """
@@ -148,7 +148,9 @@ def near_duplicate_vectors(
         merged = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(*merged)
         distinct = store(distinct.withColumn("width", F.size("vector")))
-        n_blocks = F.ceil(F.count("*") * F.greatest("width", F.lit(32)) / block_values).alias("n_blocks")
+        for_memory = f"count(*) * greatest(width, 32) / {block_values}"
+        for_parallelism = f"least(count(*) / {_TILE}, sqrt({2 * wide_partitions(spark)}))"
+        n_blocks = F.expr(f"ceil(greatest({for_memory}, {for_parallelism})) AS n_blocks")
         widths = store(distinct.groupBy("width").agg(n_blocks))
         longest_ring, all_blocks = (n or 1 for n in widths.agg(F.max("n_blocks"), F.sum("n_blocks")).first())
         blocks = distinct.drop("digest").join(broadcast_if_small(widths), "width")
