@@ -46,7 +46,7 @@ def fit_quality_classifier(
 ) -> BoostedTrees:
     """Learn ``labels.quality`` (1 good, 0 bad) from the statistics of at most ``max_rows`` labelled texts.
 
-    Only those statistics reach the driver. Null labels are ignored and a repeated ``doc_id`` counts once. Without
+    Only those statistics are collected. Null labels are ignored and a repeated ``doc_id`` counts once. Without
     labels every score is 0.5. The model does not depend on row order or partitioning.
     """
     sample = labelled_sample(docs, labels, "quality", max_rows, text).withColumn("counts", text_statistics())

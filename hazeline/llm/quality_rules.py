@@ -124,7 +124,7 @@ def calibrate(
     """Select cutoffs that reject at most ``risk`` of each stratum's good documents that pass the base rules.
 
     ``statistics`` is the :func:`~hazeline.llm.text_statistics.text_statistics` of ``docs``. ``labels`` has ``doc_id``
-    and ``quality`` (1 good, 0 bad) for a random holdout; all of it is used, and only counts reach the driver.
+    and ``quality`` (1 good, 0 bad) for a random holdout; all of it is used, and only counts are collected.
     Strata with too few good labels to pass any test, and the null stratum, are calibrated as one pool. Null labels
     are ignored, and a ``doc_id`` counts once, as good if any of its labels is. Without labels no rule applies.
     """

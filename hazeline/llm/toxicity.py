@@ -88,7 +88,7 @@ def fit_toxicity_model(
     """Learn ``labels.toxic`` (1 or 0) from the whole texts of at most ``max_rows`` labelled documents.
 
     Spark counts their terms and picks the ``n_telling`` most informative and the ``n_common`` most frequent; one bit
-    per document and chosen term reaches the driver. Null labels are ignored and a repeated ``doc_id`` counts once.
+    per document and chosen term is collected. Null labels are ignored and a repeated ``doc_id`` counts once.
     Without labels every score is 0.5. The model does not depend on row order or partitioning.
     """
 
