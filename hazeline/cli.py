@@ -15,13 +15,13 @@ from hazeline.session import build_session
 
 
 def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of some modules that need no more than a session and the input folder."""
+    """The public functions defined in some modules that need no more than a session and the input folder."""
     jobs = {}
     for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if required == ["spark", "data_dir"] and not name.startswith("_"):
+            if required == ["spark", "data_dir"] and function.__module__ == module.__name__ and not name.startswith("_"):
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 
