@@ -21,7 +21,8 @@ def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-            if required == ["spark", "data_dir"] and function.__module__ == module.__name__ and not name.startswith("_"):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_public and required == ["spark", "data_dir"]:
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 
