@@ -9,6 +9,8 @@ leaves less for the next and loses no link:
    copies with work in proportion to its size.
 4. All subsets and their one-deletion neighbourhoods are indexed. Each set spends its units on the segments whose
    lists hold the fewest sets of other classes, and every candidate that turns up is verified.
+
+Counting each document's links repeats step 4 with every set in a class of its own.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,7 +28,7 @@ from hazeline.llm.components import connected_components, with_component
 from hazeline.llm.frames import broadcast_ids, map_texts, whole_text
 from hazeline.llm.segment_index import meetings, postings, private_subsets, probes
 from hazeline.llm.segments import Partition, Similarity
-from hazeline.llm.verification import TILE_BYTES, seat_candidates, verified_links
+from hazeline.llm.verification import TILE_BYTES, counted_links, seat_candidates, verified_links
 from hazeline.sources.workspace import materialize, scratch_tables
 
 # Subsets of each set that are tried in step 3.
@@ -93,27 +95,46 @@ def _seats_with_first_holders(sets: DataFrame, n_tiles: int, store: Callable) ->
     return seats.groupBy(*seat).agg(F.collect_set("key").alias("keys"))
 
 
-def _link_distinct_texts(
-    docs: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Similarity, store: Callable
-) -> DataFrame:
-    """Steps 2 to 4: verified links ``(a, b)`` that connect exactly what all similar pairs would."""
-    copy_ids = broadcast_ids(copies.select("doc_id"))
-    distinct, sets = (table.join(copy_ids, "doc_id", "left_anti") for table in (docs, sets))
-    private = private_subsets(distinct, similarity, sets.agg(F.sum("n_shingles")).first()[0] or 0)
-    is_cleared = "private_home >= clearing_home AND private_guest >= clearing_guest"
-    sets = store(sets.join(private, "doc_id", "left").where(f"n_shingles > 0 AND ({is_cleared}) IS NOT TRUE"))
-    n_shingles, n_bytes = sets.agg(F.sum("n_shingles"), F.sum("n_bytes")).first()
-    if not n_shingles:
-        return sets.selectExpr("doc_id AS a", "doc_id AS b")
-    texts = store(docs.join(broadcast_ids(sets.select("doc_id")), "doc_id", "left_semi"))
-
-    seats = _seats_with_first_holders(sets, ceil(n_bytes / TILE_BYTES), store)
-    first_links = verified_links(seats, texts, similarity, store)
-    sets = broadcast_ids(store(with_component(sets.drop("first_keys"), _classes_of(first_links), "doc_id", "class_id")))
-
-    met = store(meetings(texts.join(sets, "doc_id"), similarity, n_shingles))
-    seats = seat_candidates(probes(met, sets), postings(met, sets), sets, similarity, store)
-    return first_links.union(verified_links(seats, texts, similarity, store))
+class _Search:
+    """Steps 2 to 4, for the ``docs`` with their profiled ``sets``, less the ``copies`` that have a ``holder``."""
+
+    def __init__(self, docs: DataFrame, sets: DataFrame, copies: DataFrame, similarity: Similarity, store: Callable):
+        self._copies, self._similarity, self._store = copies, similarity, store
+        copy_ids = broadcast_ids(copies.select("doc_id"))
+        distinct, sets = (table.join(copy_ids, "doc_id", "left_anti") for table in (docs, sets))
+        private = private_subsets(distinct, similarity, sets.agg(F.sum("n_shingles")).first()[0] or 0)
+        is_cleared = "private_home >= clearing_home AND private_guest >= clearing_guest"
+        self._sets = store(sets.join(private, "doc_id", "left").where(f"n_shingles > 0 AND ({is_cleared}) IS NOT TRUE"))
+        self._n_shingles, self._n_bytes = self._sets.agg(F.sum("n_shingles"), F.sum("n_bytes")).first()
+        self._texts = store(docs.join(broadcast_ids(self._sets.select("doc_id")), "doc_id", "left_semi"))
+
+    def _seats_across(self, classed: DataFrame) -> DataFrame:
+        """Step 4: seat every set with its candidates of another ``class_id``."""
+        sets = broadcast_ids(self._store(classed.drop("first_keys")))
+        met = self._store(meetings(self._texts.join(sets, "doc_id"), self._similarity, self._n_shingles))
+        return seat_candidates(probes(met, sets), postings(met, sets), sets, self._similarity, self._store)
+
+    def links(self) -> DataFrame:
+        """Verified links ``(a, b)`` that connect exactly what all similar pairs would."""
+        to_holders = self._copies.toDF("a", "b")
+        if not self._n_shingles:
+            return to_holders
+        seats = _seats_with_first_holders(self._sets, ceil(self._n_bytes / TILE_BYTES), self._store)
+        first_links = verified_links(seats, self._texts, self._similarity, self._store)
+        seats = self._seats_across(with_component(self._sets, _classes_of(first_links), "doc_id", "class_id"))
+        return first_links.union(verified_links(seats, self._texts, self._similarity, self._store)).union(to_holders)
+
+    def link_counts(self) -> DataFrame:
+        """``(doc_id, n_links)`` of every document that is similar to another."""
+        parts = self._store(self._copies.groupBy("holder").count().toDF("doc_id", "n_links"))
+        if self._n_shingles:
+            texts = self._texts.join(broadcast_ids(parts), "doc_id", "left")
+            texts = texts.selectExpr("doc_id", "text", "1 + coalesce(n_links, 0) AS n_texts")
+            seats = self._seats_across(self._sets.withColumn("class_id", F.col("doc_id")))
+            parts = parts.union(counted_links(seats, texts, self._similarity, self._store))
+        totals = self._store(parts.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
+        of_copies = self._copies.join(broadcast_ids(totals).toDF("holder", "n_links"), "holder")
+        return totals.unionByName(of_copies.drop("holder"))
 
 
 def _one_row_per_id(docs: DataFrame, store: Callable) -> DataFrame:
@@ -123,13 +144,18 @@ def _one_row_per_id(docs: DataFrame, store: Callable) -> DataFrame:
     return store(docs.groupBy("doc_id").agg(F.max("text").alias("text")))
 
 
-def similarity_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5, text: str = "text") -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, text: str = "text", count_links: bool = False
+) -> DataFrame:
     """Per document: ``doc_id``, its ``n_shingles``, and the smallest id that links reach as ``component_id``.
 
     A text's set is its distinct windows of ``width`` words, with A to Z in lower case; a shorter text is one
     shingle. Two texts link when the Jaccard similarity of their sets is at least ``threshold``, compared in whole
     numbers. Null and blank texts have an empty set and link with nothing, not even each other.
 
+    ``count_links`` adds ``n_links``, the number of other documents that each links with directly. No pair leaves a
+    task for that and equal texts cost nothing, but all pairs among different near copies must then be compared.
+
     Rows without a ``doc_id`` are left out, rows that share one count once (with the greatest text), and other
     columns are ignored. A text of any length is handled whole, with memory in proportion to that one text.
     """
@@ -142,9 +168,12 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5,
         sets = store(sets.select("doc_id", "digest", "n_bytes", "profile.*"))
         copies = _with_first_holder(sets.where("n_shingles > 0"), "digest", store)
         copies = store(copies.where("doc_id != holder").select("doc_id", "holder"))
-        links = _link_distinct_texts(docs, sets.drop("digest"), copies, similarity, store).union(copies)
+        search = _Search(docs, sets.drop("digest"), copies, similarity, store)
         sizes = sets.select("doc_id", "n_shingles")
-        return materialize(with_component(sizes, _classes_of(links), "doc_id", "component_id"))
+        classes = with_component(sizes, _classes_of(search.links()), "doc_id", "component_id")
+        if count_links:
+            classes = classes.join(search.link_counts(), "doc_id", "left").fillna(0, ["n_links"])
+        return materialize(classes)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, text: str = "text") -> DataFrame:

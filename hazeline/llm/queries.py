@@ -59,9 +59,11 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "shard_blocks")
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """The shingle count and the near-duplicate class of every document."""
-    return similarity_classes(spread(load(spark, data_dir, "documents")), threshold, width)
+def near_duplicates(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, width: int = 5, count_links: bool = False
+) -> DataFrame:
+    """The shingle count and the near-duplicate class of every document, and on request its number of links."""
+    return similarity_classes(spread(load(spark, data_dir, "documents")), threshold, width, count_links=count_links)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, risk: float = 0.05, confidence: float = 0.95) -> DataFrame:

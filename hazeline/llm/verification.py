@@ -1,14 +1,15 @@
 """Verify candidates of the Jaccard join exactly, a tile of indexed sets at a time.
 
 A tile's *members* are sets with the keys of the lists that hold them. Its *visitors* are sets with the keys that
-they probe there. Candidate pairs exist only inside a task, and pairs that are already connected are skipped.
+they probe there. Candidate pairs exist only inside a task, which returns either enough links to connect them or
+the number of links of each set.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hazeline.functions.sql import exprs, over
@@ -25,62 +26,97 @@ TILE_BYTES = 1 << 20
 _TILES_PER_ROW = 4096
 
 
-def _similar(sets: Words, one: int, others: np.ndarray, marks: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Those of the other sets that are similar to one; ``marks`` is a cleared scratch flag for every shingle."""
-    own = sets.values[sets.bounds[one] : sets.bounds[one + 1]]
-    sizes = sets.bounds[others + 1] - sets.bounds[others]
-    marks[own] = True
-    shared = per_row(marks[sets.values[ranges(sets.bounds[others], sizes)]], bounds_of(sizes))
-    marks[own] = False
-    return others[len(own) + sizes - 2 * shared <= similarity.max_distance(len(own), sizes)]
-
-
-def _links_in(cell: pa.Table, similarity: Similarity) -> pa.Table:
+class _Cell:
+    """The exact sets of one task's members and visitors; a set is known by its position in ``ids``."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        self._rows, self._similarity = rows, similarity
+        self.ids, self._first_rows, self._set_of_row, _ = np.unique_all(rows["doc_id"].to_numpy())
+        self._sets = similarity.exact_sets(rows["text"].take(self._first_rows).combine_chunks())
+        self.sizes, self._marks = np.diff(self._sets.bounds), np.zeros(int(self._sets.values.max()) + 1, bool)
+
+    def per_set(self, column: str) -> np.ndarray:
+        """Each set's value in a column."""
+        return self._rows[column].to_numpy()[self._first_rows]
+
+    def candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each visitor, with the members of a possible size that share a key with it."""
+        is_member, keys = self._rows["is_member"].to_numpy(), self._rows["keys"].combine_chunks()
+        key_values, key_bounds = keys.flatten().to_numpy(), bounds_of(keys.value_lengths().to_numpy())
+        key_rows = owners(key_bounds)
+        posted = np.flatnonzero(is_member[key_rows])
+        posted = posted[np.argsort(key_values[posted])]
+        holders = self._set_of_row[key_rows[posted]]
+        starts, stops = (np.searchsorted(key_values[posted], key_values, side) for side in ("left", "right"))
+        for row in np.flatnonzero(~is_member):
+            visitor, own = self._set_of_row[row], slice(key_bounds[row], key_bounds[row + 1])
+            found = np.flatnonzero(np.bincount(holders[ranges(starts[own], stops[own] - starts[own])]))
+            size, sizes = self.sizes[visitor], self.sizes[found]
+            yield visitor, found[np.abs(sizes - size) <= self._similarity.max_distance(size, sizes)]
+
+    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets that are similar to one."""
+        shingles, bounds, sizes = self._sets.values, self._sets.bounds, self.sizes[others]
+        own = shingles[bounds[one] : bounds[one + 1]]
+        self._marks[own] = True
+        shared = per_row(self._marks[shingles[ranges(bounds[others], sizes)]], bounds_of(sizes))
+        self._marks[own] = False
+        return others[len(own) + sizes - 2 * shared <= self._similarity.max_distance(len(own), sizes)]
+
+
+def _links_in(cell: _Cell) -> pa.Table:
     """Enough verified links to connect every similar pair of a visitor and a member that share a key."""
-    ids, first_rows, set_of_row = np.unique(cell["doc_id"].to_numpy(), return_index=True, return_inverse=True)
-    sets = similarity.exact_sets(cell["text"].take(first_rows).combine_chunks())
-    sizes, marks = np.diff(sets.bounds), np.zeros(int(sets.values.max()) + 1, bool)
-    classes = cell["class_id"].to_numpy()[first_rows]
-    is_member, keys = cell["is_member"].to_numpy(), cell["keys"].combine_chunks()
-    key_values, key_bounds = keys.flatten().to_numpy(), bounds_of(keys.value_lengths().to_numpy())
-    key_rows = owners(key_bounds)
-    posted = np.flatnonzero(is_member[key_rows])
-    posted = posted[np.argsort(key_values[posted])]
-    holders = set_of_row[key_rows[posted]]
-    starts, stops = (np.searchsorted(key_values[posted], key_values, side) for side in ("left", "right"))
-
-    links = []
-    for row in np.flatnonzero(~is_member):
-        visitor, own = set_of_row[row], slice(key_bounds[row], key_bounds[row + 1])
-        found = np.flatnonzero(np.bincount(holders[ranges(starts[own], stops[own] - starts[own])]))
-        found = found[np.abs(sizes[found] - sizes[visitor]) <= similarity.max_distance(sizes[visitor], sizes[found])]
+    classes, links = cell.per_set("class_id"), []
+    for visitor, found in cell.candidates():
         # One link to a class settles all its other candidates, so the first batches are small.
         batch = 16
         while len(found := found[classes[found] != classes[visitor]]):
-            for member in _similar(sets, visitor, found[:batch], marks, similarity):
+            for member in cell.similar(visitor, found[:batch]):
                 if classes[member] != classes[visitor]:
-                    links.append((ids[visitor], ids[member]))
+                    links.append((cell.ids[visitor], cell.ids[member]))
                     classes[classes == classes[visitor]] = classes[member]
             found, batch = found[batch:], 8 * batch
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
-def verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity, store: Callable) -> DataFrame:
-    """The links ``(a, b)`` found among ``seats``: rows of ``tile, is_member, doc_id, class_id, n_bytes, keys``.
+def _link_counts_in(cell: _Cell) -> pa.Table:
+    """How many documents each set is similar to here; a set stands for its ``n_texts`` equal texts."""
+    n_texts, n_links = cell.per_set("n_texts"), np.zeros(len(cell.ids), np.int64)
+    # The larger set of a pair is sure to visit the smaller, so only that meeting counts; of equals, the higher id's.
+    rank = np.argsort(np.lexsort([cell.ids, cell.sizes]))
+    for visitor, found in cell.candidates():
+        partners = cell.similar(visitor, found[rank[found] < rank[visitor]])
+        n_links[visitor] += n_texts[partners].sum()
+        n_links[partners] += n_texts[visitor]
+    return pa.table({"doc_id": cell.ids, "n_links": n_links}).filter(n_links > 0)
 
-    The visitors of a busy tile are dealt over as many tasks as their bytes call for, each with all its members.
-    """
+
+def _cells(seats: DataFrame, texts: DataFrame, store: Callable) -> GroupedData:
+    """Deal the visitors of each tile over as many tasks as their bytes call for, each with all the tile's members."""
     seats = store(seats)
     n_tasks = F.ceil(F.sum("n_bytes") / TILE_BYTES).alias("n_tasks")
     seats = seats.join(broadcast_ids(store(seats.where("NOT is_member").groupBy("tile").agg(n_tasks))), "tile")
     task = "explode(if(is_member, sequence(0L, n_tasks - 1), array(pmod(xxhash64(doc_id), n_tasks)))) AS task"
-    cells = seats.join(texts.select("doc_id", "text"), "doc_id").selectExpr("*", task)
+    cells = seats.join(texts, "doc_id").selectExpr("*", task)
+    return cells.repartition(wide_partitions(texts.sparkSession), "tile", "task").groupBy("tile", "task")
+
+
+def verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity, store: Callable) -> DataFrame:
+    """The links ``(a, b)`` found among ``seats``: rows of ``tile, is_member, doc_id, class_id, n_bytes, keys``."""
+
+    def verify(rows: pa.Table) -> pa.Table:
+        return _links_in(_Cell(rows, similarity))
+
+    return store(_cells(seats, texts, store).applyInArrow(verify, "a long, b long"))
+
+
+def counted_links(seats: DataFrame, texts: DataFrame, similarity: Similarity, store: Callable) -> DataFrame:
+    """Partial sums ``(doc_id, n_links)`` over all similar pairs among ``seats``; ``texts`` carry ``n_texts``."""
 
-    def verify(cell: pa.Table) -> pa.Table:
-        return _links_in(cell, similarity)
+    def count(rows: pa.Table) -> pa.Table:
+        return _link_counts_in(_Cell(rows, similarity))
 
-    cells = cells.repartition(wide_partitions(texts.sparkSession), "tile", "task")
-    return store(cells.groupBy("tile", "task").applyInArrow(verify, "a long, b long"))
+    return _cells(seats, texts, store).applyInArrow(count, "doc_id long, n_links long")
 
 
 def _with_tiles(members: DataFrame, order: Sequence[str], store: Callable) -> DataFrame:

@@ -1,6 +1,7 @@
 """The partition join against the comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -17,11 +18,13 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, shingles_of,
 from tests.support import assert_same_rows, rows_of
 
 
-def all_pairs(texts: dict, threshold: Fraction = Fraction(4, 5), width: int = 5) -> list[tuple]:
+def all_pairs(texts: dict, width: int = 5, count_links: bool = False) -> list[tuple]:
     sets = {doc_id: set(map(hash, shingles_of(text, width))) for doc_id, text in texts.items()}
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [(a, b) for a, b, n in shared if n and n >= threshold * (len(sets[a]) + len(sets[b]) - n)]
-    return sorted((doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_linked(sets, links).items())
+    links = [(a, b) for a, b, n in shared if n and 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
+    rows = sorted((doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_linked(sets, links).items())
+    n_links = Counter(end for link in links for end in link)
+    return [(*row, n_links[row[0]]) for row in rows] if count_links else rows
 
 
 def edited(rng: random.Random, text: str, n_edits: int) -> str:
@@ -58,7 +61,7 @@ def test_a_deletion_signature_is_that_of_the_smaller_subset():
     assert changed in deletions[parts.visit[of_subset] == 0]
 
 
-def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+def test_classes_and_link_counts_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(verification, "TILE_BYTES", 20_000)
     rng = random.Random(6)
     base, passage, chain = prose(rng, 130), prose(rng, 60), [prose(rng, 200)]
@@ -69,7 +72,7 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     texts += [f"{passage} {prose(rng, rng.randrange(1, 40))}" for _ in range(120)]
     texts = dict(zip(rng.sample(range(-(2**61), 2**61), len(texts)), texts))
     docs = documents(spark, texts.values(), texts)
-    assert rows_of(similarity_classes(docs)) == all_pairs(texts)
+    assert rows_of(similarity_classes(docs, count_links=True)) == all_pairs(texts, count_links=True)
 
 
 def test_the_allocation_alone_finds_every_link_even_with_too_few_segments(spark, monkeypatch):
@@ -81,8 +84,14 @@ def test_the_allocation_alone_finds_every_link_even_with_too_few_segments(spark,
         texts += [" ".join(rng.sample(words, n_words - rng.randint(0, n_words // 4))) for _ in range(3)]
     similarity = Similarity(Fraction(4, 5), 1)
     assert Partition(similarity.hashed_sets(pa.array(texts)), similarity).spare_units().min() <= 0
-    found = similarity_classes(documents(spark, texts), width=1)
-    assert rows_of(found) == all_pairs(dict(enumerate(texts)), width=1)
+    found = similarity_classes(documents(spark, texts), width=1, count_links=True)
+    assert rows_of(found) == all_pairs(dict(enumerate(texts)), width=1, count_links=True)
+
+
+def test_copies_are_counted_when_no_different_texts_are_similar(spark):
+    docs = documents(spark, [prose(random.Random(8), 200)] * 3 + [None, ""])
+    found = similarity_classes(docs, count_links=True).select("doc_id", "component_id", "n_links")
+    assert rows_of(found) == [(0, 0, 2), (1, 0, 2), (2, 0, 2), (3, 3, 0), (4, 4, 0)]
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
