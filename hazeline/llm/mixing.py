@@ -1,8 +1,8 @@
 """Mix sources to target weights by Sainte-Laguë apportionment, in DataFrame operations only.
 
 The token budget is cut into equal blocks. Blocks go to the sources by highest quotients, and each source's blocks
-to its shards in the same way. A shard then selects its whole-number quota of blocks by seed, on its own, so a
-source with a third of the corpus is spread over as many tasks as its size calls for.
+to its districts of shards and on to those shards in the same way. A shard then selects its whole-number quota of
+blocks by seed, on its own, so a source with a third of the corpus is spread over as many tasks as its size calls for.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -89,6 +89,15 @@ def _join_on_source(df: DataFrame, table: DataFrame, *more: str) -> DataFrame:
     return df.join(other, same).drop(*(f"other_{key}" for key in keys))
 
 
+def _shard_blocks(shards: DataFrame, blocks: DataFrame, district_shards: int) -> DataFrame:
+    """Pass each source's blocks down to its shards by way of districts, so that no task ranks all of its shards."""
+    shards = with_columns(shards, district=f"shard div {district_shards}", votes="shard_size")
+    districts = _join_on_source(shards.groupBy("source", "district").agg(F.sum("votes").alias("votes")), blocks)
+    districts = materialize(sainte_lague(districts, ["source"], "district").withColumnRenamed("seats", "house"))
+    quotas = sainte_lague(_join_on_source(shards, districts, "district"), ["source", "district"], "shard")
+    return quotas.drop("district").withColumnRenamed("seats", "shard_blocks")
+
+
 def _select_blocks(rows: DataFrame, max_repeats: int, seed: int) -> DataFrame:
     """Lay each shard's documents round a ring in seeded order, and take its quota from a seeded block onwards."""
     ring = over(["source", "shard"], f"xxhash64(doc_id, {seed} + 1), doc_id, size", "ROWS UNBOUNDED PRECEDING")
@@ -116,6 +125,7 @@ def mix_sources(
     block_size: int = 2048,
     shard_docs: int = 1024,
     seed: int = 0,
+    district_shards: int = 8192,
 ) -> DataFrame:
     """Decide how much of each document goes into a mix of ``budget`` times the corpus's total ``size``.
 
@@ -127,6 +137,8 @@ def mix_sources(
     - its ``shard`` of about ``shard_docs`` documents, the quota ``shard_blocks`` and the ``block_size`` used.
 
     Input columns with these names are replaced and all others are carried along, so pass only what you need.
+    One task apportions among at most ``district_shards`` shards.
+
     A null source is a source of its own. A null size is 0, and nothing is taken of such a row. Repeated rows count
     separately, tied quotients go to the earlier source or shard, and an empty table gives an empty mix.
     """
@@ -137,8 +149,7 @@ def mix_sources(
     shards = materialize(rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")))
     sources = shards.groupBy("source").agg(*exprs("sum(shard_size) AS source_size"))
     blocks = materialize(_source_blocks(sources, weights, float(budget), max_repeats, block_size))
-    parties = with_columns(_join_on_source(shards, blocks), votes="shard_size")
-    quotas = materialize(sainte_lague(parties, ["source"], "shard").withColumnRenamed("seats", "shard_blocks"))
+    quotas = materialize(_shard_blocks(shards, blocks, district_shards))
     return unnest(_select_blocks(_join_on_source(rows, quotas, "shard"), max_repeats, seed), _ADDED)
 
 

@@ -60,6 +60,18 @@ def test_a_hot_source_is_sharded_and_every_quota_is_met(spark):
     assert rows_of(again) == rows_of(mix)
 
 
+def test_blocks_pass_through_districts_by_highest_quotients(spark):
+    rng = random.Random(4)
+    docs = frame(spark, [(i, None, rng.randrange(900)) for i in range(1_000)], "doc_id long, source string, n long")
+    mix = to_pandas(mix_sources(docs, F.col("n"), {None: 1}, budget=0.7, shard_docs=50, district_shards=6))
+    shards = mix.groupby("shard").agg(votes=("size", "sum"), seats=("shard_blocks", "first"))
+    districts = [district for _, district in shards.groupby(shards.index // 6)]
+    house = round(mix.target[0] / mix.block_size[0])
+    assert len(districts) == 4 and mix.taken.sum() == house * mix.block_size[0]
+    for district, seats in zip(districts, highest_quotients([own.votes.sum() for own in districts], house)):
+        assert district.seats.tolist() == highest_quotients(district.votes.tolist(), seats)
+
+
 def test_odd_rows_come_back_unchanged_as_whole_copies(spark):
     docs = documents(spark, ODD_TEXTS * 2, [None, *range(1, len(ODD_TEXTS))] * 2)
     doubled = mixed_documents(docs, word_count("text"), {None: 1, "absent": 5}, budget=2)
