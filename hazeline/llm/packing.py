@@ -164,18 +164,3 @@ def pack_examples(
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int"))
     ordered = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "doc_id", "prompt", "text")
     return ordered.mapInArrow(pack, schema)
-
-
-def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its unpadded ``ids``, and the ``segment_lengths`` and ``loss_tokens`` of its pieces."""
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids")))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .selectExpr(
-            "sequence_id",
-            "aggregate(pieces.ids, CAST('' AS binary), (joined, ids) -> concat(joined, ids)) AS ids",
-            "pieces.length AS segment_lengths",
-            "pieces.loss_tokens AS loss_tokens",
-        )
-    )

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from hazeline.llm import queries
-from hazeline.llm.packing import Limits, assemble_sequences, pack_examples, place
+from hazeline.llm.packing import Limits, pack_examples, place
+from hazeline.llm.sequences import assemble_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import frame, rows_of
 
