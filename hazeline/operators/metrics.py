@@ -48,7 +48,7 @@ def scorecard(
 
     Percentage errors are fractions over the rows with a positive ``y_true``. For a constant ``y_true``, R2 is 1
     if the forecast is exact and 0 otherwise. Medians are exact for groups of any size; if ``max_group_rows``
-    proves the groups small, as ``hours_spanned`` does for series, they join the one aggregation of the means.
+    proves the groups small, as ``longest_series`` does for series, they join the one aggregation of the means.
     """
     pairs = predictions.select(*by, "y_true", "y_pred").where(all_present([*by, "y_true", "y_pred"]))
     figures = [f"{mean} AS {name}" for name, mean in _MEANS.items() if name in {"n", *metrics}]

@@ -66,9 +66,9 @@ def with_group_stats(df: DataFrame, by: Sequence[str], *stats: str) -> DataFrame
     return _join_blocks(df, summary.dropDuplicates([*by, "_summary_block"]), by, _block_of(df))
 
 
-def hours_spanned(df: DataFrame) -> int:
-    """The hours from the first to the last row of an hourly table, which bound the length of each of its series."""
-    return df.selectExpr("coalesce(bigint(max(local_ts) - min(local_ts)) DIV 3600 + 1, 0)").first()[0]
+def longest_series(df: DataFrame, by: Sequence[str] = SERIES) -> int:
+    """The most rows that any series has, counted from the key columns alone; 0 for an empty table."""
+    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
 
 
 def with_history(df: DataFrame, days: int) -> DataFrame:

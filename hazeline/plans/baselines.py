@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.sql import with_columns
 from hazeline.operators.metrics import regression_metrics, site_and_pooled_scorecard
-from hazeline.operators.series import hours_spanned, lag_by_time
+from hazeline.operators.series import lag_by_time, longest_series
 from hazeline.operators.splits import IS_HOLDOUT, IS_TRAIN
 from hazeline.sources.experiments import ExperimentStore
 from hazeline.sources.inputs import load
@@ -17,7 +17,7 @@ def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the naive forecast for every pollutant and site, on all hours that have a reading a day earlier."""
     hours = load(spark, data_dir, "model_hours")
     predictions = with_columns(lag_by_time(hours, days=[1]), y_true="target", y_pred="lag_24h")
-    return regression_metrics(predictions, SERIES, hours_spanned(hours))
+    return regression_metrics(predictions, SERIES, longest_series(hours))
 
 
 def scaled_persistence_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,6 +29,6 @@ def scaled_persistence_baseline(spark: SparkSession, data_dir: str, out_dir: str
     predictions = SCALED_PERSISTENCE.learner(rows, SCALED_PERSISTENCE.features, None).predictions
     metrics = ("n", "mae", "mse", "mape", "mdape")
     scored = predictions.where(f"NOT {IS_TRAIN}")
-    errors = site_and_pooled_scorecard(scored, ["pollutant", "split"], metrics, hours_spanned(rows))
+    errors = site_and_pooled_scorecard(scored, ["pollutant", "split"], metrics, longest_series(rows))
     ExperimentStore(spark, output_folder(spark, out_dir)).save(errors, "split_results", SCALED_PERSISTENCE.name)
     return predictions.selectExpr(*SERIES_HOUR, "y_true", "lag_24h", f"{IS_HOLDOUT} AS is_holdout", "split", "y_pred")

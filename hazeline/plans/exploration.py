@@ -9,7 +9,7 @@ from hazeline.operators.correlation import compare_correlations, pearson_matrix,
 from hazeline.operators.distributions import box_stats, density_profile, violin_profile
 from hazeline.operators.features import calendar_parts, daily_means
 from hazeline.operators.quantiles import QUARTILES, exact_quantiles
-from hazeline.operators.series import hours_spanned, slice_series
+from hazeline.operators.series import longest_series, slice_series
 from hazeline.sources.inputs import load
 from hazeline.sources.tables import write_table
 from hazeline.sources.workspace import broadcast_if_small, materialize, output_folder
@@ -77,7 +77,7 @@ def sampled_site_profile(spark: SparkSession, data_dir: str, draws: int = 3, see
     hours, keys = load(spark, data_dir, "model_hours"), [*SERIES, "hour"]
     drawn = materialize(ranking.sample_sites(hours, draws, seed))
     kept = outliers.sigma_clip(hours, by=_POOLED).join(broadcast_if_small(drawn), list(SERIES), "left_semi")
-    cycles = exact_quantiles(calendar_parts(kept, ["hour"]), "target", keys, max_group_rows=hours_spanned(hours))
+    cycles = exact_quantiles(calendar_parts(kept, ["hour"]), "target", keys, max_group_rows=longest_series(hours))
     return (
         drawn.selectExpr("*", f"explode(sequence(0, {max(CALENDAR_PARTS['hour'])})) AS hour")
         .join(cycles, keys, "left")

@@ -17,7 +17,7 @@ from hazeline.models.trees import fit_and_predict, fit_trees
 from hazeline.operators.features import LAGS, PREVIOUS_DAY, build_features, calendar_dummies
 from hazeline.operators.metrics import scorecard
 from hazeline.operators.scaling import minmax_scale
-from hazeline.operators.series import hours_spanned
+from hazeline.operators.series import longest_series
 from hazeline.operators.splits import IS_HOLDOUT, IS_TEST, IS_TRAIN, chronological_split, holdout_split, random_split
 from hazeline.session import run_concurrently
 from hazeline.sources.experiments import ExperimentStore, ModelStore
@@ -152,7 +152,7 @@ def model_store(store: ExperimentStore, name: str) -> ModelStore:
 
 def _results(predictions: DataFrame) -> DataFrame:
     tested = predictions.where(IS_TEST).withColumnRenamed("n", "n_rows")
-    scores = scorecard(tested, [*SERIES, "n_rows", "n_train"], max_group_rows=hours_spanned(tested))
+    scores = scorecard(tested, [*SERIES, "n_rows", "n_train"], max_group_rows=longest_series(tested))
     return scores.selectExpr("* EXCEPT (n_rows)", "n_rows - n_train - n AS n_holdout").withColumnRenamed("n", "n_test")
 
 

@@ -5,9 +5,10 @@ from statistics import NormalDist
 
 import pytest
 
-from hazeline.plans import evaluation, exploration, quality, weather_review
+from hazeline.operators.series import longest_series
+from hazeline.plans import baselines, datasets, evaluation, exploration, features, files, quality, weather_review
 from tests.network import NAN, reading
-from tests.support import WEATHER, rows_of, write_tables
+from tests.support import WEATHER, frame, rows_of, write_tables
 
 SITE = "O'Dd_Län, S._7.0"
 
@@ -21,6 +22,10 @@ def weather(site: str, local_ts: datetime, **changes) -> dict:
     return {"site_code": site, "local_ts": local_ts} | calm | changes
 
 
+def concentration(site: str, local_ts: datetime, value: float) -> dict:
+    return {"pollutant": "p", "site_code": site, "local_ts": local_ts, "parameter_name": "x", "concentration": value}
+
+
 @pytest.fixture(scope="module")
 def result(spark, tmp_path_factory):
     """Maps a job to its rows on the hand-made tables, each comparable within rounding."""
@@ -44,6 +49,18 @@ def result(spark, tmp_path_factory):
             weather("a", at(2, 3, 2013), temperature=86.0, rel_hum=None),
             weather("b", at(1, 0), dew_point=40.0),
         ],
+        excluded_months=[{"site_code": "b", "bad_year": 2012, "bad_month": 3}] * 2 + [{"site_code": "a"}],
+        pollutant_hours=[
+            concentration("a", at(1, 2), NAN),
+            *(concentration("a", at(1, 0, year), 1.0) for year in (2009, 2010, 2011, 2013, 2014)),
+            concentration("a", at(1, 1, 2010), -1.0),
+        ],
+        folder_files=[
+            {"file_path": "v1.2/hourly_RH_DP_2012.csv", "folder": "raw", "size_bytes": 10},
+            {"file_path": "old/hourly_RH_DP_2012.csv.bak", "folder": "raw", "size_bytes": 5},
+            {"file_path": "hourly_TEMP_2012", "folder": "raw", "size_bytes": 1},
+            {"file_path": "Hourly_WIND_2012.csv", "folder": "raw", "size_bytes": 100},
+        ],
         model_hours=hours(observed, "target", **dict.fromkeys(WEATHER, 1.0)),
         forecasts=hours(forecast, "y_pred", model="m", split="test"),
     )
@@ -113,3 +130,79 @@ def test_violins_have_quartiles_and_a_curve_unless_constant(result):
         density = sum(NormalDist(value, width).pdf(x) for value in (0, 10, 20)) / 3
         assert found["a", "hour", 0, point] == (3, 5, 10, 15, width, x, density)
     assert result(exploration.site_violin_profiles, year=2011) == []
+
+
+def test_files_are_counted_by_the_tokens_of_their_stems(result):
+    groups = [("dataset", "RH", 2, 1, 15), ("dataset", "TEMP", 1, 1, 1), ("year", "2012", 3, 2, 16)]
+    assert result(files.file_inventory) == [("raw", *group) for group in groups]
+
+
+def test_parameters_are_counted_whatever_their_time_or_value(result):
+    expected = [("TEMP", 2012, site, "Outdoor Temperature", 5, 1, 1) for site in ("*", SITE)]
+    assert result(quality.parameter_counts) == expected
+
+
+def test_units_are_converted_column_by_column(result):
+    found = {row[:2]: row[2:] for row in result(datasets.convert_weather_units)}
+    assert len(found) == 6 and found["a", at(1, 1)] == (0, 20.576, 77.760498, 15, 100_000, 50)
+    assert found["a", at(1, 2)] == (0, 0.5144, 1.944012, None, 100_000, 50)
+
+
+def test_readings_stay_with_or_without_weather(result):
+    found = {row[2]: row[4:] for row in result(datasets.attach_weather)}
+    assert len(found) == 7 and found[at(1, 2)] == (None, True, 0, 1, None, 1000, 50)
+    assert found[at(1, 1, 2010)] == (-1, False, *[None] * 5)
+
+
+def test_the_later_of_two_equal_runs_of_years_is_chosen(result):
+    runs = [(2010, 2011, 2, 3, False), (2013, 2014, 2, 2, True)]
+    assert result(datasets.longest_year_runs) == [("p", "a", *run) for run in runs]
+
+
+def test_each_cleaning_rule_sees_what_the_one_before_left(result):
+    steps = [("input", 6, 2, 0, 1), ("complete", 4, 2, 2, 4 / 6), ("excluded_months", 3, 1, 1, 0.5)]
+    steps += [("pressure", 3, 1, 0, 0.5), ("wind", 3, 1, 0, 0.5)]
+    assert result(weather_review.cleaning_retention) == [(number, *step) for number, step in enumerate(steps)]
+
+
+def test_weather_is_described_without_its_missing_values(result):
+    found = {row[:2]: row[2:] for row in result(weather_review.describe_weather)}
+    # The temperatures 50, 50, 59, 86 and 96 have squared deviations that sum to 1,836.8.
+    assert found["all", "temperature"] == (5, 68.2, (1836.8 / 4) ** 0.5, 50, 50, 59, 86, 96)
+    assert found["all", "wind_speed"][3:] == (1, 1, 1, 1 + 0.75 * 35.008, 40)
+    assert found["high_wind", "wind_speed"] == (1, 40, None, 40, 40, 40, 40, 40) and len(found) == 11
+
+
+def test_sites_weigh_by_their_hours_in_the_daily_mean(result):
+    days = [(1, 2, 2, 7.5), (2, 3, 2, 65 / 3), (3, 1, 1, 0)]
+    expected = [("p", date(2012, 3, day), n_rows, n_sites, *[1] * 5, mean) for day, n_rows, n_sites, mean in days]
+    assert result(exploration.daily_pooled_means) == expected
+
+
+def test_a_short_series_is_listed_from_both_ends(result):
+    ends = [("first", 1, at(1)), ("first", 2, at(2)), ("last", 1, at(2)), ("last", 2, at(1))]
+    assert result(exploration.series_ends)[8:] == [("p", "b", *end, 5) for end in ends]
+
+
+def test_no_neighbouring_hour_stands_in_for_a_lag(result):
+    of_a = [(at(1), 10, None, None), (at(2), 20, 10, None), (at(2, 1), 40, None, None), (at(3), 0, 20, 10)]
+    of_b = [(at(1), 5, None, None), (at(2), 5, 5, None)]
+    assert result(features.target_lags) == [("p", "a", *row) for row in of_a] + [("p", "b", *row) for row in of_b]
+
+
+def test_yesterday_is_scored_where_it_exists(result):
+    # Site a is forecast as 10 and 20, and turns out as 20 and 0.
+    scores = [("a", 2, 15, 250, 15, -1.5, 10, 15), ("b", 1, 0, 0, 0, 1, 5, 5)]
+    assert result(baselines.persistence_baseline) == [("p", *row) for row in scores]
+
+
+def test_forecasts_that_cannot_be_scored_say_why(result):
+    found = {row[2:4]: row[5:] for row in result(evaluation.align_forecasts)}
+    assert len(found) == 6 and found["a", at(2)] == (20, 24, 4, "paired")
+    assert found["a", at(1)] == (10, None, None, "no_forecast") and found["a", at(9)] == (None, 1, None, "unobserved")
+
+
+def test_the_bound_on_a_series_holds_for_rows_within_one_hour(spark):
+    rows = [("p", "a", at(1).replace(minute=minute)) for minute in (0, 0, 1, 59)] + [("p", "b", at(1, 0, 1900))]
+    hours = frame(spark, rows, "pollutant string, site_code string, local_ts timestamp_ntz")
+    assert (longest_series(hours), longest_series(hours.limit(0))) == (4, 0)
