@@ -206,3 +206,94 @@ def test_the_bound_on_a_series_holds_for_rows_within_one_hour(spark):
     rows = [("p", "a", at(1).replace(minute=minute)) for minute in (0, 0, 1, 59)] + [("p", "b", at(1, 0, 1900))]
     hours = frame(spark, rows, "pollutant string, site_code string, local_ts timestamp_ntz")
     assert (longest_series(hours), longest_series(hours.limit(0))) == (4, 0)
+
+
+def test_a_stem_ends_at_the_first_dot_of_the_last_path_part(result):
+    humidity = ("hourly_RH_DP_2012", "RH", "RelHumPress", "WEATHER", 2012)
+    assert result(files.file_catalog) == [
+        ("Hourly_WIND_2012.csv", "Hourly_WIND_2012", "WIND", "WIND", "WEATHER", 2012),
+        ("hourly_TEMP_2012", "hourly_TEMP_2012", "TEMP", "TEMP", "WEATHER", 2012),
+        ("old/hourly_RH_DP_2012.csv.bak", *humidity),
+        ("v1.2/hourly_RH_DP_2012.csv", *humidity),
+    ]
+
+
+def test_only_csv_files_await_ingest(result):
+    assert result(files.pending_files) == [
+        ("Hourly_WIND_2012.csv", "ingest", "Hourly_WIND_2012", 100),
+        ("v1.2/hourly_RH_DP_2012.csv", "ingest", "hourly_RH_DP_2012", 10),
+    ]
+
+
+def test_six_years_of_a_pollutant_do_not_make_up_for_two_of_weather(result):
+    assert result(quality.pollutant_site_overlap) == [("*", 1, 1, 0), ("p", 1, 1, 0)]
+    assert result(quality.long_running_sites) == []
+
+
+def test_a_constant_site_keeps_nothing_unless_it_is_pooled(result):
+    assert result(exploration.outlier_clip_report) == [
+        ("p", "*", 6, 40 / 3 + 10 * (650 / 3) ** 0.5, 6, 40 / 3, 40),
+        ("p", "a", 4, 17.5 + 10 * (875 / 3) ** 0.5, 4, 17.5, 40),
+        ("p", "b", 2, 5, 0, None, None),
+    ]
+
+
+def test_every_hour_gets_the_statistics_of_the_day_before(result):
+    first_day = date(2012, 3, 1)
+    assert result(features.previous_day_features) == [
+        ("p", "a", at(1), *[None] * 6),
+        ("p", "a", at(2), first_day, 10, 10, 10, 10, 0),
+        ("p", "a", at(2, 1), first_day, 10, 10, 10, 10, 0),
+        ("p", "a", at(3), date(2012, 3, 2), 30, 60, 20, 40, 10),
+        ("p", "b", at(1), *[None] * 6),
+        ("p", "b", at(2), first_day, 5, 5, 5, 5, 0),
+    ]
+
+
+def test_split_sizes_round_down_and_only_training_rows_have_folds(result):
+    assert result(features.time_splits_and_folds) == [
+        ("p", "a", at(1), 1, "train", "train", 0),
+        ("p", "a", at(2), 2, "train", "train", 1),
+        ("p", "a", at(2, 1), 3, "train", "train", 2),
+        ("p", "a", at(3), 4, "test", "holdout", None),
+        ("p", "b", at(1), 1, "train", "train", 0),
+        ("p", "b", at(2), 2, "test", "holdout", None),
+    ]
+
+
+def test_the_quartiles_of_two_sites_lie_evenly_between_them(result):
+    def summary(low: float, high: float) -> tuple:
+        gap = high - low
+        return 2, low + gap / 2, gap / 2**0.5, low, low + gap / 4, low + gap / 2, high - gap / 4, high
+
+    ends = {"mae": (0, 8 / 3), "mdae": (0, 2), "r2": (0.97, 1)}
+    assert result(evaluation.metric_distribution) == [("m", "p", name, *summary(*ends[name])) for name in ends]
+
+
+def test_each_of_two_sites_is_among_both_the_best_and_the_worst(result):
+    rough, exact = ("a", 8 / 3, 8, 0.125, 0.125, "12.5%", "12.5%"), ("b", 0, 0, 0, 0, "0.0%", "0.0%")
+    places = [("best", 1, *exact), ("best", 2, *rough), ("worst", 1, *rough), ("worst", 2, *exact)]
+    assert result(evaluation.best_worst_sites_report) == [("m", "p", *place) for place in places]
+
+
+def test_missing_wind_is_counted_by_site_by_year_and_by_both(spark, tmp_path):
+    hours = [weather("a", at(1), wind_speed=NAN), weather("a", at(2), wind_speed=None, wind_dir=NAN)]
+    write_tables(tmp_path, weather_hours=[*hours, weather("a", at(1, year=2013)), weather("b", at(1))])
+    assert rows_of(weather_review.missing_wind_breakdown(spark, tmp_path)) == [
+        ("*", 2012, 3, 2, 1, 2 / 3),
+        ("a", 0, 3, 2, 1, 2 / 3),
+        ("a", 2012, 2, 2, 1, 1),
+    ]
+
+
+def test_scalers_learn_from_training_rows_alone(spark, tmp_path):
+    hours = [weather("a", at(day), temperature=value) for day, value in enumerate([1.0, 3.0, 1.0, 3.0], 1)]
+    hours += [weather("a", at(5), temperature=7.0, pressure=1002.0), weather("b", at(1))]
+    write_tables(tmp_path, model_hours=[hour | {"pollutant": "p", "target": 1.0} for hour in hours])
+    scaled = features.scale_features(spark, tmp_path)
+    shown = scaled.select("site_code", "local_ts", "split", "z_temperature", "mm_temperature", "z_pressure")
+    assert [row[2:] for row in rows_of(shown)] == [
+        *[("train", -1, 0, 0), ("train", 1, 1, 0)] * 2,
+        ("test", 5, 3, 2),
+        ("test", None, None, None),
+    ]
