@@ -6,7 +6,18 @@ from statistics import NormalDist
 import pytest
 
 from hazeline.operators.series import longest_series
-from hazeline.plans import baselines, datasets, evaluation, exploration, features, files, quality, weather_review
+from hazeline.plans import (
+    baselines,
+    datasets,
+    evaluation,
+    exploration,
+    features,
+    files,
+    ingest,
+    quality,
+    streams,
+    weather_review,
+)
 from tests.network import NAN, reading
 from tests.support import WEATHER, frame, rows_of, write_tables
 
@@ -297,3 +308,77 @@ def test_scalers_learn_from_training_rows_alone(spark, tmp_path):
         ("test", 5, 3, 2),
         ("test", None, None, None),
     ]
+
+
+def test_a_site_is_long_running_from_the_given_number_of_years(result):
+    assert result(quality.long_running_sites, min_years=2) == [("a", ["p"])]
+
+
+def test_whiskers_reach_both_of_two_sites(result):
+    assert result(evaluation.metric_box_plots) == [
+        ("m", "p", "mae", 2, 2 / 3, 4 / 3, 2.0, 0, 8 / 3, 0),
+        ("m", "p", "mdae", 2, 0.5, 1.0, 1.5, 0, 2, 0),
+        ("m", "p", "r2", 2, 0.9775, 0.985, 0.9925, 0.97, 1, 0),
+    ]
+
+
+def test_a_second_save_replaces_the_first(result):
+    assert result(evaluation.experiment_store) == [("m", "p", "predictions", 5, 2, at(2), at(9), 14.8)]
+
+
+def test_only_an_hour_with_both_lags_gets_features(result):
+    def indicators(position: int, length: int) -> list[int]:
+        return [int(other == position) for other in range(length)]
+
+    midnight_march_saturday = *indicators(0, 24), *indicators(2, 12), *indicators(5, 7)
+    day_before, lags = (30, 60, 20, 40, 10), (20, 10)
+    expected = ("p", "a", at(3), *[1] * 5, *midnight_march_saturday, *day_before, *lags, 0, 0)
+    assert result(features.build_features) == [expected]
+
+
+def test_a_jump_spans_a_missing_reading_and_nine_degrees_are_none(result):
+    assert result(weather_review.severe_jump_dates) == [("a", date(2012, 3, 1), at(1, 3), 15.0, 320 / 9, 185 / 9)]
+    alerts = [("a", at(1, 3), at(1, 1), 185 / 9, True), ("a", at(2, 3, 2013), at(1, 3), 50 / 9, False)]
+    assert result(streams.stream_temperature_jumps) == alerts
+
+
+def test_streamed_coverage_counts_an_hour_of_two_instruments_once(result):
+    assert result(streams.stream_site_coverage) == [("TEMP", SITE, 2012, 2, at(11, 7), False)]
+
+
+def test_streamed_errors_skip_missing_and_unpaired_forecasts(result):
+    by_site = {"a": (3, 8 / 3, 8 / 3, 8, 0.125), "b": (1, 0, 0, 0, 0)}
+    assert result(streams.stream_forecast_errors) == [("m", "p", site, 2012, 3, *row) for site, row in by_site.items()]
+
+
+def test_streamed_weather_is_usable_up_to_its_limits(spark, tmp_path):
+    changes = [{"pressure": 725.0, "wind_speed": 47.582}, {"pressure": 724.9}, {"wind_speed": 47.6}, {"rel_hum": NAN}]
+    hours = [*(weather("a", at(1, hour), **change) for hour, change in enumerate(changes)), weather("b", at(1))]
+    write_tables(
+        tmp_path,
+        weather_hours=hours,
+        pollutant_hours=[concentration(hour["site_code"], hour["local_ts"], 3.0) for hour in hours],
+        excluded_months=[{"site_code": "b", "bad_year": 2012, "bad_month": 3}],
+    )
+    joined = rows_of(streams.stream_attach_weather(spark, tmp_path))
+    assert joined == [("p", "a", at(1), "x", 3, 0, 47.582, 50, 725, 50)]
+
+
+def test_the_latest_revision_wins_and_then_the_greatest_value(spark, tmp_path):
+    versions = [(1, 10.0, "2013-01-01"), (1, 5.0, "2014-01-01"), (1, 99.0, None), (None, 1.0, None), (None, 3.0, None)]
+    readings = [reading(poc=poc, sample_measurement=value, date_of_last_change=day) for poc, value, day in versions]
+    write_tables(tmp_path, readings=readings)
+    stored = rows_of(ingest.upsert_revised_readings(spark, tmp_path))
+    assert stored == [("TEMP", SITE, "Outdoor Temperature", 2012, 3, 2, 4, "2014-01-01")]
+
+
+def test_a_square_correlates_fully_only_by_rank(spark, tmp_path):
+    hours = [weather("a", at(day), temperature=float(day), pollutant="p", target=day**2.0) for day in (1, 2, 3)]
+    write_tables(tmp_path, model_hours=hours)
+    linear, full = pytest.approx(4 * 3**0.5 / 7), pytest.approx(1)
+    pairs = {row[1:3]: row[3:] for row in rows_of(exploration.weather_target_correlations(spark, tmp_path))}
+    assert pairs.pop(("temperature", "target")) == (3, linear, full, True)
+    assert list(pairs.values()) == [(3, None, None, False)] * 14
+    for by_rank, expected in ((False, linear), (True, full)):
+        found = {row[2]: row[-1] for row in rows_of(exploration.site_correlations(spark, tmp_path, by_rank))}
+        assert found == dict.fromkeys(WEATHER) | {"temperature": expected}
