@@ -1,5 +1,6 @@
 """The tree learner against exhaustive search, and its distribution over Spark tasks."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -164,3 +165,24 @@ def test_long_series_share_their_jobs_and_are_validated_like_short_ones(spark):
     (_, few_jobs), (spread, many_jobs), (in_tasks, _) = validated(1, 150), validated(12, 150), validated(12, 400)
     assert [row[-1] for row in spread] == pytest.approx([row[-1] for row in in_tasks], abs=1e-11)
     assert all(n == 400 and r2 > 0.5 for *_, n, r2 in spread) and many_jobs <= few_jobs + 3
+
+
+def test_growing_a_tree_takes_no_copy_of_all_cells():
+    rows = series("p", "s", "2012-01-01", 20_000, 1, drop=0).round({name: 0 for name in FEATURES.numeric})
+    grid, samples = grid_of(rows, 1), at_roots(np.ones(len(rows), int), rows.target.to_numpy() / 1000)
+    tracemalloc.start()
+    grid.finish(samples, TreeSettings(max_depth=3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 * len(rows)
+
+
+@pytest.mark.parametrize("max_features", [None, 4])
+def test_counting_and_sorting_grow_the_same_trees(max_features, monkeypatch):
+    rows = series("p", "s", "2012-01-01", 400, 2, drop=0)
+    grid, samples = grid_of(rows, 2), at_roots(1 + np.arange(400) % 3, rows.target.to_numpy(), n_trees=2)
+    trees = []
+    for sums in (grid._counted_sums, grid._sorted_sums):
+        monkeypatch.setattr(grid, "split_points", sums)
+        trees.append(grid.finish(samples, TreeSettings(min_leaf=2, max_features=max_features))[0])
+    np.testing.assert_array_equal(*trees)
