@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.functions.clock import YEAR
 from hazeline.operators.ranking import distinct_rows
 from hazeline.operators.readings import usable_readings
-from hazeline.sources.incremental import KeyedTable
+from hazeline.sources.incremental import HourlyTable
 
 _KEY = ("local_ts", "site_code", "dataset", "parameter_name", "instrument", "year")
 
@@ -21,7 +21,7 @@ class CurrentReadings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _KEY, partition_by=("dataset", "year"))
+        self.table = HourlyTable(spark, path, _KEY, folded=True, partition_by=("dataset", "year"))
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge raw readings. Only the datasets and years that they touch are read, and only winners written."""
@@ -35,10 +35,17 @@ class CurrentReadings:
             "date_of_last_change",
             "sample_measurement",
         )
-        newest = distinct_rows(readings, _KEY, "date_of_last_change DESC NULLS LAST, sample_measurement DESC")
-        is_newer = "(date_of_last_change, sample_measurement) > (stored.date_of_last_change, stored.sample_measurement)"
-        self.table.merge(newest, self.table.next_batch(), when=is_newer)
+        batch = self.table.next_batch()
+
+        def winners(versions: DataFrame) -> DataFrame:
+            # Of equal versions the stored one comes first, so a replay writes nothing.
+            order = "date_of_last_change DESC NULLS LAST, sample_measurement DESC, batch"
+            return distinct_rows(versions, _KEY, order).where(f"batch = {batch}").drop("batch")
+
+        self.table.merge(readings, batch, winners)
 
     def read(self) -> DataFrame:
         """The current readings."""
-        return self.table.read().selectExpr("* EXCEPT (instrument)", f"int(nullif(instrument, {_UNNUMBERED})) AS poc")
+        names = "dataset", "year", "site_code", "local_ts", "parameter_name", "date_of_last_change"
+        poc = f"int(nullif(instrument, {_UNNUMBERED})) AS poc"
+        return self.table.read().selectExpr(*names, "sample_measurement", poc)
