@@ -86,3 +86,32 @@ def test_revisions_survive_when_a_batch_absorbs_earlier_ones(spark, tmp_path):
     current.merge(raw_hours(spark))
     current.merge(raw_hours(spark, sample_measurement=51.0).where("date_local = '2012-01-09'"))
     assert rows_of(current.read().groupBy("sample_measurement").count()) == [(50, N_HOURS - 24), (51, 24)]
+
+
+def test_panels_are_built_without_shuffling_single_readings(spark, tmp_path, writes):
+    store = layers.ingest(raw_hours(spark).union(raw_hours(spark, sample_measurement=52.0)), tmp_path, more_than=9)
+    assert max(writes) < N_HOURS / 20
+    assert rows_of(store.read("TEMP").groupBy("temperature").count()) == [(51, N_HOURS)]
+    assert [panel.n_raw for panel in store.panels()] == [2 * N_HOURS]
+
+
+def test_panels_are_aligned_without_shuffling_single_hours(spark):
+    left, right = hourly(spark, "sin(id) AS a"), hourly(spark, "nullif(id % 3, 0) AS b").where("hour(local_ts) > 0")
+    aligned = align_panels(left, right)
+    assert shuffled_rows(aligned) < N_HOURS / 20
+    assert rows_of(aligned) == rows_of(left.join(right, ["local_ts", "site_code"]))
+
+
+def test_weather_is_attached_like_a_join_without_shuffling_single_hours(spark):
+    weather = hourly(spark, *(f"sin(id) AS {name}" for name in WEATHER)).where("hour(local_ts) > 0")
+    weather, pollutants = weather.union(weather.where("hour(local_ts) = 5")), hourly(spark, "cos(id) AS concentration")
+    attached = attach_target(weather, pollutants, "inner")
+    assert shuffled_rows(attached) < N_HOURS / 20
+    assert rows_of(attached) == rows_of(attach_target(weather, pollutants).where("has_weather"))
+
+
+def test_the_longest_run_of_years_is_kept_without_moving_the_hours(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = longest_year_run(hourly(session, "'p' AS pollutant"))
+    assert shuffled_rows(kept) == 0 and kept.count() == N_HOURS
