@@ -115,3 +115,9 @@ def test_the_longest_run_of_years_is_kept_without_moving_the_hours(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     kept = longest_year_run(hourly(session, "'p' AS pollutant"))
     assert shuffled_rows(kept) == 0 and kept.count() == N_HOURS
+
+
+def test_stored_hours_take_less_than_a_byte_each(spark, tmp_path):
+    assert rows_of(write_table(hourly(spark), tmp_path / "hours")) == rows_of(hourly(spark))
+    (file,) = tmp_path.glob("hours/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(1).total_compressed_size < N_HOURS
