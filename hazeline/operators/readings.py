@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazeline.functions.clock import parse_local_ts
+from hazeline.functions.clock import WEEK, parse_local_ts
 from hazeline.functions.sql import all_present, exprs, literal, stack
 from hazeline.functions.text import site_code
+from hazeline.functions.weeks import gather_hours
 from hazeline.sources.workspace import broadcast_if_small
 from hazeline.vocabulary import SITE_HOUR
 
@@ -90,11 +91,14 @@ def keep_sites(df: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def average_instruments(
-    readings: DataFrame, by: Sequence[str] = ("dataset", "site_code", "local_ts", "parameter_name")
+    readings: DataFrame,
+    by: Sequence[str] = ("dataset", "site_code", "local_ts", "parameter_name"),
+    max_rows: int | None = None,
 ) -> DataFrame:
     """The plain mean ``value`` of all usable readings of a group, with their range and their counts.
 
     Every reading weighs the same, and wind directions are not treated as angles: 350 and 10 give 180.
+    ``max_rows``, a bound on the number of readings, saves the pass that counts them.
 
     A distinct count of instruments would shuffle all rows twice. Instrument numbers are small, so they are
     set as bits within the one aggregation; only numbers outside 0 to 127 are made distinct separately.
@@ -102,16 +106,16 @@ def average_instruments(
     measured = readings.selectExpr(*by, "poc", "sample_measurement", "0 AS unusual")
     unusual = readings.where("poc < 0 OR poc > 127").select(*by, "poc").distinct().selectExpr("*", "NULL", "1")
     bit_counts = (f"bit_count(bit_or(IF(shiftright(poc, 6) = {word}, shiftleft(1L, poc), 0)))" for word in (0, 1))
-    return (
-        measured.union(unusual)
-        .groupBy(*by)
-        .agg(
-            *exprs(
-                "avg(sample_measurement) AS value",
-                "count(sample_measurement) AS n_readings",
-                f"sum(unusual) + {' + '.join(bit_counts)} AS n_instruments",
-                "min(sample_measurement) AS min_value",
-                "max(sample_measurement) AS max_value",
-            )
-        )
+    rows, keys = measured.union(unusual), list(by)
+    if "local_ts" in by:
+        keys.append("_week")
+        rows = rows.selectExpr("*", f"{WEEK} AS _week")
+        rows = gather_hours(rows, [name for name in keys if name != "local_ts"], max_rows)
+    figures = exprs(
+        "avg(sample_measurement) AS value",
+        "count(sample_measurement) AS n_readings",
+        f"sum(unusual) + {' + '.join(bit_counts)} AS n_instruments",
+        "min(sample_measurement) AS min_value",
+        "max(sample_measurement) AS max_value",
     )
+    return rows.groupBy(*keys).agg(*figures).drop("_week")

@@ -66,7 +66,8 @@ def parameter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the instruments of a site into one value per hour and parameter, and show how far they disagree."""
-    return readings.average_instruments(usable_readings(load(spark, data_dir, "readings")))
+    raw = load(spark, data_dir, "readings")
+    return readings.average_instruments(usable_readings(raw), max_rows=raw.count())
 
 
 def site_year_coverage(spark: SparkSession, data_dir: str, more_than: int = COVERAGE_HOURS) -> DataFrame:

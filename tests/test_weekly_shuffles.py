@@ -117,6 +117,12 @@ def test_the_longest_run_of_years_is_kept_without_moving_the_hours(spark):
     assert shuffled_rows(kept) == 0 and kept.count() == N_HOURS
 
 
+def test_instruments_are_averaged_without_shuffling_single_readings(spark):
+    means = average_instruments(usable_readings(raw_hours(spark).union(raw_hours(spark, poc=2))))
+    assert shuffled_rows(means) < N_HOURS / 20
+    assert rows_of(means.groupBy("value", "n_readings", "n_instruments").count()) == [(50, 2, 2, N_HOURS)]
+
+
 def test_stored_hours_take_less_than_a_byte_each(spark, tmp_path):
     assert rows_of(write_table(hourly(spark), tmp_path / "hours")) == rows_of(hourly(spark))
     (file,) = tmp_path.glob("hours/*.parquet")
