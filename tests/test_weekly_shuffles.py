@@ -127,3 +127,11 @@ def test_stored_hours_take_less_than_a_byte_each(spark, tmp_path):
     assert rows_of(write_table(hourly(spark), tmp_path / "hours")) == rows_of(hourly(spark))
     (file,) = tmp_path.glob("hours/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(1).total_compressed_size < N_HOURS
+
+
+def test_the_weather_stream_adds_up_batches_without_shuffling_single_hours(spark, tmp_path, writes):
+    job = WeatherPanel(spark, tmp_path)
+    for batch, value in enumerate((50.0, 52.0, 57.0)):
+        job.process(raw_hours(spark, sample_measurement=value), batch)
+    assert max(*writes, shuffled_rows(job.result())) < N_HOURS / 20
+    assert rows_of(job.result().groupBy("temperature", "pressure", "n_readings").count()) == [(53, None, 3, N_HOURS)]
