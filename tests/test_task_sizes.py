@@ -37,3 +37,11 @@ def test_linear_fits_take_more_tasks_for_more_rows(many_series, n_tasks):
 def test_tree_scoring_takes_more_tasks_for_more_rows(many_series, n_tasks):
     models = fit_trees(many_series, FEATURES, TreeSettings(), "target")
     assert predict_trees(models, many_series).rdd.getNumPartitions() == n_tasks
+
+
+@pytest.mark.parametrize("split", [chronological_split, random_split])
+def test_splits_take_more_tasks_for_more_rows(many_series, n_tasks, split, monkeypatch):
+    spread = split(many_series)
+    assert spread.rdd.getNumPartitions() == n_tasks
+    monkeypatch.undo()
+    assert rows_of(spread) == rows_of(split(many_series))
