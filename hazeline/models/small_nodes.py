@@ -1,5 +1,6 @@
 """Finishing the nodes that are small enough for one task, many at a time and level by level."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -7,9 +8,22 @@ import pyarrow as pa
 
 from hazeline.models.design import FeatureSet
 from hazeline.models.ensembles import LEAF, TreeSettings
-from hazeline.models.split_rule import best_splits, drawn_features, node_means
+from hazeline.models.split_rule import (
+    Splits,
+    best_splits,
+    drawn_features,
+    node_means,
+    run_lengths,
+    run_starts,
+    split_scores,
+)
 from hazeline.models.tree_scoring import descend, first_children
 
+# From this many rows on, a histogram of a node costs less than sorting it.
+_COUNTED_ROWS = 1 << 10
+# Pairs of row and feature that are sorted at once: few enough to stay in the processor's cache.
+_CELLS_AT_ONCE = 1 << 15
+
 
 class Nodes(NamedTuple):
     """Finished nodes, ordered by the position of their ``root`` and their ``number``; labels are still in units."""
@@ -39,6 +53,41 @@ class Samples(NamedTuple):
     numbers: np.ndarray
 
 
+class _Level(NamedTuple):
+    """The nodes of one depth. Their ``samples`` and ``amounts`` lie in runs from ``starts``.
+
+    Samples index ``bins`` and ``flags``. The amounts are the weights, unless all are 1, and the weighted labels.
+    ``sums`` has a column per node: its number of rows and the sum of each amount.
+    """
+
+    bins: np.ndarray
+    flags: np.ndarray
+    samples: np.ndarray
+    amounts: list[np.ndarray]
+    starts: np.ndarray
+    sums: np.ndarray
+    min_leaf: int
+
+    def allows(self, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Whether parting ``counts`` rows from a node leaves enough on both sides."""
+        return (counts >= self.min_leaf) & (counts <= self.sums[0].take(node) - self.min_leaf)
+
+    def contenders(self, node: np.ndarray, firsts: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The positions of the split points that score highest, of those that each node has from ``firsts`` on."""
+        if not len(weights):
+            return firsts[:0]
+        heads = run_starts(node)
+        node, firsts = node[heads], firsts[heads]
+        lengths = run_lengths(firsts, len(weights))
+        node, firsts, lengths = (part[lengths > 0] for part in (node, firsts, lengths))
+        others = [whole.take(node).repeat(lengths) for whole in self.sums[-2:]]
+        others[0] -= weights
+        others[1] -= labels
+        _, score = split_scores((weights, others[0]), (labels, others[1]))
+        highest = np.maximum.reduceat(score, firsts)
+        return (score == np.where(highest > 0, highest, -1).repeat(lengths)).nonzero()[0]
+
+
 def _in_order(parts: list[Nodes]) -> Nodes:
     nodes = Nodes(*map(np.concatenate, zip(*parts)))
     return nodes.take(np.argsort(nodes.root << 32 | nodes.number))
@@ -51,6 +100,11 @@ def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return positions
 
 
+def _row_and_column(positions: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    row = positions // width
+    return row, positions - row * width
+
+
 def _keep_freed_memory() -> None:
     """Make glibc reuse the arrays of one level for the next: it keeps up to twice the largest block freed so far."""
     np.empty(31 << 20, np.uint8)
@@ -59,8 +113,11 @@ def _keep_freed_memory() -> None:
 class GridRows:
     """The rows of a task, with their values on the grid and the *bins* that these fall into.
 
-    Bins are numbered by feature and then from the highest value down. An indicator has a single split point, for
+    The bins of a numeric feature are numbered from the highest value down. An indicator has a single split point, for
     which only the rows where it is 1 need adding up, so a row has one bin per numeric feature and calendar part.
+
+    Split points are passed on as the columns of a matrix: node, feature, last bin of the upper side, first bin of
+    the lower side, and the upper side's sums.
     """
 
     def __init__(self, rows: pa.Table, features: FeatureSet):
@@ -69,94 +126,200 @@ class GridRows:
         self.values = features.on_grid().matrix(rows, np.float32)
         width, active = self.values.shape[1], features.active_indicators(rows)
         ranked = [np.unique_inverse(-column) for column in self.values.T[: self.n_numeric]]
-        levels = [-found.values for found in ranked] + [np.ones(1, np.float32)] * (width - self.n_numeric)
-        self.bin_values, self.bin_features = np.concatenate(levels), np.arange(width).repeat(list(map(len, levels)))
-        self.first_bins = self.bin_features.searchsorted(range(width)).astype(np.int32)
-        numeric = (first + found.inverse_indices for first, found in zip(self.first_bins, ranked))
-        self.bins = np.array([*numeric, *self.first_bins[active]], np.int32)
+        self.n_bins = np.array([len(found.values) for found in ranked], int)
+        self.first_bins, most_bins = self.n_bins.cumsum() - self.n_bins, int(self.n_bins.max(initial=width))
+        self.bin_values = np.concatenate([np.empty(0), *(-found.values for found in ranked)])
+        self.bin_bits = most_bins.bit_length()
+        self.bins = np.array([*(found.inverse_indices for found in ranked), *active], np.min_scalar_type(most_bins))
         # Which line of ``bins`` holds each feature.
         self.lines = np.arange(width).clip(max=len(self.bins) - 1)
         self.lines[active] = np.arange(self.n_numeric, len(self.bins))[:, None]
+        # Per row, a bit for each indicator.
+        self.flags = (1 << active - self.n_numeric).sum(0)
 
-    def _sorted_sums(self, rows: np.ndarray, sizes: np.ndarray, drawn: np.ndarray, amounts: list) -> tuple:
-        """:meth:`split_points` by sorting the cells of the drawn features, which suits small nodes."""
-        bin_bits, sample_bits = len(self.bin_values).bit_length(), len(rows).bit_length()
-        node, feature = np.nonzero(drawn[:, : self.n_numeric])
-        samples = runs((sizes.cumsum() - sizes)[node], sizes[node])
-        cells = (feature * self.bins.shape[1]).repeat(sizes[node])
-        cells += rows.take(samples)
-        samples, bins = [samples], [self.bins.take(cells)]
-        if len(self.bins) > self.n_numeric:
-            shift = (np.arange(len(sizes)) * drawn.shape[1] + drawn.shape[1] - len(self.bin_values)).repeat(sizes)
-            for line in self.bins[self.n_numeric :]:
-                own = line.take(rows)
-                samples.append(np.flatnonzero(drawn.take(own + shift)))
-                bins.append(own.take(samples[-1]))
-        owners = (np.arange(len(sizes)) << bin_bits + sample_bits).repeat(sizes) + np.arange(len(rows))
-        keys = np.left_shift(np.concatenate(bins), sample_bits, dtype=np.int64)
-        keys += owners.take(np.concatenate(samples))
+    def _sorted_part(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        sizes = level.sums[0].take(node)
+        stops, place_bits = sizes.cumsum(), int(sizes.max()).bit_length()
+        starts, origins = stops - sizes, level.starts.take(node)
+        cells = (feature * level.bins.shape[1]).repeat(sizes)
+        cells += level.samples.take(runs(origins, sizes))
+        # A key is the pair of node and feature, the bin and the row's place in the node; short keys sort faster.
+        kind = np.uint32 if len(node) << self.bin_bits + place_bits <= 1 << 32 else np.int64
+        keys = ((np.arange(len(node)) << self.bin_bits + place_bits) - starts).astype(kind).repeat(sizes)
+        keys += np.arange(len(keys), dtype=kind)
+        keys += np.left_shift(level.bins.take(cells), place_bits, dtype=kind)
         keys.sort()
-        order = keys & (1 << sample_bits) - 1
-        keys >>= sample_bits
-        ends = np.flatnonzero(np.append(keys[1:] != keys[:-1], len(keys) > 0))
-        keys, running = keys.take(ends), [amount.take(order).cumsum().take(ends) for amount in amounts]
-        return keys >> bin_bits, keys & (1 << bin_bits) - 1, [ends + 1, *running]
-
-    def _counted_sums(self, rows: np.ndarray, sizes: np.ndarray, drawn: np.ndarray, amounts: list) -> tuple:
-        """:meth:`split_points` from a histogram per node, which suits nodes with more cells than there are bins."""
-        n_bins = len(self.bin_values)
-        sums = np.zeros((1 + len(amounts), len(sizes) * n_bins), np.int64)
-        shift = (np.arange(len(sizes)) * n_bins).repeat(sizes)
-        for line in self.bins:
-            cells = line.take(rows) + shift
-            for total, amount in zip(sums, (1, *amounts)):
-                np.add.at(total, cells, amount)
-        points = np.flatnonzero((sums[0] > 0) & drawn.take(self.bin_features, 1).ravel())
-        node = points // n_bins
-        return node, points - node * n_bins, [total.take(points).cumsum() for total in sums]
-
-    def split_points(self, rows: np.ndarray, sizes: np.ndarray, drawn: np.ndarray, amounts: list) -> tuple:
-        """The node and bin of every split point in order, and over them the running sums of rows and ``amounts``."""
-        n_sorted = drawn[:, : self.n_numeric].sum(1) @ sizes
-        # Sorting a cell costs about three times as much as counting one or passing over a bin.
-        counting = len(rows) * len(self.bins) + len(sizes) * len(self.bin_values) < 3 * n_sorted
-        return (self._counted_sums if counting else self._sorted_sums)(rows, sizes, drawn, amounts)
+        order = origins.repeat(sizes)
+        order += keys & (1 << place_bits) - 1
+        keys >>= place_bits
+        is_end = np.empty(len(keys), bool)
+        np.not_equal(keys[1:], keys[:-1], out=is_end[:-1])
+        is_end[starts + np.arange(-level.min_leaf, level.min_leaf - 1)[:, None]] = False
+        ends = is_end.nonzero()[0]
+        firsts, upper = ends.searchsorted(starts), []
+        for amount, whole in zip(level.amounts, level.sums[1:]):
+            amount = amount.take(order)
+            # This starts the running sum afresh for each pair.
+            amount[starts[1:]] -= whole.take(node[:-1])
+            upper.append(amount.cumsum().take(ends))
+        if len(upper) == 1:
+            weights = ends - (starts - 1).repeat(run_lengths(firsts, len(ends)))
+        else:
+            weights = upper[0]
+        best = level.contenders(node, firsts, weights, upper[-1])
+        ends, last_bin = ends.take(best), (1 << self.bin_bits) - 1
+        pair, bins = keys.take(ends) >> self.bin_bits, (keys.take(ends + side) & last_bin for side in (0, 1))
+        return np.array([node[pair], feature[pair], *bins, ends + 1 - starts[pair], *(x.take(best) for x in upper)])
+
+    def _sorted_sums(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> list[np.ndarray]:
+        """:meth:`split_points` by sorting the cells of the drawn features, which suits small nodes."""
+        stops = level.sums[0].take(node).cumsum()
+        n_parts = int(stops[-1]) // _CELLS_AT_ONCE + 1
+        bounds = sorted({*stops.searchsorted(np.arange(n_parts) * stops[-1] // n_parts).tolist(), len(node)})
+        return [self._sorted_part(level, node[start:stop], feature[start:stop]) for start, stop in pairwise(bounds)]
+
+    def _counted_sums(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> list[np.ndarray]:
+        """:meth:`split_points` from a histogram per node and drawn feature, which suits large nodes."""
+        stops = self.n_bins[feature].cumsum()
+        starts, sums = stops - self.n_bins[feature], np.zeros((len(level.sums), stops[-1]), np.int64)
+        spans = np.array([feature, level.starts[node], level.starts[node] + level.sums[0, node], starts, stops])
+        for line, first_row, end_row, start, stop in spans.T.tolist():
+            bins = level.bins[line].take(level.samples[first_row:end_row]).astype(np.intp)
+            sums[0, start:stop] = np.bincount(bins, minlength=stop - start)
+            for index, amount in enumerate(level.amounts, 1):
+                np.add.at(sums[index, start:stop], bins, amount[first_row:end_row])
+        occupied = (sums[0] > 0).nonzero()[0]
+        firsts, sums = occupied.searchsorted(starts), sums.take(occupied, 1)
+        sums[:, firsts[1:]] -= level.sums[:, node[:-1]]
+        sums, pair = sums.cumsum(1), np.arange(len(node)).repeat(occupied.searchsorted(stops) - firsts)
+        points = level.allows(node.take(pair), sums[0]).nonzero()[0]
+        best = points[level.contenders(node, points.searchsorted(firsts), *sums[-2:].take(points, 1))]
+        pair = pair[best]
+        bins = (occupied[best + side] - starts[pair] for side in (0, 1))
+        return [np.array([node[pair], feature[pair], *bins, *sums[:, best]])]
+
+    def split_points(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> list[np.ndarray]:
+        """The split points that can win, for pairs of ``node`` and numeric ``feature`` in order."""
+        large = level.sums[0].take(node) >= _COUNTED_ROWS
+        methods = (self._counted_sums, large), (self._sorted_sums, ~large)
+        return [part for method, own in methods if own.any() for part in method(level, node[own], feature[own])]
+
+    def _all_indicator_sums(self, level: _Level, n_indicators: int) -> np.ndarray:
+        """The sums of every pair of node and indicator."""
+        sums = np.zeros((len(level.sums), len(level.starts) * n_indicators), np.int64)
+        shift = np.arange(-self.n_numeric, sums.shape[1] - self.n_numeric, n_indicators).repeat(level.sums[0])
+        for line in level.bins[self.n_numeric :]:
+            pairs = line.take(level.samples) + shift
+            sums[0] += np.bincount(pairs, minlength=sums.shape[1])
+            for total, amount in zip(sums[1:], level.amounts):
+                np.add.at(total, pairs, amount)
+        return sums
+
+    def _drawn_indicator_sums(self, level: _Level, node: np.ndarray, indicator: np.ndarray) -> np.ndarray:
+        """The sums of some pairs of ``node`` and ``indicator``, from just the rows where one of these is 1."""
+        sums, wanted = np.zeros((len(level.sums), len(node)), np.int64), np.zeros(len(level.starts), np.int64)
+        np.add.at(wanted, node, 1 << indicator)
+        flags = level.flags.take(level.samples)
+        flags &= wanted.repeat(level.sums[0])
+        places, n_drawn = (flags != 0).nonzero()[0], np.bitwise_count(wanted)
+        n_hits = run_lengths(places.searchsorted(level.starts), len(places))
+        before = (n_drawn.cumsum(dtype=int) - n_drawn - 1).repeat(n_hits)
+        flags, wanted = flags.take(places), wanted.repeat(n_hits)
+        while len(places):
+            # Each pass adds a row to the indicator of its lowest bit, and clears that bit.
+            lowered = flags - 1
+            pairs = before + np.bitwise_count((flags ^ lowered) & wanted)
+            sums[0] += np.bincount(pairs, minlength=len(node))
+            for total, amount in zip(sums[1:], level.amounts):
+                np.add.at(total, pairs, amount.take(places))
+            flags &= lowered
+            more = (flags != 0).nonzero()[0]
+            places, flags, wanted, before = (part.take(more) for part in (places, flags, wanted, before))
+        return sums
+
+    def _indicator_points(self, level: _Level, drawn: np.ndarray) -> np.ndarray:
+        """The split points of the ``drawn`` indicators that can win."""
+        if 2 * np.count_nonzero(drawn) > np.count_nonzero(drawn.any(1)) * drawn.shape[1]:
+            sums = self._all_indicator_sums(level, drawn.shape[1])
+            pairs = (drawn.ravel() & (sums[0] >= level.min_leaf)).nonzero()[0]
+            (node, indicator), sums = _row_and_column(pairs, drawn.shape[1]), sums.take(pairs, 1)
+        else:
+            node, indicator = _row_and_column(np.flatnonzero(drawn), drawn.shape[1])
+            sums = self._drawn_indicator_sums(level, node, indicator)
+        points = level.allows(node, sums[0]).nonzero()[0]
+        points = points[level.contenders(node.take(points), np.arange(len(points)), *sums[-2:].take(points, 1))]
+        feature = indicator.take(points) + self.n_numeric
+        return np.array([node.take(points), feature, feature, feature, *sums.take(points, 1)])
+
+    def _splits(self, level: _Level, drawn: np.ndarray) -> tuple[Splits, np.ndarray]:
+        """The split of each node, and the chosen split points of those that are no leaves."""
+        width, parts = drawn.shape[1], [np.empty((4 + len(level.sums), 0), np.int64)]
+        if len(pairs := np.flatnonzero(drawn[:, : self.n_numeric])):
+            parts += self.split_points(level, *_row_and_column(pairs, self.n_numeric))
+        if width > self.n_numeric:
+            parts.append(self._indicator_points(level, drawn[:, self.n_numeric :]))
+        points = np.concatenate(parts, 1)
+        groups = points[0] * width + points[1]
+        order = groups.argsort(kind="stable")
+        # The points that are left of one feature tie, and its first stands for them.
+        order = order.take(run_starts(groups.take(order)))
+        running = list(points[4:].take(order, 1).cumsum(1))
+        totals = level.sums[0], *level.sums[-2:]
+        splits = best_splits(groups.take(order), (running[0], *running[-2:]), totals, width, level.min_leaf)
+        return splits, points.take(order.take(splits.point[splits.feature != LEAF]), 1)
+
+    def _moved(self, level: _Level, chosen: np.ndarray) -> np.ndarray:
+        """The samples of all first children, followed by those of all second children."""
+        (node, feature, last_bin), sizes = chosen[:3], level.sums[0]
+        line, moves = np.zeros(len(sizes), int), np.zeros(len(sizes), bool)
+        first, span = np.zeros((2, len(sizes)), level.bins.dtype)
+        line[node], moves[node] = self.lines[feature] * level.bins.shape[1], True
+        first[node] = np.where(feature < self.n_numeric, 0, feature)
+        span[node] = last_bin - first[node]
+        cells = line.repeat(sizes)
+        cells += level.samples
+        # Bins are unsigned, so those before the first wrap around and lie beyond the span as well.
+        right, moves = level.bins.take(cells) - first.repeat(sizes) <= span.repeat(sizes), moves.repeat(sizes)
+        return np.concatenate([level.samples.take((moves & side).nonzero()[0]) for side in (~right, right)])
 
     def finish(self, start: Samples, settings: TreeSettings) -> tuple[Nodes, np.ndarray]:
         """Grow everything below some nodes; also give each sample the mean of its leaf."""
         rows, weights, labels, remainders, sizes, tree_nos, numbers = start
-        width, seeds = self.values.shape[1], self.seeds[rows[sizes.cumsum() - 1]]
+        width, starts = self.values.shape[1], sizes.cumsum() - sizes
+        bins, flags, seeds = self.bins.take(rows, 1), self.flags.take(rows), self.seeds[rows[starts]]
         # Without a bootstrap, the sums of weights are the counts of rows.
-        added, rests = [*([] if (weights == 1).all() else [weights]), weights * labels], weights * remainders
-        roots, samples, fitted, levels = np.arange(len(sizes)), np.arange(len(rows)), np.empty(len(rows)), []
-        while len(sizes):
-            starts, own, amounts = sizes.cumsum() - sizes, rows.take(samples), [part.take(samples) for part in added]
-            sums = sizes, *(np.add.reduceat(amount, starts) for amount in amounts)
+        added = [labels] if (weights == 1).all() else [weights, weights * labels]
+        sums = np.array([sizes, *(np.add.reduceat(amount, starts) for amount in added)])
+        roots, samples, grown = np.arange(len(sizes)), np.arange(len(rows)), []
+        while len(roots):
+            sizes = sums[0]
+            nodes = Nodes(roots, numbers, sizes, *(np.full(len(sizes), blank) for blank in (0.0, LEAF, 0.5, 0.0)))
             drawn = drawn_features(seeds[roots], tree_nos[roots], numbers, sizes, width, settings)
-            node, bins, running = self.split_points(own, sizes, drawn, amounts)
-            groups, totals = node * width + self.bin_features.take(bins), (sizes, *sums[-2:])
-            feature, point, gain = best_splits(groups, (running[0], *running[-2:]), totals, width, settings.min_leaf)
-
-            threshold, numeric = np.full(len(sizes), 0.5), np.flatnonzero((feature >= 0) & (feature < self.n_numeric))
-            threshold[numeric] = self.bin_values[bins[point[numeric] + [[0], [1]]]].mean(0, dtype=float)
-            means = node_means(*totals[1:], np.add.reduceat(rests.take(samples), starts))
-            levels.append(Nodes(roots, numbers, sizes, means, feature, threshold, gain))
-
-            split = feature != LEAF
-            if not split.all():
-                moves = split.repeat(sizes)
-                fitted[samples[~moves]] = means[~split].repeat(sizes[~split])
-                samples, own = samples[moves], own[moves]
-                sizes, roots, numbers, feature, point = (x[split] for x in (sizes, roots, numbers, feature, point))
-            found = self.bins.take(own + (self.lines[feature] * self.bins.shape[1]).repeat(sizes))
-            right = found <= bins[point].astype(np.int32).repeat(sizes)
-            right &= found >= self.first_bins[feature].repeat(sizes)
-            to_right = np.flatnonzero(right)
-            n_right = np.diff(to_right.searchsorted(np.append(0, sizes.cumsum())))
-            samples = samples.take(np.append(np.flatnonzero(~right), to_right))
-            sizes, roots = np.append(sizes - n_right, n_right), np.append(roots, roots)
-            numbers = np.append(2 * numbers, 2 * numbers + 1)
-        return _in_order(levels), fitted
+            if not drawn.any():
+                grown.append((nodes, sums, samples))
+                break
+            starts, amounts = sizes.cumsum() - sizes, [part.take(samples) for part in added]
+            level = _Level(bins, flags, samples, amounts, starts, sums, settings.min_leaf)
+            (nodes.feature[:], _, nodes.gain[:]), chosen = self._splits(level, drawn)
+            numeric = chosen.compress(chosen[1] < self.n_numeric, 1)
+            nodes.threshold[numeric[0]] = self.bin_values[self.first_bins[numeric[1]] + numeric[2:4]].sum(0) / 2
+            leaves = (nodes.feature == LEAF).nonzero()[0]
+            grown.append((nodes, sums, samples.take(runs(starts[leaves], sizes[leaves]))))
+
+            node, samples = chosen[0], self._moved(level, chosen)
+            sums = np.concatenate((sums.take(node, 1) - chosen[4:], chosen[4:]), 1)
+            roots, numbers = np.concatenate([roots[node]] * 2), (2 * numbers[node] + [[0], [1]]).ravel()
+
+        # Remainders are added up in the leaves, and from there towards the roots.
+        rests, fitted, below = weights * remainders, np.empty(len(rows)), np.empty(0, np.int64)
+        for nodes, sums, settled in reversed(grown):
+            is_leaf, rest = nodes.feature == LEAF, np.empty(len(nodes.size), np.int64)
+            sizes = nodes.size[is_leaf]
+            rest[is_leaf] = np.add.reduceat(rests.take(settled), sizes.cumsum() - sizes)
+            rest[~is_leaf] = below.reshape(2, -1).sum(0)
+            nodes.mean[:], below = node_means(*sums[-2:], rest), rest
+            fitted[settled] = nodes.mean[is_leaf].repeat(sizes)
+        return _in_order([nodes for nodes, *_ in grown]), fitted
 
     def with_larger_leaves(self, trees: Nodes, start: Samples, settings: TreeSettings) -> Nodes:
         """What :meth:`finish` would give under a larger ``min_leaf``: only too lopsided splits are grown anew."""

@@ -8,7 +8,6 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-from pandas.util import hash_array
 
 from hazeline.models.ensembles import LEAF, TreeSettings
 
@@ -27,10 +26,15 @@ class Splits(NamedTuple):
 
 
 def _hash(*keys: np.ndarray) -> np.ndarray:
+    """Add each key to a state and scramble that as SplitMix64 does."""
     state = np.zeros(1, np.uint64)
     for key in keys:
         state = state + np.asarray(key).astype(np.uint64)
-        state = hash_array(state.ravel()).reshape(state.shape)
+        state ^= state >> 30
+        state *= 0xBF58476D1CE4E5B9
+        state ^= state >> 27
+        state *= 0x94D049BB133111EB
+        state ^= state >> 31
     return state
 
 
@@ -57,31 +61,51 @@ def node_means(weights: np.ndarray, labels: np.ndarray, remainders: np.ndarray)
     return (labels + remainders / REMAINDER_STEPS) / weights
 
 
+def run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.concatenate(([len(keys) > 0], keys[1:] != keys[:-1])).nonzero()[0]
+
+
+def run_lengths(starts: np.ndarray, end: int) -> np.ndarray:
+    """The lengths of runs that follow each other up to ``end``."""
+    return np.concatenate((starts[1:], [end])) - starts
+
+
+def split_scores(weights: tuple, labels: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """From the sums on both sides of split points: the difference of their means, and the gain times their weight."""
+    weight, other_weight = (side.astype(float) for side in weights)
+    contrast = labels[0] / weight
+    contrast -= labels[1] / other_weight
+    score = contrast * contrast
+    score *= weight
+    score *= other_weight
+    return contrast, score
+
+
 def best_splits(groups: np.ndarray, running: tuple, totals: tuple, width: int, min_leaf: int) -> Splits:
     """The split of each node that lowers the squared error most; of equals, the first.
 
     Split points come in order of ``groups``, which is node x ``width`` + feature, and then from the highest value
     down. ``running`` holds the running sums of rows, weights and labels over them, and ``totals`` those of each node.
     """
-    starts = np.flatnonzero(np.append(len(groups) > 0, groups[1:] != groups[:-1]))
-    lengths, node = np.diff(np.append(starts, len(groups))), groups[starts] // width
+    starts = run_starts(groups)
+    lengths, node = run_lengths(starts, len(groups)), groups[starts] // width
 
     def sides(sums: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         upper = sums - np.where(starts > 0, sums[starts - 1], 0).repeat(lengths)
         return upper, whole[node].repeat(lengths) - upper
 
-    counts, (total, other_total) = sides(running[0], totals[0]), sides(running[2], totals[2])
+    counts = sides(running[0], totals[0])
     weights = counts if running[1] is running[0] else sides(running[1], totals[1])
-    weight, other_weight = weights[0].astype(float), np.maximum(weights[1], 1).astype(float)
-    contrast = total / weight - other_total / other_weight
-    score = contrast * contrast * weight * other_weight
+    contrast, score = split_scores((weights[0], np.maximum(weights[1], 1)), sides(running[2], totals[2]))
     score *= np.minimum(*counts) >= min_leaf
 
     highest = np.zeros(len(totals[0]))
     np.maximum.at(highest, node, np.maximum.reduceat(score, starts))
     best = np.flatnonzero(score == np.where(highest > 0, highest, -1)[node].repeat(lengths))
+    best = best[run_starts(groups[best] // width)]
     # Means that differ by at most one unit of the labels differ only by rounding.
-    best = best[(np.diff(np.append(-1, groups[best] // width)) != 0) & (np.abs(contrast[best]) > 1)]
+    best = best[np.abs(contrast[best]) > 1]
     found, node = Splits(*(np.full(len(highest), blank) for blank in (LEAF, 0, 0.0))), groups[best] // width
     found.feature[node], found.point[node] = groups[best] % width, best
     found.gain[node] = score[best] / totals[1][node]
