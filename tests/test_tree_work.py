@@ -59,3 +59,9 @@ def test_trees_are_the_same_however_many_cells_are_sorted_at_once(heaviest, monk
     at_once = grown(500, TreeSettings(min_leaf=4), 2, heaviest)
     monkeypatch.setattr(small_nodes, "_CELLS_AT_ONCE", 70)
     np.testing.assert_array_equal(grown(500, TreeSettings(min_leaf=4), 2, heaviest), at_once)
+
+
+def test_large_nodes_are_counted_even_beside_many_small_ones(monkeypatch):
+    calls = calls_of(monkeypatch, small_nodes.GridRows, "_sorted_sums")
+    grown(6000, TreeSettings(min_leaf=4, max_features=2), heaviest=3)
+    assert max(level.sums[0, node].max() for _, level, node, _ in calls) < 1024
