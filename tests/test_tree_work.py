@@ -65,3 +65,10 @@ def test_large_nodes_are_counted_even_beside_many_small_ones(monkeypatch):
     calls = calls_of(monkeypatch, small_nodes.GridRows, "_sorted_sums")
     grown(6000, TreeSettings(min_leaf=4, max_features=2), heaviest=3)
     assert max(level.sums[0, node].max() for _, level, node, _ in calls) < 1024
+
+
+def test_boosting_sends_only_unseen_rows_down_its_trees(monkeypatch):
+    calls = calls_of(monkeypatch, trees, "descend")
+    ((scored, _),) = trees._predictions(bundle(300, 240), FEATURES, [BOOSTING])
+    assert len(scored) == 300
+    assert {tuple(call[4]) for call in calls} == {tuple(range(240, 300))}
