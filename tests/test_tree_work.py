@@ -72,3 +72,9 @@ def test_boosting_sends_only_unseen_rows_down_its_trees(monkeypatch):
     ((scored, _),) = trees._predictions(bundle(300, 240), FEATURES, [BOOSTING])
     assert len(scored) == 300
     assert {tuple(call[4]) for call in calls} == {tuple(range(240, 300))}
+
+
+def test_a_training_row_is_predicted_exactly_like_its_unseen_copy():
+    rows = pa.concat_tables([bundle(200, 200), bundle(200, 0)])
+    ((_, parts),) = trees._predictions(rows, FEATURES, [BOOSTING, replace(BOOSTING, n_trees=2)])
+    assert parts[:200].to_pylist() == parts[200:].to_pylist()
