@@ -3,9 +3,10 @@
 import pytest
 
 from hazeline import session
+from hazeline.models.bundles import Bundles
 from hazeline.models.design import FeatureSet
 from hazeline.models.ensembles import TreeSettings
-from hazeline.models.linear import fit_ridge
+from hazeline.models.linear import fit_ridge, predict_linear
 from hazeline.models.tree_scoring import predict_trees
 from hazeline.models.trees import fit_trees
 from hazeline.operators.splits import chronological_split, random_split
@@ -45,3 +46,10 @@ def test_splits_take_more_tasks_for_more_rows(many_series, n_tasks, split, monke
     assert spread.rdd.getNumPartitions() == n_tasks
     monkeypatch.undo()
     assert rows_of(spread) == rows_of(split(many_series))
+
+
+def test_a_level_of_trees_is_grown_for_many_series_at_once(spark):
+    slots = session.task_slots(spark)
+    series = spark.range(10 * slots).selectExpr("id", "10000 AS _rows")
+    placed = Bundles(series, ["id"], 10_000, 1).place(series.select("id"))
+    assert [size for _, size in rows_of(placed.groupBy("_bundle").count())] == [10] * slots
