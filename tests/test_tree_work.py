@@ -67,6 +67,16 @@ def test_large_nodes_are_counted_even_beside_many_small_ones(monkeypatch):
     assert max(level.sums[0, node].max() for _, level, node, _ in calls) < 1024
 
 
+def test_forests_on_all_features_take_no_more_passes_than_others(monkeypatch):
+    calls = calls_of(monkeypatch, small_nodes.GridRows, "finish")
+    stumps, passes = TreeSettings(n_trees=200, max_depth=1, bootstrap=True), []
+    for max_features in (1, None):
+        calls.clear()
+        list(trees._grow(bundle(1000, 1000), FEATURES, replace(stumps, max_features=max_features)))
+        passes.append(len(calls))
+    assert passes[0] == passes[1]
+
+
 def test_boosting_sends_only_unseen_rows_down_its_trees(monkeypatch):
     calls = calls_of(monkeypatch, trees, "descend")
     ((scored, _),) = trees._predictions(bundle(300, 240), FEATURES, [BOOSTING])
