@@ -67,6 +67,14 @@ def test_large_nodes_are_counted_even_beside_many_small_ones(monkeypatch):
     assert max(level.sums[0, node].max() for _, level, node, _ in calls) < 1024
 
 
+def test_gains_add_up_to_the_drop_in_error_without_a_search_in_the_last_leaves(monkeypatch):
+    calls = calls_of(monkeypatch, small_nodes, "best_splits")
+    tree = grown(3000, TreeSettings(max_depth=4))
+    leaves = tree.take(tree.feature == LEAF)
+    assert tree.gain.sum() == pytest.approx(leaves.size @ (leaves.mean - tree.mean[0]) ** 2, rel=1e-9)
+    assert len(calls) == 4
+
+
 def test_forests_on_all_features_take_no_more_passes_than_others(monkeypatch):
     calls = calls_of(monkeypatch, small_nodes.GridRows, "finish")
     stumps, passes = TreeSettings(n_trees=200, max_depth=1, bootstrap=True), []
