@@ -57,7 +57,9 @@ class _Level(NamedTuple):
     """The nodes of one depth. Their ``samples`` and ``amounts`` lie in runs from ``starts``.
 
     Samples index ``bins`` and ``flags``. The amounts are the weights, unless all are 1, and the weighted labels.
-    ``sums`` has a column per node: its number of rows and the sum of each amount.
+    ``sums`` has a column per node: its number of rows and the sum of each amount. Below the roots, the nodes are
+    the first children of ``parents`` followed by the second ones. ``histograms`` keeps what has been counted per node
+    and feature, and ``above`` what was counted one level up.
     """
 
     bins: np.ndarray
@@ -67,6 +69,29 @@ class _Level(NamedTuple):
     starts: np.ndarray
     sums: np.ndarray
     min_leaf: int
+    parents: list[int]
+    above: dict[tuple[int, int], np.ndarray]
+    histograms: dict[tuple[int, int], np.ndarray]
+
+    def _counted(self, node: int, feature: int, n_bins: int) -> np.ndarray:
+        own = slice(self.starts[node], self.starts[node] + self.sums[0, node])
+        bins = self.bins[feature].take(self.samples[own]).astype(np.intp)
+        sums = np.zeros((len(self.sums), n_bins), np.int64)
+        sums[0] = np.bincount(bins, minlength=n_bins)
+        for index, amount in enumerate(self.amounts, 1):
+            np.add.at(sums[index], bins, amount[own])
+        return sums
+
+    def histogram(self, node: int, feature: int, n_bins: int) -> np.ndarray:
+        """A node's sums per bin. The larger of two siblings has what the smaller leaves of their parent's."""
+        if (node, feature) not in self.histograms:
+            half, sizes = len(self.parents), self.sums[0]
+            sibling = (node + half) % len(sizes)
+            if sizes[sibling] < sizes[node] and (parent := (self.parents[node % half], feature)) in self.above:
+                self.histograms[node, feature] = self.above[parent] - self.histogram(sibling, feature, n_bins)
+            else:
+                self.histograms[node, feature] = self._counted(node, feature, n_bins)
+        return self.histograms[node, feature]
 
     def allows(self, node: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Whether parting ``counts`` rows from a node leaves enough on both sides."""
@@ -180,15 +205,10 @@ class GridRows:
 
     def _counted_sums(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> list[np.ndarray]:
         """:meth:`split_points` from a histogram per node and drawn feature, which suits large nodes."""
-        stops = self.n_bins[feature].cumsum()
-        starts, sums = stops - self.n_bins[feature], np.zeros((len(level.sums), stops[-1]), np.int64)
-        spans = np.array([feature, level.starts[node], level.starts[node] + level.sums[0, node], starts, stops])
-        for line, first_row, end_row, start, stop in spans.T.tolist():
-            bins = level.bins[line].take(level.samples[first_row:end_row]).astype(np.intp)
-            sums[0, start:stop] = np.bincount(bins, minlength=stop - start)
-            for index, amount in enumerate(level.amounts, 1):
-                np.add.at(sums[index, start:stop], bins, amount[first_row:end_row])
-        occupied = (sums[0] > 0).nonzero()[0]
+        n_bins = self.n_bins[feature]
+        sums = np.concatenate(list(map(level.histogram, node.tolist(), feature.tolist(), n_bins.tolist())), 1)
+        stops = n_bins.cumsum()
+        starts, occupied = stops - n_bins, (sums[0] > 0).nonzero()[0]
         firsts, sums = occupied.searchsorted(starts), sums.take(occupied, 1)
         sums[:, firsts[1:]] -= level.sums[:, node[:-1]]
         sums, pair = sums.cumsum(1), np.arange(len(node)).repeat(occupied.searchsorted(stops) - firsts)
@@ -290,7 +310,7 @@ class GridRows:
         # Without a bootstrap, the sums of weights are the counts of rows.
         added = [labels] if (weights == 1).all() else [weights, weights * labels]
         sums = np.array([sizes, *(np.add.reduceat(amount, starts) for amount in added)])
-        roots, samples, grown = np.arange(len(sizes)), np.arange(len(rows)), []
+        roots, samples, grown, parents, above = np.arange(len(sizes)), np.arange(len(rows)), [], [], {}
         while len(roots):
             sizes = sums[0]
             nodes = Nodes(roots, numbers, sizes, *(np.full(len(sizes), blank) for blank in (0.0, LEAF, 0.5, 0.0)))
@@ -299,7 +319,7 @@ class GridRows:
                 grown.append((nodes, sums, samples))
                 break
             starts, amounts = sizes.cumsum() - sizes, [part.take(samples) for part in added]
-            level = _Level(bins, flags, samples, amounts, starts, sums, settings.min_leaf)
+            level = _Level(bins, flags, samples, amounts, starts, sums, settings.min_leaf, parents, above, {})
             (nodes.feature[:], _, nodes.gain[:]), chosen = self._splits(level, drawn)
             numeric = chosen.compress(chosen[1] < self.n_numeric, 1)
             nodes.threshold[numeric[0]] = self.bin_values[self.first_bins[numeric[1]] + numeric[2:4]].sum(0) / 2
@@ -307,6 +327,7 @@ class GridRows:
             grown.append((nodes, sums, samples.take(runs(starts[leaves], sizes[leaves]))))
 
             node, samples = chosen[0], self._moved(level, chosen)
+            parents, above = node.tolist(), level.histograms
             sums = np.concatenate((sums.take(node, 1) - chosen[4:], chosen[4:]), 1)
             roots, numbers = np.concatenate([roots[node]] * 2), (2 * numbers[node] + [[0], [1]]).ravel()
 

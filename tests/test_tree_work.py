@@ -96,3 +96,12 @@ def test_a_training_row_is_predicted_exactly_like_its_unseen_copy():
     rows = pa.concat_tables([bundle(200, 200), bundle(200, 0)])
     ((_, parts),) = trees._predictions(rows, FEATURES, [BOOSTING, replace(BOOSTING, n_trees=2)])
     assert parts[:200].to_pylist() == parts[200:].to_pylist()
+
+
+def test_only_the_smaller_of_two_siblings_is_counted(monkeypatch):
+    monkeypatch.setattr(small_nodes, "_COUNTED_ROWS", 10_000)
+    by_sorting = grown(3001, TreeSettings(max_depth=3))
+    monkeypatch.setattr(small_nodes, "_COUNTED_ROWS", 1)
+    calls = calls_of(monkeypatch, small_nodes._Level, "_counted")
+    np.testing.assert_array_equal(grown(3001, TreeSettings(max_depth=3)), by_sorting)
+    assert sum(level.sums[0, node] for level, node, *_ in calls) <= 2 * 3001 * len(FEATURES.numeric)
