@@ -53,3 +53,19 @@ def test_a_level_of_trees_is_grown_for_many_series_at_once(spark):
     series = spark.range(10 * slots).selectExpr("id", "10000 AS _rows")
     placed = Bundles(series, ["id"], 10_000, 1).place(series.select("id"))
     assert [size for _, size in rows_of(placed.groupBy("_bundle").count())] == [10] * slots
+
+
+def test_tree_fits_take_more_tasks_for_more_rows(spark):
+    n_series = 40 * session.task_slots(spark)
+    series = spark.range(n_series).selectExpr("id", "100000 AS _rows")
+    assert Bundles(series, ["id"], 100_000, 1).place(series.select("id")).rdd.getNumPartitions() >= n_series
+
+
+def test_linear_scoring_sorts_no_rows_when_the_models_outgrow_a_broadcast(spark, many_series, tmp_path):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    fit_ridge(many_series, FEATURES).write.parquet(f"{tmp_path}/models")
+    many_series.write.parquet(f"{tmp_path}/rows")
+    scored = predict_linear(*(cluster.read.parquet(f"{tmp_path}/{name}") for name in ("models", "rows")), FEATURES)
+    assert "Sort" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.where("y_pred IS NOT NULL").count() == many_series.count()
