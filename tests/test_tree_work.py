@@ -29,7 +29,7 @@ def bundle(n_rows: int, n_train: int) -> pa.Table:
     rows = series("p", "s", "2012-01-01", n_rows, 1, drop=0)
     labels = {"_label": np.rint(rows.target / 1000 / UNIT).astype(int), "_remainder": 0, "_label_unit": UNIT}
     draws = {"_seed": 1, "_row_seed": np.arange(n_rows), "_least_weight": 0}
-    roles = {"_is_train": np.arange(n_rows) < n_train, "_is_scored": True}
+    roles = {"_is_train": np.arange(n_rows) < n_train, "_is_scored": True, "_n_train": n_train}
     grid = {snapped: rows[name] for name, snapped in zip(FEATURES.numeric, FEATURES.on_grid().numeric)}
     unit = {"_unit": 1, "_share": 0, "_shares": 1, "_lowest": -1.0, "_highest": 1.0}
     return pa.Table.from_pandas(rows.assign(**labels, **draws, **roles, **grid, **unit))
@@ -105,3 +105,14 @@ def test_only_the_smaller_of_two_siblings_is_counted(monkeypatch):
     calls = calls_of(monkeypatch, small_nodes._Level, "_counted")
     np.testing.assert_array_equal(grown(3001, TreeSettings(max_depth=3)), by_sorting)
     assert sum(level.sums[0, node] for level, node, *_ in calls) <= 2 * 3001 * len(FEATURES.numeric)
+
+
+def test_stored_boosted_trees_are_the_same_from_subtracted_histograms(monkeypatch):
+    def stored(counted_rows: int) -> list:
+        monkeypatch.setattr(small_nodes, "_COUNTED_ROWS", counted_rows)
+        models = trees._model_rows(bundle(900, 800), FEATURES, [TreeSettings(5, max_depth=3, learning_rate=0.1)])
+        return [(features.to_pylist(), values.to_pylist()) for *_, features, values in models]
+
+    calls = calls_of(monkeypatch, small_nodes._Level, "_counted")
+    assert stored(1) == stored(1000)
+    assert 0 < sum(level.sums[0, node] for level, node, *_ in calls) <= 5 * 2 * 800 * len(FEATURES.numeric)
