@@ -2,8 +2,13 @@
 
 import numpy as np
 
-from hazeline.models.ensembles import LEAF
+from hazeline.models import trees
+from hazeline.models.design import WEATHER_AND_WEEK
+from hazeline.models.ensembles import LEAF, TreeSettings
 from hazeline.models.tree_scoring import descend
+from tests.network import series
+from tests.test_tree_work import bundle
+from tests.test_trees import hours_of
 
 
 def test_rows_descend_in_small_blocks_and_pass_thresholds_exactly():
@@ -18,3 +23,11 @@ def test_rows_descend_in_small_blocks_and_pass_thresholds_exactly():
         descend(*stump, values[:, None].view(Watched), np.arange(len(values)), reached := np.zeros(len(values), int))
         np.testing.assert_array_equal(reached, 1 + (values.astype(float) >= threshold))
     assert max(lengths) < len(values) / 2
+
+
+def test_the_rows_of_a_fit_cross_to_python_in_few_columns(spark):
+    rows = hours_of(spark, series("p", "s", "2012-01-01", 50, 1))
+    models = trees.fit_trees(rows, WEATHER_AND_WEEK, TreeSettings(), "target")
+    # One for each of seven types, and the bundle both as a column and as the key.
+    assert models._jdf.queryExecution().optimizedPlan().child().output().size() == 9
+    assert models.first().n_train == rows.count()
