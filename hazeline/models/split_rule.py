@@ -16,6 +16,9 @@ REMAINDER_STEPS = 2**28
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
 
+# Nodes whose features are drawn at once: few enough for their tickets to stay in the processor's cache.
+_NODES_AT_ONCE = 1 << 9
+
 
 class Splits(NamedTuple):
     """Per node: the chosen feature or ``LEAF``, the position of the chosen split point, and the gain."""
@@ -43,6 +46,15 @@ def bootstrap_weights(row_seeds: np.ndarray, tree_nos: np.ndarray) -> np.ndarray
     return _POISSON_CDF.searchsorted(_hash(row_seeds, tree_nos) / 2.0**64)
 
 
+def _lowest(tickets: np.ndarray, k: int) -> np.ndarray:
+    """Mark the ``k`` lowest tickets of each row. Their upper halves sort faster, and decide unless two of them tie."""
+    halves = (tickets >> 32).astype(np.uint32)
+    ordered = np.sort(halves)
+    if (ordered[:, k - 1] == ordered[:, k]).any():
+        return tickets < np.sort(tickets)[:, k, None]
+    return halves < ordered[:, k, None]
+
+
 def drawn_features(
     seeds: np.ndarray, tree_nos: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, width: int, settings: TreeSettings
 ) -> np.ndarray:
@@ -51,8 +63,11 @@ def drawn_features(
     is_open = (sizes >= fewest_rows) & (nodes < 2**settings.max_depth) & (tree_nos > 0)
     drawn = is_open[:, None].repeat(width, 1)
     if (k := settings.max_features or width) < width:
-        tickets = _hash(_hash(seeds, tree_nos, nodes)[is_open, None], np.arange(width))
-        drawn[is_open] = tickets < np.sort(tickets)[:, k, None]
+        opened = np.flatnonzero(is_open)
+        states = _hash(*(key.take(opened) for key in (seeds, tree_nos, nodes)))
+        for first in range(0, len(opened), _NODES_AT_ONCE):
+            some = slice(first, first + _NODES_AT_ONCE)
+            drawn[opened[some]] = _lowest(_hash(states[some, None], np.arange(width)), k)
     return drawn
 
 

@@ -1,10 +1,12 @@
 """Fitting and scoring trees take shortcuts that leave every result as it is. All series are made up."""
 
+import tracemalloc
+
 import numpy as np
 
-from hazeline.models import trees
+from hazeline.models import split_rule, trees
 from hazeline.models.design import WEATHER_AND_WEEK
-from hazeline.models.ensembles import LEAF, TreeSettings
+from hazeline.models.ensembles import FOREST, LEAF, TreeSettings
 from hazeline.models.tree_scoring import descend
 from tests.network import series
 from tests.test_tree_work import bundle
@@ -31,3 +33,16 @@ def test_the_rows_of_a_fit_cross_to_python_in_few_columns(spark):
     # One for each of seven types, and the bundle both as a column and as the key.
     assert models._jdf.queryExecution().optimizedPlan().child().output().size() == 9
     assert models.first().n_train == rows.count()
+
+
+def test_features_are_drawn_without_holding_the_tickets_of_all_nodes():
+    nodes = np.arange(1, 30_000)
+    keys = nodes % 3, nodes % 5 + 1, nodes
+    tracemalloc.start()
+    drawn = split_rule.drawn_features(*keys, nodes % 50, 55, FOREST)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    tickets = split_rule._hash(split_rule._hash(*keys)[:, None], np.arange(55))
+    np.testing.assert_array_equal(drawn, (tickets.argsort().argsort() < 7) & (nodes % 50 >= 8)[:, None])
+    assert peak < tickets.nbytes / 2
+    assert split_rule._lowest(np.uint64([[3, 1 << 40, 1, 2]]), 2).tolist() == [[False, False, True, True]]
