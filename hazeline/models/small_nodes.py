@@ -59,7 +59,7 @@ class _Level(NamedTuple):
     Samples index ``bins`` and ``flags``. The amounts are the weights, unless all are 1, and the weighted labels.
     ``sums`` has a column per node: its number of rows and the sum of each amount. Below the roots, the nodes are
     the first children of ``parents`` followed by the second ones. ``histograms`` keeps what has been counted per node
-    and feature, and ``above`` what was counted one level up.
+    and feature, and ``above`` what was counted one level up. Roots that come again and again have ``known`` bins.
     """
 
     bins: np.ndarray
@@ -72,12 +72,20 @@ class _Level(NamedTuple):
     parents: list[int]
     above: dict[tuple[int, int], np.ndarray]
     histograms: dict[tuple[int, int], np.ndarray]
+    known: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] | None
+
+    def _binned(self, own: slice, feature: int, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bin of each sample in a run, and the number of them in each bin."""
+        bins = self.bins[feature].take(self.samples[own]).astype(np.intp)
+        return bins, np.bincount(bins, minlength=n_bins)
 
     def _counted(self, node: int, feature: int, n_bins: int) -> np.ndarray:
         own = slice(self.starts[node], self.starts[node] + self.sums[0, node])
-        bins = self.bins[feature].take(self.samples[own]).astype(np.intp)
+        known = {} if self.known is None else self.known
+        if (node, feature) not in known:
+            known[node, feature] = self._binned(own, feature, n_bins)
         sums = np.zeros((len(self.sums), n_bins), np.int64)
-        sums[0] = np.bincount(bins, minlength=n_bins)
+        bins, sums[0] = known[node, feature]
         for index, amount in enumerate(self.amounts, 1):
             np.add.at(sums[index], bins, amount[own])
         return sums
@@ -161,6 +169,15 @@ class GridRows:
         self.lines[active] = np.arange(self.n_numeric, len(self.bins))[:, None]
         # Per row, a bit for each indicator.
         self.flags = (1 << active - self.n_numeric).sum(0)
+        self._last_roots, self._root_cells, self._known = (None, None), (), {}
+
+    def _at_roots(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict | None]:
+        """The bins and flags of some rows, and what is known of their runs if, as under boosting, they come again."""
+        if all(map(np.array_equal, self._last_roots, (rows, sizes))):
+            return *self._root_cells, self._known
+        self._last_roots, self._known = (rows.copy(), sizes.copy()), {}
+        self._root_cells = self.bins.take(rows, 1), self.flags.take(rows)
+        return *self._root_cells, None
 
     def _sorted_part(self, level: _Level, node: np.ndarray, feature: np.ndarray) -> np.ndarray:
         sizes = level.sums[0].take(node)
@@ -306,7 +323,7 @@ class GridRows:
         """Grow everything below some nodes; also give each sample the mean of its leaf."""
         rows, weights, labels, remainders, sizes, tree_nos, numbers = start
         width, starts = self.values.shape[1], sizes.cumsum() - sizes
-        bins, flags, seeds = self.bins.take(rows, 1), self.flags.take(rows), self.seeds[rows[starts]]
+        (bins, flags, known), seeds = self._at_roots(rows, sizes), self.seeds[rows[starts]]
         # Without a bootstrap, the sums of weights are the counts of rows.
         added = [labels] if (weights == 1).all() else [weights, weights * labels]
         sums = np.array([sizes, *(np.add.reduceat(amount, starts) for amount in added)])
@@ -319,7 +336,7 @@ class GridRows:
                 grown.append((nodes, sums, samples))
                 break
             starts, amounts = sizes.cumsum() - sizes, [part.take(samples) for part in added]
-            level = _Level(bins, flags, samples, amounts, starts, sums, settings.min_leaf, parents, above, {})
+            level = _Level(bins, flags, samples, amounts, starts, sums, settings.min_leaf, parents, above, {}, known)
             (nodes.feature[:], _, nodes.gain[:]), chosen = self._splits(level, drawn)
             numeric = chosen.compress(chosen[1] < self.n_numeric, 1)
             nodes.threshold[numeric[0]] = self.bin_values[self.first_bins[numeric[1]] + numeric[2:4]].sum(0) / 2
@@ -327,7 +344,7 @@ class GridRows:
             grown.append((nodes, sums, samples.take(runs(starts[leaves], sizes[leaves]))))
 
             node, samples = chosen[0], self._moved(level, chosen)
-            parents, above = node.tolist(), level.histograms
+            parents, above, known = node.tolist(), level.histograms, None
             sums = np.concatenate((sums.take(node, 1) - chosen[4:], chosen[4:]), 1)
             roots, numbers = np.concatenate([roots[node]] * 2), (2 * numbers[node] + [[0], [1]]).ravel()
 

@@ -4,13 +4,13 @@ import tracemalloc
 
 import numpy as np
 
-from hazeline.models import split_rule, trees
+from hazeline.models import small_nodes, split_rule, trees
 from hazeline.models.design import WEATHER_AND_WEEK
 from hazeline.models.ensembles import FOREST, LEAF, TreeSettings
 from hazeline.models.tree_scoring import descend
 from tests.network import series
-from tests.test_tree_work import bundle
-from tests.test_trees import hours_of
+from tests.test_tree_work import bundle, calls_of
+from tests.test_trees import FEATURES, hours_of
 
 
 def test_rows_descend_in_small_blocks_and_pass_thresholds_exactly():
@@ -46,3 +46,15 @@ def test_features_are_drawn_without_holding_the_tickets_of_all_nodes():
     np.testing.assert_array_equal(drawn, (tickets.argsort().argsort() < 7) & (nodes % 50 >= 8)[:, None])
     assert peak < tickets.nbytes / 2
     assert split_rule._lowest(np.uint64([[3, 1 << 40, 1, 2]]), 2).tolist() == [[False, False, True, True]]
+
+
+def test_boosting_does_not_count_the_rows_of_its_root_in_every_round(monkeypatch):
+    def stored() -> list:
+        models = trees._model_rows(bundle(2000, 2000), FEATURES, [TreeSettings(10, max_depth=2, learning_rate=0.1)])
+        return [(features.to_pylist(), values.to_pylist()) for *_, features, values in models]
+
+    calls = calls_of(monkeypatch, small_nodes._Level, "_binned")
+    counted = stored()
+    assert sum(own == slice(0, 2000) for _, own, *_ in calls) == len(FEATURES.numeric)
+    monkeypatch.setattr(small_nodes, "_COUNTED_ROWS", 10_000)
+    assert counted == stored()
